@@ -1,0 +1,289 @@
+"""Run the jobs from a shell, or through spark-submit."""
+
+import argparse
+import inspect
+import logging
+import signal
+import threading
+import uuid
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyflow.catalog import table_queries
+from tallyflow.folders import Folder
+from tallyflow.operators.routing import Router
+from tallyflow.plans.archive.topics import ARCHIVE_INTERVAL_SECONDS, TARGET_FILE_BYTES, ArchiveJob
+from tallyflow.plans.exchanges.delivery import delivery_stage
+from tallyflow.plans.monitoring.history import WarningCountJob
+from tallyflow.plans.monitoring.records import BATCH_SECONDS, WARNING_TOPIC
+from tallyflow.plans.persons import registry
+from tallyflow.plans.persons.questions import caller_sql
+from tallyflow.plans.posts.forwarding import PostsToEventsJob
+from tallyflow.plans.tenants.replay import TOPIC_PREFIX, new_events_stage, replay_folder
+from tallyflow.plans.topics.consumers import Preview
+from tallyflow.session import build_session
+from tallyflow.sinks.quarantine import OnError, Quarantine
+from tallyflow.sinks.queues import AmqpQueues, QueuePublisher, Queues
+from tallyflow.sinks.text import TextArchive
+from tallyflow.sinks.topics import KafkaTopics, TopicLog, TopicPublisher
+from tallyflow.sources.database import Database
+from tallyflow.sources.files import stream_folder_lines, stream_socket_lines, stream_whole_files
+from tallyflow.sources.tables import read_table, stream_table
+from tallyflow.sources.topics import stream_kafka, subscribe
+from tallyflow.streaming.stages import Stage, catch_up, run_live
+
+_TABLES_HELP = "folder that holds the Parquet tables"
+
+
+def _run(stages: Sequence[Stage], options: Namespace) -> None:
+    if not options.live:
+        catch_up(*stages, drain=options.drain)
+        return
+    stop = threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: stop.set())
+    run_live(*stages, interval_seconds=options.interval, stop=stop)
+
+
+def _folders(spark: SparkSession, options: Namespace) -> tuple[Folder, Folder]:
+    return Folder(spark, options.output), Folder(spark, options.checkpoint)
+
+
+def _table_stream(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
+    return stream_table(spark, options.tables, name, options.files_per_batch)
+
+
+def _records(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.kafka:
+        return stream_kafka(spark, options.kafka, options.topics)
+    return _table_stream(spark, options, "topic_records")
+
+
+def _lines(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.socket:
+        host, _, port = options.socket.rpartition(":")
+        return stream_socket_lines(spark, host, int(port))
+    if options.text_folder:
+        return stream_folder_lines(Folder(spark, options.text_folder))
+    return _table_stream(spark, options, "person_lines")
+
+
+def _queues(output: Folder, options: Namespace) -> QueuePublisher:
+    return AmqpQueues(options.amqp) if options.amqp else Queues(output / "queues")
+
+
+def _topics(output: Folder, options: Namespace) -> TopicPublisher:
+    return KafkaTopics(options.kafka) if options.kafka else TopicLog(output / "topics")
+
+
+def _quarantine(output: Folder, options: Namespace) -> Quarantine:
+    return Quarantine(output / "quarantine", options.on_error)
+
+
+def _present(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=80)
+
+
+def warning_counts(spark: SparkSession, options: Namespace) -> None:
+    """Count warnings per key, publish the changed totals and store them as event history."""
+    output, checkpoint = _folders(spark, options)
+    records = _records(spark, options)
+    job = WarningCountJob(
+        records, output, checkpoint, options.topics, options.interval, options.on_error
+    )
+    _run(job.stages, options)
+
+
+def posts(spark: SparkSession, options: Namespace) -> None:
+    """Take received posts through the topic, the counting and the queue into the event table."""
+    received = _table_stream(spark, options, "http_posts")
+    job = PostsToEventsJob(received, *_folders(spark, options), options.interval, options.on_error)
+    _run(job.stages, options)
+
+
+def persons(spark: SparkSession, options: Namespace) -> None:
+    """Register each name's first person, and store and publish a running count per name."""
+    output, checkpoint = _folders(spark, options)
+    if options.jdbc:
+        tables = registry.database_tables(Database(spark, options.jdbc))
+    else:
+        tables = (
+            registry.person_table(Folder(spark, options.person_table or f"{output.path}/person")),
+            registry.count_table(Folder(spark, options.count_table or f"{output.path}/counts")),
+        )
+    sinks = (*tables, _queues(output, options), _quarantine(output, options))
+    _run([registry.registry_stage(_lines(spark, options), *sinks, checkpoint)], options)
+
+
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Write every message of some topics to text files."""
+    records, folders = _records(spark, options), _folders(spark, options)
+    job = ArchiveJob(records, *folders, options.topics, options.compact_every, options.target_bytes)
+    _run([job.stage], options)
+
+
+def compact_archive(spark: SparkSession, options: Namespace) -> None:
+    """Merge an archive's small files, and print the folders that are no longer needed."""
+    text = TextArchive(Folder(spark, options.archive))
+    text.compact(options.target_bytes)
+    for path in text.superseded():
+        print(path)
+
+
+def preview(spark: SparkSession, options: Namespace) -> None:
+    """Print the first messages of each batch of some topics."""
+    records = subscribe(_records(spark, options), options.topics)
+    _run([Preview(records, *_folders(spark, options), options.interval, show=True).stage], options)
+
+
+def replay_files(spark: SparkSession, options: Namespace) -> None:
+    """Publish every event in a folder of JSON files to its tenant's topic."""
+    inbox, output = Folder(spark, options.input), Folder(spark, options.output)
+    sinks = _topics(output, options), _quarantine(output, options)
+    replay_folder(inbox, *sinks, options.label or uuid.uuid4().hex, options.topic_prefix)
+
+
+def replay_new_events(spark: SparkSession, options: Namespace) -> None:
+    """Follow a folder of JSON files and publish each event only the first time it appears."""
+    output, checkpoint = _folders(spark, options)
+    files = stream_whole_files(Folder(spark, options.input))
+    sinks = _topics(output, options), _quarantine(output, options)
+    _run([new_events_stage(files, *sinks, checkpoint, options.topic_prefix)], options)
+
+
+def deliver(spark: SparkSession, options: Namespace) -> None:
+    """Copy exchange messages to the queues that are bound to their routing keys."""
+    output, checkpoint = _folders(spark, options)
+    messages = _table_stream(spark, options, "exchange_messages")
+    router = Router(read_table(spark, options.tables, "queue_bindings"))
+    _run([delivery_stage(messages, router, _queues(output, options), checkpoint)], options)
+
+
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a statement over the tables event, person and person_count."""
+    _present(caller_sql(spark, options.tables, options.statement), options)
+
+
+def query(spark: SparkSession, options: Namespace) -> None:
+    """Run a job or report by name over whole tables."""
+    _present(table_queries()[options.name](spark, options.tables), options)
+
+
+def _add_stream_options(parser: ArgumentParser, interval: int = BATCH_SECONDS) -> None:
+    parser.add_argument("--output", required=True, help="folder for everything the job writes")
+    parser.add_argument("--checkpoint", required=True, help="folder from which the job resumes")
+    parser.add_argument("--interval", type=int, default=interval, help="seconds per batch")
+    parser.add_argument("--files-per-batch", type=int, help="read a table's backlog in steps")
+    ending = parser.add_mutually_exclusive_group()
+    ending.add_argument("--live", action="store_true", help="run until SIGINT or SIGTERM")
+    ending.add_argument("--drain", action="store_true", help="the input is complete")
+
+
+def _add_record_source(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help=_TABLES_HELP)
+    source.add_argument("--kafka", metavar="SERVERS", help="read from these Kafka servers")
+    parser.add_argument("--topics", default=WARNING_TOPIC, help="comma-separated topic names")
+
+
+def _add_line_source(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help=_TABLES_HELP)
+    source.add_argument("--text-folder", help="folder in which text files appear")
+    source.add_argument("--socket", metavar="HOST:PORT", help="read lines from this peer")
+
+
+def _add_tables(parser: ArgumentParser) -> None:
+    parser.add_argument("--tables", required=True, help=_TABLES_HELP)
+
+
+def _add_error_policy(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--on-error",
+        type=OnError,
+        choices=list(OnError),
+        default=OnError.QUARANTINE,
+        help="what to do with flawed input",
+    )
+
+
+def _add_amqp(parser: ArgumentParser) -> None:
+    parser.add_argument("--amqp", metavar="URL", help="publish to this broker, not to a folder")
+
+
+def _add_person_tables(parser: ArgumentParser) -> None:
+    parser.add_argument("--person-table", help="folder of the person table")
+    parser.add_argument("--count-table", help="folder of the count table")
+    parser.add_argument("--jdbc", metavar="URL", help="keep both tables in this database instead")
+
+
+def _add_replay_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--input", required=True, help="folder of JSON array files")
+    parser.add_argument("--topic-prefix", default=TOPIC_PREFIX, help="goes before the tenant's id")
+    parser.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka, not to a folder")
+
+
+def _add_file_size(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--target-bytes", type=int, default=TARGET_FILE_BYTES, help="size of a merged file"
+    )
+
+
+def _add_result_folder(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the result to this new folder instead of printing")
+
+
+def _query_list() -> str:
+    summaries = ((name, inspect.getdoc(run).splitlines()[0]) for name, run in table_queries().items())
+    return "\n".join(f"{name}\n    {summary}" for name, summary in summaries)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallyflow", description=__doc__)
+    parser.add_argument("--cores", type=int, help="run on this many local threads")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Callable, *option_sets: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for add_options in option_sets:
+            add_options(subparser)
+        return subparser
+
+    command(warning_counts, _add_record_source, _add_stream_options, _add_error_policy)
+    command(posts, _add_tables, _add_stream_options, _add_error_policy)
+    command(
+        persons, _add_line_source, _add_stream_options, _add_person_tables, _add_amqp, _add_error_policy
+    )
+    archiving = command(archive, _add_record_source, _add_file_size)
+    _add_stream_options(archiving, ARCHIVE_INTERVAL_SECONDS)
+    archiving.add_argument("--compact-every", type=int, help="merge files after so many batches")
+    command(compact_archive, _add_file_size).add_argument("archive", help="the archive's folder")
+    command(preview, _add_record_source, _add_stream_options)
+    replaying = command(replay_files, _add_replay_options, _add_error_policy)
+    replaying.add_argument("--output", required=True, help="folder for topics and quarantine")
+    replaying.add_argument("--label", help="name of this run; repeating it publishes nothing")
+    command(replay_new_events, _add_replay_options, _add_stream_options, _add_error_policy)
+    command(deliver, _add_tables, _add_stream_options, _add_amqp)
+    command(sql, _add_tables, _add_result_folder).add_argument("statement")
+    querying = command(query, _add_tables, _add_result_folder)
+    querying.add_argument("name", choices=table_queries(), metavar="NAME", help="see below")
+    querying.epilog, querying.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyflow").setLevel(logging.INFO)
+    spark = build_session(cores=options.cores)
+    try:
+        options.run(spark, options)
+    finally:
+        spark.stop()

@@ -49,13 +49,17 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def _visible_names(self) -> Iterator[str]:
+        entries = self._file_system.listStatus(self._location) if self.exists() else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
+
     def names(self) -> list[str]:
         """List the entries that Spark does not treat as hidden, in ascending order."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._location)
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def is_empty(self) -> bool:
+        return not any(self._visible_names())
 
     def size(self) -> int:
         """Return the number of bytes in all files below this folder."""

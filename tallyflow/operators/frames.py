@@ -19,12 +19,16 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Select the columns of ``schema`` in its order and types; missing ones become null."""
-    present = set(rows.columns)
+    present = {field.name: field.dataType for field in rows.schema}
     columns = []
     for field in as_struct(schema):
-        value = F.col(field.name) if field.name in present else F.lit(None)
-        columns.append(value.cast(field.dataType).alias(field.name))
-    return rows.select(*columns)
+        name = "`" + field.name.replace("`", "``") + "`"
+        value = name if field.name in present else "NULL"
+        if present.get(field.name) == field.dataType:
+            columns.append(name)
+        else:
+            columns.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {name}")
+    return rows.selectExpr(*columns)
 
 
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:

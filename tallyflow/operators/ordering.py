@@ -83,17 +83,20 @@ class NextAfter:
         return F.coalesce(own_slice, other_slices)
 
 
-def _cuts_passed(rows: DataFrame, row_place: Column, hot_keys: list[HotKey]) -> Column:
-    """Count the cuts at or before a row's place, by binary search in a constant array."""
+def _with_slice(rows: DataFrame, row_place: Column, hot_keys: list[HotKey]) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before each row's place.
+
+    This is a binary search in a constant array, one projection per step so that it is compiled.
+    """
+    placed = rows.withColumns({"_place": row_place, "_slice": F.lit(0)})
     places = [cut for hot_key in hot_keys for cut in hot_key.cuts]
-    cuts_type = ArrayType(rows.select(row_place).schema[0].dataType)
+    cuts_type = ArrayType(placed.schema["_place"].dataType)
     cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(places)}]"), cuts_type))
-    steps = F.lit([1 << bit for bit in reversed(range(len(places).bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= row_place, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    for bit in reversed(range(len(places).bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        is_passed = F.try_element_at(cuts, further) <= F.col("_place")
+        placed = placed.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
+    return placed.drop("_place")
 
 
 def scan_in_order(
@@ -112,12 +115,9 @@ def scan_in_order(
         whole_key = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: scan.over(whole_key) for name, scan in scans.items()})
 
-    is_hot = key_hash(keys).isin([hot_key.key_hash for hot_key in hot_keys])
-    slice_no = F.when(is_hot, _cuts_passed(rows, place(keys, order), hot_keys))
-    sliced = rows.withColumn("_slice", slice_no)
-
+    sliced = _with_slice(rows, place(keys, order), hot_keys)
     summaries = (
-        sliced.where(is_hot)
+        sliced.where(key_hash(keys).isin([hot_key.key_hash for hot_key in hot_keys]))
         .groupBy(*keys, "_slice")
         .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()))
     )

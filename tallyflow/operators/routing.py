@@ -1,17 +1,20 @@
 """Matching messages to the bindings of their exchange."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tallyflow.functions.patterns import binding_regex, dotted_words
 from tallyflow.operators.joins import lookup
-from tallyflow.scratch import materialize
 
 ROUTE = ["exchange_name", "routing_key"]
 BINDING = ["exchange_name", "exchange_kind", "binding_key", "queue_name"]
 
 MAX_INLINE_BINDINGS = 256
 _SALTS_PER_EXCHANGE = 64
+_MATCHES_TYPE = ArrayType(StructType([StructField(name, StringType()) for name in BINDING]))
 
 
 class Router:
@@ -26,19 +29,14 @@ class Router:
         regex = binding_regex(F.col("exchange_kind"), F.col("binding_key"))
         self._patterns = self.bindings.withColumn("regex", regex).where("regex IS NOT NULL")
         head = self._patterns.take(inline_limit + 1)
-        self._inline = head if 0 < len(head) <= inline_limit else None
+        self._inline = _matching(head, F.col("_words")) if 0 < len(head) <= inline_limit else None
 
     def match(self, messages: DataFrame) -> DataFrame:
         """Add ``matches``: the distinct bindings that match, as a possibly empty array."""
         if self._inline is None:
             return self._match_by_join(messages)
-        words = F.col("_words")
-        candidates = F.array(*(_if_matching(binding, words) for binding in self._inline))
-        return (
-            messages.withColumn("_words", dotted_words(F.col("routing_key")))
-            .withColumn("matches", F.array_compact(candidates))
-            .drop("_words")
-        )
+        with_words = messages.withColumn("_words", dotted_words(F.col("routing_key")))
+        return with_words.withColumn("matches", self._inline).drop("_words")
 
     def deliver(self, messages: DataFrame) -> DataFrame:
         """Give one copy of a message, with ``queue_name``, for every queue that it reaches."""
@@ -46,9 +44,8 @@ class Router:
         return self.match(messages).select(*messages.columns, queues.alias("queue_name"))
 
     def _match_by_join(self, messages: DataFrame) -> DataFrame:
-        stored = materialize(messages)
         salt = F.pmod(F.hash("routing_key"), F.lit(_SALTS_PER_EXCHANGE))
-        routes = stored.select(*ROUTE).distinct().withColumn("salt", salt)
+        routes = messages.select(*ROUTE).distinct().withColumn("salt", salt)
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS_PER_EXCHANGE - 1)))
         patterns = self._patterns.withColumn("salt", every_salt)
         is_match = F.regexp_like(dotted_words(F.col("routing_key")), F.col("regex"))
@@ -57,9 +54,14 @@ class Router:
             .groupBy(*ROUTE)
             .agg(F.collect_list(F.when(is_match, F.struct(*BINDING))).alias("matches"))
         )
-        return lookup(stored, matches, ROUTE)
+        return lookup(messages, matches, ROUTE)
 
 
-def _if_matching(binding: Row, words: Column) -> Column:
-    is_match = (F.col("exchange_name") == binding.exchange_name) & words.rlike(binding.regex)
-    return F.when(is_match, F.struct(*(F.lit(binding[name]).alias(name) for name in BINDING)))
+def _matching(bindings: list[Row], words: Column) -> Column:
+    constants = F.from_json(F.lit(json.dumps([row.asDict() for row in bindings])), _MATCHES_TYPE)
+    exchange = F.col("exchange_name")
+    candidates = [
+        F.when((exchange == row.exchange_name) & words.rlike(row.regex), constants[index])
+        for index, row in enumerate(bindings)
+    ]
+    return F.array_compact(F.array(candidates))

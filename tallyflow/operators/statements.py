@@ -2,9 +2,10 @@
 
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 from typing import Any
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +24,26 @@ def run_per_group(statement: str, rows: DataFrame, group: str, view: str) -> Dat
     """Run a query once per value of ``group``, on a ``view`` that holds only that group's rows.
 
     The results come back together, behind the group's value. The query becomes a lateral subquery,
-    which Spark turns into one plan for all groups. The few queries that it cannot rewrite, such as
-    those with a subquery on the view, get a plan per group and so suit only a few groups at a time.
+    which Spark turns into one plan for all groups. Spark cannot nest such correlations, so a query
+    with a subquery expression gets a plan per group, and suits only a few groups at a time.
     """
     query = statement.strip().removesuffix(";")
-    together = _all_groups_at_once(query, rows, group, view)
-    return _group_by_group(query, rows, group, view) if together is None else together
 
+    def result_for(value: Any) -> DataFrame:
+        label = F.lit(value).cast(rows.schema[group].dataType)
+        own_rows = rows.where(F.col(group) == label).drop(group)
+        return run_statement(query, {view: own_rows}).select(label.alias(group), "*")
+
+    results = result_for(None).limit(0)
+    if results._jdf.queryExecution().analyzed().subqueriesAll().isEmpty():
+        with suppress(AnalysisException):
+            return _all_groups_at_once(query, rows, group, view)
+    for (value,) in rows.select(group).distinct().toLocalIterator():
+        results = results.union(result_for(value))
+    return results
 
-def _all_groups_at_once(query: str, rows: DataFrame, group: str, view: str) -> DataFrame | None:
+
+def _all_groups_at_once(query: str, rows: DataFrame, group: str, view: str) -> DataFrame:
     source = f"grouped_{uuid.uuid4().hex}"
     lateral = f"""
         SELECT groups.{group}, result.*
@@ -39,30 +51,12 @@ def _all_groups_at_once(query: str, rows: DataFrame, group: str, view: str) -> D
             WITH {view} AS (
                 SELECT * EXCEPT ({group}) FROM {source} own WHERE own.{group} = groups.{group}
             )
-            SELECT * FROM ({query}
+            SELECT * FROM (
+                {query}
             )
         ) result
     """
     try:
-        result = run_statement(lateral, {source: rows})
-        plan = result._jdf.queryExecution().optimizedPlan().toString()
-    except PySparkException:
-        return None
+        return run_statement(lateral, {source: rows})
     finally:
         rows.sparkSession.catalog.dropTempView(source)
-    # A correlation that the optimizer could not remove would fail only when the plan runs.
-    return None if "outer(" in plan else result
-
-
-def _group_by_group(query: str, rows: DataFrame, group: str, view: str) -> DataFrame:
-    group_type = rows.schema[group].dataType
-
-    def result_for(value: Any) -> DataFrame:
-        label = F.lit(value).cast(group_type)
-        own_rows = rows.where(F.col(group) == label).drop(group)
-        return run_statement(query, {view: own_rows}).select(label.alias(group), "*")
-
-    results = result_for(None).limit(0)
-    for (value,) in rows.select(group).distinct().toLocalIterator():
-        results = results.union(result_for(value))
-    return results

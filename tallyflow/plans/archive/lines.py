@@ -29,12 +29,15 @@ class LineTally:
     """
 
     def __init__(self, inbox: Folder, output: Folder, checkpoint: Folder, marker: str = MARKER_LINE):
-        self.table = KeyedTable(output, "line string, copies bigint", add_up(["line"]))
+        self._table = KeyedTable(output, "line string, copies bigint", add_up(["line"]))
         lines = stream_folder_lines(inbox).select(F.col("line_text").alias("line"))
         self.stage = Stage(lines.where(F.col("line") != marker), self._count, checkpoint)
 
     def _count(self, batch: MicroBatch) -> None:
-        self.table.write(batch.rows.groupBy("line").agg(F.count("*").alias("copies")), batch.label)
+        self._table.write(batch.rows.groupBy("line").agg(F.count("*").alias("copies")), batch.label)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 def event_text_log_append(

@@ -34,15 +34,17 @@ def store_stage(
     return Stage(messages, save, checkpoint)
 
 
-def event_queue_store(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply the event queue to a copy of the stored events and return the resulting table.
+def traced_events(events: EntityTable) -> DataFrame:
+    """List a table's rows with ``source_id``: the message behind an added row, else its own id."""
+    source_id = F.when(F.col("origin") == "added", F.col("message_id")).otherwise(F.col("id"))
+    return events.read().select("origin", source_id.alias("source_id"), *EVENT_COLUMNS)
+
 
-    ``source_id`` is the message behind an added row, and the unchanged id of any other.
-    """
+def event_queue_store(spark: SparkSession, tables: str) -> DataFrame:
+    """Apply the event queue to a copy of the stored events and return the resulting table."""
     work = scratch_folder(spark, "event-store")
     events = event_table(work / "event")
     events.seed(read_table(spark, tables, "stored_events"))
     queue = stream_table(spark, tables, "queue_messages").where(F.col("queue_name") == EVENT_QUEUE)
     catch_up(store_stage(queue, events, Quarantine(work / "quarantine"), work / "checkpoint"))
-    source_id = F.when(F.col("origin") == "added", F.col("message_id")).otherwise(F.col("id"))
-    return events.read().select("origin", source_id.alias("source_id"), *EVENT_COLUMNS)
+    return traced_events(events)

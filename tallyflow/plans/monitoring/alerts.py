@@ -74,7 +74,7 @@ class NewKeys:
     def __init__(self, records: DataFrame, history: DataFrame, output: Folder, checkpoint: Folder):
         self._known = SnapshotTable(checkpoint / "known-keys", KEY_SCHEMA)
         self._known.seed(history.select(*KEY).distinct())
-        self.reports = AppendLog(output, f"{KEY_SCHEMA}, first_at timestamp, novelty string")
+        self._reports = AppendLog(output, f"{KEY_SCHEMA}, first_at timestamp, novelty string")
         keys = first_sightings(warnings_in(records), KEY, F.min("arrived_at").alias("first_at"))
         self.stage = Stage(keys, self._report, checkpoint, "update")
 
@@ -88,7 +88,10 @@ class NewKeys:
             .when(F.col("tenant_known"), "device")
             .otherwise("tenant")
         )
-        self.reports.append(new.withColumn("novelty", novelty), batch.label)
+        self._reports.append(new.withColumn("novelty", novelty), batch.label)
+
+    def read(self) -> DataFrame:
+        return self._reports.read()
 
 
 def warning_threshold_alerts(spark: SparkSession, tables: str) -> DataFrame:
@@ -107,4 +110,4 @@ def new_warning_keys(spark: SparkSession, tables: str) -> DataFrame:
     history = read_table(spark, tables, "stored_events")
     job = NewKeys(stream_warning_records(spark, tables), history, work / "new", work / "checkpoint")
     catch_up(job.stage)
-    return job.reports.read()
+    return job.read()

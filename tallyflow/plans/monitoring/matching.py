@@ -1,6 +1,6 @@
 """Checking event messages against the warnings that should have caused them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.folders import Folder
@@ -23,6 +23,19 @@ _ENTRY_SCHEMA = f"message_id bigint, {KEY_SCHEMA}, arrived_at timestamp, n bigin
 _MATCH_SCHEMA = f"message_id bigint, {KEY_SCHEMA}, n bigint, last_at timestamp"
 
 
+def _is_message() -> Column:
+    return F.col("message_id").isNotNull()
+
+
+def _advance(clocks: dict[str, int | None], entries: DataFrame) -> dict[str, int | None]:
+    """Give the latest arrival so far on each of the two streams, in microseconds."""
+    latest = (
+        F.greatest(F.max(F.when(side, F.unix_micros("arrived_at"))), F.lit(clocks.get(name))).alias(name)
+        for name, side in {"messages": _is_message(), "warnings": ~_is_message()}.items()
+    )
+    return entries.agg(*latest).first().asDict()
+
+
 class WarningMatcher:
     """Counts, for each event message, its key's warnings in the minutes up to its arrival.
 
@@ -48,21 +61,22 @@ class WarningMatcher:
 
     def _match(self, batch: MicroBatch) -> None:
         recent, clocks = self._recent.load(batch.label)
-        is_message, instant = F.col("message_id").isNotNull(), F.unix_micros("arrived_at")
         with spooled(sum_per_key(stack(batch.rows, recent), _ENTRY)) as entries:
-            messages, warnings = entries.where(is_message).drop("n"), entries.where(~is_message)
-            matches = count_preceding(messages, warnings, KEY, self._look_back)
+            messages = entries.where(_is_message()).drop("n")
+            matches = count_preceding(messages, entries.where(~_is_message()), KEY, self._look_back)
             self._matches.append(matches, batch.label)
+            clocks = _advance(clocks, entries)
+            self._recent.save(self._still_needed(entries, **clocks), batch.label, **clocks)
 
-            latest = {"messages": F.when(is_message, instant), "warnings": F.when(~is_message, instant)}
-            clocks = entries.agg(
-                *(F.greatest(F.max(at), F.lit(clocks.get(name))).alias(name) for name, at in latest.items())
-            ).first()
-            is_settled = F.when(is_message, instant < F.lit(clocks.warnings)).otherwise(
-                instant + self._look_back * MICROS_PER_SECOND < F.lit(clocks.messages)
-            )
-            still_needed = entries.where(~is_settled.eqNullSafe(True))
-            self._recent.save(still_needed, batch.label, **clocks.asDict())
+    def _still_needed(
+        self, entries: DataFrame, messages: int | None, warnings: int | None
+    ) -> DataFrame:
+        if messages is None or warnings is None:
+            return entries
+        # Neither a kept message nor a future one is older than the stream that lags behind.
+        oldest_warning = min(messages, warnings) - self._look_back * MICROS_PER_SECOND
+        oldest = F.when(_is_message(), warnings).otherwise(oldest_warning)
+        return entries.where(F.unix_micros("arrived_at") >= oldest)
 
     def read(self) -> DataFrame:
         """Give each message its ``n_warnings`` and the ``last_warning_at``."""

@@ -105,7 +105,7 @@ class RecoveredTotals:
     """Running totals that start from an event history, for when the checkpoint has been lost.
 
     The stored totals enter the state as a one-off stream, so the checkpoint ensures that they are
-    added exactly once. ``table`` has ``start_times``, ``n_new`` and their sum ``times`` per key.
+    added exactly once.
     """
 
     def __init__(self, records: DataFrame, history: DataFrame, output: Folder, checkpoint: Folder):
@@ -120,8 +120,12 @@ class RecoveredTotals:
         totals = sum_per_key(stack(start.stream(), new), KEY).withColumn(
             "times", F.col("start_times") + F.col("n_new")
         )
-        self.table = KeyedTable(output, totals.schema, keep_latest(KEY))
-        self.stage = Stage(totals, into(self.table.write), checkpoint, "update")
+        self._table = KeyedTable(output, totals.schema, keep_latest(KEY))
+        self.stage = Stage(totals, into(self._table.write), checkpoint, "update")
+
+    def read(self) -> DataFrame:
+        """Give each key's ``start_times``, its ``n_new`` warnings and their sum ``times``."""
+        return self._table.read()
 
 
 def _message_digest() -> Column:
@@ -136,12 +140,11 @@ def _message_digest() -> Column:
 class DistinctMessageTotals:
     """Totals in which a message counts once, however often it was captured or sent.
 
-    The state is a digest and a count per message, with no time limit. ``table`` has ``times`` and,
-    for comparison, ``times_raw`` with every copy counted.
+    The state is a digest and a count per message, with no time limit.
     """
 
     def __init__(self, records: DataFrame, output: Folder, checkpoint: Folder):
-        self.table = KeyedTable(output, f"{TOTALS_SCHEMA}, times_raw bigint", add_up(KEY))
+        self._table = KeyedTable(output, f"{TOTALS_SCHEMA}, times_raw bigint", add_up(KEY))
         copies = records.select(_message_digest().alias("digest"), "payload")
         stream = with_running_totals(copies, ["digest"], "copies_ever")
         self.stage = Stage(stream, self._count, checkpoint, "update")
@@ -154,7 +157,11 @@ class DistinctMessageTotals:
             copies_now.alias("times_raw"),
         )
         warnings = warnings_in(messages, keep=["times", "times_raw"]).drop("position")
-        self.table.write(sum_per_key(warnings, KEY), batch.label)
+        self._table.write(sum_per_key(warnings, KEY), batch.label)
+
+    def read(self) -> DataFrame:
+        """Give each key's ``times`` and, for comparison, ``times_raw`` with every copy counted."""
+        return self._table.read()
 
 
 def warning_totals_to_many_sinks(spark: SparkSession, tables: str) -> DataFrame:
@@ -172,7 +179,7 @@ def warning_totals_from_history(spark: SparkSession, tables: str) -> DataFrame:
     history = read_table(spark, tables, "stored_events")
     job = RecoveredTotals(records, history, work / "totals", work / "checkpoint")
     catch_up(job.stage)
-    return job.table.read()
+    return job.read()
 
 
 def warning_totals_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
@@ -181,4 +188,4 @@ def warning_totals_without_repeats(spark: SparkSession, tables: str) -> DataFram
     records = stream_warning_records(spark, tables)
     job = DistinctMessageTotals(records, work / "totals", work / "checkpoint")
     catch_up(job.stage)
-    return job.table.read()
+    return job.read()

@@ -52,7 +52,7 @@ SIGHTINGS_BY_SEX_AND_DECADE = """
 class BatchQuery:
     """Runs a query on every batch of persons with a usable age, as the table ``person``.
 
-    A batch is queried only when it is complete. ``results`` keeps every answer with ``batch_end``.
+    A batch is queried only when it is complete.
     """
 
     def __init__(
@@ -67,7 +67,7 @@ class BatchQuery:
         usable = persons_in(lines).where(F.col("age").isNotNull())
         persons = usable.select(span_end(F.col("arrived_at"), seconds).alias("batch_end"), *PERSON)
         # Answering for no persons gives the result's columns, and rejects a bad statement at once.
-        self.results = AppendLog(output, self._answer(no_rows(output.spark, persons.schema)).schema)
+        self._results = AppendLog(output, self._answer(no_rows(output.spark, persons.schema)).schema)
         gate = SpanGate(checkpoint / "open-span", persons.schema, seconds, self._keep_answer)
         self.stage = Stage(persons, into(gate.admit), checkpoint, drain=gate.drain)
 
@@ -75,7 +75,11 @@ class BatchQuery:
         return run_per_group(self._statement, persons, "batch_end", "person")
 
     def _keep_answer(self, persons: DataFrame, label: str) -> None:
-        self.results.append(self._answer(persons), label)
+        self._results.append(self._answer(persons), label)
+
+    def read(self) -> DataFrame:
+        """Give the answers for all batches, each behind its ``batch_end``."""
+        return self._results.read()
 
 
 def caller_sql(
@@ -102,4 +106,4 @@ def person_batch_sql_view(
     lines = stream_table(spark, tables, "person_lines")
     query = BatchQuery(lines, statement, work / "results", work / "checkpoint")
     catch_up(query.stage, drain=True)
-    return query.results.read()
+    return query.read()

@@ -19,11 +19,11 @@ from tallyflow.plans.persons.lines import (
     name_count_messages,
 )
 from tallyflow.scratch import cached, land, scratch_folder
-from tallyflow.sinks.database import DatabaseTable
+from tallyflow.sinks.database import DatabaseTable, KeyedDatabaseTable
 from tallyflow.sinks.quarantine import Quarantine
 from tallyflow.sinks.queues import QueuePublisher, Queues
 from tallyflow.sinks.tables import KeyedTable, keep_first, overwrite_matches
-from tallyflow.sources.database import embedded_database
+from tallyflow.sources.database import Database, embedded_database
 from tallyflow.sources.tables import SCHEMAS, read_table, stream_table
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up, fan_out
 from tallyflow.streaming.totals import with_running_totals
@@ -48,6 +48,14 @@ def count_table(folder: Folder) -> KeyedTable:
     return KeyedTable(folder, COUNT_SCHEMA, overwrite_matches(NAME))
 
 
+def database_tables(database: Database) -> tuple[DatabaseTable, DatabaseTable]:
+    """Open the tables ``person`` and ``person_count`` of a database, with the same two rules."""
+    return (
+        KeyedDatabaseTable(database, "person", PERSON_SCHEMA, "age", "name", replace=False),
+        KeyedDatabaseTable(database, "person_count", COUNT_SCHEMA, "total", "name", replace=True),
+    )
+
+
 def registry_stage(
     lines: DataFrame,
     persons: Table,

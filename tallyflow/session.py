@@ -19,6 +19,9 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every expression costs more than building it.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Let every micro-batch and stage reuse the code that earlier ones have compiled.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     if cores is not None:
         config |= {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}

@@ -50,12 +50,10 @@ class AppendLog:
     def read(self, labels: Sequence[str] | None = None) -> DataFrame:
         """Return all rows, or those appended under ``labels``."""
         spark = self.folder.spark
-        if labels is None:
-            paths = [self.folder.path] if self.folder.exists() else []
-        else:
-            paths = [self.batch_folder(label).path for label in labels]
-        if not paths:
+        sources = [self.folder] if labels is None else list(map(self.batch_folder, labels))
+        if all(source.is_empty() for source in sources):
             return no_rows(spark, self.schema)
+        paths = [source.path for source in sources]
         rows = spark.read.load(paths, self._format, self.schema, basePath=self.folder.path)
         return rows.select(*self.schema.names)
 

@@ -1,6 +1,7 @@
 """Text datasets. Each value is written unchanged as UTF-8 plus a line feed; null is empty text.
 
-Reading splits at LF, CR and CRLF, so a value with line breaks comes back as several lines.
+Reading splits at LF, CR and CRLF, so a value with line breaks comes back as several lines. Spark
+takes a byte order mark at the very start of a file for the file's signature and does not return it.
 """
 
 import math

@@ -4,7 +4,7 @@ import logging
 import threading
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +18,7 @@ logger = logging.getLogger(__name__)
 _STREAMING = "spark.sql.streaming"
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_POLL_SECONDS = 0.1
 
 # Defaults for a stream. Whatever the session sets itself takes precedence.
 _EVERYWHERE = {
@@ -117,6 +118,12 @@ def _start(stage: Stage, **trigger) -> StreamingQuery:
         return writer.trigger(**trigger).start(checkpointLocation=stage.checkpoint.path)
 
 
+def _warn_of_late_rows(query: StreamingQuery) -> None:
+    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
+    if any(state.numRowsDroppedByWatermark for state in operators):
+        logger.warning("stream %s ignored rows that came too far out of order", query.id)
+
+
 def catch_up(*stages: Stage, drain: bool = False) -> None:
     """Run each stage in turn over the input that is waiting for it, then stop.
 
@@ -128,35 +135,67 @@ def catch_up(*stages: Stage, drain: bool = False) -> None:
             query.awaitTermination()
         finally:
             query.stop()
+        _warn_of_late_rows(query)
         if drain and stage.drain:
             stage.drain()
 
 
+class _LiveStage:
+    """A running stage that is drained when its input pauses, so that no span waits for ever."""
+
+    def __init__(self, stage: Stage, interval_seconds: float):
+        self._stage = stage
+        self._patience = 2 * interval_seconds
+        self._turn = threading.Lock()
+        self._idle_since: float | None = time.monotonic()
+        trigger = f"{interval_seconds} seconds"
+        self.query = _start(replace(stage, handle=self._handle), processingTime=trigger)
+
+    def _handle(self, batch: MicroBatch) -> None:
+        with self._turn:
+            self._idle_since = None
+        self._stage.handle(batch)
+        self._idle_since = time.monotonic()
+
+    def drain_if_idle(self) -> None:
+        with self._turn:
+            if self._stage.drain is None or self._idle_since is None:
+                return
+            # Until a first trigger has finished, a half-done micro-batch may await its replay.
+            if time.monotonic() - self._idle_since > self._patience and self._last_trigger():
+                self._stage.drain()
+                self._idle_since = None
+
+    def stop_between_batches(self) -> None:
+        at_request = self._last_trigger()
+        while self._is_working() and self._last_trigger() == at_request:
+            time.sleep(_POLL_SECONDS)
+        self.query.stop()
+        _warn_of_late_rows(self.query)
+
+    def _is_working(self) -> bool:
+        return self.query.isActive and self.query.status["isTriggerActive"]
+
+    def _last_trigger(self) -> str | None:
+        progress = self.query.lastProgress
+        return progress.timestamp if progress else None
+
+
 def run_live(*stages: Stage, interval_seconds: float, stop: threading.Event) -> None:
     """Run all stages side by side until ``stop`` is set or one of them fails.
 
     Each stage finishes the micro-batch that it is working on before it stops.
     """
-    queries = []
+    running: list[_LiveStage] = []
     try:
         for stage in stages:
-            queries.append(_start(stage, processingTime=f"{interval_seconds} seconds"))
+            running.append(_LiveStage(stage, interval_seconds))
             logger.info("started the stage that saves to %s", stage.checkpoint.path)
-        while all(query.isActive for query in queries) and not stop.wait(0.2):
-            continue
+        while all(live.query.isActive for live in running) and not stop.wait(_POLL_SECONDS):
+            for live in running:
+                live.drain_if_idle()
     finally:
-        for query in queries:
-            _stop_between_batches(query)
-    for query in queries:
-        query.awaitTermination()
-
-
-def _stop_between_batches(query: StreamingQuery) -> None:
-    def last_finished() -> str | None:
-        progress = query.lastProgress
-        return progress["timestamp"] if progress else None
-
-    at_request = last_finished()
-    while query.isActive and query.status["isTriggerActive"] and last_finished() == at_request:
-        time.sleep(0.05)
-    query.stop()
+        for live in running:
+            live.stop_between_batches()
+    for live in running:
+        live.query.awaitTermination()

@@ -1,4 +1,4 @@
-"""Comparing results as multisets of rows."""
+"""Building small tables, and comparing results as multisets of rows."""
 
 from collections import Counter
 from collections.abc import Iterable
@@ -8,11 +8,20 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyflow.sources.tables import SCHEMAS
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Make a DataFrame through Arrow, which needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     def plain(value):
         return value.astimezone(UTC) if isinstance(value, datetime) else value
@@ -31,7 +40,7 @@ def _sql_table(sql: str, tables: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def sql_rows(sql: str, tables: str) -> list[tuple]:
