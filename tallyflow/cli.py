@@ -122,8 +122,14 @@ def persons(spark: SparkSession, options: Namespace) -> None:
 
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Write every message of some topics to text files."""
-    records, folders = _records(spark, options), _folders(spark, options)
-    job = ArchiveJob(records, *folders, options.topics, options.compact_every, options.target_bytes)
+    job = ArchiveJob(
+        _records(spark, options),
+        *_folders(spark, options),
+        topics=options.topics,
+        interval_seconds=options.interval,
+        compact_every=options.compact_every,
+        target_bytes=options.target_bytes,
+    )
     _run([job.stage], options)
 
 
@@ -216,7 +222,8 @@ def _add_amqp(parser: ArgumentParser) -> None:
     parser.add_argument("--amqp", metavar="URL", help="publish to this broker, not to a folder")
 
 
-def _add_person_tables(parser: ArgumentParser) -> None:
+def _add_person_sinks(parser: ArgumentParser) -> None:
+    _add_amqp(parser)
     parser.add_argument("--person-table", help="folder of the person table")
     parser.add_argument("--count-table", help="folder of the count table")
     parser.add_argument("--jdbc", metavar="URL", help="keep both tables in this database instead")
@@ -239,8 +246,10 @@ def _add_result_folder(parser: ArgumentParser) -> None:
 
 
 def _query_list() -> str:
-    summaries = ((name, inspect.getdoc(run).splitlines()[0]) for name, run in table_queries().items())
-    return "\n".join(f"{name}\n    {summary}" for name, summary in summaries)
+    return "\n".join(
+        f"{name}\n    {inspect.getdoc(run).splitlines()[0]}"
+        for name, run in table_queries().items()
+    )
 
 
 def build_parser() -> ArgumentParser:
@@ -258,9 +267,7 @@ def build_parser() -> ArgumentParser:
 
     command(warning_counts, _add_record_source, _add_stream_options, _add_error_policy)
     command(posts, _add_tables, _add_stream_options, _add_error_policy)
-    command(
-        persons, _add_line_source, _add_stream_options, _add_person_tables, _add_amqp, _add_error_policy
-    )
+    command(persons, _add_line_source, _add_stream_options, _add_person_sinks, _add_error_policy)
     archiving = command(archive, _add_record_source, _add_file_size)
     _add_stream_options(archiving, ARCHIVE_INTERVAL_SECONDS)
     archiving.add_argument("--compact-every", type=int, help="merge files after so many batches")

@@ -49,6 +49,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._location)
+
     def _visible_names(self) -> Iterator[str]:
         entries = self._file_system.listStatus(self._location) if self.exists() else ()
         names = (entry.getPath().getName() for entry in entries)

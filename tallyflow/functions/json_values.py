@@ -54,6 +54,11 @@ def whole_object_array(text: Column) -> Column:
     return _unless_any_null(values.try_cast("array<map<string, variant>>"))
 
 
+def field_text(whole_object: Column, name: str) -> Column:
+    """Read a field of one element of :func:`whole_object_array` as text."""
+    return F.try_element_at(whole_object, F.lit(name)).try_cast("string")
+
+
 def array_flaw(text: Column) -> Column:
     """Say what is wrong with text that is no array of objects; null if it is merely empty."""
     values = read_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")

@@ -3,6 +3,9 @@
 In each pass every node takes as its parent the node of lowest hash among itself and its
 neighbours, and nodes with the same parent become one. Any graph, even a long chain, loses a
 constant share of its nodes per pass, so the total work is linear in the number of edges.
+
+A hub never has its neighbours gathered in one place. Parents are chosen by partial aggregation, and
+the joins read both sides from stored tables, which lets adaptive execution split a skewed one.
 """
 
 from itertools import count

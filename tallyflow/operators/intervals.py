@@ -23,8 +23,9 @@ def count_preceding(
     A running count is read off at both ends of each interval, so the work is that of a sort.
     """
     instant = F.unix_micros("arrived_at")
+    earliest = instant - seconds * MICROS_PER_SECOND
     ends = F.array(
-        F.struct((instant - seconds * MICROS_PER_SECOND).alias("_at"), F.lit(_OPENS).alias("_kind")),
+        F.struct(earliest.alias("_at"), F.lit(_OPENS).alias("_kind")),
         F.struct(instant.alias("_at"), F.lit(_CLOSES).alias("_kind")),
     )
     timeline = stack(
@@ -38,7 +39,8 @@ def count_preceding(
         ),
     )
     scans = {"_so_far": SumBefore("n"), "_latest": LastBefore("_event_at")}
-    readings = scan_in_order(timeline, keys, ["_at", "_kind"], scans).where(F.col("_kind") != _EVENT)
+    scanned = scan_in_order(timeline, keys, ["_at", "_kind"], scans)
+    readings = scanned.where(F.col("_kind") != _EVENT)
     inside = F.max("_so_far") - F.min("_so_far")
     return readings.groupBy(*probes.columns).agg(
         inside.alias("n"), F.when(inside > 0, F.max("_latest")).alias("last_at")

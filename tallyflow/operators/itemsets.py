@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.frames import stack
+from tallyflow.operators.joins import lookup
 from tallyflow.operators.merges import sum_per_key
 from tallyflow.scratch import materialize
 
@@ -19,7 +20,7 @@ def _frequent_extensions(projected: DataFrame, min_count: int) -> DataFrame:
 def _project(projected: DataFrame, extensions: DataFrame) -> DataFrame:
     """Move each frequent item from the rest into the prefix, and merge what then looks the same."""
     usable = extensions.groupBy("prefix").agg(F.collect_list("item").alias("usable"))
-    pruned = projected.join(usable, "prefix").select(
+    pruned = lookup(projected, usable, ["prefix"], "inner").select(
         "prefix", F.array_intersect("rest", "usable").alias("rest"), "n"
     )
     longer = pruned.select("*", F.posexplode("rest").alias("index", "item")).select(
@@ -40,7 +41,7 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
     projected = baskets.select(nothing.alias("prefix"), F.col("items").alias("rest"), "n")
     found = []
     for _ in range(max_size - 1):
-        projected = materialize(projected) if found else projected
+        projected = materialize(projected)
         extensions = materialize(_frequent_extensions(projected, min_count))
         found.append(extensions)
         projected = _project(projected, extensions)

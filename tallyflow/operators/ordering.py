@@ -5,7 +5,7 @@ Each slice is scanned on its own, and one summary row per slice tells the others
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -122,11 +122,9 @@ def scan_in_order(
         .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()))
     )
     across = Window.partitionBy(*keys).orderBy("_slice")
-    from_others = summaries.select(
-        *keys,
-        "_slice",
-        *(type(scan)(name).over(across).alias(f"_others_{name}") for name, scan in scans.items()),
-    )
+    from_others = summaries.withColumns(
+        {f"_others_{name}": replace(scan, column=name).over(across) for name, scan in scans.items()}
+    ).drop(*scans)
 
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     scanned = sliced.withColumns({name: scan.over(within) for name, scan in scans.items()})
@@ -148,7 +146,7 @@ def number_rows(
     name: str,
     row_count: int | None = None,
 ) -> DataFrame:
-    """Number each key's rows in ``order``, from 0 and without gaps, in the 64-bit column ``name``."""
+    """Number each key's rows in ``order``, from 0 and without gaps, in the column ``name``."""
     ones = rows.withColumn("_one", F.lit(1))
     return scan_in_order(ones, keys, order, {name: SumBefore("_one")}, row_count).drop("_one")
 

@@ -46,7 +46,8 @@ class CountMin:
     def estimate(self, sketch: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
         """Give each distinct value of ``key`` its estimated count in the column ``name``."""
         asked = keys.select(key).distinct().select(key, self.cells(key))
-        counts = asked.join(sketch, "cell", "left")
+        # A sketch has at most width * depth rows, whatever it has counted.
+        counts = asked.join(F.broadcast(sketch), "cell", "left")
         return counts.groupBy(key).agg(F.min(F.zeroifnull("n")).alias(name))
 
 

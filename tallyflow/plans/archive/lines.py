@@ -28,7 +28,9 @@ class LineTally:
     Lines that equal ``marker`` carry no message and are dropped.
     """
 
-    def __init__(self, inbox: Folder, output: Folder, checkpoint: Folder, marker: str = MARKER_LINE):
+    def __init__(
+        self, inbox: Folder, output: Folder, checkpoint: Folder, marker: str = MARKER_LINE
+    ):
         self._table = KeyedTable(output, "line string, copies bigint", add_up(["line"]))
         lines = stream_folder_lines(inbox).select(F.col("line_text").alias("line"))
         self.stage = Stage(lines.where(F.col("line") != marker), self._count, checkpoint)

@@ -1,5 +1,7 @@
 """The archive job, and a check of how much of the log can be rebuilt from its files."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tallyflow.scratch import scratch_folder
 from tallyflow.sinks.text import TextArchive
 from tallyflow.sources.tables import stream_table
 from tallyflow.sources.topics import subscribe
-from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
+from tallyflow.streaming.stages import MicroBatch, Stage, catch_up, run_live
 
 ARCHIVE_INTERVAL_SECONDS = 10
 TARGET_FILE_BYTES = 128 * 2**20
@@ -29,15 +31,21 @@ class ArchiveJob:
         output: Folder,
         checkpoint: Folder,
         topics: str = WARNING_TOPIC,
+        interval_seconds: float = ARCHIVE_INTERVAL_SECONDS,
         compact_every: int | None = None,
         target_bytes: int = TARGET_FILE_BYTES,
     ):
         self.archive = TextArchive(output)
+        self._interval_seconds = interval_seconds
         self._compact_every = compact_every
         self._target_bytes = target_bytes
         lines = subscribe(records, topics).select(F.col("payload").alias("line"), "arrived_at")
         self.stage = Stage(lines, self._write, checkpoint)
 
+    def run_until(self, stop: threading.Event) -> None:
+        """Archive once per interval. When ``stop`` is set, finish the running batch and return."""
+        run_live(self.stage, interval_seconds=self._interval_seconds, stop=stop)
+
     def _write(self, batch: MicroBatch) -> None:
         self.archive.append(batch.rows, batch.label)
         if self._compact_every and (batch.number + 1) % self._compact_every == 0:

@@ -45,21 +45,22 @@ def _with_features(keys: DataFrame) -> DataFrame:
 def train(days: DataFrame, cutoff: date, model: Folder) -> None:
     """Fit a logistic model to the last week before ``cutoff`` and save it in a new folder.
 
-    Keys with the same past and outcome are fitted as one weighted example. One made-up example of
-    each outcome keeps the fit defined for a history that is too short to show both.
+    Keys with the same past and outcome are fitted as one weighted example. A prior of one example
+    per outcome keeps the fit defined for a history that is too short to show both.
     """
-    examples = _as_of(days, cutoff - HORIZON).groupBy(*_FEATURES, "recurred").count()
-    prior = days.sparkSession.range(2, numPartitions=1).select(
-        *(F.lit(1).alias(name) for name in (*_FEATURES, "count")), (F.col("id") == 1).alias("recurred")
-    )
-    weighted = materialize(stack(examples, prior).withColumn("label", F.col("recurred").cast("int")))
+    label = F.col("recurred").cast("long").alias("label")
+    examples = _as_of(days, cutoff - HORIZON).groupBy(*_FEATURES, label).count()
+    outcomes = days.sparkSession.range(2, numPartitions=1).toDF("label")
+    prior = outcomes.withColumns(dict.fromkeys([*_FEATURES, "count"], F.lit(1)))
+    weighted = materialize(stack(examples, prior))
     regression = LogisticRegression(weightCol="count", regParam=0.002, maxIter=25, tol=1e-5)
     regression.fit(_with_features(weighted)).save(model.path)
 
 
 def score(days: DataFrame, cutoff: date, model: Folder) -> DataFrame:
     """Give each key seen before ``cutoff`` the saved model's ``probability`` that it recurs."""
-    scored = LogisticRegressionModel.load(model.path).transform(_with_features(_as_of(days, cutoff)))
+    saved = LogisticRegressionModel.load(model.path)
+    scored = saved.transform(_with_features(_as_of(days, cutoff)))
     probability = vector_to_array("probability")[1]
     return scored.select(*KEY, "n_before", "recurred", probability.alias("probability"))
 

@@ -61,7 +61,7 @@ def monthly_report(events: DataFrame) -> DataFrame:
 
 
 def due_times(events: DataFrame, days: int, zone: str) -> DataFrame:
-    """Give the moment ``days`` calendar days after each event, by UTC and by the clock of ``zone``."""
+    """Give the moment ``days`` calendar days after each event, in UTC and in ``zone``."""
     start = F.col("created_at")
     return events.withColumn("created_at", created_at()).select(
         "id",

@@ -72,13 +72,14 @@ GROUP BY ALL
 EVENT_DELAY_DAYS_SQL = f"""
 WITH {DATED_EVENTS},
 due AS (
-    SELECT id, created_at, (created_at AT TIME ZONE 'Europe/Berlin') + INTERVAL 30 DAY AS wall_clock,
+    SELECT id, created_at,
+           (created_at AT TIME ZONE 'Europe/Berlin') + INTERVAL 30 DAY AS wall_clock,
            wall_clock AT TIME ZONE 'Europe/Berlin' AS later, later - INTERVAL 1 HOUR AS earlier
     FROM events
 )
 SELECT id, epoch_ms(created_at + INTERVAL 720 HOUR) AS due_ms_utc,
-       epoch_ms(CASE WHEN earlier AT TIME ZONE 'Europe/Berlin' = wall_clock THEN earlier ELSE later END)
-           AS due_ms_local
+       epoch_ms(CASE WHEN earlier AT TIME ZONE 'Europe/Berlin' = wall_clock
+                     THEN earlier ELSE later END) AS due_ms_local
 FROM due
 """
 

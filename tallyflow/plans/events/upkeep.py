@@ -64,8 +64,8 @@ class RetainedEvents:
             self.live.replace(self.live.read().join(self._archive.read([label]), "id", "left_anti"))
 
     def archived(self) -> DataFrame:
-        unfinished = str(self.live.version())
-        return self._archive.read([label for label in self._archive.labels() if label != unfinished])
+        finished = set(self._archive.labels()) - {str(self.live.version())}
+        return self._archive.read(sorted(finished))
 
     def read(self) -> DataFrame:
         """Return every row with its ``place``, which is ``live`` or ``archive``."""
@@ -77,7 +77,8 @@ class RetainedEvents:
 
 def event_history_cleanup(spark: SparkSession, tables: str) -> DataFrame:
     """Remove the rows that were saved more than once from a copy of the stored events."""
-    table = SnapshotTable(scratch_folder(spark, "event-cleanup"), f"{_EVENT_SCHEMA}, n_removed long")
+    work = scratch_folder(spark, "event-cleanup")
+    table = SnapshotTable(work, f"{_EVENT_SCHEMA}, n_removed bigint")
     table.seed(read_table(spark, tables, "stored_events"))
     table.replace(without_copies(table.read()))
     return table.read()

@@ -1,6 +1,6 @@
 """How many event rows each tenant adds per day: unusual days, and the days to come."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,18 +47,15 @@ def anomalies(volumes: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame:
     return scored.where(F.col("score") > ANOMALY_SCORE)
 
 
-def _weekday_pattern(past: DataFrame, start: date) -> tuple[Column, float]:
+def _weekday_pattern(past: DataFrame, decay: Column) -> tuple[Column, float]:
     """Return the usual volume of all tenants on a ``day``'s weekday, and its decayed sum so far."""
-    totals = dict(past.groupBy("day").sum("n_rows").collect())
-    ages = range(1, (start - min(totals, default=start)).days + 1)
-    sums, weights = [0.0] * 7, [0.0] * 7
-    for age in ages:
-        day, weight = start - timedelta(days=age), 0.5 ** (age / HALF_LIFE_DAYS)
-        sums[day.weekday()] += weight * totals.get(day, 0)
-        weights[day.weekday()] += weight
-    overall = sum(sums) / sum(weights) if totals else 0.0
-    usual = [total / weight if weight else overall for total, weight in zip(sums, weights)]
-    return F.get(F.lit(usual), F.weekday("day")), sum(sums)
+    totals = past.groupBy("day").agg(F.sum("n_rows").alias("n_rows"))
+    weekdays = totals.groupBy(F.weekday("day")).agg(F.sum(F.col("n_rows") * decay), F.sum(decay))
+    usual, decayed_sum = [0.0] * 7, 0.0
+    for weekday, volume, weight in weekdays.collect():
+        usual[weekday] = volume / weight if weight else 0.0
+        decayed_sum += volume
+    return F.get(F.lit(usual), F.weekday("day")), decayed_sum
 
 
 def forecast(volumes: DataFrame, start: date, days: int = 7) -> DataFrame:
@@ -70,9 +67,10 @@ def forecast(volumes: DataFrame, start: date, days: int = 7) -> DataFrame:
     ``baseline``, the mean of the last four weeks.
     """
     past = volumes.where(F.col("day") < start)
-    usual, decayed_usual = _weekday_pattern(past, start)
     age, volume = F.date_diff(F.lit(start), "day"), F.col("n_rows")
-    weight = F.try_divide(F.pow(0.5, age / HALF_LIFE_DAYS), F.lit(decayed_usual))
+    decay = F.pow(0.5, age / HALF_LIFE_DAYS)
+    usual, decayed_sum = _weekday_pattern(past, decay)
+    weight = F.try_divide(decay, F.lit(decayed_sum))
 
     rough_mean = F.sum(volume * weight).over(Window.partitionBy("tid")) * usual
     clipped = past.withColumn("clipped", F.least(volume, rough_mean + 3 * F.sqrt(rough_mean) + 1))
@@ -86,7 +84,11 @@ def forecast(volumes: DataFrame, start: date, days: int = 7) -> DataFrame:
     with_actuals = join_on(tenants.withColumn("day", coming), volumes, ["tid", "day"], "left")
     poisson_median = F.floor(F.col("share") * usual + 1 / 3).cast("double")
     return with_actuals.select(
-        "tid", "day", F.zeroifnull(volume).alias("actual"), "baseline", poisson_median.alias("forecast")
+        "tid",
+        "day",
+        F.zeroifnull(volume).alias("actual"),
+        "baseline",
+        poisson_median.alias("forecast"),
     )
 
 

@@ -48,7 +48,8 @@ GROUP BY exchange_name, routing_key
 BINDING_USAGE_SQL = f"""
 WITH {_MATCHES},
 hits AS (
-    SELECT matches.*, strlen(body) AS size, count(*) OVER (PARTITION BY message_id, queue_name) AS ways
+    SELECT matches.*, strlen(body) AS size,
+           count(*) OVER (PARTITION BY message_id, queue_name) AS ways
     FROM (SELECT DISTINCT * FROM exchange_messages) JOIN matches USING (exchange_name, routing_key)
 )
 SELECT exchange_name, exchange_kind, binding_key, queue_name, count(size) AS n_matched,

@@ -82,7 +82,8 @@ class NewKeys:
         known = self._known.read()
         new = join_on(batch.rows, known, KEY, "left_anti")
         for flag, part in {"device_known": DEVICE, "tenant_known": ["tid"]}.items():
-            new = join_on(new, known.select(*part, F.lit(True).alias(flag)).distinct(), part, "left")
+            flags = known.select(*part).distinct().withColumn(flag, F.lit(True))
+            new = join_on(new, flags, part, "left")
         novelty = (
             F.when(F.col("device_known"), "monitor")
             .when(F.col("tenant_known"), "device")

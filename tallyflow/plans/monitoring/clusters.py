@@ -48,13 +48,16 @@ def _assign(profiles: DataFrame, clusters: int, attempts: int) -> DataFrame:
 
 
 def _with_distances(members: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add each device's squared distance to its cluster's mean, exactly and over all monitors."""
+    """Add each device's squared distance to its cluster's mean, exactly and over all monitors.
+
+    The two tables that are broadcast have one row per cluster.
+    """
     shares = counts.join(members, DEVICE).withColumn("share", F.col("n") / F.col("n_warnings"))
     sizes = members.groupBy("cluster_no").agg(F.count("*").alias("size"))
     sums = shares.groupBy("cluster_no", "mid").agg(F.sum("share").alias("sum"))
     mean = F.col("mean")
     means = materialize(
-        sums.join(sizes, "cluster_no").select(
+        sums.join(F.broadcast(sizes), "cluster_no").select(
             "cluster_no", "mid", (F.col("sum") / F.col("size")).alias("mean")
         )
     )
@@ -66,7 +69,8 @@ def _with_distances(members: DataFrame, counts: DataFrame) -> DataFrame:
         .agg(F.sum((F.col("share") - mean) ** 2 - mean**2).alias("correction"))
     )
     distance = F.greatest(F.col("norm") + F.col("correction"), F.lit(0.0))
-    return corrections.join(norms, "cluster_no").select(*members.columns, distance.alias("distance"))
+    with_norms = corrections.join(F.broadcast(norms), "cluster_no")
+    return with_norms.select(*members.columns, distance.alias("distance"))
 
 
 def cluster_devices(records: DataFrame, clusters: int, attempts: int = 2) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyflow.plans.monitoring.records import BATCH_SECONDS, KEY_SCHEMA, WARNIN
 from tallyflow.scratch import cached, scratch_folder
 from tallyflow.sinks.quarantine import OnError, Quarantine
 from tallyflow.sinks.queues import QueuePublisher, Queues
-from tallyflow.sources.tables import stream_table
+from tallyflow.sources.tables import stream_messages
 from tallyflow.sources.topics import RECORD_IDENTITY, subscribe
 from tallyflow.streaming.spans import Release, SpanGate
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
@@ -95,6 +95,7 @@ class WarningCountJob:
 def warning_count_history(spark: SparkSession, tables: str) -> DataFrame:
     """Run the count job over the record log and return the event table that it fills."""
     work = scratch_folder(spark, "warning-history")
-    job = WarningCountJob(stream_table(spark, tables, "topic_records"), work, work / "checkpoint")
+    records = stream_messages(spark, tables, "topic_records")
+    job = WarningCountJob(records, work, work / "checkpoint")
     catch_up(*job.stages, drain=True)
     return job.events.read().select(*EVENT_COLUMNS)

@@ -29,8 +29,9 @@ def _is_message() -> Column:
 
 def _advance(clocks: dict[str, int | None], entries: DataFrame) -> dict[str, int | None]:
     """Give the latest arrival so far on each of the two streams, in microseconds."""
+    instant = F.unix_micros("arrived_at")
     latest = (
-        F.greatest(F.max(F.when(side, F.unix_micros("arrived_at"))), F.lit(clocks.get(name))).alias(name)
+        F.greatest(F.max(F.when(side, instant)), F.lit(clocks.get(name))).alias(name)
         for name, side in {"messages": _is_message(), "warnings": ~_is_message()}.items()
     )
     return entries.agg(*latest).first().asDict()
@@ -88,7 +89,7 @@ class WarningMatcher:
 
 
 def event_message_warning_match(spark: SparkSession, tables: str) -> DataFrame:
-    """Tell for each message on the event queue whether its key warned in the five minutes before."""
+    """Tell for each event message whether its key warned in the five minutes before."""
     work = scratch_folder(spark, "warning-match")
     queue = stream_table(spark, tables, "queue_messages").where(F.col("queue_name") == EVENT_QUEUE)
     records = stream_warning_records(spark, tables)

@@ -12,7 +12,7 @@ from tallyflow.plans.events.messages import KEY
 from tallyflow.scratch import materialize, scratch_folder
 from tallyflow.sinks.quarantine import OnError, Quarantine
 from tallyflow.sinks.tables import replace_partitions
-from tallyflow.sources.tables import read_table, stream_table
+from tallyflow.sources.tables import read_messages, stream_messages
 from tallyflow.sources.topics import RECORD_IDENTITY, subscribe
 
 WARNING_TOPIC = "test"
@@ -22,11 +22,11 @@ DEVICE = ["tid", "did"]
 
 
 def read_warning_records(spark: SparkSession, tables: str) -> DataFrame:
-    return subscribe(read_table(spark, tables, "topic_records"), WARNING_TOPIC)
+    return subscribe(read_messages(spark, tables, "topic_records"), WARNING_TOPIC)
 
 
 def stream_warning_records(spark: SparkSession, tables: str) -> DataFrame:
-    return subscribe(stream_table(spark, tables, "topic_records"), WARNING_TOPIC)
+    return subscribe(stream_messages(spark, tables, "topic_records"), WARNING_TOPIC)
 
 
 def warnings_in(records: DataFrame, keep: Sequence[str] = ("arrived_at",)) -> DataFrame:
@@ -35,7 +35,7 @@ def warnings_in(records: DataFrame, keep: Sequence[str] = ("arrived_at",)) -> Da
 
 
 def triage(records: DataFrame, quarantine: Quarantine, label: str) -> DataFrame:
-    """Give each record its ``status`` and ``n_elements``, and hand malformed ones to the quarantine.
+    """Give each record its ``status`` and ``n_elements``, and quarantine the malformed ones.
 
     The status is ``valid``, ``empty``, ``bad_element``, ``not_array`` or ``unreadable``.
     """

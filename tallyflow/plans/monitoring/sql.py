@@ -60,7 +60,8 @@ WARNING_THRESHOLD_ALERTS_SQL = f"""
 WITH {_SPAN_TOTALS}
 SELECT tid, mid, did, threshold, min(batch_end) AS batch_end, min(times) AS times
 FROM span_totals
-JOIN (SELECT (10 ** power)::BIGINT AS threshold FROM range(1, 19) powers(power)) ON times >= threshold
+JOIN (SELECT (10 ** power)::BIGINT AS threshold FROM range(1, 19) powers(power))
+    ON times >= threshold
 GROUP BY ALL
 """
 
@@ -103,7 +104,8 @@ FROM (FROM stored UNION ALL BY NAME FROM warnings) GROUP BY tid, mid, did
 
 _MESSAGES_ONCE = f"""(
     SELECT payload, count(*) AS copies FROM {WARNING_RECORDS}
-    GROUP BY payload, record_key, sent_at, CASE WHEN sent_at IS NULL THEN (partition_no, offset_no) END
+    GROUP BY payload, record_key, sent_at,
+             CASE WHEN sent_at IS NULL THEN (partition_no, offset_no) END
 )"""
 
 WARNING_TOTALS_WITHOUT_REPEATS_SQL = f"""
@@ -133,7 +135,8 @@ NEW_WARNING_KEYS_SQL = f"""
 WITH {WARNINGS}
 SELECT *,
        CASE WHEN NOT EXISTS (FROM stored_events s WHERE {same("s", "k", "tid")}) THEN 'tenant'
-            WHEN NOT EXISTS (FROM stored_events s WHERE {same("s", "k", "tid", "did")}) THEN 'device'
+            WHEN NOT EXISTS (FROM stored_events s WHERE {same("s", "k", "tid", "did")})
+                THEN 'device'
             ELSE 'monitor' END AS novelty
 FROM (SELECT tid, mid, did, min(arrived_at) AS first_at FROM warnings GROUP BY ALL) k
 WHERE NOT EXISTS (FROM stored_events s WHERE {same("s", "k", *_KEY)})
@@ -173,7 +176,8 @@ devices AS (
     FROM (SELECT tid, mid, did, count(*) AS k FROM warnings WHERE did IS NOT NULL GROUP BY ALL)
     GROUP BY ALL
 )
-SELECT tid, (row_number() OVER (PARTITION BY tid ORDER BY n DESC, did))::INT AS place, did, n, top_mid
+SELECT tid, (row_number() OVER (PARTITION BY tid ORDER BY n DESC, did))::INT AS place,
+       did, n, top_mid
 FROM devices QUALIFY place <= 5
 """
 
@@ -185,7 +189,9 @@ traffic AS (
            count(*) FILTER ({objects_of("payload")} IS NULL) AS n_unused
     FROM {WARNING_RECORDS} GROUP BY ALL
 ),
-counted AS (SELECT batch_end, sum(n)::BIGINT AS n_warnings, count(*) AS n_keys FROM spans GROUP BY ALL),
+counted AS (
+    SELECT batch_end, sum(n)::BIGINT AS n_warnings, count(*) AS n_keys FROM spans GROUP BY ALL
+),
 batches AS (
     SELECT unnest(generate_series(min(batch_end), max(batch_end), INTERVAL 20 SECOND)) AS batch_end
     FROM traffic
@@ -200,7 +206,9 @@ FROM batches LEFT JOIN traffic USING (batch_end) LEFT JOIN counted USING (batch_
 
 FREQUENT_MONITOR_SETS_SQL = f"""
 WITH RECURSIVE {WARNINGS},
-members AS (SELECT DISTINCT (partition_no, offset_no) AS record, mid FROM warnings WHERE mid NOT NULL),
+members AS (
+    SELECT DISTINCT (partition_no, offset_no) AS record, mid FROM warnings WHERE mid IS NOT NULL
+),
 subsets AS (
     SELECT record, [mid] AS mids FROM members
     UNION ALL

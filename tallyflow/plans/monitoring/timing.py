@@ -34,15 +34,15 @@ class SendTimeCounts:
     """Counts each tenant's warnings per minute of the sender's clock.
 
     That clock can be years off, so no watermark could close a minute. Each micro-batch appends its
-    own counts instead, and reading sums them. ``irregular`` keeps the records that were not on time.
+    own counts instead, and reading sums them. ``irregular`` keeps the records not on time.
     """
 
     def __init__(self, records: DataFrame, output: Folder, checkpoint: Folder):
-        judged = records.withColumn("timeliness", _timeliness())
+        rated = records.withColumn("timeliness", _timeliness())
         counts = ", ".join(f"n_{name} bigint" for name in _TIMELINESS)
         self._counts = AppendLog(output / "counts", f"tid string, minute_start timestamp, {counts}")
-        self.irregular = AppendLog(output / "irregular", judged.schema)
-        self.stage = Stage(judged, self._count, checkpoint)
+        self.irregular = AppendLog(output / "irregular", rated.schema)
+        self.stage = Stage(rated, self._count, checkpoint)
 
     def _count(self, batch: MicroBatch) -> None:
         timeliness = F.col("timeliness")
@@ -119,6 +119,7 @@ def warning_bursts(spark: SparkSession, tables: str) -> DataFrame:
 def warning_totals_with_expiry(spark: SparkSession, tables: str) -> DataFrame:
     """Give the totals of the keys that have warned within the topic's last hour."""
     work = scratch_folder(spark, "expiring-totals")
-    job = ExpiringTotals(stream_warning_records(spark, tables), work / "expired", work / "checkpoint")
+    records = stream_warning_records(spark, tables)
+    job = ExpiringTotals(records, work / "expired", work / "checkpoint")
     catch_up(job.stage)
     return job.read()

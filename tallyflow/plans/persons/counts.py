@@ -12,7 +12,7 @@ from tallyflow.plans.persons.lines import NAME, NAME_COUNT_QUEUE, name_count_mes
 from tallyflow.plans.persons.registry import decode_name_counts
 from tallyflow.scratch import scratch_folder
 from tallyflow.sinks.queues import QueuePublisher, Queues
-from tallyflow.sources.tables import stream_table
+from tallyflow.sources.tables import stream_messages
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
 from tallyflow.streaming.totals import running_totals
 from tallyflow.streaming.windows import WindowCounts
@@ -69,7 +69,7 @@ def name_totals_all_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Publish all name totals as the lines come in, and return the last emission."""
     work = scratch_folder(spark, "name-totals")
     queues = Queues(work / "queues")
-    lines = stream_table(spark, tables, "person_lines")
+    lines = stream_messages(spark, tables, "person_lines")
     catch_up(all_totals_stage(lines, queues, work / "checkpoint"))
     return last_emission(queues)
 
@@ -77,21 +77,21 @@ def name_totals_all_keys(spark: SparkSession, tables: str) -> DataFrame:
 def name_sliding_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count the names of the person lines in every sliding minute."""
     work = scratch_folder(spark, "sliding-names")
-    lines = stream_table(spark, tables, "person_lines")
+    lines = stream_messages(spark, tables, "person_lines")
     counts = sliding_counts(lines, work / "counts", work / "checkpoint")
     catch_up(counts.stage)
     return counts.read()
 
 
 def trending_names(spark: SparkSession, tables: str) -> DataFrame:
-    """List the ten most frequent names of each sliding minute beside their count a minute earlier."""
+    """List each sliding minute's ten most frequent names beside their count a minute earlier."""
     return trending(name_sliding_counts(spark, tables), places=10)
 
 
 def sliding_distinct_names_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate how many different names the person lines carry in every sliding minute."""
     work = scratch_folder(spark, "sliding-distinct")
-    lines = stream_table(spark, tables, "person_lines")
+    lines = stream_messages(spark, tables, "person_lines")
     counts = sliding_distinct(lines, work / "counts", work / "checkpoint")
     catch_up(counts.stage)
     return counts.read().withColumnRenamed("n", "n_persons")

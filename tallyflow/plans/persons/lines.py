@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.json_values import json_object, variant_integer
 from tallyflow.operators.messages import mark_flaws, unpack, unpack_checked
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_messages
 
 NAME = ["name"]
 PERSON = ["name", "sex", "age"]
@@ -24,7 +24,8 @@ def names_in(lines: DataFrame) -> DataFrame:
 
 def _with_typed_age(persons: DataFrame) -> DataFrame:
     written = F.col("written_age")
-    typed = persons.withColumnRenamed("age", "written_age").withColumn("age", variant_integer(written))
+    renamed = persons.withColumnRenamed("age", "written_age")
+    typed = renamed.withColumn("age", variant_integer(written))
     status = (
         F.when(F.col("age").isNotNull(), "ok")
         .when(written.try_cast("string") != "", "bad")
@@ -61,5 +62,5 @@ def name_count_messages(totals: DataFrame, message_id: Column) -> DataFrame:
 
 def person_rows_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Unpack the person lines into typed rows and mark the ages that cannot be used."""
-    persons = persons_in(read_table(spark, tables, "person_lines"))
+    persons = persons_in(read_messages(spark, tables, "person_lines"))
     return persons.select(*ARRIVAL_ORDER, *PERSON, "age_status")

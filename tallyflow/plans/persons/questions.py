@@ -13,7 +13,7 @@ from tallyflow.operators.statements import run_per_group, run_statement
 from tallyflow.plans.persons.lines import PERSON, persons_in
 from tallyflow.scratch import scratch_folder
 from tallyflow.sinks.append_log import AppendLog
-from tallyflow.sources.tables import read_table, stream_table
+from tallyflow.sources.tables import read_table, stream_messages
 from tallyflow.streaming.spans import SpanGate
 from tallyflow.streaming.stages import Stage, catch_up, into
 
@@ -67,7 +67,8 @@ class BatchQuery:
         usable = persons_in(lines).where(F.col("age").isNotNull())
         persons = usable.select(span_end(F.col("arrived_at"), seconds).alias("batch_end"), *PERSON)
         # Answering for no persons gives the result's columns, and rejects a bad statement at once.
-        self._results = AppendLog(output, self._answer(no_rows(output.spark, persons.schema)).schema)
+        no_answer = self._answer(no_rows(output.spark, persons.schema))
+        self._results = AppendLog(output, no_answer.schema)
         gate = SpanGate(checkpoint / "open-span", persons.schema, seconds, self._keep_answer)
         self.stage = Stage(persons, into(gate.admit), checkpoint, drain=gate.drain)
 
@@ -88,7 +89,7 @@ def caller_sql(
     statement: str = TABLE_OVERVIEW,
     arguments: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Run any statement over ``event``, ``person`` and ``person_count``; by default, size them up."""
+    """Run any statement over ``event``, ``person`` and ``person_count``, by default a summary."""
     views = {view: read_table(spark, tables, table) for view, table in VIEWS.items()}
     return run_statement(statement, views, arguments)
 
@@ -103,7 +104,7 @@ def person_batch_sql_view(
 ) -> DataFrame:
     """Run ``statement`` on each 20-second batch of the person lines and return all answers."""
     work = scratch_folder(spark, "batch-query")
-    lines = stream_table(spark, tables, "person_lines")
+    lines = stream_messages(spark, tables, "person_lines")
     query = BatchQuery(lines, statement, work / "results", work / "checkpoint")
     catch_up(query.stage, drain=True)
     return query.read()

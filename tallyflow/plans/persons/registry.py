@@ -24,7 +24,7 @@ from tallyflow.sinks.quarantine import Quarantine
 from tallyflow.sinks.queues import QueuePublisher, Queues
 from tallyflow.sinks.tables import KeyedTable, keep_first, overwrite_matches
 from tallyflow.sources.database import Database, embedded_database
-from tallyflow.sources.tables import SCHEMAS, read_table, stream_table
+from tallyflow.sources.tables import SCHEMAS, read_table, stream_messages, stream_table
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up, fan_out
 from tallyflow.streaming.totals import with_running_totals
 
@@ -150,7 +150,7 @@ def person_registry_and_counts(spark: SparkSession, tables: str) -> DataFrame:
     persons, counts = person_table(work / "person"), count_table(work / "person_count")
     persons.seed(read_table(spark, tables, "stored_persons"))
     counts.seed(read_table(spark, tables, "stored_name_counts"))
-    lines = stream_table(spark, tables, "person_lines")
+    lines = stream_messages(spark, tables, "person_lines")
     queues, quarantine = Queues(work / "queues"), Quarantine(work / "quarantine")
     catch_up(registry_stage(lines, persons, counts, queues, quarantine, work / "checkpoint"))
     return both_tables(persons.read(), counts.read())
@@ -159,7 +159,7 @@ def person_registry_and_counts(spark: SparkSession, tables: str) -> DataFrame:
 def person_append_load(spark: SparkSession, tables: str) -> DataFrame:
     """Append the streamed persons to the stored ones in an embedded database; return its table."""
     work = scratch_folder(spark, "person-append")
-    lines = stream_table(spark, tables, "person_lines")
+    lines = stream_messages(spark, tables, "person_lines")
     with embedded_database(spark) as database:
         persons = DatabaseTable(database, "person", PERSON_SCHEMA, slice_by="age")
         persons.seed(read_table(spark, tables, "stored_persons"))

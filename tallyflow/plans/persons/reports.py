@@ -11,7 +11,7 @@ from tallyflow.operators.joins import lookup
 from tallyflow.plans.persons.lines import ARRIVAL_ORDER, NAME, PERSON, names_in, persons_in
 from tallyflow.scratch import materialize, scratch_folder
 from tallyflow.sinks.text import text_log
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_messages, read_table
 
 
 def _stored_names(stored: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def _stored_names(stored: DataFrame) -> DataFrame:
 
 
 def new_or_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """Tell for each person whether the name ``is_stored``, and whether it ``is_first`` of its name."""
+    """Tell for each person whether the name ``is_stored`` and whether this ``is_first`` of it."""
     persons = materialize(names_in(lines).select(*ARRIVAL_ORDER, "name"))
     arrival = F.struct(*ARRIVAL_ORDER)
     names = (
@@ -101,13 +101,13 @@ def export_persons(persons: DataFrame, dataset: Folder, label: str) -> None:
 
 def persons_new_or_stored(spark: SparkSession, tables: str) -> DataFrame:
     """Split the arriving persons into new and stored names, and mark each name's first arrival."""
-    lines = read_table(spark, tables, "person_lines")
+    lines = read_messages(spark, tables, "person_lines")
     return new_or_stored(lines, read_table(spark, tables, "stored_persons"))
 
 
 def person_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Show the disagreements that registering only a name's first person hides."""
-    return conflicts(read_table(spark, tables, "person_lines"))
+    return conflicts(read_messages(spark, tables, "person_lines"))
 
 
 def person_tables_reconcile(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,7 +118,7 @@ def person_tables_reconcile(spark: SparkSession, tables: str) -> DataFrame:
 
 def name_spelling_collisions(spark: SparkSession, tables: str) -> DataFrame:
     """List the names that are counted apart but that a case-blind database would take for one."""
-    lines = read_table(spark, tables, "person_lines")
+    lines = read_messages(spark, tables, "person_lines")
     return spelling_collisions(lines, read_table(spark, tables, "stored_name_counts"))
 
 

@@ -124,7 +124,8 @@ WHERE name IS NOT NULL QUALIFY n_spellings > 1
 """
 
 EXPORT_JSON_WITH_NULLS_SQL = """
-SELECT json_object('name', coalesce(name, ''), 'sex', coalesce(sex, ''), 'age', age)::VARCHAR AS line
+SELECT json_object('name', coalesce(name, ''), 'sex', coalesce(sex, ''), 'age', age)::VARCHAR
+       AS line
 FROM stored_persons
 """
 
@@ -137,8 +138,10 @@ TABLE_OVERVIEW_SQL = """
 SELECT 'event' AS table_name, count(*) AS n_rows, count(DISTINCT [tid, mid, did]) AS n_keys,
        max(times) AS highest_total
 FROM stored_events
-UNION ALL SELECT 'person', count(*), count(DISTINCT [name]), NULL FROM stored_persons
-UNION ALL SELECT 'person_count', count(*), count(DISTINCT [name]), max(total) FROM stored_name_counts
+UNION ALL
+SELECT 'person', count(*), count(DISTINCT [name]), NULL FROM stored_persons
+UNION ALL
+SELECT 'person_count', count(*), count(DISTINCT [name]), max(total) FROM stored_name_counts
 """
 
 PERSON_MENTIONS_SQL = f"""

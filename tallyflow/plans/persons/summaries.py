@@ -10,7 +10,7 @@ from tallyflow.operators.sketches import BloomFilter, CountMin
 from tallyflow.plans.persons.lines import names_in
 from tallyflow.scratch import scratch_folder
 from tallyflow.sinks.versions import Versions
-from tallyflow.sources.tables import read_table, stream_table
+from tallyflow.sources.tables import read_messages, read_table, stream_messages
 from tallyflow.streaming.carry import Carry
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
 
@@ -29,7 +29,7 @@ class NameSketch:
         self._cells.save(sum_per_key(stack(new, cells), ["cell"]), batch.label)
 
     def estimate(self, names: DataFrame) -> DataFrame:
-        """Give each distinct name a ``total_estimate`` that is never too low, and the exact ``n_all``."""
+        """Give each distinct name a ``total_estimate``, never too low, and the exact ``n_all``."""
         cells, _ = self._cells.load()
         estimates = self._shape.estimate(cells, names, "name", "total_estimate")
         return estimates.withColumn("n_all", self._shape.total(cells))
@@ -56,8 +56,8 @@ class NameFilter:
 
 
 def name_count_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimate how often each stored person's name occurs in the lines, without a total per name."""
-    lines = stream_table(spark, tables, "person_lines")
+    """Estimate how often each stored name occurs in the lines, without a total per name."""
+    lines = stream_messages(spark, tables, "person_lines")
     sketch = NameSketch(lines, scratch_folder(spark, "name-sketch"))
     catch_up(sketch.stage)
     return sketch.estimate(read_table(spark, tables, "stored_persons"))
@@ -67,5 +67,5 @@ def stored_name_prefilter(spark: SparkSession, tables: str) -> DataFrame:
     """Tell for each arriving name whether the person table has to be asked about it."""
     name_filter = NameFilter(scratch_folder(spark, "name-filter"))
     name_filter.build(read_table(spark, tables, "stored_persons"))
-    names = names_in(read_table(spark, tables, "person_lines"))
+    names = names_in(read_messages(spark, tables, "person_lines"))
     return name_filter.screen(names.groupBy("name").agg(F.count("*").alias("n_persons")))

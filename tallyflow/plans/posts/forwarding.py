@@ -14,7 +14,7 @@ from tallyflow.scratch import cached, scratch_folder
 from tallyflow.sinks.quarantine import OnError, Quarantine
 from tallyflow.sinks.queues import QueuePublisher, Queues
 from tallyflow.sinks.topics import TopicLog, TopicPublisher
-from tallyflow.sources.tables import stream_table
+from tallyflow.sources.tables import stream_messages
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
 
 # The entry points for an array of warnings and for a single event.
@@ -33,10 +33,10 @@ def check_posts(posts: DataFrame) -> DataFrame:
     as_array = F.to_json(read_json(body, "array<variant>"))
     # A map keeps the order of the fields, which decides between two spellings of one name.
     as_object = F.to_json(read_json(body, "map<string, variant>"))
-    message = F.when(endpoint == ARRAY_ENDPOINT, as_array).when(endpoint == EVENT_ENDPOINT, as_object)
-    flaw = F.when(~endpoint.isin(ARRAY_ENDPOINT, EVENT_ENDPOINT), "unknown_endpoint").when(
-        F.col("message").isNull(), "bad_body"
-    )
+    takes_array, takes_event = endpoint == ARRAY_ENDPOINT, endpoint == EVENT_ENDPOINT
+    message = F.when(takes_array, as_array).when(takes_event, as_object)
+    refusal = F.when(takes_array | takes_event, "bad_body").otherwise("unknown_endpoint")
+    flaw = F.when(F.col("message").isNull(), refusal)
     return mark_flaws(posts.withColumn("message", message), flaw, body).drop("body")
 
 
@@ -119,7 +119,7 @@ class PostsToEventsJob:
         ]
 
     def read(self) -> DataFrame:
-        """Give the event rows with their ``origin``: ``counted``, or ``direct`` from ``post_id``."""
+        """Give the events with their ``origin``: ``counted``, or ``direct`` from ``post_id``."""
         is_direct = F.col("sender") == POSTS
         return self.events.read().select(
             F.when(is_direct, "direct").otherwise("counted").alias("origin"),
@@ -135,13 +135,14 @@ def post_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Validate and forward the received posts, and return what became of each."""
     work = scratch_folder(spark, "post-ingest")
     outputs = TopicLog(work / "topics"), Queues(work / "queues"), Quarantine(work / "refused")
-    catch_up(forward_stage(stream_table(spark, tables, "http_posts"), *outputs, work / "checkpoint"))
+    posts = stream_messages(spark, tables, "http_posts")
+    catch_up(forward_stage(posts, *outputs, work / "checkpoint"))
     return post_outcomes(*outputs)
 
 
 def posts_to_event_table(spark: SparkSession, tables: str) -> DataFrame:
     """Take the received posts all the way into an empty event table and return its rows."""
     work = scratch_folder(spark, "posts-to-events")
-    job = PostsToEventsJob(stream_table(spark, tables, "http_posts"), work, work / "checkpoint")
+    job = PostsToEventsJob(stream_messages(spark, tables, "http_posts"), work, work / "checkpoint")
     catch_up(*job.stages, drain=True)
     return job.read()

@@ -23,8 +23,12 @@ def loose_field(value: str, name: str) -> str:
     return f"""({value} ->> ('$."' || list_filter(json_keys({value}), {matching})[-1] || '"'))"""
 
 
+def _cast_if(text: str, pattern: str, sql_type: str) -> str:
+    return f"if(regexp_full_match({text}, '{pattern}'), TRY_CAST({text} AS {sql_type}), NULL)"
+
+
 def integer_of(text: str, sql_type: str = "BIGINT") -> str:
-    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS {sql_type}) END"
+    return _cast_if(text, "-?[0-9]+", sql_type)
 
 
 def json_without_nulls(**fields: str) -> str:
@@ -57,7 +61,7 @@ def stamp_instant(text: str) -> str:
 
 def iso_instant(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?Z"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS TIMESTAMPTZ) END"
+    return _cast_if(text, pattern, "TIMESTAMPTZ")
 
 
 def _elements(rows: str, text: str) -> str:

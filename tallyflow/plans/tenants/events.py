@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.folders import Folder
-from tallyflow.functions.json_values import json_type, variant_decimal
+from tallyflow.functions.json_values import field_text, json_type, variant_decimal
 from tallyflow.functions.times import HOUR, parse_iso_instant, shift_seconds, utc_date
 from tallyflow.operators.merges import last_per_key
 from tallyflow.operators.messages import unpack, unpack_checked
@@ -12,7 +12,7 @@ from tallyflow.scratch import cached
 from tallyflow.sinks.append_log import AppendLog
 from tallyflow.sinks.quarantine import Quarantine
 from tallyflow.sources.files import read_whole_files
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_messages
 
 # The tenants' clocks are this many hours ahead of UTC all year.
 LOCAL_HOURS = 8
@@ -57,7 +57,7 @@ def load_folder(inbox: Folder, output: Folder, quarantine: Quarantine, label: st
 
 
 def local_times(files: DataFrame) -> DataFrame:
-    """Shift each event's time to the tenants' clock. ``status`` is ``ok``, ``missing`` or ``invalid``."""
+    """Give each event's local time. Its ``status`` is ``ok``, ``missing`` or ``invalid``."""
     events = unpack(files, "file_text", "occurredAt string", ["file_path"])
     shifted_at = F.col("shifted_at")
     status = (
@@ -95,14 +95,14 @@ def daily_activity(files: DataFrame) -> DataFrame:
 
 def field_profile(files: DataFrame) -> DataFrame:
     """Count per tenant the events that carry each top-level field with each JSON type."""
-    event = F.col("element")
-    fields = unpack(files, "file_text", None, ["modified_at"]).select(
-        F.try_element_at(event, F.lit("tenantId")).try_cast("string").alias("tenant_id"),
-        "modified_at",
-        event,
-    ).select("*", F.posexplode_outer(event).alias("index", "field_name", "value"))
+    fields = (
+        unpack(files, "file_text", None, ["modified_at"])
+        .withColumn("tenant_id", field_text(F.col("element"), "tenantId"))
+        .select("*", F.posexplode_outer("element").alias("index", "field_name", "value"))
+        .withColumn("json_type", json_type(F.col("value")))
+    )
     # Every event has exactly one first row, even an event without fields.
-    counts = fields.groupBy("tenant_id", "field_name", json_type(F.col("value")).alias("json_type")).agg(
+    counts = fields.groupBy("tenant_id", "field_name", "json_type").agg(
         F.count("*").alias("n_events"),
         F.count_if(F.zeroifnull("index") == 0).alias("n_first"),
         F.min("modified_at").alias("first_seen_at"),
@@ -116,14 +116,14 @@ def field_profile(files: DataFrame) -> DataFrame:
 
 def tenant_time_shift(spark: SparkSession, tables: str) -> DataFrame:
     """Give every exported event its local time and day."""
-    return local_times(read_table(spark, tables, "tenant_files"))
+    return local_times(read_messages(spark, tables, "tenant_files"))
 
 
 def tenant_daily_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Report each tenant's exported events and active members per local day and event type."""
-    return daily_activity(read_table(spark, tables, "tenant_files"))
+    return daily_activity(read_messages(spark, tables, "tenant_files"))
 
 
 def tenant_field_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Show which fields and types each tenant exports, so that consumers notice drift."""
-    return field_profile(read_table(spark, tables, "tenant_files"))
+    return field_profile(read_messages(spark, tables, "tenant_files"))

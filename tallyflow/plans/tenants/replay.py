@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.folders import Folder
-from tallyflow.functions.json_values import object_fields
+from tallyflow.functions.json_values import field_text, object_fields
 from tallyflow.operators.frames import stack
 from tallyflow.operators.messages import unpack, unpack_checked
 from tallyflow.scratch import cached, scratch_folder
 from tallyflow.sinks.quarantine import Quarantine
 from tallyflow.sinks.topics import TopicLog, TopicPublisher
 from tallyflow.sources.files import read_whole_files
-from tallyflow.sources.tables import stream_table
+from tallyflow.sources.tables import stream_messages
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
 from tallyflow.streaming.totals import first_sightings
 
@@ -40,9 +40,10 @@ def event_records(files: DataFrame, prefix: str) -> DataFrame:
     """Give one record per event, addressed to its tenant's topic, and mark malformed files."""
     event = F.col("element")
     return unpack_checked(files, "file_text", None, _FILE).select(
-        _topic(prefix, F.try_element_at(event, F.lit("tenantId")).try_cast("string")),
+        _topic(prefix, field_text(event, "tenantId")),
         F.lit(RECORD_KEY).alias("record_key"),
         F.to_json(event).alias("payload"),
+        field_text(event, "eventId").isNull().alias("has_no_id"),
         *_place_in_files(),
         "flaw",
         "flawed_text",
@@ -82,11 +83,11 @@ def new_events_stage(
 
     def publish(batch: MicroBatch) -> None:
         is_file = F.col("debut").isNull()
-        with cached(batch.rows), cached(event_records(batch.rows.where(is_file), prefix)) as records:
+        records = event_records(batch.rows.where(is_file), prefix)
+        with cached(batch.rows), cached(records):
             sound = quarantine.screen(records, ["source"], batch.label)
             places = batch.rows.where(~is_file).select("debut.*")
-            has_no_id = F.get_json_object("payload", "$.eventId").isNull()
-            chosen = stack(sound.join(places, _SOURCE, "left_semi"), sound.where(has_no_id))
+            chosen = stack(sound.join(places, _SOURCE, "left_semi"), sound.where("has_no_id"))
             topics.publish(chosen, batch.label, _FILE_ORDER)
 
     return Stage(stack(files, debuts.select("debut")), publish, checkpoint, "update")
@@ -115,6 +116,6 @@ def tenant_replay_new_events(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the export files without publishing an event twice, and list what was published."""
     work = scratch_folder(spark, "tenant-replay")
     topics, quarantine = TopicLog(work / "topics"), Quarantine(work / "quarantine")
-    files = stream_table(spark, tables, "tenant_files")
+    files = stream_messages(spark, tables, "tenant_files")
     catch_up(new_events_stage(files, topics, quarantine, work / "checkpoint"))
-    return published_events(topics).select("file_path", "position", "topic", "event_id", "event_type")
+    return published_events(topics).drop("record_key", "payload", "n_fields")

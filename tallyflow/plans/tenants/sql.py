@@ -9,8 +9,9 @@ WITH {TENANT_EVENTS}
 SELECT file_path, position, 'topic-loyalty-event-' || coalesce(tenant_id, 'null') AS topic,
        event_id, event_type
 FROM tenant_events
-QUALIFY event_id IS NULL
-    OR row_number() OVER (PARTITION BY topic, event_id ORDER BY modified_at, file_path, position) = 1
+QUALIFY event_id IS NULL OR row_number() OVER (
+    PARTITION BY topic, event_id ORDER BY modified_at, file_path, position
+) = 1
 """
 
 TENANT_TIME_SHIFT_SQL = f"""

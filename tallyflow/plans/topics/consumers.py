@@ -9,7 +9,7 @@ from tallyflow.folders import Folder
 from tallyflow.functions.text import split_words
 from tallyflow.functions.times import MINUTE, shift_seconds, span_end
 from tallyflow.operators.ordering import top_per_key
-from tallyflow.plans.monitoring.records import BATCH_SECONDS, stream_warning_records
+from tallyflow.plans.monitoring.records import BATCH_SECONDS, WARNING_TOPIC
 from tallyflow.scratch import scratch_folder
 from tallyflow.sinks.append_log import AppendLog
 from tallyflow.sinks.tables import SnapshotTable
@@ -32,9 +32,10 @@ def consumer_stage(
     handle: Handler,
     checkpoint: Folder,
 ) -> Stage:
-    """Follow ``topics`` from the latest offsets that ``backlog``, the same log, had at ``joined_at``.
+    """Follow ``topics`` from the latest offsets that the log had at ``joined_at``.
 
-    Those offsets are saved with the checkpoint, so a restart keeps its position whenever it joins.
+    ``backlog`` is the same log as ``records``, read whole. The starting offsets are saved with the
+    checkpoint, so a restart keeps its position whenever it joins.
     """
     start = SnapshotTable(
         checkpoint / "start", "topic string, partition_no bigint, last_offset bigint"
@@ -122,7 +123,7 @@ def topic_list_subscription(
     topics: str = "test,edge",
     joined_at: datetime = datetime(2024, 12, 31, 23, tzinfo=UTC),
 ) -> DataFrame:
-    """Return the records that a new consumer of ``topics`` receives if it joins at ``joined_at``."""
+    """Return what a new consumer of ``topics`` receives if it joins at ``joined_at``."""
     work = scratch_folder(spark, "subscription")
     records = stream_table(spark, tables, "topic_records")
     backlog = read_table(spark, tables, "topic_records")
@@ -144,7 +145,8 @@ def word_counts_per_batch(spark: SparkSession, tables: str) -> DataFrame:
 def batch_preview(spark: SparkSession, tables: str) -> DataFrame:
     """Show the first ten messages of each batch of the warning topic."""
     work = scratch_folder(spark, "preview")
-    preview = Preview(stream_warning_records(spark, tables), work / "leaders", work / "checkpoint")
+    records = subscribe(stream_table(spark, tables, "topic_records"), WARNING_TOPIC)
+    preview = Preview(records, work / "leaders", work / "checkpoint")
     catch_up(preview.stage)
     return preview.read()
 
@@ -152,6 +154,7 @@ def batch_preview(spark: SparkSession, tables: str) -> DataFrame:
 def silent_senders(spark: SparkSession, tables: str) -> DataFrame:
     """List when senders on the warning topic fell silent for over half an hour, and came back."""
     work = scratch_folder(spark, "silences")
-    watch = SilenceWatch(stream_warning_records(spark, tables), work / "silent", work / "checkpoint")
+    records = subscribe(stream_table(spark, tables, "topic_records"), WARNING_TOPIC)
+    watch = SilenceWatch(records, work / "silent", work / "checkpoint")
     catch_up(watch.stage)
     return watch.read()

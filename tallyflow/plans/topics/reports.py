@@ -77,9 +77,10 @@ def delay_quantiles(records: DataFrame) -> DataFrame:
 def date_labels(records: DataFrame) -> DataFrame:
     """Write each record's send time in every label form, and give its year and month as text."""
     sent_at = F.col("sent_at")
+    flags = times.DATE_LABEL_PATTERNS
     return records.select(
         *RECORD_IDENTITY,
-        *(times.date_label(sent_at, flag).alias(f"flag_{flag}") for flag in times.DATE_LABEL_PATTERNS),
+        *(times.date_label(sent_at, flag).alias(f"flag_{flag}") for flag in flags),
         times.date_label(sent_at, _UNKNOWN_FLAG).alias("flag_other"),
         times.year_text(sent_at).alias("year_text"),
         times.month_text(sent_at).alias("month_text"),

@@ -58,7 +58,7 @@ class AppendLog:
         return rows.select(*self.schema.names)
 
     def stream(self, partition: str | None = None) -> DataFrame:
-        """Follow the log, or one ``column=value`` partition of it, without the partition columns."""
+        """Follow the log, or its partition ``column=value``. Partition columns are left out."""
         batches = self.batch_folder("*")
         source = batches if partition is None else batches / partition
         rows = self.folder.spark.readStream.load(

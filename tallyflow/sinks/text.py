@@ -41,15 +41,16 @@ class TextArchive:
         self._spark = folder.spark
         self._log = AppendLog(folder, "line string, date date, hour int", _HOUR_COLUMNS, "text")
         self._written: dict[str, Folder] = {}
+        self._merged_away = self._replaced_labels()
 
     def append(self, lines: DataFrame, label: str) -> None:
         """Add rows of ``line`` and ``arrived_at``, unless ``label`` has been archived before."""
-        if label in self._replaced_labels():
+        if label in self._merged_away:
             return
         arrived_at = F.col("arrived_at")
         hour = F.floor(F.pmod(F.unix_seconds(arrived_at), F.lit(DAY)) / HOUR)
-        batch = self._log.append(lines.withColumns({"date": utc_date(arrived_at), "hour": hour}), label)
-        if batch:
+        filed = lines.withColumns({"date": utc_date(arrived_at), "hour": hour})
+        if batch := self._log.append(filed, label):
             self._written[label] = batch
 
     def read(self) -> DataFrame:
@@ -70,6 +71,7 @@ class TextArchive:
         with self._log.batch_folder(f"{_MERGED_PREFIX}{uuid.uuid4().hex}").publishing() as draft:
             lines.write.save(draft.path, "text", "append", _HOUR_COLUMNS, compression=_CODEC)
             draft.write_notes({"replaces": small})
+        self._merged_away.update(small)
         for label in self._written.keys() & small:
             self._written.pop(label).discard()
 

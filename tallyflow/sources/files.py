@@ -1,15 +1,19 @@
 """Text files in a folder, as one row per file or one row per line, and lines from a socket."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyflow.folders import Folder
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A stream would otherwise skip a file that is copied in with a modification time of last week.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-def _whole_files(reader, folder: Folder) -> DataFrame:
-    files = reader.load(folder.path, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+
+def _whole_files(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
+    files = reader.load(folder.path, "binaryFile", _FILE_SCHEMA, **_EVERY_FILE)
     return files.select(
         F.substr("path", F.lit(len(folder.qualified_path) + 2)).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
@@ -18,7 +22,7 @@ def _whole_files(reader, folder: Folder) -> DataFrame:
 
 
 def read_whole_files(folder: Folder) -> DataFrame:
-    """Give each UTF-8 file below a folder: ``file_path`` (relative), ``modified_at``, ``file_text``."""
+    """Give each UTF-8 file's relative ``file_path``, its ``modified_at`` and its ``file_text``."""
     return _whole_files(folder.spark.read, folder)
 
 
@@ -41,11 +45,11 @@ def stream_folder_lines(folder: Folder) -> DataFrame:
     Text carries no offsets, so all lines of a file share its modification time as ``arrived_at``
     and a ``line_no`` derived from that.
     """
-    values = folder.spark.readStream.text(folder.path, recursiveFileLookup=True)
+    values = folder.spark.readStream.load(folder.path, "text", **_EVERY_FILE)
     return _as_lines(values, F.col("_metadata.file_modification_time"))
 
 
 def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Read lines from a TCP peer. A socket cannot replay, so lines in flight are lost in a crash."""
+    """Read lines from a TCP peer. A socket cannot replay, so a crash loses lines in flight."""
     values = spark.readStream.format("socket").options(host=host, port=port).load()
     return _as_lines(values, F.current_timestamp())

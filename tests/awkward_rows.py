@@ -5,7 +5,7 @@ All names, identity numbers and corrupted messages here are made up for the test
 
 import json
 from datetime import UTC, datetime, timedelta
-from itertools import count
+from itertools import count, pairwise
 
 START = datetime(2024, 12, 31, 22, tzinfo=UTC)
 END_SECONDS = 6 * 3600
@@ -54,6 +54,7 @@ def _topic_records() -> list[tuple]:
         warning(None, QUOTED, " d"),
         {"via": warning(), "did": "d"},
     )
+    chain = [warning("chain", did=f"c{index}") for index in range(41)]
     resent = array(warning(mid="resent"), warning(mid="resent"))
     ties = array(*(warning("ties", mid, did) for mid in (None, HIGH, LOW) for did in (HIGH, LOW)))
     return [
@@ -80,10 +81,7 @@ def _topic_records() -> list[tuple]:
         record(600, array(*[warning(mid="storm")] * 9)),
         record(620, array(*[warning(mid="storm")] * 991)),
         *[record(700, array(warning(mid="copied")))] * 400,
-        *(
-            record(800 + link, array(warning("chain", did=f"c{link}"), warning("chain", did=f"c{link + 1}")))
-            for link in range(40)
-        ),
+        *(record(800 + index, array(*link)) for index, link in enumerate(pairwise(chain))),
         record(3600, array(warning()), topic="edge"),
         record(3599, array(warning()), topic="edge"),
         record(3600, None, key=None, topic="edge"),
@@ -177,7 +175,8 @@ def _queue_messages() -> list[tuple]:
 
 
 def _exchange_messages() -> list[tuple]:
-    keys = ["", ".", "..", "a", "a.", ".a", "a.b", "a..b", "a.x.y.b", "ab", "a\nb", "*", "#", "a+(b"]
+    keys = ["", ".", "..", "a", "a.", ".a", "a.b", "a..b", "a.x.y.b"]
+    keys += ["ab", "a\nb", "*", "#", "a+(b"]
     routes = [(exchange, key) for exchange in ("odd", "direct", "unbound") for key in keys]
     rows = [(10**9 + index, *route, at(index), "é") for index, route in enumerate(routes)]
     return rows + rows[::2]
@@ -196,6 +195,7 @@ def _stored_events() -> list[tuple]:
     stamps = ["2024-12-01 00:00:00", "2024-11-30 23:59:59", "2024-09-27 00:30:00", None, None]
     stamps += ["2024-03-01 01:30:00", "2024-02-30 00:00:00", "2024-1-01 00:00:00", "", ""]
     stamps += ["2024-10-01 24:00:00", "2024-10-01 00:00:00\n", "2024-10-01 00:00:00"]
+    mornings = [f"2024-12-0{day} 08:00:00" for day in range(1, 5)]
     totals = [5, 5, None, 2, 2, 0, -1, 2**40, 3, 3, 4, 6, None]
     return [
         *(
@@ -206,7 +206,7 @@ def _stored_events() -> list[tuple]:
         (-4, "t", "span", "d", 100, "2024-10-01 00:00:00", None),
         (2**62, None, None, None, None, None, None),
         *(
-            (-10_000 + 7 * index, "hot", "m", "d", index % 90, f"2024-12-{1 + index // 100:02} 08:00:00", None)
+            (-10_000 + 7 * index, "hot", "m", "d", index % 90, mornings[index // 100], None)
             for index in range(301)
         ),
     ]
@@ -226,8 +226,8 @@ def _student_upserts() -> list[tuple]:
         *[write(-2, ["name"])] * 2,
         write(-2, ["name", "identy_num"], "Kim ", "pending"),
         write(-9, []),
-        *(write(-8, ["age"] if index % 40 else ["name"], str(index), age=index // 3) for index in range(200)),
-        *(write(-100 - (link + 1) // 2, ["identy_num"], number=f"n{link // 2}") for link in range(80)),
+        *(write(-8, ["age"] if n % 40 else ["name"], str(n), age=n // 3) for n in range(200)),
+        *(write(-100 - (n + 1) // 2, ["identy_num"], number=f"n{n // 2}") for n in range(80)),
     ]
 
 

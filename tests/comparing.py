@@ -47,6 +47,10 @@ def sql_rows(sql: str, tables: str) -> list[tuple]:
     return _tuples(_sql_table(sql, tables))
 
 
+def _with_tolerance(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Require the same rows in any order, with a small tolerance for floating-point values."""
     actual = Counter(rows_of(actual) if isinstance(actual, DataFrame) else actual)
@@ -59,8 +63,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     missing = sorted((expected - actual).elements(), key=exact_part)
     assert len(surplus) == len(missing), f"surplus {surplus[:5]}, missing {missing[:5]}"
     for got, wanted in zip(surplus, missing):
-        close = (pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in wanted)
-        assert got == tuple(close)
+        assert got == tuple(map(_with_tolerance, wanted))
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, tables: str) -> None:

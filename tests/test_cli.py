@@ -33,9 +33,8 @@ def write_input(work, text: str) -> None:
 def test_warning_counts_takes_topics_and_an_interval(run, work):
     run("warning-counts {tables} {folders} --topics edge,Test --interval 3600 --drain")
     events = event_table(work / "out" / "event").read().where("tid = 't'")
-    assert_rows(
-        events.select("times", "create_at"), [(1, "2024-12-31 23:00:00"), (3, "2025-01-01 00:00:00")]
-    )
+    expected = [(1, "2024-12-31 23:00:00"), (3, "2025-01-01 00:00:00")]
+    assert_rows(events.select("times", "create_at"), expected)
 
 
 def test_persons_reads_a_text_folder(run, work):
@@ -49,11 +48,13 @@ def test_an_archive_is_compacted_by_a_separate_command(run, tables, work, capsys
     run("archive {tables} {folders}")
     run("compact-archive {work}/out")
     assert capsys.readouterr().out.startswith(f"{work.path}/out/batch=")
-    assert_matches_sql(TextArchive(work / "out").read().select("line"), TOPIC_TEXT_ARCHIVE_SQL, tables)
+    lines = TextArchive(work / "out").read().select("line")
+    assert_matches_sql(lines, TOPIC_TEXT_ARCHIVE_SQL, tables)
 
 
 @pytest.mark.parametrize(
-    ("command", "copies"), [("replay-files --output {work}/out", 2), ("replay-new-events {folders}", 1)]
+    ("command", "copies"),
+    [("replay-files --output {work}/out", 2), ("replay-new-events {folders}", 1)],
 )
 def test_replays_take_a_folder_and_a_prefix(run, work, command, copies):
     write_input(work, '[{"tenantId":1,"eventId":"e"},{"tenantId":1,"eventId":"e"}]')

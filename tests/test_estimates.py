@@ -76,7 +76,7 @@ def test_name_sketch_is_never_low_and_seldom_high(spark, any_tables):
     true = Counter(name for _, name in brute_force.streamed_names(any_tables))
     stored = {row["name"] for row in brute_force.table_rows(any_tables, "stored_persons")}
     rows = rows_of(name_count_summary(spark, any_tables))
-    assert_rows([(name, n_all) for name, _, n_all in rows], [(name, true.total()) for name in stored])
+    assert_rows([row[::2] for row in rows], [(name, true.total()) for name in stored])
     excess = [estimate - true[name] for name, estimate, _ in rows]
     assert min(excess) >= 0
     assert sum(amount > math.ceil(true.total() / 10_000) for amount in excess) <= len(rows) / 100
@@ -190,7 +190,8 @@ def test_recurrence_rows_carry_the_true_past_and_outcome(spark, tables):
     recurred = {tuple(key) for *key, day, _ in per_day if day in WEEK}
     rows = rows_of(recurrence.warning_recurrence_model(spark, tables))
     assert all(0 <= row[-1] <= 1 for row in rows)
-    assert_rows([row[:-1] for row in rows], [(*key, n, key in recurred) for key, n in before.items()])
+    expected = [(*key, n_before, key in recurred) for key, n_before in before.items()]
+    assert_rows([row[:-1] for row in rows], expected)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

@@ -24,11 +24,15 @@ from tests.awkward_rows import at
 from tests.comparing import assert_rows, frame, rows_of
 
 SCANS = {"sum": SumBefore("value"), "last": LastBefore("value"), "next": NextAfter("position")}
-EVERY_TASK_KEPT = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+EVERY_TASK_KEPT = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def scanned_by_hand(rows):
-    for _, group in groupby(sorted(rows, key=lambda row: (repr(row[0]), row[1])), lambda row: row[0]):
+    in_order = sorted(rows, key=lambda row: (repr(row[0]), row[1]))
+    for _, group in groupby(in_order, lambda row: row[0]):
         group, total, last = list(group), 0, None
         for row, following in zip(group, [*group[1:], (None, None)]):
             yield (*row, total, last, following[1])

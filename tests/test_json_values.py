@@ -55,7 +55,11 @@ def test_a_malformed_message_gives_one_marked_row_and_an_empty_one_none(spark):
     messages = frame(spark, "no int, text string", enumerate(texts))
     assert_rows(
         unpack_checked(messages, "text", "a string", keep=["no"]),
-        [(0, None, None, 0, "1"), (0, None, None, 1, None), (1, "bad_element", texts[1], None, None)],
+        [
+            (0, None, None, 0, "1"),
+            (0, None, None, 1, None),
+            (1, "bad_element", texts[1], None, None),
+        ],
     )
 
 
@@ -96,7 +100,8 @@ def test_numbers_and_text_are_coerced_by_different_rules(spark):
 def test_packing_and_unpacking_gives_the_rows_back_in_order(spark):
     choose = random.Random(1).choice
     rows = [(id_, choose(["hot", "hot", None]), choose([QUOTED, "", None])) for id_ in range(500)]
-    packed = pack(frame(spark, "id long, key string, text string", rows), ["key"], "id", ["text"], 7)
+    table = frame(spark, "id long, key string, text string", rows)
+    packed = pack(table, ["key"], "id", ["text"], size=7)
 
     for key, message_no, first_id, last_id, n_elements, payload in rows_of(packed):
         own = [row for row in rows if row[1] == key][7 * message_no :][:7]

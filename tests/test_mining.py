@@ -51,7 +51,8 @@ def test_frequent_sets_stop_at_their_size_limit_in_a_long_recurring_basket(spark
         for size in (1, 2, 3):
             counts.update(dict.fromkeys(combinations(items, size), weight))
 
-    found = frequent_sets(frame(spark, "items array<int>, n long", baskets), min_count=6, max_size=3)
+    table = frame(spark, "items array<int>, n long", baskets)
+    found = frequent_sets(table, min_count=6, max_size=3)
     assert_rows(
         [(tuple(items), n) for items, n in found.collect()],
         [(items, n) for items, n in counts.items() if n >= 6],

@@ -33,7 +33,8 @@ def test_a_sound_message_is_parsed_once(spark, tables, plan_of):
     persons = checked_persons_in(read_table(spark, tables, "person_lines"))
     for rows in (warnings_in(records).dropna(), checked.where("position IS NOT NULL"), persons):
         assert plan_of(rows).count("from_json(ArrayType(StructType") == 1
-    assert plan_of(decode_events(read_table(spark, tables, "queue_messages"))).count("from_json") == 1
+    events = decode_events(read_table(spark, tables, "queue_messages"))
+    assert plan_of(events).count("from_json") == 1
 
 
 def test_routing_by_few_bindings_moves_no_rows(spark, tables, plan_of):

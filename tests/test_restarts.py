@@ -152,7 +152,8 @@ def test_silences_are_reported_while_they_last(tables, work):
 
 
 def test_threshold_alerts(records, tables, work, queues, quarantine):
-    run_stage(records, lambda stream: alerts.alert_stage(stream, queues, quarantine, work / "saved"))
+    saved = work / "saved"
+    run_stage(records, lambda stream: alerts.alert_stage(stream, queues, quarantine, saved))
     expected = monitoring_sql.WARNING_THRESHOLD_ALERTS_SQL
     assert_matches_sql(alerts.read_alerts(queues), expected, tables)
 
@@ -173,7 +174,8 @@ def test_warning_match_whichever_stream_is_ahead(tables, work, turns):
     for turn in turns:
         next(pieces[turn])
         events = messages.stream().where("queue_name = 'event'")
-        job = WarningMatcher(events, subscribe(warnings.stream(), "test"), work / "out", work / "saved")
+        records = subscribe(warnings.stream(), "test")
+        job = WarningMatcher(events, records, work / "out", work / "saved")
         catch_up(job.stage)
     assert_matches_sql(job.read(), monitoring_sql.EVENT_MESSAGE_WARNING_MATCH_SQL, tables)
 
@@ -182,7 +184,8 @@ def test_event_store(spark, tables, work, quarantine):
     def build(stream):
         events = store.event_table(work / "event")
         events.seed(read_table(spark, tables, "stored_events"))
-        return store.store_stage(stream.where("queue_name = 'event'"), events, quarantine, work / "saved")
+        queue = stream.where("queue_name = 'event'")
+        return store.store_stage(queue, events, quarantine, work / "saved")
 
     run_stage(Feed(tables, "queue_messages", work, order=["message_id"]), build)
     result = store.traced_events(store.event_table(work / "event"))
@@ -230,13 +233,15 @@ def test_sliding_counts(lines, tables, work):
 
 def test_a_batch_is_queried_only_when_it_is_whole(lines, tables, work):
     build = partial(BatchQuery, statement="SELECT COUNT(*) AS n FROM person")
-    sizes = f"SELECT batch_end, count(*) AS n FROM ({persons_sql.PERSON_BATCH_SQL_VIEW_SQL}) GROUP BY 1"
+    every_person = persons_sql.PERSON_BATCH_SQL_VIEW_SQL
+    sizes = f"SELECT batch_end, count(*) AS n FROM ({every_person}) GROUP BY batch_end"
     assert_matches_sql(run_job(lines, build, work).read(), sizes, tables)
 
 
 def test_name_sketch(spark, lines, tables, work):
     stream = run_stage(lines, lambda stream: NameSketch(stream, work / "saved").stage)
-    estimates = NameSketch(stream, work / "saved").estimate(read_table(spark, tables, "stored_persons"))
+    asked = read_table(spark, tables, "stored_persons")
+    estimates = NameSketch(stream, work / "saved").estimate(asked)
     assert_rows(estimates, rows_of(name_count_summary(spark, tables)))
 
 
@@ -249,8 +254,8 @@ def test_a_consumer_keeps_its_start_when_it_joins_again(spark, tables, work):
     backlog = read_table(spark, tables, "topic_records")
     received = AppendLog(work / "received", backlog.drop("sent_at", "arrived_at").schema)
     for stream, joined_at in zip(Feed(tables, "topic_records", work), [at(3600), at(9000)]):
-        keep = into(received.append)
-        catch_up(consumers.consumer_stage(stream, backlog, "test,edge", joined_at, keep, work / "saved"))
+        keep, saved = into(received.append), work / "saved"
+        catch_up(consumers.consumer_stage(stream, backlog, "test,edge", joined_at, keep, saved))
     assert_matches_sql(received.read(), topics_sql.TOPIC_LIST_SUBSCRIPTION_SQL, tables)
 
 
@@ -263,10 +268,7 @@ def test_exchange_delivery(spark, tables, work, queues):
 
 def test_tenant_events_are_published_once(tables, work, quarantine):
     feed = Feed(tables, "tenant_files", work, order=["modified_at", "file_path"])
-
-    def build(stream):
-        return replay.new_events_stage(stream, TopicLog(work / "topics"), quarantine, work / "saved")
-
-    run_stage(feed, build)
-    result = replay.published_events(TopicLog(work / "topics")).drop("record_key", "payload", "n_fields")
+    topics, saved = TopicLog(work / "topics"), work / "saved"
+    run_stage(feed, lambda stream: replay.new_events_stage(stream, topics, quarantine, saved))
+    result = replay.published_events(topics).drop("record_key", "payload", "n_fields")
     assert_matches_sql(result, TENANT_REPLAY_NEW_EVENTS_SQL, tables)

@@ -42,5 +42,5 @@ def test_a_wrong_statement_is_reported_in_its_own_terms(persons):
 
 
 def test_arguments_never_become_sql_text(spark, tables):
-    answer = caller_sql(spark, tables, "SELECT sex FROM person WHERE name = :name", {"name": QUOTED})
-    assert_rows(answer, [("null",)])
+    statement = "SELECT sex FROM person WHERE name = :name"
+    assert_rows(caller_sql(spark, tables, statement, {"name": QUOTED}), [("null",)])

@@ -19,7 +19,8 @@ from tests.comparing import assert_rows, rows_of
 
 EVENTS = """[\r
   {"tenantId": 7, "eventId": "e1", "amount": 1234567890123456.785, "voucher": 9223372036854775807,
-   "occurredAt": "2024-12-31T22:00:00Z", "profile": {"name": "x", "name": "Kim", "tags": [1, null]}},
+   "occurredAt": "2024-12-31T22:00:00Z",
+   "profile": {"name": "x", "name": "Kim", "tags": [1, null]}},
   {'tenantId': 'x', tenantId: '7', note: "two\\nlines", gone: null},
   {}
 ]"""
@@ -58,7 +59,8 @@ def test_events_are_published_whole_and_in_order(inbox, work, quarantine):
         ("day=1/a é.json", 2, "to-null", "key", None, 0),
     ]
     payloads = [payload for (payload,) in rows_of(published.select("payload"))]
-    assert [json.loads(text, parse_float=Decimal) for text in payloads] == brute_force.objects(EVENTS)
+    values = [json.loads(text, parse_float=Decimal) for text in payloads]
+    assert values == brute_force.objects(EVENTS)
     assert "\n" not in "".join(payloads)
     assert_rows(topics.read().select("source_position", "offset_no"), [(0, 0), (1, 1), (2, 0)])
     assert_rows(quarantine.read(), [('{"source":"cut.json"}', "unreadable", EVENTS[:30])])
@@ -68,12 +70,11 @@ def test_a_later_file_adds_only_events_that_are_new_or_have_no_id(inbox, export,
     topics = TopicLog(work / "topics")
     catch_up(new_events_stage(stream_whole_files(inbox), topics, quarantine, work / "saved"))
     overlap = '[{"tenantId":"7","eventId":"e1"},{"tenantId":8,"eventId":"e1"},{"eventId":null}]'
-    export("later.json", overlap, seconds=5)
+    export("later.json", overlap, seconds=-30 * 24 * 3600)
     catch_up(new_events_stage(stream_whole_files(inbox), topics, quarantine, work / "saved"))
-    assert_rows(
-        published_events(topics).select("file_path", "position"),
-        [*(("day=1/a é.json", position) for position in range(3)), ("later.json", 1), ("later.json", 2)],
-    )
+    earlier = [("day=1/a é.json", position) for position in range(3)]
+    published = published_events(topics).select("file_path", "position")
+    assert_rows(published, [*earlier, ("later.json", 1), ("later.json", 2)])
 
 
 def test_events_are_loaded_under_the_declared_types(inbox, work, quarantine):

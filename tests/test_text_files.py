@@ -52,7 +52,7 @@ def test_compaction_leaves_the_files_of_other_runs_but_no_longer_reads_them(spar
 def test_merged_files_come_near_the_size_asked_for(spark, work):
     line = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.sha1(F.col("id").cast("string")))
     archive = TextArchive(work)
-    archive.append(spark.range(60_000).select(line.alias("line"), F.lit(at(0)).alias("arrived_at")), "a")
+    archive.append(spark.range(60_000).withColumns({"line": line, "arrived_at": F.lit(at(0))}), "a")
     before = rows_of(archive.read())
     archive.compact(target_bytes=100_000)
     assert_rows(archive.read(), before)

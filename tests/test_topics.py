@@ -1,4 +1,5 @@
 from collections import defaultdict
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,13 +16,10 @@ RECORDS = "topic string, partition_no long, record_key string, payload string, s
 
 def test_a_mirror_keeps_every_record_and_its_order(spark, tables):
     rows = rows_of(keyed_topic_publish(spark, tables))
-    assert_rows(
-        [(*row[:3], *row[5:]) for row in rows],
-        {
-            (f"mirror-{r['topic']}", r["partition_no"], r["offset_no"], r["record_key"], r["payload"])
-            for r in brute_force.table_rows(tables, "topic_records")
-        },
-    )
+    kept = itemgetter("partition_no", "offset_no", "record_key", "payload")
+    records = brute_force.table_rows(tables, "topic_records")
+    distinct = {(f"mirror-{record['topic']}", *kept(record)) for record in records}
+    assert_rows([(*row[:3], *row[5:]) for row in rows], distinct)
 
     offsets, source_offsets, partition_of = defaultdict(list), defaultdict(list), {}
     for topic, source, source_offset, partition, offset, key, _ in sorted(rows, key=lambda r: r[4]):

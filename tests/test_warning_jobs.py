@@ -30,7 +30,8 @@ class Topic:
         offset = len(self.log.labels())
         payload = payload or array(*(warning(did=device) for device in devices))
         record = ("test", 0, offset, None, payload, None, at(seconds))
-        self.log.append(frame(self.log.folder.spark, SCHEMAS["topic_records"], [record]), str(offset))
+        records = frame(self.log.folder.spark, SCHEMAS["topic_records"], [record])
+        self.log.append(records, str(offset))
 
 
 @pytest.fixture
