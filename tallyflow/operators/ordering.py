@@ -83,6 +83,12 @@ class NextAfter:
         return F.coalesce(own_slice, other_slices)
 
 
+def _few_rows_per_key(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """Give a window over whole keys, for rows of which each key is known to have few."""
+    # With no partition at all, Spark would log a warning about size on every micro-batch.
+    return Window.partitionBy(*keys or [F.hash(*order) % 1]).orderBy(*order)
+
+
 def _with_slice(rows: DataFrame, row_place: Column, hot_keys: list[HotKey]) -> DataFrame:
     """Add ``_slice``, the number of cuts at or before each row's place.
 
@@ -112,7 +118,7 @@ def scan_in_order(
     """
     hot_keys = find_hot_keys(rows, keys, order, row_count)
     if not hot_keys:
-        whole_key = Window.partitionBy(*keys).orderBy(*order)
+        whole_key = _few_rows_per_key(keys, order)
         return rows.withColumns({name: scan.over(whole_key) for name, scan in scans.items()})
 
     sliced = _with_slice(rows, place(keys, order), hot_keys)
@@ -121,7 +127,7 @@ def scan_in_order(
         .groupBy(*keys, "_slice")
         .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()))
     )
-    across = Window.partitionBy(*keys).orderBy("_slice")
+    across = _few_rows_per_key(keys, ["_slice"])
     from_others = summaries.withColumns(
         {f"_others_{name}": replace(scan, column=name).over(across) for name, scan in scans.items()}
     ).drop(*scans)

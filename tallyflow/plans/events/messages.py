@@ -8,7 +8,7 @@ from tallyflow.functions.text import parse_integer
 from tallyflow.operators.messages import decode_objects, mark_flaws, pack
 from tallyflow.scratch import scratch_folder
 from tallyflow.sinks.queues import Queues
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_messages, read_table
 
 EVENT_QUEUE = "event"
 KEY = ["tid", "mid", "did"]
@@ -66,6 +66,13 @@ def encode_event_messages(spark: SparkSession, tables: str) -> DataFrame:
     return published.select(F.col("message_id").alias("id"), F.col("body").alias("message"))
 
 
+def decode_event_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how the listener reads each message on the event queue, and which it would reject."""
+    messages = read_messages(spark, tables, "queue_messages")
+    decoded = decode_events(messages.where(F.col("queue_name") == EVENT_QUEUE))
+    return decoded.select("message_id", *EVENT_COLUMNS, "flaw")
+
+
 def pack_warnings(events: DataFrame, size: int = WARNINGS_PER_MESSAGE) -> DataFrame:
     """Pack each tenant's rows, in id order, into the arrays of warnings that the topic takes."""
     return pack(events, ["tid"], "id", sorted(KEY), size)

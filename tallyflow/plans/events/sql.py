@@ -28,6 +28,18 @@ _MESSAGE_COLUMNS = ", ".join(
     for name in ("id", "tid", "mid", "did", "times", "create_at", "update_at")
 )
 
+DECODE_EVENT_MESSAGES_SQL = f"""
+WITH decoded AS (SELECT DISTINCT message_id, {_MESSAGE_COLUMNS} FROM {queue_objects("event")})
+SELECT m.message_id, {integer_of("d.id")} AS id, tid, mid, did,
+       coalesce({integer_of("d.times")}, 0) AS times, create_at, update_at,
+       CASE WHEN d.message_id IS NULL THEN 'not_object'
+            WHEN d.id IS NOT NULL AND {integer_of("d.id")} IS NULL THEN 'bad_id'
+            WHEN d.times IS NOT NULL AND {integer_of("d.times")} IS NULL THEN 'bad_times'
+       END AS flaw
+FROM queue_messages m LEFT JOIN decoded d ON m.message_id = d.message_id
+WHERE queue_name = 'event'
+"""
+
 EVENT_QUEUE_STORE_SQL = f"""
 WITH decoded AS (SELECT message_id, {_MESSAGE_COLUMNS} FROM {queue_objects("event")}),
 accepted AS (

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.folders import Folder
-from tallyflow.operators.frames import conform
+from tallyflow.operators.frames import conform, stack
 from tallyflow.operators.ordering import SumBefore, scan_in_order
 from tallyflow.scratch import spooled
 from tallyflow.sinks.append_log import AppendLog
 from tallyflow.sinks.tables import KeyedTable, add_up
+from tallyflow.sinks.versions import Versions
 from tallyflow.sources.tables import SCHEMAS
 from tallyflow.sources.topics import TOPIC_PARTITION
 
@@ -38,6 +39,7 @@ class TopicLog:
     def __init__(self, folder: Folder, partitions: int = 8):
         self._partitions = partitions
         self._log = AppendLog(folder / "records", _SCHEMA)
+        self._attempts = Versions(folder / "attempts")
         self._lengths = KeyedTable(
             folder / "lengths",
             "topic string, partition_no bigint, n_records bigint",
@@ -49,8 +51,16 @@ class TopicLog:
 
         A record goes to the partition that it names, else to the one of its key, else anywhere.
         """
+        previous = self._attempts.newest()
+        if previous and self._log.holds(previous.label):
+            # That write may have been stopped between its records and their count.
+            self._add_to_lengths(previous.label)
         if not self._log.holds(label):
+            self._attempts.discard_before(self._attempts.add(label).number)
             self._append(self._place(conform(records, _SCHEMA)), label, order)
+            self._add_to_lengths(label)
+
+    def _add_to_lengths(self, label: str) -> None:
         appended = self._log.read([label]).groupBy(*TOPIC_PARTITION)
         self._lengths.write(appended.agg(F.count("*").alias("n_records")), label)
 
@@ -69,7 +79,7 @@ class TopicLog:
         # A partition's length enters as one row before its new records, which avoids a join on it.
         new = records.withColumns({"is_new": F.lit(True), "n_records": F.lit(1)})
         earlier = self._lengths.read().withColumn("is_new", F.lit(False))
-        with spooled(new.drop("offset_no").unionByName(earlier, allowMissingColumns=True)) as rows:
+        with spooled(stack(new.drop("offset_no"), earlier)) as rows:
             numbered = scan_in_order(
                 rows, TOPIC_PARTITION, ["is_new", *order], {"offset_no": SumBefore("n_records")}
             )

@@ -27,6 +27,19 @@ def test_warnings_are_read_from_two_columns_of_one_topic(spark, tables, plan_of)
     assert "partial_count" in plan
 
 
+def test_a_small_file_is_filtered_before_it_is_spread_and_a_folder_is_not_spread(
+    spark, large_tables, work, plan_of
+):
+    small_file = read_warning_records(spark, large_tables).select("payload")
+    assert "EqualTo(topic,test)" in plan_of(small_file)
+    read_table(spark, large_tables, "topic_records").write.parquet(
+        f"{work.path}/topic_records.parquet"
+    )
+    folder = read_warning_records(spark, work.path)
+    assert "Exchange" not in plan_of(folder)
+    assert folder.count() == small_file.count()
+
+
 def test_a_sound_message_is_parsed_once(spark, tables, plan_of):
     records = read_warning_records(spark, tables)
     checked = unpack_checked(records, "payload", KEY_SCHEMA)

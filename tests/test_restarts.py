@@ -121,6 +121,13 @@ def test_job_on_the_warning_topic(records, tables, work, build, expected):
     assert_matches_sql(run_job(records, build, work).read(), expected, tables)
 
 
+def test_open_bursts_are_read_from_the_state_store_of_a_cluster(records, tables, work, monkeypatch):
+    monkeypatch.setattr("tallyflow.streaming.stages.runs_in_one_process", lambda spark: False)
+    bursts = run_job(records, timing.find_bursts, work)
+    assert "1.changelog" in (work / "checkpoint" / "state" / "0" / "0").names()
+    assert_matches_sql(bursts.read(), monitoring_sql.WARNING_BURSTS_SQL, tables)
+
+
 def test_totals_recovered_from_history(spark, records, tables, work):
     build = partial(totals.RecoveredTotals, history=read_table(spark, tables, "stored_events"))
     expected = monitoring_sql.WARNING_TOTALS_FROM_HISTORY_SQL

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import count
 from operator import itemgetter
 
 import pytest
@@ -10,6 +11,7 @@ from tallyflow.sources.topics import from_kafka_columns
 from tests import brute_force
 from tests.awkward_rows import QUOTED, at
 from tests.comparing import assert_rows, frame, rows_of
+from tests.feeding import despite_stops
 
 RECORDS = "topic string, partition_no long, record_key string, payload string, source_position long"
 
@@ -42,6 +44,15 @@ def test_offsets_carry_on_from_earlier_runs(spark, work):
     assert_rows(published, [(3, number, str(number)) for number in range(200)])
 
 
+def test_offsets_stay_whole_when_a_stopped_write_is_never_repeated(spark, work):
+    labels = count()
+    records = frame(spark, RECORDS, [("t", 0, None, "", 0)])
+    despite_stops(lambda: TopicLog(work).publish(records, str(next(labels))))
+    offsets = rows_of(TopicLog(work).read().select("offset_no"))
+    assert len(offsets) > 1
+    assert_rows(offsets, [(offset,) for offset in range(len(offsets))])
+
+
 def test_a_record_cannot_name_a_missing_partition(spark, work):
     with pytest.raises(Exception, match="there is no partition 8"):
         TopicLog(work, partitions=8).publish(frame(spark, RECORDS, [("t", 8, None, "", 0)]), "a")
