@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallyflow.session import parallelism
 
 SLICES_PER_TASK = 4
-MAX_SLICES = 50_000
+MIN_SLICES, MAX_SLICES = 32, 50_000
+ROWS_WORTH_A_SLICE = 10_000
 SAMPLES_PER_SLICE = 20
 
 
@@ -29,13 +30,17 @@ class HotKey:
     cuts: list[str]
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
+def is_among(keys: Sequence[str], hot_keys: Sequence[HotKey]) -> Column:
+    return _key_hash(keys).isin([hot_key.key_hash for hot_key in hot_keys])
+
+
 def place(keys: Sequence[str], order: Sequence[str]) -> Column:
     """Return a value that sorts the rows of each key together and in ``order``."""
-    return F.struct(key_hash(keys).alias("_key_hash"), *order)
+    return F.struct(_key_hash(keys).alias("_key_hash"), *order)
 
 
 def find_hot_keys(
@@ -46,12 +51,12 @@ def find_hot_keys(
     All keys together get fewer than ``2 * MAX_SLICES`` cuts, however large the input is. ``rows``
     is read once, and once more unless ``row_count`` gives its size, so it should be a stored table.
     """
-    slices = min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES)
-    sample_size = slices * SAMPLES_PER_SLICE
     if row_count is None:
         row_count = rows.count()
     if row_count <= SAMPLES_PER_SLICE:
         return []
+    useful = min(SLICES_PER_TASK * parallelism(rows.sparkSession), row_count // ROWS_WORTH_A_SLICE)
+    sample_size = min(max(useful, MIN_SLICES), MAX_SLICES) * SAMPLES_PER_SLICE
     sample = (
         rows.sample(min(1.0, sample_size / row_count), seed=0)
         .select(place(keys, order).alias("place"))

@@ -1,11 +1,12 @@
 """Joins in which null is a key like any other."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.hot_keys import find_hot_keys, key_hash
+from tallyflow.operators.hot_keys import HotKey, find_hot_keys, is_among
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -15,27 +16,26 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    row_count: int | None = None,
-) -> DataFrame:
+def _salts_needed(keys: Sequence[str], hot_keys: list[HotKey]) -> Column:
+    """Give a key the power of two that covers its slices, so that a few set lookups find it."""
+    by_salts = defaultdict(list)
+    for hot_key in hot_keys:
+        by_salts[1 << len(hot_key.cuts).bit_length()].append(hot_key)
+    choices = (F.when(is_among(keys, members), salts) for salts, members in by_salts.items())
+    return F.coalesce(*choices, F.lit(1))
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` with one row per key.
 
     The rows of a hot key are dealt out over several salts and its table row is repeated for each.
     ``rows`` must be a stored table: it is sampled first, and a retried task has to meet its rows
     in the same order.
     """
-    hot_keys = find_hot_keys(rows, keys, row_count=row_count)
+    hot_keys = find_hot_keys(rows, keys)
     if not hot_keys:
         return join_on(rows, table, keys, how)
-    salts_by_key = F.map_from_arrays(
-        F.lit([hot_key.key_hash for hot_key in hot_keys]).cast("array<bigint>"),
-        F.lit([len(hot_key.cuts) + 1 for hot_key in hot_keys]),
-    )
-    salts = F.coalesce(F.try_element_at(salts_by_key, key_hash(keys)), F.lit(1))
+    salts = _salts_needed(keys, hot_keys)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(F.monotonically_increasing_id()), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")

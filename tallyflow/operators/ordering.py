@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyflow.operators.hot_keys import HotKey, find_hot_keys, key_hash, place
+from tallyflow.operators.hot_keys import HotKey, find_hot_keys, is_among, place
 from tallyflow.operators.joins import join_on
 
 
@@ -89,20 +89,23 @@ def _few_rows_per_key(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys or [F.hash(*order) % 1]).orderBy(*order)
 
 
-def _with_slice(rows: DataFrame, row_place: Column, hot_keys: list[HotKey]) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before each row's place.
-
-    This is a binary search in a constant array, one projection per step so that it is compiled.
-    """
-    placed = rows.withColumns({"_place": row_place, "_slice": F.lit(0)})
+def _with_slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_keys: list[HotKey]
+) -> DataFrame:
+    """Add ``_slice``: for a row of a hot key, the number of cuts at or before its place."""
+    placed = rows.withColumn("_place", place(keys, order))
     places = [cut for hot_key in hot_keys for cut in hot_key.cuts]
     cuts_type = ArrayType(placed.schema["_place"].dataType)
     cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(places)}]"), cuts_type))
-    for bit in reversed(range(len(places).bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        is_passed = F.try_element_at(cuts, further) <= F.col("_place")
-        placed = placed.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
-    return placed.drop("_place")
+
+    # A binary search. As a fold it names the cuts only once, which keeps planning quick.
+    def advance(passed: Column, step: Column) -> Column:
+        is_passed = F.try_element_at(cuts, passed + step) <= F.col("_place")
+        return F.when(is_passed, passed + step).otherwise(passed)
+
+    steps = F.lit([1 << bit for bit in reversed(range(len(places).bit_length()))])
+    slice_no = F.when(is_among(keys, hot_keys), F.aggregate(steps, F.lit(0), advance))
+    return placed.withColumn("_slice", slice_no).drop("_place")
 
 
 def scan_in_order(
@@ -121,9 +124,9 @@ def scan_in_order(
         whole_key = _few_rows_per_key(keys, order)
         return rows.withColumns({name: scan.over(whole_key) for name, scan in scans.items()})
 
-    sliced = _with_slice(rows, place(keys, order), hot_keys)
+    sliced = _with_slice(rows, keys, order, hot_keys)
     summaries = (
-        sliced.where(key_hash(keys).isin([hot_key.key_hash for hot_key in hot_keys]))
+        sliced.where(is_among(keys, hot_keys))
         .groupBy(*keys, "_slice")
         .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()))
     )

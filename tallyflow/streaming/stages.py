@@ -93,7 +93,11 @@ def fan_out(*handlers: Handler) -> Handler:
 
 def _default_settings(stage: Stage) -> dict[str, str]:
     spark = stage.stream.sparkSession
-    defaults = _EVERYWHERE | (_IN_ONE_PROCESS if runs_in_one_process(spark) else _ON_A_CLUSTER)
+    if runs_in_one_process(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults = _EVERYWHERE | _IN_ONE_PROCESS | {"spark.sql.shuffle.partitions": cores}
+    else:
+        defaults = _EVERYWHERE | _ON_A_CLUSTER
     if stage.output_mode != "append":
         defaults |= _UNLESS_APPENDING
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -84,6 +84,12 @@ def test_no_task_scans_a_whole_hot_key(spark, skewed):
         assert largest_task_share(number_rows(skewed, ["key"], ["id"], "number")) < 0.25
 
 
+def test_thousands_of_slices_number_rows_like_a_few(spark, monkeypatch):
+    monkeypatch.setattr("tallyflow.operators.hot_keys.MIN_SLICES", 5000)
+    numbered = number_rows(spark.range(200_000), [], ["id"], "number")
+    assert numbered.where("number = id").count() == 200_000
+
+
 def test_no_task_looks_up_a_whole_hot_key(spark, skewed):
     table = frame(spark, "key long, label string", [(None, "hot"), (1, "one")])
     with overriding(spark, EVERY_TASK_KEPT):
