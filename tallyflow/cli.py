@@ -15,8 +15,9 @@ from tallyflow.catalog import table_queries
 from tallyflow.folders import Folder
 from tallyflow.operators.routing import Router
 from tallyflow.plans.archive.topics import ARCHIVE_INTERVAL_SECONDS, TARGET_FILE_BYTES, ArchiveJob
+from tallyflow.plans.events.store import database_event_table
 from tallyflow.plans.exchanges.delivery import delivery_stage
-from tallyflow.plans.monitoring.history import WarningCountJob
+from tallyflow.plans.monitoring.history import WarningCountJob, count_stage
 from tallyflow.plans.monitoring.records import BATCH_SECONDS, WARNING_TOPIC
 from tallyflow.plans.persons import registry
 from tallyflow.plans.persons.questions import caller_sql
@@ -93,12 +94,21 @@ def warning_counts(spark: SparkSession, options: Namespace) -> None:
     """Count warnings per key, publish the changed totals and store them as event history."""
     output, checkpoint = _folders(spark, options)
     records = _records(spark, options)
+    events = database_event_table(Database(spark, options.jdbc)) if options.jdbc else None
     job = WarningCountJob(
-        records, output, checkpoint, options.topics, options.interval, options.on_error
+        records, output, checkpoint, options.topics, options.interval, options.on_error, events
     )
     _run(job.stages, options)
 
 
+def publish_totals(spark: SparkSession, options: Namespace) -> None:
+    """Count warnings and publish the changed totals, leaving it to others to store them."""
+    output, checkpoint = _folders(spark, options)
+    records = subscribe(_records(spark, options), options.topics)
+    sinks = _queues(output, options), _quarantine(output, options)
+    _run([count_stage(records, *sinks, checkpoint, options.interval)], options)
+
+
 def posts(spark: SparkSession, options: Namespace) -> None:
     """Take received posts through the topic, the counting and the queue into the event table."""
     received = _table_stream(spark, options, "http_posts")
@@ -265,7 +275,9 @@ def build_parser() -> ArgumentParser:
             add_options(subparser)
         return subparser
 
-    command(warning_counts, _add_record_source, _add_stream_options, _add_error_policy)
+    counting = command(warning_counts, _add_record_source, _add_stream_options, _add_error_policy)
+    counting.add_argument("--jdbc", metavar="URL", help="keep the event table in this database")
+    command(publish_totals, _add_record_source, _add_stream_options, _add_amqp, _add_error_policy)
     command(posts, _add_tables, _add_stream_options, _add_error_policy)
     command(persons, _add_line_source, _add_stream_options, _add_person_sinks, _add_error_policy)
     archiving = command(archive, _add_record_source, _add_file_size)

@@ -7,8 +7,10 @@ from tallyflow.folders import Folder
 from tallyflow.operators.frames import conform
 from tallyflow.plans.events.messages import EVENT_COLUMNS, EVENT_QUEUE, decode_events
 from tallyflow.scratch import scratch_folder, spooled
-from tallyflow.sinks.entities import EntityTable
+from tallyflow.sinks.database import EntityDatabaseTable
+from tallyflow.sinks.entities import EntityStore, EntityTable
 from tallyflow.sinks.quarantine import Quarantine
+from tallyflow.sources.database import Database
 from tallyflow.sources.tables import SCHEMAS, read_table, stream_table
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
 
@@ -20,8 +22,13 @@ def event_table(folder: Folder, replace_added: bool = False) -> EntityTable:
     return EntityTable(folder, f"{SCHEMAS['stored_events']}, {_ORIGIN}", replace_added)
 
 
+def database_event_table(database: Database) -> EntityDatabaseTable:
+    """Open the table ``event`` of a database."""
+    return EntityDatabaseTable(database, "event", SCHEMAS["stored_events"])
+
+
 def store_stage(
-    messages: DataFrame, events: EntityTable, quarantine: Quarantine, checkpoint: Folder
+    messages: DataFrame, events: EntityStore, quarantine: Quarantine, checkpoint: Folder
 ) -> Stage:
     """Save a stream of event messages in ``message_id`` order; a redelivery is saved again."""
 

@@ -10,6 +10,7 @@ from tallyflow.plans.events.messages import EVENT_COLUMNS, EVENT_QUEUE, KEY, eve
 from tallyflow.plans.events.store import event_table, store_stage
 from tallyflow.plans.monitoring.records import BATCH_SECONDS, KEY_SCHEMA, WARNING_TOPIC
 from tallyflow.scratch import cached, scratch_folder
+from tallyflow.sinks.entities import EntityStore
 from tallyflow.sinks.quarantine import OnError, Quarantine
 from tallyflow.sinks.queues import QueuePublisher, Queues
 from tallyflow.sources.tables import stream_messages
@@ -68,7 +69,7 @@ class WarningCountJob:
     """Counts the warnings of some topics and keeps the history of their totals.
 
     Counting and storing are separate stages with the event queue between them, so either can stop
-    and resume without the other.
+    and resume without the other. The history goes below ``output`` unless ``events`` is given.
     """
 
     def __init__(
@@ -79,9 +80,10 @@ class WarningCountJob:
         topics: str = WARNING_TOPIC,
         interval_seconds: int = BATCH_SECONDS,
         on_error: OnError = OnError.QUARANTINE,
+        events: EntityStore | None = None,
     ):
         self.queues = Queues(output / "queues")
-        self.events = event_table(output / "event")
+        self.events = events or event_table(output / "event")
         self.quarantine = Quarantine(output / "quarantine", on_error)
         subscribed, messages = subscribe(records, topics), self.queues.stream(EVENT_QUEUE)
         self.stages = [

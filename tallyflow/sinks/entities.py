@@ -1,6 +1,7 @@
 """A table whose rows get generated ids, and that replaces a row when it is sent with its id."""
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ from tallyflow.sinks.versions import Versions
 _HIGHEST_ID = 2**63 - 1
 
 
+class EntityStore(Protocol):
+    """A table with generated ids, in a folder or in a database."""
+
+    def save(self, rows: DataFrame, order: Sequence[str], label: str) -> None: ...
+
+    def read(self) -> DataFrame: ...
+
+
 class EntityTable:
     """Rows with a 64-bit ``id``. Adding rows never rewrites the history.
 

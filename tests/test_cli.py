@@ -4,14 +4,16 @@ import pytest
 
 from tallyflow.cli import build_parser
 from tallyflow.plans.archive.sql import TOPIC_TEXT_ARCHIVE_SQL
-from tallyflow.plans.events.store import event_table
+from tallyflow.plans.events.messages import decode_events
+from tallyflow.plans.events.store import database_event_table, event_table
 from tallyflow.plans.exchanges.sql import EXCHANGE_DELIVERY_SQL
 from tallyflow.plans.persons import registry
 from tallyflow.plans.persons.sql import PERSON_TABLES_RECONCILE_SQL
 from tallyflow.sinks.queues import Queues
 from tallyflow.sinks.text import TextArchive
 from tallyflow.sinks.topics import TopicLog
-from tests.comparing import assert_matches_sql, assert_rows
+from tallyflow.sources.database import embedded_database
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture
@@ -37,6 +39,17 @@ def test_warning_counts_takes_topics_and_an_interval(run, work):
     assert_rows(events.select("times", "create_at"), expected)
 
 
+def test_totals_can_go_to_a_database_or_only_to_the_queue(run, spark, work):
+    run("publish-totals {tables} {folders} --topics edge --drain")
+    messages = decode_events(Queues(work / "out" / "queues").read("event"))
+    with embedded_database(spark) as database:
+        folders = "--output {work}/o --checkpoint {work}/c"
+        run(f"warning-counts {{tables}} {folders} --topics edge --drain --jdbc {database.url}")
+        events = database_event_table(database).read().drop("id")
+        assert_rows(events, rows_of(messages.select(*events.columns)))
+    assert not messages.isEmpty()
+
+
 def test_persons_reads_a_text_folder(run, work):
     write_input(work, '[{"name":"ann","age":30},{"name":"ann","age":31}]\n1\n')
     run("persons --text-folder {work}/in {folders} --person-table {work}/p --count-table {work}/c")
