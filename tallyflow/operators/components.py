@@ -4,8 +4,8 @@ In each pass every node takes as its parent the node of lowest hash among itself
 neighbours, and nodes with the same parent become one. Any graph, even a long chain, loses a
 constant share of its nodes per pass, so the total work is linear in the number of edges.
 
-A hub never has its neighbours gathered in one place. Parents are chosen by partial aggregation, and
-the joins read both sides from stored tables, which lets adaptive execution split a skewed one.
+A hub never has its neighbours gathered in one task: parents are chosen by partial aggregation and
+fetched by a salted join.
 """
 
 from itertools import count
@@ -32,11 +32,19 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", "rank").alias("parent"))
 
 
-def _follow(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their parents, where they have one."""
-    step = parents.select(F.col("node").alias(column), F.col("parent").alias("_next"))
-    moved = rows.join(step, column, "left").withColumn(column, F.coalesce("_next", column))
-    return moved.drop("_next")
+def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Move both ends of every edge to their parents, and drop the edges whose ends then meet."""
+    node = F.explode(F.array("a", "b")).alias("node")
+    ends = edges.select(F.struct("a", "b").alias("edge"), node)
+    moved = lookup(ends, parents, ["node"]).groupBy("edge")
+    new_edges = moved.agg(F.min("parent").alias("a"), F.max("parent").alias("b"))
+    return new_edges.where("a != b").select("a", "b").distinct()
+
+
+def _follow(parents: DataFrame, roots: DataFrame) -> DataFrame:
+    """Replace each parent by the root that later passes gave it, if they did."""
+    rooted = lookup(parents, roots.toDF("parent", "root"), ["parent"])
+    return rooted.select("node", F.coalesce("root", "parent").alias("parent"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,14 +58,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         parents = materialize(_choose_parents(edges, seed))
         passes.append(parents)
-        contracted = _follow(_follow(edges, "a", parents), "b", parents).where("a != b")
-        edges = materialize(_undirected(contracted))
+        edges = materialize(_contract(edges, parents))
         if edges.isEmpty():
             break
 
     roots = passes.pop()
     while passes:
-        roots = _follow(passes.pop(), "parent", roots)
+        roots = _follow(passes.pop(), roots)
     roots = materialize(roots)
     groups = roots.groupBy("parent").agg(
         F.min("node").alias("group"), F.count("*").alias("group_size")

@@ -16,6 +16,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _cannot_be_skewed(rows: DataFrame, table: DataFrame) -> bool:
+    """Tell whether the table will be broadcast, or the rows are too few to trouble one task."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= limit // 10 or _estimated_bytes(table) <= limit
+
+
 def _salts_needed(keys: Sequence[str], hot_keys: list[HotKey]) -> Column:
     """Give a key the power of two that covers its slices, so that a few set lookups find it."""
     by_salts = defaultdict(list)
@@ -28,11 +38,11 @@ def _salts_needed(keys: Sequence[str], hot_keys: list[HotKey]) -> Column:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` with one row per key.
 
-    The rows of a hot key are dealt out over several salts and its table row is repeated for each.
-    ``rows`` must be a stored table: it is sampled first, and a retried task has to meet its rows
-    in the same order.
+    Unless the table is small enough for Spark to broadcast, the rows of a hot key are dealt out
+    over several salts and its table row is repeated for each. ``rows`` must come straight from
+    storage: they are sampled first, and a retried task has to meet them in the same order.
     """
-    hot_keys = find_hot_keys(rows, keys)
+    hot_keys = [] if _cannot_be_skewed(rows, table) else find_hot_keys(rows, keys)
     if not hot_keys:
         return join_on(rows, table, keys, how)
     salts = _salts_needed(keys, hot_keys)

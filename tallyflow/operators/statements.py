@@ -1,5 +1,6 @@
 """Running SQL text that a caller supplies."""
 
+import re
 import uuid
 from collections.abc import Mapping
 from contextlib import suppress
@@ -9,6 +10,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.operators.frames import conform
+
+_ROW_BY_ROW_STEPS = {"Project", "SubqueryAlias", "View", "Range"}
+
 
 def run_statement(
     statement: str, views: Mapping[str, DataFrame], arguments: Mapping[str, Any] | None = None
@@ -21,36 +26,37 @@ def run_statement(
 
 
 def run_per_group(statement: str, rows: DataFrame, group: str, view: str) -> DataFrame:
-    """Run a query once per value of ``group``, on a ``view`` that holds only that group's rows.
+    """Run a query once per value of the integer ``group``, on a ``view`` of only its rows.
 
     The results come back together, behind the group's value. The query becomes a lateral subquery,
-    which Spark turns into one plan for all groups. Spark cannot nest such correlations, so a query
-    with a subquery expression gets a plan per group, and suits only a few groups at a time.
+    which Spark turns into one plan for all groups, and one without a join if the query only selects
+    expressions. Spark cannot nest such correlations, so a query with a subquery expression gets a
+    plan per group, and suits only a few groups at a time.
     """
     query = statement.strip().removesuffix(";")
-
-    def result_for(value: Any) -> DataFrame:
-        label = F.lit(value).cast(rows.schema[group].dataType)
-        own_rows = rows.where(F.col(group) == label).drop(group)
-        return run_statement(query, {view: own_rows}).select(label.alias(group), "*")
-
-    results = result_for(None).limit(0)
-    if results._jdf.queryExecution().analyzed().subqueriesAll().isEmpty():
+    stand_in = conform(rows.sparkSession.range(0), rows.drop(group).schema)
+    plan = run_statement(query, {view: stand_in})._jdf.queryExecution().analyzed()
+    if plan.subqueriesAll().isEmpty():
+        steps = set(re.findall(r"^\W*(\w+)", plan.treeString(), re.MULTILINE))
+        row_by_row = "View" in steps and steps <= _ROW_BY_ROW_STEPS
         with suppress(AnalysisException):
-            return _all_groups_at_once(query, rows, group, view)
-    for (value,) in rows.select(group).distinct().toLocalIterator():
-        results = results.union(result_for(value))
-    return results
+            return _as_lateral(query, rows, group, view, row_by_row)
+    return _group_by_group(query, rows, group, view)
 
 
-def _all_groups_at_once(query: str, rows: DataFrame, group: str, view: str) -> DataFrame:
+def _as_lateral(query: str, rows: DataFrame, group: str, view: str, row_by_row: bool) -> DataFrame:
     source = f"grouped_{uuid.uuid4().hex}"
+    columns = [name for name in rows.columns if name != group]
+    if row_by_row:
+        units = source
+        content = "SELECT " + ", ".join(f"unit.{name} AS {name}" for name in columns)
+    else:
+        units = f"(SELECT DISTINCT {group} FROM {source})"
+        content = f"SELECT {', '.join(columns)} FROM {source} WHERE {group} = unit.{group}"
     lateral = f"""
-        SELECT groups.{group}, result.*
-        FROM (SELECT DISTINCT {group} FROM {source}) groups, LATERAL (
-            WITH {view} AS (
-                SELECT * EXCEPT ({group}) FROM {source} own WHERE own.{group} = groups.{group}
-            )
+        SELECT unit.{group}, result.*
+        FROM {units} unit, LATERAL (
+            WITH {view} AS ({content})
             SELECT * FROM (
                 {query}
             )
@@ -60,3 +66,15 @@ def _all_groups_at_once(query: str, rows: DataFrame, group: str, view: str) -> D
         return run_statement(lateral, {source: rows})
     finally:
         rows.sparkSession.catalog.dropTempView(source)
+
+
+def _group_by_group(query: str, rows: DataFrame, group: str, view: str) -> DataFrame:
+    def result_for(value: int | None) -> DataFrame:
+        label = F.lit(value).cast(rows.schema[group].dataType)
+        own_rows = rows.where(F.col(group) == label).drop(group)
+        return run_statement(query, {view: own_rows}).select(label.alias(group), "*")
+
+    results = result_for(None).limit(0)
+    for (value,) in rows.select(group).distinct().toLocalIterator():
+        results = results.union(result_for(value))
+    return results

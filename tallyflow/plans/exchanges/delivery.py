@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyflow.folders import Folder
 from tallyflow.operators.frames import stack
+from tallyflow.operators.joins import lookup
 from tallyflow.operators.merges import sum_per_key
 from tallyflow.operators.routing import BINDING, ROUTE, Router
-from tallyflow.scratch import scratch_folder
+from tallyflow.scratch import materialize, scratch_folder
 from tallyflow.sinks.append_log import AppendLog
 from tallyflow.sinks.queues import QueuePublisher, Queues
 from tallyflow.sources.tables import SCHEMAS, read_table, stream_table
@@ -30,9 +31,9 @@ def delivery_stage(
 
 def dead_letters(messages: DataFrame, router: Router) -> DataFrame:
     """Keep the messages that reach no queue. The ``reason`` is ``no_bindings`` or ``no_match``."""
-    unmatched = router.match(messages).where(F.size("matches") == 0).drop("matches")
+    unmatched = materialize(router.match(messages).where(F.size("matches") == 0).drop("matches"))
     bound = router.bindings.select("exchange_name", F.lit("no_match").alias("reason")).distinct()
-    return unmatched.join(bound, "exchange_name", "left").fillna({"reason": "no_bindings"})
+    return lookup(unmatched, bound, ["exchange_name"]).fillna({"reason": "no_bindings"})
 
 
 def lost_routes(letters: DataFrame) -> DataFrame:

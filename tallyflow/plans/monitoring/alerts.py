@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyflow.folders import Folder
 from tallyflow.functions.json_values import json_object, read_json
 from tallyflow.functions.times import format_stamp, parse_stamp
-from tallyflow.operators.joins import join_on
+from tallyflow.operators.joins import join_on, lookup
 from tallyflow.plans.events.messages import KEY
 from tallyflow.plans.monitoring.history import span_totals_stage
 from tallyflow.plans.monitoring.records import (
@@ -16,7 +16,7 @@ from tallyflow.plans.monitoring.records import (
     stream_warning_records,
     warnings_in,
 )
-from tallyflow.scratch import scratch_folder
+from tallyflow.scratch import scratch_folder, spooled
 from tallyflow.sinks.append_log import AppendLog
 from tallyflow.sinks.quarantine import Quarantine
 from tallyflow.sinks.queues import QueuePublisher, Queues
@@ -78,18 +78,19 @@ class NewKeys:
         keys = first_sightings(warnings_in(records), KEY, F.min("arrived_at").alias("first_at"))
         self.stage = Stage(keys, self._report, checkpoint, "update")
 
+    def _flagged(self, part: list[str], flag: str) -> DataFrame:
+        return self._known.read().select(*part).distinct().withColumn(flag, F.lit(True))
+
     def _report(self, batch: MicroBatch) -> None:
-        known = self._known.read()
-        new = join_on(batch.rows, known, KEY, "left_anti")
-        for flag, part in {"device_known": DEVICE, "tenant_known": ["tid"]}.items():
-            flags = known.select(*part).distinct().withColumn(flag, F.lit(True))
-            new = join_on(new, flags, part, "left")
+        new = join_on(batch.rows, self._known.read(), KEY, "left_anti")
         novelty = (
             F.when(F.col("device_known"), "monitor")
             .when(F.col("tenant_known"), "device")
             .otherwise("tenant")
         )
-        self._reports.append(new.withColumn("novelty", novelty), batch.label)
+        with spooled(join_on(new, self._flagged(DEVICE, "device_known"), DEVICE, "left")) as keys:
+            flagged = lookup(keys, self._flagged(["tid"], "tenant_known"), ["tid"])
+            self._reports.append(flagged.withColumn("novelty", novelty), batch.label)
 
     def read(self) -> DataFrame:
         return self._reports.read()

@@ -73,7 +73,9 @@ class BatchQuery:
         self.stage = Stage(persons, into(gate.admit), checkpoint, drain=gate.drain)
 
     def _answer(self, persons: DataFrame) -> DataFrame:
-        return run_per_group(self._statement, persons, "batch_end", "person")
+        numbered = persons.withColumn("batch_end", F.unix_seconds("batch_end"))
+        answers = run_per_group(self._statement, numbered, "batch_end", "person")
+        return answers.withColumn("batch_end", F.timestamp_seconds("batch_end"))
 
     def _keep_answer(self, persons: DataFrame, label: str) -> None:
         self._results.append(self._answer(persons), label)

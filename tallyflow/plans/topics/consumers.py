@@ -1,5 +1,6 @@
 """Small jobs that follow topics."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,7 +42,11 @@ def consumer_stage(
         checkpoint / "start", "topic string, partition_no bigint, last_offset bigint"
     )
     start.seed(latest_offsets(subscribe(backlog, topics), joined_at))
-    return Stage(after_offsets(subscribe(records, topics), start.read()), handle, checkpoint)
+
+    def receive(batch: MicroBatch) -> None:
+        handle(replace(batch, rows=after_offsets(batch.rows, start.read())))
+
+    return Stage(subscribe(records, topics), receive, checkpoint)
 
 
 def count_words(

@@ -126,9 +126,14 @@ def keep_first(keys: Sequence[str]) -> MergeRule:
 
 
 def overwrite_matches(keys: Sequence[str], order: str = CHANGE_NO) -> MergeRule:
-    """Rule for a table that may repeat keys: a key's last change in ``order`` sets all its rows."""
+    """Rule for a table that may repeat keys: a key's last change in ``order`` sets all its rows.
+
+    If the table keeps the ``order`` column, an older change that comes late has no effect.
+    """
 
     def merge(table: DataFrame, changes: DataFrame) -> DataFrame:
+        if order in table.columns:
+            changes = changes.union(conform(table.dropna(subset=[order]), changes.schema))
         latest = merges.last_per_key(changes, keys, [order]).drop(CHANGE_NO)
         return merges.upsert(table, latest, keys)
 

@@ -6,6 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.operators.joins import lookup
+
 TOPIC_PARTITION = ["topic", "partition_no"]
 RECORD_IDENTITY = [*TOPIC_PARTITION, "offset_no"]
 
@@ -23,9 +25,8 @@ def latest_offsets(records: DataFrame, moment: datetime) -> DataFrame:
 
 def after_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """Keep the records beyond their partition's ``last_offset``, or all if it has none."""
-    consumed = [records[name] == offsets[name] for name in TOPIC_PARTITION]
-    consumed.append(records["offset_no"] <= offsets["last_offset"])
-    return records.join(offsets, consumed, "left_anti")
+    is_new = F.col("last_offset").isNull() | (F.col("offset_no") > F.col("last_offset"))
+    return lookup(records, offsets, TOPIC_PARTITION).where(is_new).drop("last_offset")
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:

@@ -74,3 +74,15 @@ def assert_matches_sql(frame: DataFrame, sql: str, tables: str) -> None:
 
     assert columns(actual) == columns(expected)
     assert_rows(_tuples(actual), _tuples(expected))
+
+
+def assert_heavy_keys(reported: list[tuple], true: Counter, one_in: int) -> None:
+    """Require every key above one in ``one_in``, none far below, and close estimates."""
+    share = true.total() / one_in
+    estimates = {row[:3]: row[3] for row in reported}
+    assert len(estimates) == len(reported)
+    assert {row[4] for row in reported} == {true.total()}
+    assert {key for key, times in true.items() if times >= share} <= estimates.keys()
+    for key, estimate in estimates.items():
+        assert true[key] <= estimate <= true[key] + share / 4
+        assert true[key] >= share / 2

@@ -19,7 +19,7 @@ from tallyflow.plans.persons.summaries import NameFilter, name_count_summary, st
 from tallyflow.plans.topics.reports import arrival_delay_quantiles
 from tallyflow.sources.tables import read_table
 from tests import brute_force
-from tests.comparing import assert_rows, rows_of, sql_rows
+from tests.comparing import assert_heavy_keys, assert_rows, rows_of, sql_rows
 
 CUTOFF = date(2024, 12, 24)
 WEEK = [CUTOFF + timedelta(days=offset) for offset in range(7)]
@@ -56,17 +56,6 @@ def test_distinct_names_per_sliding_minute(spark, any_tables):
     assert_distinct_counts(rows_of(sliding_distinct_names_approx(spark, any_tables)), windows)
 
 
-def assert_heavy_keys(reported: list[tuple], true: Counter, one_in: int) -> None:
-    share = true.total() / one_in
-    estimates = {row[:3]: row[3] for row in reported}
-    assert len(estimates) == len(reported)
-    assert {row[4] for row in reported} == {true.total()}
-    assert {key for key, times in true.items() if times >= share} <= estimates.keys()
-    for key, estimate in estimates.items():
-        assert true[key] <= estimate <= true[key] + share / 4
-        assert true[key] >= share / 2
-
-
 def test_heavy_keys(spark, any_tables):
     true = Counter(brute_force.warning_keys(any_tables))
     assert_heavy_keys(rows_of(heavy_warning_keys(spark, any_tables)), true, one_in=1000)

@@ -2,15 +2,24 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import pytest
+
 from tallyflow.operators.components import connected_components
 from tallyflow.operators.itemsets import frequent_sets
 from tallyflow.plans.monitoring.patterns import device_incident_groups
 from tallyflow.plans.students.reports import student_identity_groups
+from tallyflow.session import overriding
 from tests import brute_force
 from tests.comparing import assert_rows, frame
 
 
-def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
+@pytest.fixture
+def without_broadcasts(spark):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, without_broadcasts):
     chain = list(pairwise(random.Random(3).sample(range(1000, 10**6), 1500)))
     star = [(999, leaf) for leaf in range(500)]
     edges = [*chain, *star, *star, (-1, -1)]
@@ -42,7 +51,7 @@ def test_students_that_share_numbers_form_groups(spark, tables):
     assert_rows(student_identity_groups(spark, tables), brute_force.components(cliques))
 
 
-def test_frequent_sets_stop_at_their_size_limit_in_a_long_recurring_basket(spark):
+def test_frequent_sets_keep_their_size_limit_in_a_long_basket(spark, without_broadcasts):
     chance = random.Random(4)
     baskets = [(sorted(chance.sample(range(12), chance.randint(1, 6))), 2) for _ in range(80)]
     baskets.append((list(range(10, 50)), 6))

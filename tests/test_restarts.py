@@ -41,9 +41,8 @@ from tallyflow.sources.topics import subscribe
 from tallyflow.streaming.stages import into
 from tests import brute_force
 from tests.awkward_rows import END_SECONDS, at
-from tests.comparing import assert_matches_sql, assert_rows, rows_of, sql_rows
+from tests.comparing import assert_heavy_keys, assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.feeding import Feed, despite_stops
-from tests.test_estimates import assert_heavy_keys
 
 # Many copies of one record arrive at this instant, so a cut here splits a span, a burst and a
 # group of copies all at once.

@@ -86,6 +86,13 @@ def test_merge_rules_hold_across_folds_and_replays(spark, work, rule, stored, ex
     assert_rows(table.read(), [*expected, ("untouched", 0)])
 
 
+def test_a_late_older_change_loses_even_after_a_fold(spark, work):
+    table = tables.KeyedTable(work, PAIRS, tables.overwrite_matches(["key"], "n"), fold_every=1)
+    for version in (2, 1):
+        table.write(frame(spark, PAIRS, [("a", version)]), str(version))
+    assert_rows(table.read(), [("a", 2)])
+
+
 @pytest.mark.parametrize(
     ("replace_added", "last_rows"),
     [

@@ -7,6 +7,8 @@ from tests.awkward_rows import QUOTED
 from tests.comparing import assert_rows, frame
 
 ANSWERS = {
+    "SELECT age + 1 FROM person WHERE name = 'ann'": [(1, 31), (2, 51)],
+    "SELECT id FROM range(1)": [(1, 0), (2, 0)],
     "SELECT COUNT(*), MAX(age) FROM person;": [(1, 2, 40), (2, 1, 50)],
     "SELECT COUNT(*) FROM person WHERE age > 45 -- may be none": [(1, 0), (2, 1)],
     "SELECT name FROM person ORDER BY age DESC LIMIT 1": [(1, "bob"), (2, "ann")],
@@ -36,6 +38,14 @@ def test_a_statement_sees_one_group_at_a_time(persons, statement):
     assert_rows(run_per_group(statement, persons, "batch", "person"), ANSWERS[statement])
 
 
+def test_selecting_expressions_moves_no_rows(spark, capsys):
+    rows = spark.range(9).selectExpr("id DIV 3 AS batch", "id AS age")
+    run_per_group("SELECT *, age > 1 AS older FROM person", rows, "batch", "person").explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan
+    assert "Exchange" not in plan
+
+
 def test_a_wrong_statement_is_reported_in_its_own_terms(persons):
     with pytest.raises(AnalysisException, match="height"):
         run_per_group("SELECT height FROM person", persons, "batch", "person")
