@@ -38,14 +38,18 @@ from tallyflow.streaming.stages import Stage, catch_up, run_live
 _TABLES_HELP = "folder that holds the Parquet tables"
 
 
-def _run(stages: Sequence[Stage], options: Namespace) -> None:
-    if not options.live:
-        catch_up(*stages, drain=options.drain)
-        return
+def _stop_signal() -> threading.Event:
     stop = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop.set())
-    run_live(*stages, interval_seconds=options.interval, stop=stop)
+    return stop
+
+
+def _run(stages: Sequence[Stage], options: Namespace) -> None:
+    if options.live:
+        run_live(*stages, interval_seconds=options.interval, stop=_stop_signal())
+    else:
+        catch_up(*stages, drain=options.drain)
 
 
 def _folders(spark: SparkSession, options: Namespace) -> tuple[Folder, Folder]:
@@ -140,7 +144,10 @@ def archive(spark: SparkSession, options: Namespace) -> None:
         compact_every=options.compact_every,
         target_bytes=options.target_bytes,
     )
-    _run([job.stage], options)
+    if options.live:
+        job.run_until(_stop_signal())
+    else:
+        catch_up(job.stage)
 
 
 def compact_archive(spark: SparkSession, options: Namespace) -> None:

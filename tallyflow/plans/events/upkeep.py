@@ -48,23 +48,26 @@ class RetainedEvents:
 
     def archive_before(self, cutoff: datetime) -> None:
         """Move the rows stamped before ``cutoff``, except for each key's newest row."""
-        if self.live.version() is None:
-            return
         self._complete_move()
         events = self.live.read()
         newest = events.groupBy(*KEY).agg(F.max("id").alias("id"))
         expired = events.where(created_at() < F.lit(cutoff)).join(newest, "id", "left_anti")
         month = {"year_text": year_text(created_at()), "month_text": month_text(created_at())}
-        self._archive.append(expired.withColumns(month), str(self.live.version()))
+        label = f"{self.live.version()}-before-{cutoff.timestamp():f}"
+        self._archive.append(expired.withColumns(month), label)
         self._complete_move()
 
+    def _unfinished(self) -> list[str]:
+        from_current = f"{self.live.version()}-"
+        return [label for label in self._archive.labels() if label.startswith(from_current)]
+
     def _complete_move(self) -> None:
-        label = str(self.live.version())
-        if self._archive.holds(label):
-            self.live.replace(self.live.read().join(self._archive.read([label]), "id", "left_anti"))
+        moved = self._archive.read(self._unfinished())
+        if not moved.isEmpty():
+            self.live.replace(self.live.read().join(moved, "id", "left_anti"))
 
     def archived(self) -> DataFrame:
-        finished = set(self._archive.labels()) - {str(self.live.version())}
+        finished = set(self._archive.labels()) - set(self._unfinished())
         return self._archive.read(sorted(finished))
 
     def read(self) -> DataFrame:

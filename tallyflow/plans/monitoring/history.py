@@ -23,6 +23,20 @@ COUNTER = "counter"
 _SPAN_TOTALS_SCHEMA = f"{KEY_SCHEMA}, batch_end timestamp, n bigint, times bigint"
 
 
+def _ones(records: DataFrame, seconds: int) -> DataFrame:
+    """Give a count of 1 per warning. Only malformed records keep their place in the log."""
+    rows = unpack_checked(records, "payload", KEY_SCHEMA, [*RECORD_IDENTITY, "arrived_at"])
+    is_warning = F.col("position").isNotNull()
+    return rows.select(
+        *KEY,
+        span_end(F.col("arrived_at"), seconds).alias("batch_end"),
+        is_warning.cast("long").alias("n"),
+        *(F.when(~is_warning, F.col(name)).alias(name) for name in RECORD_IDENTITY),
+        "flaw",
+        "flawed_text",
+    )
+
+
 def span_totals_stage(
     records: DataFrame, release: Release, quarantine: Quarantine, checkpoint: Folder, seconds: int
 ) -> Stage:
@@ -31,20 +45,13 @@ def span_totals_stage(
     A row has the key, ``batch_end``, the span's own count ``n`` and the running total ``times``.
     """
     gate = SpanGate(checkpoint / "open-span", _SPAN_TOTALS_SCHEMA, seconds, release)
-    rows = unpack_checked(records, "payload", KEY_SCHEMA, [*RECORD_IDENTITY, "arrived_at"])
-    is_warning = F.col("position").isNotNull()
 
     def count(batch: MicroBatch) -> None:
         with cached(batch.rows):
-            counts = quarantine.screen(batch.rows, RECORD_IDENTITY, batch.label).select(
-                *KEY,
-                span_end(F.col("arrived_at"), seconds).alias("batch_end"),
-                is_warning.cast("long").alias("n"),
-                "times",
-            )
+            counts = quarantine.screen(batch.rows, RECORD_IDENTITY, batch.label)
             gate.admit(counts, batch.label, lambda spans: totals_per_span(spans, KEY, "times"))
 
-    stream = with_running_totals(rows, KEY, "times", counted=is_warning)
+    stream = with_running_totals(_ones(records, seconds), KEY, "times", counted=F.col("n") == 1)
     return Stage(stream, count, checkpoint, "update", gate.drain)
 
 

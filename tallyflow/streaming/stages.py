@@ -4,6 +4,7 @@ import logging
 import threading
 import time
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -107,19 +108,21 @@ def _start(stage: Stage, **trigger) -> StreamingQuery:
     spark = stage.stream.sparkSession
     begun_before = set((stage.checkpoint / "offsets").names())
     adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+    stream_id: Future[str] = Future()
 
     def handle(rows: DataFrame, number: int) -> None:
         if str(number) in begun_before:
             # The sinks may skip a replay, but the stream's state advances only if it is computed.
             rows.write.format("noop").mode("append").save()
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Spark turns adaptive execution off for a stateful stream; the handler's own jobs need it.
         with overriding(rows.sparkSession, adaptive):
-            stage.handle(MicroBatch(rows, number, f"{stream_id}-{number:010d}"))
+            stage.handle(MicroBatch(rows, number, f"{stream_id.result()}-{number:010d}"))
 
     writer = stage.stream.writeStream.outputMode(stage.output_mode).foreachBatch(handle)
     with overriding(spark, _default_settings(stage)):
-        return writer.trigger(**trigger).start(checkpointLocation=stage.checkpoint.path)
+        query = writer.trigger(**trigger).start(checkpointLocation=stage.checkpoint.path)
+        stream_id.set_result(query.id)
+    return query
 
 
 def _warn_of_late_rows(query: StreamingQuery) -> None:

@@ -30,6 +30,10 @@ def test_every_row_is_in_exactly_one_place_wherever_archiving_stops(stored, tabl
     assert_matches_sql(result, EVENT_HISTORY_RETENTION_SQL, tables)
     assert all("/year_text=2024/month_text=" in path for path in events.archived().inputFiles())
 
+    version = events.live.version()
+    events.archive_before(CUTOFF)
+    assert events.live.version() == version
+
 
 def test_cleaning_twice_removes_nothing_more(stored):
     once = without_copies(stored).drop("n_removed")

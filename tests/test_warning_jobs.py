@@ -2,11 +2,14 @@ import json
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyflow import catch_up, run_live
+from tallyflow.plans.archive.topics import ArchiveJob
 from tallyflow.plans.monitoring.history import WarningCountJob, count_stage, warning_count_history
 from tallyflow.plans.monitoring.records import land_warnings
 from tallyflow.plans.monitoring.sql import WARNING_COUNT_HISTORY_SQL
@@ -44,6 +47,19 @@ def published(queues: Queues) -> list[tuple]:
     return [(event["dId"], event["times"], event["createAt"][-5:]) for event in events]
 
 
+@contextmanager
+def running(run):
+    """Call ``run(stop=...)`` in the background, stop it after the block and raise its error."""
+    stop = threading.Event()
+    with ThreadPoolExecutor() as pool:
+        outcome = pool.submit(run, stop=stop)
+        try:
+            yield outcome.done
+        finally:
+            stop.set()
+        outcome.result()
+
+
 def wait_until(condition, seconds: float = 120) -> None:
     deadline = time.monotonic() + seconds
     while not condition():
@@ -109,18 +125,21 @@ def test_a_second_run_emits_only_its_own_keys_and_a_new_checkpoint_starts_afresh
 
 def test_a_live_job_stores_its_last_span_when_the_topic_falls_idle(topic, work):
     job = WarningCountJob(topic.log.stream(), work, work / "saved")
-    stop = threading.Event()
-    with ThreadPoolExecutor() as pool:
-        running = pool.submit(run_live, *job.stages, interval_seconds=0.5, stop=stop)
-        try:
-            topic.send(1, "aa")
-            wait_until(lambda: running.done() or not job.events.read().isEmpty())
-        finally:
-            stop.set()
-        running.result()
+    with running(partial(run_live, *job.stages, interval_seconds=0.5)) as has_ended:
+        topic.send(1, "aa")
+        wait_until(lambda: has_ended() or not job.events.read().isEmpty())
     assert_rows(job.events.read().select("did", "times"), [("a", 2)])
 
 
+def test_a_live_archive_picks_up_records_that_come_after_its_start(topic, work):
+    job = ArchiveJob(topic.log.stream(), work / "archive", work / "saved", interval_seconds=0.2)
+    with running(job.run_until) as has_ended:
+        for count, payload in enumerate(["one", "two"], start=1):
+            topic.send(count, payload=payload)
+            wait_until(lambda: has_ended() or job.archive.read().count() == count)
+    assert_rows(job.archive.read().select("line"), [("one",), ("two",)])
+
+
 def test_a_stop_waits_for_the_running_batch(topic, work):
     topic.send(1, "a")
     stop, counted = threading.Event(), []
