@@ -1,31 +1,29 @@
-"""Run the jobs from a shell, or through spark-submit."""
+"""One function per command. Its name is the command's name and its docstring the help text."""
 
-import argparse
-import inspect
-import logging
 import signal
 import threading
 import uuid
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import Namespace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.catalog import table_queries
 from tallyflow.folders import Folder
 from tallyflow.operators.routing import Router
-from tallyflow.plans.archive.topics import ARCHIVE_INTERVAL_SECONDS, TARGET_FILE_BYTES, ArchiveJob
-from tallyflow.plans.events.store import database_event_table
+from tallyflow.plans.archive.topics import ArchiveJob
+from tallyflow.plans.events import export
+from tallyflow.plans.events.messages import EVENT_QUEUE
+from tallyflow.plans.events.store import database_event_table, event_table, store_stage
 from tallyflow.plans.exchanges.delivery import delivery_stage
 from tallyflow.plans.monitoring.history import WarningCountJob, count_stage
-from tallyflow.plans.monitoring.records import BATCH_SECONDS, WARNING_TOPIC
 from tallyflow.plans.persons import registry
 from tallyflow.plans.persons.questions import caller_sql
 from tallyflow.plans.posts.forwarding import PostsToEventsJob
-from tallyflow.plans.tenants.replay import TOPIC_PREFIX, new_events_stage, replay_folder
+from tallyflow.plans.tenants.replay import new_events_stage, replay_folder
 from tallyflow.plans.topics.consumers import Preview
-from tallyflow.session import build_session
-from tallyflow.sinks.quarantine import OnError, Quarantine
+from tallyflow.sinks.entities import EntityStore
+from tallyflow.sinks.quarantine import Quarantine
 from tallyflow.sinks.queues import AmqpQueues, QueuePublisher, Queues
 from tallyflow.sinks.text import TextArchive
 from tallyflow.sinks.topics import KafkaTopics, TopicLog, TopicPublisher
@@ -35,8 +33,6 @@ from tallyflow.sources.tables import read_table, stream_table
 from tallyflow.sources.topics import stream_kafka, subscribe
 from tallyflow.streaming.stages import Stage, catch_up, run_live
 
-_TABLES_HELP = "folder that holds the Parquet tables"
-
 
 def _stop_signal() -> threading.Event:
     stop = threading.Event()
@@ -83,6 +79,12 @@ def _topics(output: Folder, options: Namespace) -> TopicPublisher:
     return KafkaTopics(options.kafka) if options.kafka else TopicLog(output / "topics")
 
 
+def _events(output: Folder, options: Namespace) -> EntityStore:
+    if options.jdbc:
+        return database_event_table(Database(output.spark, options.jdbc))
+    return event_table(output / "event")
+
+
 def _quarantine(output: Folder, options: Namespace) -> Quarantine:
     return Quarantine(output / "quarantine", options.on_error)
 
@@ -97,8 +99,7 @@ def _present(result: DataFrame, options: Namespace) -> None:
 def warning_counts(spark: SparkSession, options: Namespace) -> None:
     """Count warnings per key, publish the changed totals and store them as event history."""
     output, checkpoint = _folders(spark, options)
-    records = _records(spark, options)
-    events = database_event_table(Database(spark, options.jdbc)) if options.jdbc else None
+    records, events = _records(spark, options), _events(output, options)
     job = WarningCountJob(
         records, output, checkpoint, options.topics, options.interval, options.on_error, events
     )
@@ -113,6 +114,24 @@ def publish_totals(spark: SparkSession, options: Namespace) -> None:
     _run([count_stage(records, *sinks, checkpoint, options.interval)], options)
 
 
+def store_events(spark: SparkSession, options: Namespace) -> None:
+    """Save the messages of the event queue to the event table."""
+    output, checkpoint = _folders(spark, options)
+    if options.queues:
+        messages = Queues(Folder(spark, options.queues)).stream(EVENT_QUEUE)
+    else:
+        received = _table_stream(spark, options, "queue_messages")
+        messages = received.where(received["queue_name"] == EVENT_QUEUE)
+    sinks = _events(output, options), _quarantine(output, options)
+    _run([store_stage(messages, *sinks, checkpoint)], options)
+
+
+def export_events(spark: SparkSession, options: Namespace) -> None:
+    """Copy the event table from a database to Parquet files."""
+    database = Database(spark, options.jdbc, connections=options.connections)
+    export.export_events(database, Folder(spark, options.output))
+
+
 def posts(spark: SparkSession, options: Namespace) -> None:
     """Take received posts through the topic, the counting and the queue into the event table."""
     received = _table_stream(spark, options, "http_posts")
@@ -134,6 +153,13 @@ def persons(spark: SparkSession, options: Namespace) -> None:
     _run([registry.registry_stage(_lines(spark, options), *sinks, checkpoint)], options)
 
 
+def append_persons(spark: SparkSession, options: Namespace) -> None:
+    """Append every person with a usable age to a database's person table."""
+    output, checkpoint = _folders(spark, options)
+    sinks = registry.person_log(Database(spark, options.jdbc)), _quarantine(output, options)
+    _run([registry.append_stage(_lines(spark, options), *sinks, checkpoint)], options)
+
+
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Write every message of some topics to text files."""
     job = ArchiveJob(
@@ -195,121 +221,3 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a job or report by name over whole tables."""
     _present(table_queries()[options.name](spark, options.tables), options)
-
-
-def _add_stream_options(parser: ArgumentParser, interval: int = BATCH_SECONDS) -> None:
-    parser.add_argument("--output", required=True, help="folder for everything the job writes")
-    parser.add_argument("--checkpoint", required=True, help="folder from which the job resumes")
-    parser.add_argument("--interval", type=int, default=interval, help="seconds per batch")
-    parser.add_argument("--files-per-batch", type=int, help="read a table's backlog in steps")
-    ending = parser.add_mutually_exclusive_group()
-    ending.add_argument("--live", action="store_true", help="run until SIGINT or SIGTERM")
-    ending.add_argument("--drain", action="store_true", help="the input is complete")
-
-
-def _add_record_source(parser: ArgumentParser) -> None:
-    source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", help=_TABLES_HELP)
-    source.add_argument("--kafka", metavar="SERVERS", help="read from these Kafka servers")
-    parser.add_argument("--topics", default=WARNING_TOPIC, help="comma-separated topic names")
-
-
-def _add_line_source(parser: ArgumentParser) -> None:
-    source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", help=_TABLES_HELP)
-    source.add_argument("--text-folder", help="folder in which text files appear")
-    source.add_argument("--socket", metavar="HOST:PORT", help="read lines from this peer")
-
-
-def _add_tables(parser: ArgumentParser) -> None:
-    parser.add_argument("--tables", required=True, help=_TABLES_HELP)
-
-
-def _add_error_policy(parser: ArgumentParser) -> None:
-    parser.add_argument(
-        "--on-error",
-        type=OnError,
-        choices=list(OnError),
-        default=OnError.QUARANTINE,
-        help="what to do with flawed input",
-    )
-
-
-def _add_amqp(parser: ArgumentParser) -> None:
-    parser.add_argument("--amqp", metavar="URL", help="publish to this broker, not to a folder")
-
-
-def _add_person_sinks(parser: ArgumentParser) -> None:
-    _add_amqp(parser)
-    parser.add_argument("--person-table", help="folder of the person table")
-    parser.add_argument("--count-table", help="folder of the count table")
-    parser.add_argument("--jdbc", metavar="URL", help="keep both tables in this database instead")
-
-
-def _add_replay_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--input", required=True, help="folder of JSON array files")
-    parser.add_argument("--topic-prefix", default=TOPIC_PREFIX, help="goes before the tenant's id")
-    parser.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka, not to a folder")
-
-
-def _add_file_size(parser: ArgumentParser) -> None:
-    parser.add_argument(
-        "--target-bytes", type=int, default=TARGET_FILE_BYTES, help="size of a merged file"
-    )
-
-
-def _add_result_folder(parser: ArgumentParser) -> None:
-    parser.add_argument("--output", help="write the result to this new folder instead of printing")
-
-
-def _query_list() -> str:
-    return "\n".join(
-        f"{name}\n    {inspect.getdoc(run).splitlines()[0]}"
-        for name, run in table_queries().items()
-    )
-
-
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tallyflow", description=__doc__)
-    parser.add_argument("--cores", type=int, help="run on this many local threads")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(run: Callable, *option_sets: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        name = run.__name__.replace("_", "-")
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        for add_options in option_sets:
-            add_options(subparser)
-        return subparser
-
-    counting = command(warning_counts, _add_record_source, _add_stream_options, _add_error_policy)
-    counting.add_argument("--jdbc", metavar="URL", help="keep the event table in this database")
-    command(publish_totals, _add_record_source, _add_stream_options, _add_amqp, _add_error_policy)
-    command(posts, _add_tables, _add_stream_options, _add_error_policy)
-    command(persons, _add_line_source, _add_stream_options, _add_person_sinks, _add_error_policy)
-    archiving = command(archive, _add_record_source, _add_file_size)
-    _add_stream_options(archiving, ARCHIVE_INTERVAL_SECONDS)
-    archiving.add_argument("--compact-every", type=int, help="merge files after so many batches")
-    command(compact_archive, _add_file_size).add_argument("archive", help="the archive's folder")
-    command(preview, _add_record_source, _add_stream_options)
-    replaying = command(replay_files, _add_replay_options, _add_error_policy)
-    replaying.add_argument("--output", required=True, help="folder for topics and quarantine")
-    replaying.add_argument("--label", help="name of this run; repeating it publishes nothing")
-    command(replay_new_events, _add_replay_options, _add_stream_options, _add_error_policy)
-    command(deliver, _add_tables, _add_stream_options, _add_amqp)
-    command(sql, _add_tables, _add_result_folder).add_argument("statement")
-    querying = command(query, _add_tables, _add_result_folder)
-    querying.add_argument("name", choices=table_queries(), metavar="NAME", help="see below")
-    querying.epilog, querying.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tallyflow").setLevel(logging.INFO)
-    spark = build_session(cores=options.cores)
-    try:
-        options.run(spark, options)
-    finally:
-        spark.stop()

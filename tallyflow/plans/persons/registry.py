@@ -56,6 +56,11 @@ def database_tables(database: Database) -> tuple[DatabaseTable, DatabaseTable]:
     )
 
 
+def person_log(database: Database) -> DatabaseTable:
+    """Open the table ``person`` of a database for plain appends."""
+    return DatabaseTable(database, "person", PERSON_SCHEMA, slice_by="age")
+
+
 def registry_stage(
     lines: DataFrame,
     persons: Table,
@@ -161,7 +166,7 @@ def person_append_load(spark: SparkSession, tables: str) -> DataFrame:
     work = scratch_folder(spark, "person-append")
     lines = stream_messages(spark, tables, "person_lines")
     with embedded_database(spark) as database:
-        persons = DatabaseTable(database, "person", PERSON_SCHEMA, slice_by="age")
+        persons = person_log(database)
         persons.seed(read_table(spark, tables, "stored_persons"))
         catch_up(append_stage(lines, persons, Quarantine(work / "quarantine"), work / "checkpoint"))
         return land(persons.read(), work / "person")

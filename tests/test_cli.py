@@ -2,17 +2,19 @@ from pathlib import Path
 
 import pytest
 
-from tallyflow.cli import build_parser
+from tallyflow.cli.options import build_parser
 from tallyflow.plans.archive.sql import TOPIC_TEXT_ARCHIVE_SQL
 from tallyflow.plans.events.messages import decode_events
-from tallyflow.plans.events.store import database_event_table, event_table
+from tallyflow.plans.events.store import event_table
 from tallyflow.plans.exchanges.sql import EXCHANGE_DELIVERY_SQL
 from tallyflow.plans.persons import registry
 from tallyflow.plans.persons.sql import PERSON_TABLES_RECONCILE_SQL
 from tallyflow.sinks.queues import Queues
+from tallyflow.sinks.tables import SnapshotTable
 from tallyflow.sinks.text import TextArchive
 from tallyflow.sinks.topics import TopicLog
 from tallyflow.sources.database import embedded_database
+from tallyflow.sources.tables import SCHEMAS
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
@@ -39,15 +41,20 @@ def test_warning_counts_takes_topics_and_an_interval(run, work):
     assert_rows(events.select("times", "create_at"), expected)
 
 
-def test_totals_can_go_to_a_database_or_only_to_the_queue(run, spark, work):
+def test_totals_are_the_same_through_a_database_and_through_separate_commands(run, spark, work):
     run("publish-totals {tables} {folders} --topics edge --drain")
     messages = decode_events(Queues(work / "out" / "queues").read("event"))
     with embedded_database(spark) as database:
         folders = "--output {work}/o --checkpoint {work}/c"
         run(f"warning-counts {{tables}} {folders} --topics edge --drain --jdbc {database.url}")
-        events = database_event_table(database).read().drop("id")
-        assert_rows(events, rows_of(messages.select(*events.columns)))
-    assert not messages.isEmpty()
+        run(f"export-events --output {{work}}/copy --jdbc {database.url}")
+    run("store-events --queues {work}/out/queues --output {work}/stored --checkpoint {work}/s")
+
+    exported = SnapshotTable(work / "copy", SCHEMAS["stored_events"]).read().drop("id")
+    expected = rows_of(messages.select(*exported.columns))
+    assert expected
+    assert_rows(exported, expected)
+    assert_rows(event_table(work / "stored" / "event").read().select(*exported.columns), expected)
 
 
 def test_persons_reads_a_text_folder(run, work):
@@ -57,6 +64,13 @@ def test_persons_reads_a_text_folder(run, work):
     assert_rows(registry.count_table(work / "c").read(), [("ann", 2)])
 
 
+def test_persons_are_appended_to_a_database(run, spark, work):
+    write_input(work, '[{"name":"ann","age":30},{"name":"ann","age":30},{"name":"bob"}]')
+    with embedded_database(spark) as database:
+        run("append-persons --text-folder {work}/in {folders} --jdbc " + database.url)
+        assert_rows(registry.person_log(database).read(), [("ann", None, 30)] * 2)
+
+
 def test_an_archive_is_compacted_by_a_separate_command(run, tables, work, capsys):
     run("archive {tables} {folders}")
     run("compact-archive {work}/out")
