@@ -84,6 +84,11 @@ def run_job(streams, build, work):
     return build(run_stage(streams, lambda stream: build(stream).stage))
 
 
+def assert_one_read_position(checkpoint):
+    """Two branches of a stream must share a source, or one could get ahead of the other."""
+    assert (checkpoint / "sources").names() == ["0"]
+
+
 def test_count_history(records, tables, work):
     def run(stream, drain=False):
         job = WarningCountJob(stream, work, work / "checkpoint")
@@ -103,6 +108,7 @@ def test_count_history(records, tables, work):
     statuses = [(row[2],) for row in sql_rows(monitoring_sql.MESSAGE_TRIAGE_SQL, tables)]
     malformed = [status for status in statuses if status not in [("valid",), ("empty",)]]
     assert_rows(job.quarantine.read().select("flaw"), malformed)
+    assert_one_read_position(work / "checkpoint" / "count")
 
 
 @pytest.mark.parametrize(
@@ -278,3 +284,4 @@ def test_tenant_events_are_published_once(tables, work, quarantine):
     run_stage(feed, lambda stream: replay.new_events_stage(stream, topics, quarantine, saved))
     result = replay.published_events(topics).drop("record_key", "payload", "n_fields")
     assert_matches_sql(result, TENANT_REPLAY_NEW_EVENTS_SQL, tables)
+    assert_one_read_position(saved)
