@@ -24,7 +24,7 @@ _SPAN_TOTALS_SCHEMA = f"{KEY_SCHEMA}, batch_end timestamp, n bigint, times bigin
 
 
 def _ones(records: DataFrame, seconds: int) -> DataFrame:
-    """Give a count of 1 per warning. Only malformed records keep their place in the log."""
+    """Give ``n`` = 1 per warning, and a marked row with its origin per malformed record."""
     rows = unpack_checked(records, "payload", KEY_SCHEMA, [*RECORD_IDENTITY, "arrived_at"])
     is_warning = F.col("position").isNotNull()
     return rows.select(

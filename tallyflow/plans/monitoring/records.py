@@ -11,7 +11,7 @@ from tallyflow.operators.messages import parse_arrays, unpack
 from tallyflow.plans.events.messages import KEY
 from tallyflow.scratch import materialize, scratch_folder
 from tallyflow.sinks.quarantine import OnError, Quarantine
-from tallyflow.sinks.tables import replace_partitions
+from tallyflow.sinks.tables import PartitionedTable
 from tallyflow.sources.tables import read_messages, stream_messages
 from tallyflow.sources.topics import RECORD_IDENTITY, subscribe
 
@@ -54,8 +54,9 @@ def land_warnings(records: DataFrame, output: Folder) -> DataFrame:
     """
     rows = warnings_in(records, ["partition_no", "offset_no", "arrived_at"])
     dated = rows.withColumn("arrival_date", utc_date(F.col("arrived_at")))
-    replace_partitions(dated, output, ["arrival_date"])
-    return output.spark.read.schema(dated.schema).parquet(output.path)
+    table = PartitionedTable(output, dated.schema, "arrival_date")
+    table.replace(dated)
+    return table.read()
 
 
 def message_triage(

@@ -19,7 +19,7 @@ def _stored_names(stored: DataFrame) -> DataFrame:
 
 
 def new_or_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """Tell for each person whether the name ``is_stored`` and whether this ``is_first`` of it."""
+    """Flag the persons whose name is stored already, and each name's first person."""
     persons = materialize(names_in(lines).select(*ARRIVAL_ORDER, "name"))
     arrival = F.struct(*ARRIVAL_ORDER)
     names = (

@@ -48,7 +48,7 @@ class AppendLog:
         return batch
 
     def read(self, labels: Sequence[str] | None = None) -> DataFrame:
-        """Return all rows, or those appended under ``labels``."""
+        """Return all rows, or those under ``labels``; ``label/column=value`` is one partition."""
         spark = self.folder.spark
         sources = [self.folder] if labels is None else list(map(self.batch_folder, labels))
         if all(source.is_empty() for source in sources):

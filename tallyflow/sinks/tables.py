@@ -1,4 +1,4 @@
-"""Parquet tables whose rows change: replaced whole, or merged by key."""
+"""Parquet tables whose rows change: replaced whole or by partition, or merged by key."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.folders import Folder
 from tallyflow.operators import merges
 from tallyflow.operators.frames import Schema, as_struct, conform, no_rows, stack
+from tallyflow.sinks.append_log import AppendLog
 from tallyflow.sinks.versions import Version, Versions
 
 CHANGE_NO = "change_no"
@@ -45,6 +46,28 @@ class SnapshotTable:
         return newest.read(self.schema) if newest else no_rows(self.folder.spark, self.schema)
 
 
+class PartitionedTable:
+    """A table divided by one column, in which a write replaces only the partitions it has rows for.
+
+    All of them change at once. Their earlier files are no longer read, but are not deleted.
+    """
+
+    def __init__(self, folder: Folder, schema: Schema, column: str):
+        self._log = AppendLog(folder, schema, partition_by=[column])
+
+    def replace(self, rows: DataFrame) -> None:
+        last_number = max(map(int, self._log.labels()), default=-1)
+        self._log.append(rows, f"{last_number + 1:012d}")
+
+    def read(self) -> DataFrame:
+        newest = {
+            partition: f"{label}/{partition}"
+            for label in self._log.labels()
+            for partition in self._log.batch_folder(label).names()
+        }
+        return self._log.read(list(newest.values()))
+
+
 class KeyedTable:
     """A table that takes changes at the cost of the changes, not of the table.
 
@@ -138,9 +161,3 @@ def overwrite_matches(keys: Sequence[str], order: str = CHANGE_NO) -> MergeRule:
         return merges.upsert(table, latest, keys)
 
     return merge
-
-
-def replace_partitions(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:
-    """Write a partitioned table, replacing only the partitions for which there are ``rows``."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder.path, "overwrite", list(partition_by))

@@ -41,7 +41,7 @@ class TextArchive:
         self._spark = folder.spark
         self._log = AppendLog(folder, "line string, date date, hour int", _HOUR_COLUMNS, "text")
         self._written: dict[str, Folder] = {}
-        self._merged_away = self._replaced_labels()
+        self._merged_away = self._replaced_by(self._log.labels())
 
     def append(self, lines: DataFrame, label: str) -> None:
         """Add rows of ``line`` and ``arrived_at``, unless ``label`` has been archived before."""
@@ -77,16 +77,19 @@ class TextArchive:
 
     def superseded(self) -> list[str]:
         """List the folders that compaction has replaced and that are still there."""
-        replaced = self._replaced_labels().intersection(self._log.labels())
+        labels = self._log.labels()
+        replaced = self._replaced_by(labels).intersection(labels)
         return [self._log.batch_folder(label).path for label in sorted(replaced)]
 
-    def _replaced_labels(self) -> set[str]:
-        merged = (label for label in self._log.labels() if label.startswith(_MERGED_PREFIX))
+    def _replaced_by(self, labels: list[str]) -> set[str]:
+        merged = (label for label in labels if label.startswith(_MERGED_PREFIX))
         notes = (self._log.batch_folder(label).read_notes() for label in merged)
         return {label for note in notes for label in note["replaces"]}
 
     def _live_labels(self) -> list[str]:
-        return sorted(set(self._log.labels()) - self._replaced_labels())
+        # A single listing, so that a compaction which commits meanwhile counts fully or not at all.
+        labels = self._log.labels()
+        return sorted(set(labels) - self._replaced_by(labels))
 
     def _spread_over_files(self, labels: list[str], target_bytes: int) -> DataFrame:
         """Give each hour as many tasks as it needs files, and deal its lines out over them."""

@@ -168,7 +168,9 @@ def test_a_failing_stage_ends_a_live_job(spark, topic, work):
 def test_landing_a_date_again_replaces_only_that_date(topic, work):
     topic.send(0, "a")
     topic.send(7200, "b")
-    land_warnings(topic.log.read(), work / "landed")
+    before = land_warnings(topic.log.read(), work / "landed")
     topic.send(7201, "cc")
     landed = land_warnings(topic.log.read(["2"]), work / "landed")
     assert_rows(landed.select("did"), [("a",), ("c",), ("c",)])
+    assert_rows(before.select("did"), [("a",), ("b",)])
+    assert_rows(landed.select("arrival_date").distinct(), [(at(0).date(),), (at(7200).date(),)])
