@@ -1,5 +1,7 @@
 """The shape in which operators take documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def readable(text: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once for ``body``. Named inside a lambda, it would be once per element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Reduce documents to ``doc_id`` and a ``text`` that is never null."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable("text").alias("text"))

@@ -5,13 +5,13 @@ A policy is a mask over those bits, so changing the policy, comparing versions o
 costs takes only bitwise operations on the ledger. Everything here is built-in Spark SQL.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.documents import WORD_PATTERN, carrying, readable, restored
+from tallyflow.llm.documents import WORD_PATTERN, carrying, let, readable, restored
 
 WINDOW_WORDS = 8
 
@@ -73,11 +73,6 @@ PROSE_POLICY = STANDARD_POLICY.extended("prose-1", "mostly_bullets", "many_ellip
 POLICIES = (BASE_POLICY, STANDARD_POLICY, PROSE_POLICY)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once for ``body``. Named inside a lambda, it would be once per element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _words_in_repeats(windows: Column) -> Column:
     """Count the words covered by windows that occur twice or more."""
 
@@ -95,7 +90,7 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
 
     entries = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-    return _let(_let(F.sort_array(entries), repeated_starts), covered)
+    return let(let(F.sort_array(entries), repeated_starts), covered)
 
 
 def _repeat_words(words: Column) -> Column:
@@ -105,7 +100,7 @@ def _repeat_words(words: Column) -> Column:
 
     starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
     windows = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, WINDOW_WORDS)))
-    return F.when(F.size(words) > WINDOW_WORDS, _let(windows, count)).otherwise(0)
+    return F.when(F.size(words) > WINDOW_WORDS, let(windows, count)).otherwise(0)
 
 
 def _measurements(text: Column, words: Column, lines: Column) -> Column:
@@ -138,12 +133,12 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
 def _measure(text: Column) -> Column:
     words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
-    return _let(words, lambda w: _let(lines, lambda ls: _measurements(text, w, ls)))
+    return let(words, lambda w: let(lines, lambda ls: _measurements(text, w, ls)))
 
 
 def _with_ledger_columns(rows: DataFrame) -> DataFrame:
     # A generator keeps the optimizer from copying the measuring into each rule and filter.
-    measured = rows.select("*", F.inline(F.array(_let(readable("text"), _measure))))
+    measured = rows.select("*", F.inline(F.array(let(readable("text"), _measure))))
     bits = (F.shiftleft(F.expr(rule.fails_if).cast("long"), rule.bit) for rule in RULES)
     return measured.withColumn("failure_bits", sum(bits))
 

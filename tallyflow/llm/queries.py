@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.attention import AttentionModel
 from tallyflow.llm.documents import read_corpus_table
+from tallyflow.llm.line_dedup import deduplicate_lines
+from tallyflow.llm.near_duplicates import DocumentSimilarity, find_near_duplicates
+from tallyflow.llm.packing import cut_pieces, pack
 from tallyflow.llm.piece_sampling import sample_pieces
 from tallyflow.llm.quality_classifier import fit_classifier, score_documents
 from tallyflow.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
 from tallyflow.llm.token_counts import count_tokens
 from tallyflow.llm.token_files import read_token_files, write_token_files
 from tallyflow.llm.tokenizing import vocabulary_path
+from tallyflow.llm.warc import read_archives, resolve_revisits, write_archives
 from tallyflow.scratch import scratch_folder
 
 COUNTING_VOCABULARY = "word_bpe_49k.json"
@@ -18,6 +22,7 @@ TRAINING_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 TOKEN_LIMIT = 2048
+SEQUENCE_TOKENS = 1024
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,6 +33,18 @@ def _leading(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*names, *(name for name in rows.columns if name not in names))
 
 
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles are at least 80% alike."""
+    return find_near_duplicates(_documents(spark, tables), DocumentSimilarity(shingle_words=4))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to web archives, and describe each page from what is read back."""
+    folder = scratch_folder(spark, "web-archives") / "pages"
+    write_archives(read_corpus_table(spark, tables, "pages"), folder)
+    return resolve_revisits(read_archives(spark, folder.path, with_content=False).records)
+
+
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count each document's bytes and tokens, and flag those too long for the context window."""
     counts = count_tokens(_documents(spark, tables), vocabulary_path(COUNTING_VOCABULARY))
@@ -73,3 +90,19 @@ def token_file_contents(spark: SparkSession, tables: str) -> DataFrame:
     vocabulary = vocabulary_path(TRAINING_VOCABULARY)
     write_token_files(_documents(spark, tables), folder, vocabulary, END_ID)
     return read_token_files(folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Encode ``docs`` and cut them into pieces that fit a sequence, each with ``ids_crc32``."""
+    pieces = cut_pieces(docs, vocabulary_path(TRAINING_VOCABULARY), END_ID, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
+
+
+def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Tell for each piece of each document which training sequence it goes to, and where."""
+    return pack(training_pieces(_documents(spark, tables)).drop("ids"), SEQUENCE_TOKENS)
+
+
+def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Return each document without the lines that, exactly or nearly, have occurred before."""
+    return deduplicate_lines(_documents(spark, tables))

@@ -2,7 +2,8 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 from pathlib import Path
 from typing import Any
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import tallyflow
-from tallyflow.llm.arrays import bounds_of, row_spans
+from tallyflow.llm.arrays import bounds_of, opens_run, row_spans
 from tallyflow.llm.files import creating
 from tallyflow.operators.frames import Schema, as_struct
 from tallyflow.scratch import scratch_folder
@@ -56,6 +57,33 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(first, stop - first)
 
 
+def chunks_of(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Regroup batches into chunks of exactly ``n_rows`` rows, and a shorter last one."""
+    parts, room = [], n_rows
+    for batch in batches:
+        while batch.num_rows >= room:
+            yield pa.concat_batches([*parts, batch.slice(0, room)])
+            parts, room, batch = [], n_rows, batch.slice(room)
+        parts.append(batch)
+        room -= batch.num_rows
+    if room < n_rows:
+        yield pa.concat_batches(parts)
+
+
+def groups_of(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by integer ``keys`` into one batch per key."""
+
+    def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy() for key in keys]
+            starts = np.flatnonzero(np.any([opens_run(column) for column in columns], axis=0))
+            for first, stop in pairwise([*starts, batch.num_rows]):
+                yield [column[first] for column in columns], batch.slice(first, stop - first)
+
+    for _, group in groupby(runs(), key=lambda run: run[0]):
+        yield pa.concat_batches([part for _, part in group])
+
+
 def map_partitions(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
