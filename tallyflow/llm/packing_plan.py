@@ -183,5 +183,7 @@ def plan_packing(histogram: Mapping[int, int], capacity: int, n_groups: int = 25
     Where small ends and large begins is a trade: rounding wastes a little on every large piece,
     and small pieces fill gaps only greedily. A few limits are tried, and the best plan is kept.
     """
-    plans = (_plan(histogram, capacity, capacity // parts, n_groups) for parts in (4, 3, 2))
+    # The lowest limit allows far more configurations, so it makes do with half the groups.
+    trials = {8: -(-n_groups // 2), 4: n_groups, 3: n_groups, 2: n_groups}
+    plans = (_plan(histogram, capacity, capacity // parts, n) for parts, n in trials.items())
     return min(plans, key=lambda plan: sum(pattern.count for pattern in plan))
