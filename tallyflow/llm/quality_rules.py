@@ -111,7 +111,8 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
 
     def trails_off(line: Column) -> Column:
-        return F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…")
+        trimmed = F.rtrim(F.replace(line, F.lit("\r")))
+        return trimmed.endswith("...") | trimmed.endswith("…")
 
     word_chars = F.length(F.concat_ws("", words))
     counts = {
