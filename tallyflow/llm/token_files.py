@@ -66,18 +66,21 @@ def _write_shard(
     return {"id_type": [id_type], "n_documents": [n_documents], "n_tokens": [n_tokens]}
 
 
-def write_token_files(docs: DataFrame, folder: Folder, tokenizer_path: str, end_id: int) -> None:
+def write_token_files(
+    docs: DataFrame, folder: Folder, tokenizer_path: str, end_id: int, n_shards: int | None = None
+) -> None:
     """Encode all documents, each followed by ``end_id``, into the new ``folder`` in id order.
 
     A null or empty text is written as ``end_id`` alone. Repeated rows are all written, and null ids
-    come last. The folder appears only when it is complete. There is a shard per shuffle partition,
-    whose content does not depend on the attempt that wrote it.
+    come last. The folder appears only when it is complete. Each of the ``n_shards``, by default
+    one per shuffle partition, is written by one task, and is the same whichever attempt writes it.
     """
     definition = share_vocabulary(docs.sparkSession, tokenizer_path)
     highest_id = max(end_id, *load_tokenizer(definition.value).get_vocab().values())
     id_type = "<u2" if highest_id < 2**16 else "<u4"
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = texts(docs).repartitionByRange(n_shards or parallelism(docs.sparkSession), *order)
+    ordered = ranged.sortWithinPartitions(*order)
 
     with folder.publishing() as draft, workspace(docs.sparkSession) as store:
         target = draft.qualified_path
