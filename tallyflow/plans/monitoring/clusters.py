@@ -1,44 +1,44 @@
 """Kinds of device, told apart by the mix of monitors that they warn about."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tallyflow.functions.json_values import json_object
 from tallyflow.operators.frames import no_rows
+from tallyflow.operators.joins import lookup
+from tallyflow.operators.ordering import number_rows
 from tallyflow.plans.events.messages import KEY
 from tallyflow.plans.monitoring.records import DEVICE, read_warning_records, warnings_in
 from tallyflow.scratch import materialize
 
-MAX_COORDINATES = 512
 _RESULT_SCHEMA = "tid string, did string, n_warnings bigint, cluster_no int, distance double"
+_SPARSE = 0
 
 
-def _coordinate(widespread: list[str]) -> Column:
-    """Give each of the most widespread monitors its own coordinate; rarer ones share by hash."""
-    own = F.nullifzero(F.array_position(F.lit(widespread), F.col("mid"))) - 1
-    return F.coalesce(own, F.pmod(F.hash("mid"), F.lit(len(widespread)))).cast("int")
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Build an ML vector from its stored form, for which Spark has no constructor but parsing."""
+    stored = {"type": F.lit(_SPARSE), "size": F.lit(size), "indices": indices, "values": values}
+    text = F.concat(F.lit("["), json_object(stored), F.lit("]"))
+    return F.from_json(text, ArrayType(VectorUDT()))[0]
 
 
-def _profiles(counts: DataFrame, widespread: list[str]) -> DataFrame:
-    """Give each device its ``n_warnings`` and the vector of its ``shares``."""
-    per_coordinate = counts.groupBy(*DEVICE, _coordinate(widespread).alias("coordinate")).agg(
-        F.sum("n").alias("n")
-    )
-    per_device = per_coordinate.groupBy(*DEVICE).agg(
+def _profiles(counts: DataFrame, monitors: DataFrame, n_monitors: int) -> DataFrame:
+    """Give each device its ``n_warnings`` and, as ``features``, every monitor's share of them."""
+    coordinates = materialize(number_rows(monitors, [], ["mid"], "coordinate", n_monitors))
+    per_device = lookup(counts, coordinates, ["mid"]).groupBy(*DEVICE).agg(
         F.sum("n").alias("n_warnings"),
-        F.map_from_entries(F.collect_list(F.struct("coordinate", "n"))).alias("counts"),
-    )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(len(widespread) - 1)),
-        lambda index: F.zeroifnull(F.try_element_at("counts", index)) / F.col("n_warnings"),
+        F.sort_array(F.collect_list(F.struct("coordinate", "n"))).alias("counts"),
     )
-    return per_device.select(*DEVICE, "n_warnings", shares.alias("shares"))
+    shares = F.transform("counts.n", lambda n: n / F.col("n_warnings"))
+    features = _sparse_vector(n_monitors, F.col("counts.coordinate"), shares)
+    return per_device.select(*DEVICE, "n_warnings", features.alias("features"))
 
 
-def _assign(profiles: DataFrame, clusters: int, attempts: int) -> DataFrame:
+def _assign(points: DataFrame, clusters: int, attempts: int) -> DataFrame:
     """Run k-means from several starts and keep the tightest result."""
-    points = profiles.withColumn("features", array_to_vector("shares"))
     models = (
         KMeans(k=clusters, seed=seed, tol=1e-3, maxIter=50, predictionCol="cluster_no").fit(points)
         for seed in range(attempts)
@@ -77,11 +77,10 @@ def cluster_devices(records: DataFrame, clusters: int, attempts: int = 2) -> Dat
     """Cluster devices by each monitor's share of their warnings. Incomplete keys are ignored."""
     complete = warnings_in(records).dropna(subset=KEY)
     counts = materialize(complete.groupBy(*KEY).agg(F.count("*").alias("n")))
-    by_spread = counts.groupBy("mid").count().orderBy(F.desc("count"), "mid")
-    widespread = [row.mid for row in by_spread.take(MAX_COORDINATES)]
-    if not widespread:
+    monitors = materialize(counts.select("mid").distinct())
+    if not (n_monitors := monitors.count()):
         return no_rows(records.sparkSession, _RESULT_SCHEMA)
-    profiles = materialize(_profiles(counts, widespread))
+    profiles = materialize(_profiles(counts, monitors, n_monitors))
     return _with_distances(materialize(_assign(profiles, clusters, attempts)), counts)
 
 

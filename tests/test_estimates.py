@@ -17,9 +17,10 @@ from tallyflow.plans.monitoring.summaries import distinct_devices_approx, heavy_
 from tallyflow.plans.persons.counts import sliding_distinct_names_approx
 from tallyflow.plans.persons.summaries import NameFilter, name_count_summary, stored_name_prefilter
 from tallyflow.plans.topics.reports import arrival_delay_quantiles
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.comparing import assert_heavy_keys, assert_rows, rows_of, sql_rows
+from tests.awkward_rows import array, at, warning
+from tests.comparing import assert_heavy_keys, assert_rows, frame, rows_of, sql_rows
 
 CUTOFF = date(2024, 12, 24)
 WEEK = [CUTOFF + timedelta(days=offset) for offset in range(7)]
@@ -121,19 +122,30 @@ def squared_distances_to_means(result: pd.DataFrame, tables: str) -> tuple[pd.Da
     return pd.DataFrame(to_each), ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-def test_devices_are_nearest_to_their_own_cluster(spark, any_tables):
-    found = clusters.device_behaviour_clusters(spark, any_tables)
+def assert_tight_clusters(spark, tables: str) -> None:
+    found = clusters.device_behaviour_clusters(spark, tables)
     result = found.toArrow().to_pandas().set_index(["tid", "did"])
-    distances, as_one_cluster = squared_distances_to_means(result, any_tables)
+    distances, as_one_cluster = squared_distances_to_means(result, tables)
     assert set(result.cluster_no) == set(range(6))
     assert (result.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.99
     assert result.distance.sum() <= 0.85 * as_one_cluster
 
 
-def test_cluster_distances_stay_exact_when_monitors_share_coordinates(spark, tables, monkeypatch):
-    monkeypatch.setattr(clusters, "MAX_COORDINATES", 5)
-    found = clusters.device_behaviour_clusters(spark, tables)
-    squared_distances_to_means(found.toArrow().to_pandas().set_index(["tid", "did"]), tables)
+def test_devices_are_nearest_to_their_own_cluster(spark, any_tables):
+    assert_tight_clusters(spark, any_tables)
+
+
+def test_rare_monitors_tell_devices_apart_among_many_common_ones(spark, tmp_path):
+    names = spark.range(10_000).selectExpr("concat('rare', id) AS mid")
+    colliding = [mid for (mid,) in names.where("pmod(hash(mid), 512) = 0").take(6)]
+    records = []
+    for number in range(60):
+        monitors = [*map(str, range(520)), *[colliding[number % 6]] * (400 + number)]
+        payload = array(*(warning(mid=mid, did=str(number)) for mid in monitors))
+        records.append(("test", 0, number, None, payload, None, at(0)))
+    table = frame(spark, SCHEMAS["topic_records"], records)
+    table.write.parquet(str(tmp_path / "topic_records.parquet"))
+    assert_tight_clusters(spark, str(tmp_path))
 
 
 def rows_per_key_and_day(tables: str) -> list[tuple]:
