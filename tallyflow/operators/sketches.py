@@ -1,11 +1,13 @@
 """Small summaries of large tables. Each is a DataFrame itself, so none has to fit one machine."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +96,34 @@ class BloomFilter:
         return joined.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(name))
 
 
+def counters_per_task(keys: DataFrame, size: int) -> DataFrame:
+    """Have each task keep a Misra-Gries summary of its rows, so that no total per key is built.
+
+    A task gives one row: at most ``size`` ``counters`` of a key and its ``n``, the ``n_rows`` it
+    has read, and the amount ``taken_off`` every counter. See :func:`shrink_counters`.
+    """
+    names = keys.columns
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters, n_rows, taken_off = [], 0, 0
+        for batch in batches:
+            n_rows += batch.num_rows
+            sums = pa.Table.from_batches([batch, *counters]).group_by(names).aggregate([("n", "sum")])
+            counts = sums["n_sum"]
+            amount = counts.sort("descending")[size].as_py() if len(counts) > size else 0
+            lowered = [*sums.select(names).columns, pc.subtract(counts, amount)]
+            counters = pa.table(lowered, schema=batch.schema).filter(pc.field("n") > 0).to_batches()
+            taken_off += amount
+        if n_rows:
+            entries = [row for part in counters for row in part.to_pylist()]
+            entries = pa.array([entries], pa.list_(pa.struct(batch.schema)))
+            yield pa.record_batch({"counters": entries, "n_rows": [n_rows], "taken_off": [taken_off]})
+
+    ones = keys.withColumn("n", F.lit(1).cast("long"))
+    schema = f"counters array<{ones.schema.simpleString()}>, n_rows long, taken_off long"
+    return ones.mapInArrow(summarise, schema)
+
+
 def shrink_counters(counts: DataFrame, keys: Sequence[str], size: int) -> tuple[DataFrame, int]:
     """Lower all counts ``n`` by the same amount until at most ``size`` are above zero.
 

@@ -7,7 +7,7 @@ from tallyflow.folders import Folder
 from tallyflow.functions.times import HOUR, span_start
 from tallyflow.operators.frames import stack
 from tallyflow.operators.merges import sum_per_key
-from tallyflow.operators.sketches import distinct_summary, shrink_counters
+from tallyflow.operators.sketches import counters_per_task, distinct_summary, shrink_counters
 from tallyflow.plans.events.messages import KEY
 from tallyflow.plans.monitoring.records import (
     KEY_SCHEMA,
@@ -15,7 +15,7 @@ from tallyflow.plans.monitoring.records import (
     stream_warning_records,
     warnings_in,
 )
-from tallyflow.scratch import cached, scratch_folder
+from tallyflow.scratch import scratch_folder, spooled
 from tallyflow.sinks.append_log import AppendLog
 from tallyflow.streaming.carry import Carry
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
@@ -64,15 +64,17 @@ class HeavyKeys:
 
     def _absorb(self, batch: MicroBatch) -> None:
         counters, notes = self._counters.load(batch.label)
-        new = batch.rows.withColumns({"n": F.lit(1), "n_new": F.lit(1)})
-        with cached(sum_per_key(stack(new, counters), KEY)) as counts:
-            n_new = counts.agg(F.zeroifnull(F.sum("n_new"))).first()[0]
-            kept, taken_off = shrink_counters(counts, KEY, 4 * self._one_in)
+        size = 4 * self._one_in
+        with spooled(counters_per_task(batch.rows, size)) as summaries:
+            sums = (F.zeroifnull(F.sum(name)) for name in ("n_rows", "taken_off"))
+            n_new, taken_in_tasks = summaries.agg(*sums).first()
+            counts = sum_per_key(stack(summaries.select(F.inline("counters")), counters), KEY)
+            kept, taken_off = shrink_counters(counts, KEY, size)
             self._counters.save(
                 kept,
                 batch.label,
                 n_all=notes.get("n_all", 0) + n_new,
-                taken_off=notes.get("taken_off", 0) + taken_off,
+                taken_off=notes.get("taken_off", 0) + taken_in_tasks + taken_off,
             )
 
     def read(self) -> DataFrame:
