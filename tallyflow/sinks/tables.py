@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyflow.folders import Folder
 from tallyflow.operators import merges
@@ -13,6 +14,7 @@ from tallyflow.sinks.versions import Version, Versions
 
 CHANGE_NO = "change_no"
 _SNAPSHOT = "snapshot"
+_CHANGES, _BUNDLE = "changes-", "bundle-from-"
 
 MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -73,7 +75,8 @@ class KeyedTable:
 
     It is stored as a snapshot and the changes made since. ``merge(snapshot, changes)`` gives the
     current rows; the changes come with a rising ``change_no``. Every ``fold_every`` writes, the
-    result becomes the new snapshot.
+    changes are bundled so that they stay few files. Only when they have grown to half the size of
+    the snapshot is the table rewritten, so a large table is not rewritten for a few changes.
     """
 
     def __init__(
@@ -91,14 +94,18 @@ class KeyedTable:
         self._fold_every = fold_every
         self._versions = Versions(folder)
 
-    def _current(self) -> tuple[Version | None, list[Version]]:
-        snapshot, changes = None, []
+    def _current(self) -> tuple[list[Version], list[Version], list[Version]]:
+        """Return the snapshot if there is one, the bundles after it, and the changes after them."""
+        snapshot, bundles, loose = [], [], []
         for version in self._versions.all():
             if version.label == _SNAPSHOT:
-                snapshot, changes = version, []
+                snapshot, bundles, loose = [version], [], []
+            elif version.label.startswith(_BUNDLE):
+                start = int(version.label.removeprefix(_BUNDLE))
+                bundles, loose = [*(older for older in bundles if older.number < start), version], []
             else:
-                changes.append(version)
-        return snapshot, changes
+                loose.append(version)
+        return snapshot, bundles, loose
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first rows. Does nothing once it has been written."""
@@ -107,26 +114,43 @@ class KeyedTable:
 
     def write(self, changes: DataFrame, label: str) -> None:
         """Merge ``changes`` into the table, unless a recent write had the same ``label``."""
-        label = f"changes-{label}"
+        label = f"{_CHANGES}{label}"
         if any(version.label == label for version in self._versions.all()):
             return
         self._versions.add(label, conform(changes, self._change_schema))
-        snapshot, unfolded = self._current()
-        if len(unfolded) >= self._fold_every:
-            self._versions.add(_SNAPSHOT, self.read())
+        snapshot, bundles, loose = self._current()
+        if len(loose) >= self._fold_every:
+            folded = self._fold(snapshot, bundles, loose)
             # What was just folded stays for readers that have begun, and to recognise a replay.
-            self._versions.discard_before((snapshot or unfolded[0]).number)
+            self._versions.keep_only({kept.number for kept in [*snapshot, *bundles, *loose, folded]})
+
+    def _fold(self, snapshot: list[Version], bundles: list[Version], loose: list[Version]) -> Version:
+        def size(versions: list[Version]) -> int:
+            return sum(version.folder.size() for version in versions)
+
+        if 2 * size(bundles + loose) >= size(snapshot):
+            return self._versions.add(_SNAPSHOT, self.read())
+        # Taking in only bundles of like size keeps their number, and each row's rewrites, logarithmic.
+        while bundles and size(bundles[-1:]) <= 2 * size(loose):
+            bundles, loose = bundles[:-1], bundles[-1:] + loose
+        bundle = self._changes(loose).hint("rebalance")
+        return self._versions.add(f"{_BUNDLE}{loose[0].number}", bundle)
+
+    def _changes(self, versions: list[Version]) -> DataFrame:
+        # Only a bundle stores the numbers of its changes.
+        schema = StructType([*self._change_schema]).add(CHANGE_NO, "long")
+        parts = (
+            version.read(schema).withColumn(CHANGE_NO, F.coalesce(CHANGE_NO, F.lit(version.number)))
+            for version in versions
+        )
+        return stack(*parts)
 
     def read(self) -> DataFrame:
-        snapshot, unfolded = self._current()
-        table = snapshot.read(self.schema) if snapshot else no_rows(self.folder.spark, self.schema)
-        if not unfolded:
+        snapshot, bundles, loose = self._current()
+        table = snapshot[0].read(self.schema) if snapshot else no_rows(self.folder.spark, self.schema)
+        if not bundles and not loose:
             return table
-        changes = (
-            version.read(self._change_schema).withColumn(CHANGE_NO, F.lit(version.number))
-            for version in unfolded
-        )
-        return conform(self._merge(table, stack(*changes)), self.schema)
+        return conform(self._merge(table, self._changes(bundles + loose)), self.schema)
 
 
 def keep_latest(keys: Sequence[str]) -> MergeRule:

@@ -1,5 +1,6 @@
 """Numbered, labelled folders: the history from which replaceable tables are built."""
 
+from collections.abc import Container
 from dataclasses import dataclass
 from typing import Any
 
@@ -53,5 +54,10 @@ class Versions:
 
     def discard_before(self, number: int) -> None:
         """Delete the older versions that this object added. Those of earlier runs stay."""
-        while self._added and self._added[0].number < number:
-            self._added.pop(0).folder.discard()
+        self.keep_only({version.number for version in self._added if version.number >= number})
+
+    def keep_only(self, numbers: Container[int]) -> None:
+        """Delete the other versions that this object added."""
+        for version in [version for version in self._added if version.number not in numbers]:
+            version.folder.discard()
+            self._added.remove(version)
