@@ -11,7 +11,7 @@ from tallyflow.operators.frames import Schema, stack
 from tallyflow.operators.joins import lookup
 from tallyflow.operators.merges import last_per_key
 from tallyflow.operators.ordering import number_rows
-from tallyflow.scratch import spooled
+from tallyflow.scratch import cached
 from tallyflow.sinks.append_log import AppendLog
 from tallyflow.sinks.tables import KeyedTable, SnapshotTable, keep_latest
 from tallyflow.sinks.versions import Versions
@@ -64,24 +64,24 @@ class EntityTable:
         """
         if self._added.holds(label):
             return
-        stored_ids = self._replaceable_ids()
-        if stored_ids is None:
-            self._add(rows, order, label)
+        count, lowest, highest = rows.agg(F.count("*"), F.min("id"), F.max("id")).first()
+        if lowest is None or not (self._replace_added or self._initial.version() is not None):
+            self._add(rows, order, label, count)
             return
-        with_id = rows.where(F.col("id").isNotNull())
-        replacing = last_per_key(with_id, ["id"], order).join(stored_ids, "id", "left_semi")
-        self._replacements.write(replacing, label)
-        unknown_id = lookup(with_id, stored_ids, ["id"], "left_anti")
-        with spooled(stack(rows.where(F.col("id").isNull()), unknown_id)) as new_rows:
-            self._add(new_rows, order, label)
-
-    def _replaceable_ids(self) -> DataFrame | None:
-        if self._replace_added:
-            return stack(self._initial.read(), self._added.read()).select("id")
-        return None if self._initial.version() is None else self._initial.read().select("id")
-
-    def _add(self, rows: DataFrame, order: Sequence[str], label: str) -> None:
-        count = rows.count()
+        # Ids rise with time, so the statistics of the files confine this scan to a few of them.
+        stored_ids = self._replaceable().select("id").where(F.col("id").between(lowest, highest))
+        stored_ids = stored_ids.distinct().withColumn("_is_stored", F.lit(True))
+        with cached(lookup(rows.where("id IS NOT NULL"), stored_ids, ["id"])) as with_id:
+            replacing = with_id.where("_is_stored")
+            self._replacements.write(last_per_key(replacing, ["id"], order), label)
+            new_rows = stack(rows.where("id IS NULL"), with_id.where("_is_stored IS NULL"))
+            self._add(new_rows, order, label, count - replacing.count())
+
+    def _replaceable(self) -> DataFrame:
+        initial = self._initial.read()
+        return stack(initial, self._added.read()) if self._replace_added else initial
+
+    def _add(self, rows: DataFrame, order: Sequence[str], label: str, count: int) -> None:
         numbered = number_rows(rows, [], order, "_row_no", count)
         new_id = F.col("_row_no") + self._reserve_ids(count)
         self._added.append(numbered.withColumn("id", new_id), label)
