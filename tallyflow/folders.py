@@ -49,20 +49,19 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
-    def is_file(self) -> bool:
-        return self._file_system.isFile(self._location)
-
-    def _visible_names(self) -> Iterator[str]:
-        entries = self._file_system.listStatus(self._location) if self.exists() else ()
-        names = (entry.getPath().getName() for entry in entries)
-        return (name for name in names if not name.startswith(("_", ".")))
-
     def names(self) -> list[str]:
         """List the entries that Spark does not treat as hidden, in ascending order."""
-        return sorted(self._visible_names())
+        if not self.exists():
+            return []
+        # The JVM joins the paths, because fetching them one by one takes a call each.
+        entries = self._file_system.listStatus(self._location)
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def is_empty(self) -> bool:
-        return not any(self._visible_names())
+        return not self.names()
 
     def size(self) -> int:
         """Return the number of bytes in all files below this folder."""
@@ -96,11 +95,16 @@ class Folder:
 
     @contextmanager
     def publishing(self) -> Iterator[Folder]:
-        """Yield a hidden draft that becomes this folder, all at once, if the block succeeds."""
+        """Yield a hidden draft that becomes this folder, all at once, if the block succeeds.
+
+        A block that discards the draft publishes nothing.
+        """
         parent = Folder(self.spark, self.qualified_path.rpartition("/")[0])
         draft = parent.make_child("_draft")
         try:
             yield draft
+            if not draft._made_here:
+                return
             if self.exists() or not self._file_system.rename(draft._location, self._location):
                 raise FileExistsError(f"another writer has published {self.path}")
         except Exception:
@@ -108,9 +112,9 @@ class Folder:
             raise
         self._made_here = True
 
-    def discard(self) -> None:
-        """Delete this folder. Only the object that created a folder may delete it."""
+    def discard(self, part: str | None = None) -> None:
+        """Delete this folder, or a ``part`` of it. Only the object that created it may do so."""
         if not self._made_here:
             raise PermissionError(f"{self.path} was not created by this run")
-        self._file_system.delete(self._location, True)
-        self._made_here = False
+        self._file_system.delete((self / part if part else self)._location, True)
+        self._made_here = bool(part)

@@ -4,6 +4,7 @@ On its own, ``from_json`` wraps a bare object into an array, turns a null elemen
 nulls and gives null for empty and broken text alike. These expressions tell those cases apart.
 """
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, SparkSession
@@ -19,6 +20,21 @@ _DIALECT = {
 _WHITE_SPACE = " \t\r\n"
 _NO_CONTENT = r"\A[ \t\r\n]*+(null|\[[ \t\r\n]*+\])?[ \t\r\n]*+\z"
 
+# Parsers round long numbers and respell fractions. To be forwarded as written, such a number goes
+# through the parser inside a string, behind a tag that no sender can guess.
+_NUMBER_TAG = f"number{uuid.uuid4().hex}"
+_FRAGILE_NUMBER = (
+    r"(?!(?:0|-?[1-9][0-9]{0,17})\s*+[,\]}])"
+    r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?(?=\s*+[,\]}])"
+)
+_OTHER_TOKENS = (
+    r'"(?:[^"\\]++|\\.)*+"',
+    r"[\s,:\[\]{}]++",
+    r"'(?:[^'\\]++|\\.)*+'",
+    rf"""(?!{_FRAGILE_NUMBER})[^"'\s,:\[\]{{}}]++""",
+)
+_UP_TO_FRAGILE_NUMBER = rf"\G((?:{'|'.join(_OTHER_TOKENS)})*+)({_FRAGILE_NUMBER})"
+
 
 def let_last_field_win(spark: SparkSession) -> None:
     """Have variants keep the last of a repeated field name, as structs do, instead of failing.
@@ -48,15 +64,30 @@ def object_array(text: Column, fields: str) -> Column:
     return _unless_any_null(parsed)
 
 
+def read_exactly(text: Column, sql_type: str) -> Column:
+    """Parse into variants whose numbers :func:`write_exactly` can give back as they were written."""
+    return read_json(F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_NUMBER_TAG}$2"'), sql_type)
+
+
+def _untagged(json_text: Column) -> Column:
+    return F.regexp_replace(json_text, f'"{_NUMBER_TAG}([^"]*+)"', "$1")
+
+
+def write_exactly(value: Column) -> Column:
+    """Write what :func:`read_exactly` gave, or a part of it, as standard one-line JSON."""
+    return _untagged(F.to_json(value))
+
+
 def whole_object_array(text: Column) -> Column:
-    """Read an array of only objects as maps that hold every field; any other text gives null."""
-    values = read_json(text, "array<variant>")
+    """Read an array of only objects exactly, as maps of every field; any other text gives null."""
+    values = read_exactly(text, "array<variant>")
     return _unless_any_null(values.try_cast("array<map<string, variant>>"))
 
 
 def field_text(whole_object: Column, name: str) -> Column:
-    """Read a field of one element of :func:`whole_object_array` as text."""
-    return F.try_element_at(whole_object, F.lit(name)).try_cast("string")
+    """Read a field of one element of :func:`whole_object_array` as text, a number as written."""
+    text = F.try_element_at(whole_object, F.lit(name)).try_cast("string")
+    return F.replace(_untagged(text), F.lit(_NUMBER_TAG))
 
 
 def array_flaw(text: Column) -> Column:
@@ -88,7 +119,7 @@ def last_value_of(names: Column, values: Column, name: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """Name the JSON type of a variant; a missing value counts as ``null``."""
-    first_character = F.coalesce(F.left(F.to_json(value), F.lit(1)), F.lit("n"))
+    first_character = F.coalesce(F.left(write_exactly(value), F.lit(1)), F.lit("n"))
     return (
         F.when(first_character == '"', "string")
         .when(first_character == "{", "object")

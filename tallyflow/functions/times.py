@@ -1,6 +1,6 @@
 """Parsing, formatting and cutting of instants, always in UTC."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE = 60
@@ -12,10 +12,21 @@ MICROS_PER_SECOND = 1_000_000
 DATE_LABEL_PATTERNS = {1: "yyyyMMddHHmmss", 2: "yyyy-MM-dd HH:mm:ss", 3: "yyyyMMdd"}
 STAMP_FLAG = 2
 
+_BY_OWN_CLOCK = "tallyflow.time_of_reading"
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_OF_DAY = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
+def time_of_reading() -> Column:
+    """Give ``arrived_at`` for a source that records none: the time at which a micro-batch starts."""
+    return F.current_timestamp().alias("arrived_at", metadata={_BY_OWN_CLOCK: True})
+
+
+def arrives_when_read(rows: DataFrame) -> bool:
+    """Tell whether ``arrived_at`` is the :func:`time_of_reading`, rather than a recorded time."""
+    return _BY_OWN_CLOCK in rows.schema["arrived_at"].metadata
+
+
 def format_utc(instant: Column, pattern: str) -> Column:
     """Write an instant by a datetime pattern that has no commas or quotes."""
     # Unlike date_format, to_csv takes its time zone as an option rather than from the session.

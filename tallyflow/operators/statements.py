@@ -1,17 +1,26 @@
 """Running SQL text that a caller supplies."""
 
+import logging
 import re
 import uuid
-from collections.abc import Mapping
-from contextlib import suppress
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import reduce
+from itertools import batched
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.frames import conform
+from tallyflow.folders import Folder
+from tallyflow.operators.frames import conform, no_rows
+from tallyflow.scratch import scratch_folder
+from tallyflow.sinks.append_log import AppendLog
 
+logger = logging.getLogger(__name__)
+
+GROUPS_PER_PLAN = 16
 _ROW_BY_ROW_STEPS = {"Project", "SubqueryAlias", "View", "Range"}
 
 
@@ -25,23 +34,37 @@ def run_statement(
     return spark.sql(statement, args=dict(arguments) if arguments else None)
 
 
-def run_per_group(statement: str, rows: DataFrame, group: str, view: str) -> DataFrame:
+@contextmanager
+def run_per_group(statement: str, rows: DataFrame, group: str, view: str) -> Iterator[DataFrame]:
     """Run a query once per value of the integer ``group``, on a ``view`` of only its rows.
 
-    The results come back together, behind the group's value. The query becomes a lateral subquery,
-    which Spark turns into one plan for all groups, and one without a join if the query only selects
-    expressions. Spark cannot nest such correlations, so a query with a subquery expression gets a
-    plan per group, and suits only a few groups at a time.
+    Inside the block the results can be read together, behind the group's value. The query becomes a
+    lateral subquery, which Spark turns into one plan for all groups, and one without a join if the
+    query only selects expressions. Spark cannot nest such correlations, so a query with a subquery
+    expression is planned for ``GROUPS_PER_PLAN`` groups at a time, which is slower.
     """
     query = statement.strip().removesuffix(";")
+    if (results := _all_at_once(query, rows, group, view)) is not None:
+        yield results
+        return
+    logger.info("this statement is run for %d groups at a time: %s", GROUPS_PER_PLAN, query)
+    folder = scratch_folder(rows.sparkSession, "groups")
+    try:
+        yield _chunk_by_chunk(query, rows, group, view, folder)
+    finally:
+        folder.discard()
+
+
+def _all_at_once(query: str, rows: DataFrame, group: str, view: str) -> DataFrame | None:
     stand_in = conform(rows.sparkSession.range(0), rows.drop(group).schema)
     plan = run_statement(query, {view: stand_in})._jdf.queryExecution().analyzed()
-    if plan.subqueriesAll().isEmpty():
-        steps = set(re.findall(r"^\W*(\w+)", plan.treeString(), re.MULTILINE))
-        row_by_row = "View" in steps and steps <= _ROW_BY_ROW_STEPS
-        with suppress(AnalysisException):
-            return _as_lateral(query, rows, group, view, row_by_row)
-    return _group_by_group(query, rows, group, view)
+    if not plan.subqueriesAll().isEmpty():
+        return None
+    steps = set(re.findall(r"^\W*(\w+)", plan.treeString(), re.MULTILINE))
+    try:
+        return _as_lateral(query, rows, group, view, "View" in steps and steps <= _ROW_BY_ROW_STEPS)
+    except AnalysisException:
+        return None
 
 
 def _as_lateral(query: str, rows: DataFrame, group: str, view: str, row_by_row: bool) -> DataFrame:
@@ -68,13 +91,21 @@ def _as_lateral(query: str, rows: DataFrame, group: str, view: str, row_by_row:
         rows.sparkSession.catalog.dropTempView(source)
 
 
-def _group_by_group(query: str, rows: DataFrame, group: str, view: str) -> DataFrame:
-    def result_for(value: int | None) -> DataFrame:
+def _chunk_by_chunk(query: str, rows: DataFrame, group: str, view: str, folder: Folder) -> DataFrame:
+    """File the rows by group, so that each group's plan reads only its own, and store each chunk."""
+    spark, filed = rows.sparkSession, folder / "rows"
+    rows.dropna(subset=[group]).hint("rebalance", group).write.parquet(filed.path, partitionBy=group)
+    schema = rows.drop(group).schema
+
+    def result_for(value: str | None, own_rows: DataFrame) -> DataFrame:
         label = F.lit(value).cast(rows.schema[group].dataType)
-        own_rows = rows.where(F.col(group) == label).drop(group)
         return run_statement(query, {view: own_rows}).select(label.alias(group), "*")
 
-    results = result_for(None).limit(0)
-    for (value,) in rows.select(group).distinct().toLocalIterator():
-        results = results.union(result_for(value))
-    return results
+    results = AppendLog(folder / "results", result_for(None, no_rows(spark, schema)).schema)
+    for number, names in enumerate(batched(filed.names(), GROUPS_PER_PLAN)):
+        plans = (
+            result_for(name.partition("=")[2], spark.read.schema(schema).parquet((filed / name).path))
+            for name in names
+        )
+        results.append(reduce(DataFrame.union, plans), str(number))
+    return results.read()

@@ -9,7 +9,7 @@ from tallyflow.folders import Folder
 from tallyflow.plans.events.messages import EVENT_QUEUE
 from tallyflow.scratch import scratch_folder
 from tallyflow.sinks.tables import KeyedTable, add_up
-from tallyflow.sinks.text import text_log
+from tallyflow.sinks.text import TextLog
 from tallyflow.sources.files import stream_folder_lines
 from tallyflow.sources.tables import read_table
 from tallyflow.streaming.stages import MicroBatch, Stage
@@ -19,7 +19,7 @@ MARKER_LINE = "1"
 
 def log_bodies(messages: DataFrame, dataset: Folder, run: str) -> None:
     """Append each message's body to a text dataset. Repeating a ``run`` appends nothing."""
-    text_log(dataset).append(messages.select(F.col("body").alias("line")), run)
+    TextLog(dataset).append(messages.select(F.col("body").alias("line")), run)
 
 
 class LineTally:
@@ -51,4 +51,4 @@ def event_text_log_append(
     is_earlier = F.col("arrived_at") < F.lit(midnight)
     log_bodies(messages.where(is_earlier), dataset, "before-midnight")
     log_bodies(messages.where(~is_earlier), dataset, "after-midnight")
-    return text_log(dataset).read()
+    return TextLog(dataset).read()

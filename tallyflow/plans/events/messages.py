@@ -8,7 +8,7 @@ from tallyflow.functions.text import parse_integer
 from tallyflow.operators.messages import decode_objects, mark_flaws, pack
 from tallyflow.scratch import scratch_folder
 from tallyflow.sinks.queues import Queues
-from tallyflow.sources.tables import read_messages, read_table
+from tallyflow.sources.tables import read_table
 
 EVENT_QUEUE = "event"
 KEY = ["tid", "mid", "did"]
@@ -68,7 +68,7 @@ def encode_event_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_event_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Show how the listener reads each message on the event queue, and which it would reject."""
-    messages = read_messages(spark, tables, "queue_messages")
+    messages = read_table(spark, tables, "queue_messages")
     decoded = decode_events(messages.where(F.col("queue_name") == EVENT_QUEUE))
     return decoded.select("message_id", *EVENT_COLUMNS, "flaw")
 

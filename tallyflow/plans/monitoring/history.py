@@ -13,28 +13,27 @@ from tallyflow.scratch import cached, scratch_folder
 from tallyflow.sinks.entities import EntityStore
 from tallyflow.sinks.quarantine import OnError, Quarantine
 from tallyflow.sinks.queues import QueuePublisher, Queues
-from tallyflow.sources.tables import stream_messages
+from tallyflow.sources.tables import stream_table
 from tallyflow.sources.topics import RECORD_IDENTITY, subscribe
+from tallyflow.streaming.relay import Relay
 from tallyflow.streaming.spans import Release, SpanGate
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
-from tallyflow.streaming.totals import totals_per_span, with_running_totals
+from tallyflow.streaming.totals import totals_per_span, with_running_sums
 
 COUNTER = "counter"
-_SPAN_TOTALS_SCHEMA = f"{KEY_SCHEMA}, batch_end timestamp, n bigint, times bigint"
+_SPAN_COUNTS_SCHEMA = f"{KEY_SCHEMA}, batch_end timestamp, n bigint"
 
 
-def _ones(records: DataFrame, seconds: int) -> DataFrame:
-    """Give ``n`` = 1 per warning, and a marked row with its origin per malformed record."""
+def _span_counts(records: DataFrame, seconds: int) -> DataFrame:
+    """Count each key's warnings per span, and give a marked row per malformed record."""
     rows = unpack_checked(records, "payload", KEY_SCHEMA, [*RECORD_IDENTITY, "arrived_at"])
-    is_warning = F.col("position").isNotNull()
-    return rows.select(
+    evidence = F.struct(*RECORD_IDENTITY, "flaw", "flawed_text")
+    counts = rows.groupBy(
         *KEY,
         span_end(F.col("arrived_at"), seconds).alias("batch_end"),
-        is_warning.cast("long").alias("n"),
-        *(F.when(~is_warning, F.col(name)).alias(name) for name in RECORD_IDENTITY),
-        "flaw",
-        "flawed_text",
-    )
+        F.when(F.col("position").isNull(), evidence).alias("evidence"),
+    ).agg(F.count("*").alias("n"))
+    return counts.select("*", "evidence.*").drop("evidence")
 
 
 def span_totals_stage(
@@ -43,16 +42,21 @@ def span_totals_stage(
     """Count warnings for all time and release one row per key and span in which it occurred.
 
     A row has the key, ``batch_end``, the span's own count ``n`` and the running total ``times``.
+    The records are read and parsed once, and only their counts per span reach the state. Warnings
+    that come after their span was released get a further row for it, with the total as it is then.
     """
-    gate = SpanGate(checkpoint / "open-span", _SPAN_TOTALS_SCHEMA, seconds, release)
+    relay = Relay(checkpoint, _SPAN_COUNTS_SCHEMA)
+    gate = SpanGate(checkpoint / "open-span", _SPAN_COUNTS_SCHEMA, seconds, relay.send)
 
     def count(batch: MicroBatch) -> None:
-        with cached(batch.rows):
-            counts = quarantine.screen(batch.rows, RECORD_IDENTITY, batch.label)
-            gate.admit(counts, batch.label, lambda spans: totals_per_span(spans, KEY, "times"))
+        with cached(_span_counts(batch.rows, seconds)) as counts:
+            gate.admit(quarantine.screen(counts, RECORD_IDENTITY, batch.label, "n"), batch.label)
 
-    stream = with_running_totals(_ones(records, seconds), KEY, "times", counted=F.col("n") == 1)
-    return Stage(stream, count, checkpoint, "update", gate.drain)
+    def total(batch: MicroBatch) -> None:
+        release(totals_per_span(batch.rows, KEY, "times"), batch.label)
+
+    totals = relay.follower(with_running_sums(relay.stream(), KEY, "times"), total, "update")
+    return gate.serving(Stage(records, count, checkpoint, follower=totals))
 
 
 def count_stage(
@@ -104,7 +108,7 @@ class WarningCountJob:
 def warning_count_history(spark: SparkSession, tables: str) -> DataFrame:
     """Run the count job over the record log and return the event table that it fills."""
     work = scratch_folder(spark, "warning-history")
-    records = stream_messages(spark, tables, "topic_records")
+    records = stream_table(spark, tables, "topic_records")
     job = WarningCountJob(records, work, work / "checkpoint")
     catch_up(*job.stages, drain=True)
     return job.events.read().select(*EVENT_COLUMNS)

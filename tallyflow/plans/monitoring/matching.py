@@ -19,7 +19,8 @@ from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
 
 LOOK_BACK_SECONDS = 5 * MINUTE
 _ENTRY = ["message_id", *KEY, "arrived_at"]
-_ENTRY_SCHEMA = f"message_id bigint, {KEY_SCHEMA}, arrived_at timestamp, n bigint"
+_MESSAGE_SCHEMA = f"message_id bigint, {KEY_SCHEMA}, arrived_at timestamp"
+_WARNING_SCHEMA = f"{KEY_SCHEMA}, arrived_at timestamp, n bigint"
 _MATCH_SCHEMA = f"message_id bigint, {KEY_SCHEMA}, n bigint, last_at timestamp"
 
 
@@ -27,14 +28,11 @@ def _is_message() -> Column:
     return F.col("message_id").isNotNull()
 
 
-def _advance(clocks: dict[str, int | None], entries: DataFrame) -> dict[str, int | None]:
-    """Give the latest arrival so far on each of the two streams, in microseconds."""
-    instant = F.unix_micros("arrived_at")
-    latest = (
-        F.greatest(F.max(F.when(side, instant)), F.lit(clocks.get(name))).alias(name)
-        for name, side in {"messages": _is_message(), "warnings": ~_is_message()}.items()
-    )
-    return entries.agg(*latest).first().asDict()
+def _extents(entries: DataFrame) -> dict[str, list[int]]:
+    """Give the first and last arrival, in microseconds, of the ``messages`` and ``warnings``."""
+    side, instant = F.when(_is_message(), "messages").otherwise("warnings"), F.unix_micros("arrived_at")
+    extents = entries.groupBy(side).agg(F.min(instant), F.max(instant)).dropna()
+    return {name: extent for name, *extent in extents.collect()}
 
 
 class WarningMatcher:
@@ -42,7 +40,8 @@ class WarningMatcher:
 
     A stream-stream join would pair every message of a hot key with each of its warnings. This job
     reads running counts instead. Either stream may be ahead: a message is kept and counted again
-    until the warnings have passed it, and a warning is kept while a message could still need it.
+    until the warnings have passed it. Each micro-batch's warnings are written once, read only
+    when a message falls in their time, and deleted when no message can need them any more.
     """
 
     def __init__(
@@ -55,29 +54,40 @@ class WarningMatcher:
     ):
         self._look_back = look_back_seconds
         self._matches = AppendLog(output, _MATCH_SCHEMA)
-        self._recent = Carry(checkpoint / "recent", _ENTRY_SCHEMA)
+        self._waiting = Carry(checkpoint / "waiting", _MESSAGE_SCHEMA)
+        self._warnings = AppendLog(checkpoint / "warnings", _WARNING_SCHEMA)
+        self._written: dict[str, Folder] = {}
         events = decode_objects(messages, "body", KEY, loose_names=True).where("is_object")
         warnings = warnings_in(records).select(*KEY, "arrived_at", F.lit(1).alias("n"))
         self.stage = Stage(stack(events.select(*_ENTRY), warnings), self._match, checkpoint)
 
     def _match(self, batch: MicroBatch) -> None:
-        recent, clocks = self._recent.load(batch.label)
-        with spooled(sum_per_key(stack(batch.rows, recent), _ENTRY)) as entries:
-            messages = entries.where(_is_message()).drop("n")
-            matches = count_preceding(messages, entries.where(~_is_message()), KEY, self._look_back)
-            self._matches.append(matches, batch.label)
-            clocks = _advance(clocks, entries)
-            self._recent.save(self._still_needed(entries, **clocks), batch.label, **clocks)
-
-    def _still_needed(
-        self, entries: DataFrame, messages: int | None, warnings: int | None
-    ) -> DataFrame:
-        if messages is None or warnings is None:
-            return entries
-        # Neither a kept message nor a future one is older than the stream that lags behind.
-        oldest_warning = min(messages, warnings) - self._look_back * MICROS_PER_SECOND
-        oldest = F.when(_is_message(), warnings).otherwise(oldest_warning)
-        return entries.where(F.unix_micros("arrived_at") >= oldest)
+        waiting, notes = self._waiting.load(batch.label)
+        extents: dict[str, list[int]] = notes.get("extents", {})
+        for label in self._written.keys() - extents.keys() - {batch.label}:
+            self._written.pop(label).discard()
+
+        reach = self._look_back * MICROS_PER_SECOND
+        with spooled(sum_per_key(stack(batch.rows, waiting), _ENTRY)) as entries:
+            messages, new = entries.where(_is_message()).drop("n"), _extents(entries)
+            if "warnings" in new:
+                extents[batch.label] = new["warnings"]
+                if folder := self._warnings.append(entries.where(~_is_message()), batch.label):
+                    self._written[batch.label] = folder
+            if "messages" in new:
+                first, last = new["messages"]
+                needed = [name for name, (a, b) in extents.items() if a <= last and b >= first - reach]
+                matches = count_preceding(messages, self._warnings.read(needed), KEY, self._look_back)
+                self._matches.append(matches, batch.label)
+
+            clocks = notes.get("clocks", {})
+            clocks |= {side: max(last, clocks.get(side, last)) for side, (_, last) in new.items()}
+            if len(clocks) == 2:
+                # Neither a kept message nor a future one is older than the stream that lags behind.
+                oldest = min(clocks.values()) - reach
+                extents = {name: extent for name, extent in extents.items() if extent[1] >= oldest}
+                messages = messages.where(F.unix_micros("arrived_at") >= clocks["warnings"])
+            self._waiting.save(messages, batch.label, clocks=clocks, extents=extents)
 
     def read(self) -> DataFrame:
         """Give each message its ``n_warnings`` and the ``last_warning_at``."""

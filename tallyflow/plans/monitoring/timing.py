@@ -84,7 +84,8 @@ class ExpiringTotals:
 
     def read(self) -> DataFrame:
         """Give the totals that are remembered as of the latest warning."""
-        kept = self.sessions.open()
+        # A late warning can bridge the pause after a total that has already left the state.
+        kept = self.sessions.open() if self.sessions.late().isEmpty() else self.sessions.read()
         horizon = kept.agg(shift_seconds(F.max("last_at"), -self._idle_seconds)).scalar()
         return kept.where(F.col("last_at") >= horizon).select(
             *KEY, F.col("n").alias("times"), F.col("first_at").alias("since_at"), "last_at"

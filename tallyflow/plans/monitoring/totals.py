@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.folders import Folder
+from tallyflow.functions.json_values import object_array
 from tallyflow.functions.times import format_stamp
 from tallyflow.operators.frames import stack
 from tallyflow.operators.merges import sum_per_key
@@ -20,11 +21,12 @@ from tallyflow.scratch import scratch_folder
 from tallyflow.sinks.append_log import AppendLog
 from tallyflow.sinks.queues import Queues
 from tallyflow.sinks.tables import KeyedTable, add_up, keep_latest
-from tallyflow.sinks.text import text_log
+from tallyflow.sinks.text import TextLog
 from tallyflow.sources.tables import read_table
 from tallyflow.sources.topics import RECORD_IDENTITY
+from tallyflow.streaming.relay import Relay
 from tallyflow.streaming.stages import Handler, MicroBatch, Stage, catch_up, fan_out, into
-from tallyflow.streaming.totals import running_totals, with_running_totals
+from tallyflow.streaming.totals import running_totals, with_running_sums
 
 TOTALS_SCHEMA = f"{KEY_SCHEMA}, times bigint"
 
@@ -72,7 +74,7 @@ class MirroredTotals:
     def __init__(self, records: DataFrame, output: Folder, checkpoint: Folder):
         self.queues = Queues(output / "queues")
         self.table = KeyedTable(output / "totals", TOTALS_SCHEMA, keep_latest(KEY))
-        self.text = text_log(output / "text")
+        self.text = TextLog(output / "text")
         now = format_stamp(F.current_timestamp())
         totals = running_totals(warnings_in(records), KEY, "times")
         events = totals.withColumns({"create_at": now, "update_at": now})
@@ -140,23 +142,29 @@ def _message_digest() -> Column:
 class DistinctMessageTotals:
     """Totals in which a message counts once, however often it was captured or sent.
 
-    The state is a digest and a count per message, with no time limit.
+    The state is a digest and a count per message, with no time limit. A payload is hashed once, and
+    parsed once per micro-batch however many copies that holds.
     """
 
     def __init__(self, records: DataFrame, output: Folder, checkpoint: Folder):
         self._table = KeyedTable(output, f"{TOTALS_SCHEMA}, times_raw bigint", add_up(KEY))
-        copies = records.select(_message_digest().alias("digest"), "payload")
-        stream = with_running_totals(copies, ["digest"], "copies_ever")
-        self.stage = Stage(stream, self._count, checkpoint, "update")
+        self._relay = Relay(checkpoint, f"digest binary, n bigint, keys array<struct<{KEY_SCHEMA}>>")
+        copies = with_running_sums(self._relay.stream(), ["digest"], "copies_ever")
+        follower = self._relay.follower(copies, self._count, "update")
+        self.stage = Stage(records, self._identify, checkpoint, follower=follower)
+
+    def _identify(self, batch: MicroBatch) -> None:
+        messages = batch.rows.groupBy(_message_digest().alias("digest"), "payload").count()
+        keys = object_array(F.col("payload"), KEY_SCHEMA).alias("keys")
+        self._relay.send(messages.select("digest", F.col("count").alias("n"), keys), batch.label)
 
     def _count(self, batch: MicroBatch) -> None:
-        copies_now = F.count_if(F.col("copies_ever").isNull())
         messages = batch.rows.groupBy("digest").agg(
-            F.any_value("payload", ignoreNulls=True).alias("payload"),
-            (F.max("copies_ever") == copies_now).cast("long").alias("times"),
-            copies_now.alias("times_raw"),
+            F.any_value("keys", ignoreNulls=True).alias("keys"),
+            (F.max("copies_ever") == F.sum("n")).cast("long").alias("times"),
+            F.sum("n").alias("times_raw"),
         )
-        warnings = warnings_in(messages, keep=["times", "times_raw"]).drop("position")
+        warnings = messages.select(F.inline("keys"), "times", "times_raw")
         self._table.write(sum_per_key(warnings, KEY), batch.label)
 
     def read(self) -> DataFrame:

@@ -12,10 +12,10 @@ from tallyflow.plans.persons.lines import NAME, NAME_COUNT_QUEUE, name_count_mes
 from tallyflow.plans.persons.registry import decode_name_counts
 from tallyflow.scratch import scratch_folder
 from tallyflow.sinks.queues import QueuePublisher, Queues
-from tallyflow.sources.tables import stream_messages
+from tallyflow.sources.tables import stream_table
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
 from tallyflow.streaming.totals import running_totals
-from tallyflow.streaming.windows import WindowCounts
+from tallyflow.streaming.windows import Mergeable, WindowCounts
 
 WINDOW_SECONDS = 60
 SLIDE_SECONDS = 20
@@ -40,14 +40,22 @@ def last_emission(queues: Queues) -> DataFrame:
     return decode_name_counts(newest).select("name", "total", F.col("body").alias("message"))
 
 
-def sliding_counts(lines: DataFrame, output: Folder, checkpoint: Folder) -> WindowCounts:
-    """Count each name over the last 60 seconds, every 20 seconds."""
-    return WindowCounts(names_in(lines), NAME, output, checkpoint, WINDOW_SECONDS, SLIDE_SECONDS)
+def sliding_counts(
+    lines: DataFrame,
+    output: Folder,
+    checkpoint: Folder,
+    seconds: int = WINDOW_SECONDS,
+    slide_seconds: int = SLIDE_SECONDS,
+) -> WindowCounts:
+    """Count each name over the last ``seconds``, every ``slide_seconds``."""
+    return WindowCounts(names_in(lines), NAME, output, checkpoint, seconds, slide_seconds)
 
 
 def sliding_distinct(lines: DataFrame, output: Folder, checkpoint: Folder) -> WindowCounts:
     """Count the persons of each sliding minute and estimate its distinct names as ``n_names``."""
-    n_names = F.hll_sketch_estimate(distinct_summary("name")).alias("n_names")
+    n_names = Mergeable(
+        "n_names", distinct_summary("name"), lambda name: F.hll_sketch_estimate(F.hll_union_agg(name))
+    )
     return WindowCounts(
         names_in(lines), [], output, checkpoint, WINDOW_SECONDS, SLIDE_SECONDS, [n_names]
     )
@@ -69,7 +77,7 @@ def name_totals_all_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Publish all name totals as the lines come in, and return the last emission."""
     work = scratch_folder(spark, "name-totals")
     queues = Queues(work / "queues")
-    lines = stream_messages(spark, tables, "person_lines")
+    lines = stream_table(spark, tables, "person_lines")
     catch_up(all_totals_stage(lines, queues, work / "checkpoint"))
     return last_emission(queues)
 
@@ -77,7 +85,7 @@ def name_totals_all_keys(spark: SparkSession, tables: str) -> DataFrame:
 def name_sliding_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Count the names of the person lines in every sliding minute."""
     work = scratch_folder(spark, "sliding-names")
-    lines = stream_messages(spark, tables, "person_lines")
+    lines = stream_table(spark, tables, "person_lines")
     counts = sliding_counts(lines, work / "counts", work / "checkpoint")
     catch_up(counts.stage)
     return counts.read()
@@ -91,7 +99,7 @@ def trending_names(spark: SparkSession, tables: str) -> DataFrame:
 def sliding_distinct_names_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate how many different names the person lines carry in every sliding minute."""
     work = scratch_folder(spark, "sliding-distinct")
-    lines = stream_messages(spark, tables, "person_lines")
+    lines = stream_table(spark, tables, "person_lines")
     counts = sliding_distinct(lines, work / "counts", work / "checkpoint")
     catch_up(counts.stage)
     return counts.read().withColumnRenamed("n", "n_persons")

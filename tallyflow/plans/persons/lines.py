@@ -1,18 +1,20 @@
 """Person messages. Names compare exactly, and a missing name counts as one name, null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.json_values import json_object, variant_integer
 from tallyflow.operators.messages import mark_flaws, unpack, unpack_checked
-from tallyflow.sources.tables import read_messages
+from tallyflow.sources.tables import read_table
 
 NAME = ["name"]
 PERSON = ["name", "sex", "age"]
 ARRIVAL_ORDER = ["line_no", "position"]
 NAME_COUNT_QUEUE = "name_count"
 
-_LINE = ["line_no", "arrived_at"]
+_LINE = ("line_no", "arrived_at")
 # The age stays a variant at first, because the number 34.75 is usable and the text "34.75" is not.
 _FIELDS = "name string, sex string, age variant"
 
@@ -42,9 +44,9 @@ def persons_in(lines: DataFrame) -> DataFrame:
     return _with_typed_age(unpack(lines, "line_text", _FIELDS, _LINE)).drop("written_age")
 
 
-def checked_persons_in(lines: DataFrame) -> DataFrame:
+def checked_persons_in(lines: DataFrame, keep: Sequence[str] = _LINE) -> DataFrame:
     """Like :func:`persons_in`, but marks malformed lines and unusable ages as flaws."""
-    rows = _with_typed_age(unpack_checked(lines, "line_text", _FIELDS, _LINE))
+    rows = _with_typed_age(unpack_checked(lines, "line_text", _FIELDS, keep))
     age_flaw = F.when(F.col("age").isNull(), F.concat("age_status", F.lit("_age")))
     person = json_object({"name": F.col("name"), "sex": F.col("sex"), "age": F.col("written_age")})
     marked = mark_flaws(rows, F.coalesce("flaw", age_flaw), F.coalesce("flawed_text", person))
@@ -62,5 +64,5 @@ def name_count_messages(totals: DataFrame, message_id: Column) -> DataFrame:
 
 def person_rows_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Unpack the person lines into typed rows and mark the ages that cannot be used."""
-    persons = persons_in(read_messages(spark, tables, "person_lines"))
+    persons = persons_in(read_table(spark, tables, "person_lines"))
     return persons.select(*ARRIVAL_ORDER, *PERSON, "age_status")

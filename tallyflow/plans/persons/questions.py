@@ -1,6 +1,7 @@
 """SQL that callers run on the stored tables, or on each batch of arriving persons."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,9 @@ from tallyflow.operators.statements import run_per_group, run_statement
 from tallyflow.plans.persons.lines import PERSON, persons_in
 from tallyflow.scratch import scratch_folder
 from tallyflow.sinks.append_log import AppendLog
-from tallyflow.sources.tables import read_table, stream_messages
+from tallyflow.sources.tables import read_table, stream_table
 from tallyflow.streaming.spans import SpanGate
-from tallyflow.streaming.stages import Stage, catch_up, into
+from tallyflow.streaming.stages import Stage, catch_up, fan_out, into
 
 PERSON_BATCH_SECONDS = 20
 
@@ -52,7 +53,8 @@ SIGHTINGS_BY_SEX_AND_DECADE = """
 class BatchQuery:
     """Runs a query on every batch of persons with a usable age, as the table ``person``.
 
-    A batch is queried only when it is complete.
+    A batch is queried only when it is complete. Persons that come after that are queried on their
+    own, under the same ``batch_end``.
     """
 
     def __init__(
@@ -65,20 +67,23 @@ class BatchQuery:
     ):
         self._statement = statement
         usable = persons_in(lines).where(F.col("age").isNotNull())
-        persons = usable.select(span_end(F.col("arrived_at"), seconds).alias("batch_end"), *PERSON)
+        persons = usable.withColumn("batch_end", span_end(F.col("arrived_at"), seconds))
+        schema = persons.select("batch_end", *PERSON).schema
         # Answering for no persons gives the result's columns, and rejects a bad statement at once.
-        no_answer = self._answer(no_rows(output.spark, persons.schema))
-        self._results = AppendLog(output, no_answer.schema)
-        gate = SpanGate(checkpoint / "open-span", persons.schema, seconds, self._keep_answer)
-        self.stage = Stage(persons, into(gate.admit), checkpoint, drain=gate.drain)
+        with self._answer(no_rows(output.spark, schema)) as no_answer:
+            self._results = AppendLog(output, no_answer.schema)
+        gate = SpanGate(checkpoint / "open-span", schema, seconds, self._keep_answer)
+        self.stage = gate.serving(Stage(persons, fan_out(into(gate.admit)), checkpoint))
 
-    def _answer(self, persons: DataFrame) -> DataFrame:
+    @contextmanager
+    def _answer(self, persons: DataFrame) -> Iterator[DataFrame]:
         numbered = persons.withColumn("batch_end", F.unix_seconds("batch_end"))
-        answers = run_per_group(self._statement, numbered, "batch_end", "person")
-        return answers.withColumn("batch_end", F.timestamp_seconds("batch_end"))
+        with run_per_group(self._statement, numbered, "batch_end", "person") as answers:
+            yield answers.withColumn("batch_end", F.timestamp_seconds("batch_end"))
 
     def _keep_answer(self, persons: DataFrame, label: str) -> None:
-        self._results.append(self._answer(persons), label)
+        with self._answer(persons) as answers:
+            self._results.append(answers, label)
 
     def read(self) -> DataFrame:
         """Give the answers for all batches, each behind its ``batch_end``."""
@@ -106,7 +111,7 @@ def person_batch_sql_view(
 ) -> DataFrame:
     """Run ``statement`` on each 20-second batch of the person lines and return all answers."""
     work = scratch_folder(spark, "batch-query")
-    lines = stream_messages(spark, tables, "person_lines")
+    lines = stream_table(spark, tables, "person_lines")
     query = BatchQuery(lines, statement, work / "results", work / "checkpoint")
     catch_up(query.stage, drain=True)
     return query.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.folders import Folder
 from tallyflow.functions.text import parse_integer
 from tallyflow.operators.frames import stack
-from tallyflow.operators.merges import first_per_key, last_per_key
+from tallyflow.operators.merges import last_per_key
 from tallyflow.operators.messages import decode_objects, mark_flaws
 from tallyflow.plans.persons.lines import (
     ARRIVAL_ORDER,
@@ -23,10 +23,11 @@ from tallyflow.sinks.database import DatabaseTable, KeyedDatabaseTable
 from tallyflow.sinks.quarantine import Quarantine
 from tallyflow.sinks.queues import QueuePublisher, Queues
 from tallyflow.sinks.tables import KeyedTable, keep_first, overwrite_matches
-from tallyflow.sources.database import Database, embedded_database
-from tallyflow.sources.tables import SCHEMAS, read_table, stream_messages, stream_table
-from tallyflow.streaming.stages import MicroBatch, Stage, catch_up, fan_out
-from tallyflow.streaming.totals import with_running_totals
+from tallyflow.sources.database import Database, open_database
+from tallyflow.sources.tables import SCHEMAS, read_table, stream_table
+from tallyflow.streaming.relay import Relay
+from tallyflow.streaming.stages import MicroBatch, Stage, catch_up, fan_out, into
+from tallyflow.streaming.totals import running_sums
 
 PERSON_SCHEMA = SCHEMAS["stored_persons"]
 COUNT_SCHEMA = SCHEMAS["stored_name_counts"]
@@ -51,8 +52,8 @@ def count_table(folder: Folder) -> KeyedTable:
 def database_tables(database: Database) -> tuple[DatabaseTable, DatabaseTable]:
     """Open the tables ``person`` and ``person_count`` of a database, with the same two rules."""
     return (
-        KeyedDatabaseTable(database, "person", PERSON_SCHEMA, "age", "name", replace=False),
-        KeyedDatabaseTable(database, "person_count", COUNT_SCHEMA, "total", "name", replace=True),
+        KeyedDatabaseTable(database, "person", PERSON_SCHEMA, "name", replace=False),
+        KeyedDatabaseTable(database, "person_count", COUNT_SCHEMA, "name", replace=True),
     )
 
 
@@ -61,6 +62,23 @@ def person_log(database: Database) -> DatabaseTable:
     return DatabaseTable(database, "person", PERSON_SCHEMA, slice_by="age")
 
 
+def _name_summaries(lines: DataFrame) -> DataFrame:
+    """Reduce lines to each name's ``first`` usable person and count ``n``, and the flawed rows.
+
+    Lines with the same ``line_no`` come from one split of a file, or one batch of a socket, and
+    are in the order in which they are read.
+    """
+    numbered = lines.withColumn("read_no", F.monotonically_increasing_id())
+    persons = checked_persons_in(numbered, keep=["line_no", "read_no"])
+    evidence = F.when(F.col("flaw").isNotNull(), F.struct(*ARRIVAL_ORDER, "flaw", "flawed_text"))
+    summaries = persons.groupBy("name", evidence.alias("evidence")).agg(
+        F.min_by(F.struct(*PERSON), F.struct("line_no", "read_no", "position")).alias("first"),
+        F.count("*").alias("copies"),
+        F.count("position").alias("n"),
+    )
+    return summaries.select("*", "evidence.*").drop("evidence")
+
+
 def registry_stage(
     lines: DataFrame,
     persons: Table,
@@ -73,21 +91,20 @@ def registry_stage(
 
     A person whose age is unusable cannot be registered, but still counts for the name.
     """
-    is_total = F.col("total").isNotNull()
+    relay = Relay(checkpoint, "name string, n bigint")
 
     def register(batch: MicroBatch) -> None:
-        usable = quarantine.screen(batch.rows.where(~is_total), ARRIVAL_ORDER, batch.label)
-        first = first_per_key(usable.select(*ARRIVAL_ORDER, *PERSON), NAME, ARRIVAL_ORDER)
-        persons.write(first, batch.label)
+        with cached(_name_summaries(batch.rows)) as names:
+            usable = quarantine.screen(names, ARRIVAL_ORDER, batch.label, "copies")
+            persons.write(usable.select("first.*"), batch.label)
+            relay.send(names.where("n > 0"), batch.label)
 
-    def count(batch: MicroBatch) -> None:
-        totals = batch.rows.where(is_total)
-        counts.write(totals, batch.label)
-        queues.publish(name_count_messages(totals, F.lit(batch.number)), batch.label)
+    def publish(batch: MicroBatch) -> None:
+        queues.publish(name_count_messages(batch.rows, F.lit(batch.number)), batch.label)
 
-    is_person = F.col("position").isNotNull()
-    stream = with_running_totals(checked_persons_in(lines), NAME, "total", counted=is_person)
-    return Stage(stream, fan_out(register, count), checkpoint, "update")
+    totals = running_sums(relay.stream(), NAME, "total")
+    follower = relay.follower(totals, fan_out(into(counts.write), publish), "update")
+    return Stage(lines, register, checkpoint, follower=follower)
 
 
 def append_stage(
@@ -155,17 +172,20 @@ def person_registry_and_counts(spark: SparkSession, tables: str) -> DataFrame:
     persons, counts = person_table(work / "person"), count_table(work / "person_count")
     persons.seed(read_table(spark, tables, "stored_persons"))
     counts.seed(read_table(spark, tables, "stored_name_counts"))
-    lines = stream_messages(spark, tables, "person_lines")
+    lines = stream_table(spark, tables, "person_lines")
     queues, quarantine = Queues(work / "queues"), Quarantine(work / "quarantine")
     catch_up(registry_stage(lines, persons, counts, queues, quarantine, work / "checkpoint"))
     return both_tables(persons.read(), counts.read())
 
 
-def person_append_load(spark: SparkSession, tables: str) -> DataFrame:
-    """Append the streamed persons to the stored ones in an embedded database; return its table."""
+def person_append_load(spark: SparkSession, tables: str, url: str | None = None) -> DataFrame:
+    """Append the streamed persons to the stored ones in a database, and return its table.
+
+    The database is that at the JDBC ``url``, or else an embedded one that lasts for the call.
+    """
     work = scratch_folder(spark, "person-append")
-    lines = stream_messages(spark, tables, "person_lines")
-    with embedded_database(spark) as database:
+    lines = stream_table(spark, tables, "person_lines")
+    with open_database(spark, url) as database:
         persons = person_log(database)
         persons.seed(read_table(spark, tables, "stored_persons"))
         catch_up(append_stage(lines, persons, Quarantine(work / "quarantine"), work / "checkpoint"))

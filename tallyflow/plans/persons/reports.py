@@ -10,8 +10,8 @@ from tallyflow.operators.frames import stack
 from tallyflow.operators.joins import lookup
 from tallyflow.plans.persons.lines import ARRIVAL_ORDER, NAME, PERSON, names_in, persons_in
 from tallyflow.scratch import materialize, scratch_folder
-from tallyflow.sinks.text import text_log
-from tallyflow.sources.tables import read_messages, read_table
+from tallyflow.sinks.text import TextLog
+from tallyflow.sources.tables import read_table
 
 
 def _stored_names(stored: DataFrame) -> DataFrame:
@@ -96,18 +96,18 @@ def export_persons(persons: DataFrame, dataset: Folder, label: str) -> None:
     """Write persons as JSON lines that have every field: null text is empty, a null age is null."""
     text = {name: F.coalesce(name, F.lit("")) for name in ("name", "sex")}
     line = json_object(text | {"age": F.col("age")}, keep_nulls=True)
-    text_log(dataset).append(persons.select(line.alias("line")), label)
+    TextLog(dataset).append(persons.select(line.alias("line")), label)
 
 
 def persons_new_or_stored(spark: SparkSession, tables: str) -> DataFrame:
     """Split the arriving persons into new and stored names, and mark each name's first arrival."""
-    lines = read_messages(spark, tables, "person_lines")
+    lines = read_table(spark, tables, "person_lines")
     return new_or_stored(lines, read_table(spark, tables, "stored_persons"))
 
 
 def person_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Show the disagreements that registering only a name's first person hides."""
-    return conflicts(read_messages(spark, tables, "person_lines"))
+    return conflicts(read_table(spark, tables, "person_lines"))
 
 
 def person_tables_reconcile(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,7 +118,7 @@ def person_tables_reconcile(spark: SparkSession, tables: str) -> DataFrame:
 
 def name_spelling_collisions(spark: SparkSession, tables: str) -> DataFrame:
     """List the names that are counted apart but that a case-blind database would take for one."""
-    lines = read_messages(spark, tables, "person_lines")
+    lines = read_table(spark, tables, "person_lines")
     return spelling_collisions(lines, read_table(spark, tables, "stored_name_counts"))
 
 
@@ -126,4 +126,4 @@ def export_json_with_nulls(spark: SparkSession, tables: str) -> DataFrame:
     """Export the stored persons in the application's response form and return the lines."""
     dataset = scratch_folder(spark, "person-export")
     export_persons(read_table(spark, tables, "stored_persons"), dataset, "export")
-    return text_log(dataset).read()
+    return TextLog(dataset).read()

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.folders import Folder
-from tallyflow.functions.json_values import let_last_field_win, read_json
+from tallyflow.functions.json_values import (
+    let_last_field_win,
+    read_exactly,
+    read_json,
+    write_exactly,
+)
 from tallyflow.operators.frames import stack
 from tallyflow.operators.messages import mark_flaws
 from tallyflow.plans.events.messages import EVENT_QUEUE, KEY
@@ -14,7 +19,7 @@ from tallyflow.scratch import cached, scratch_folder
 from tallyflow.sinks.quarantine import OnError, Quarantine
 from tallyflow.sinks.queues import QueuePublisher, Queues
 from tallyflow.sinks.topics import TopicLog, TopicPublisher
-from tallyflow.sources.tables import stream_messages
+from tallyflow.sources.tables import stream_table
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
 
 # The entry points for an array of warnings and for a single event.
@@ -26,13 +31,14 @@ POSTS = "posts"
 def check_posts(posts: DataFrame) -> DataFrame:
     """Replace each ``body`` by its ``message`` in standard one-line JSON, or mark the post.
 
-    The flaw is ``unknown_endpoint``, or ``bad_body`` if the body is not what its endpoint takes.
+    Numbers stay as they were written. The flaw is ``unknown_endpoint``, or ``bad_body`` if the body
+    is not what its endpoint takes.
     """
     let_last_field_win(posts.sparkSession)
     endpoint, body = F.col("endpoint"), F.col("body")
-    as_array = F.to_json(read_json(body, "array<variant>"))
+    as_array = write_exactly(read_exactly(body, "array<variant>"))
     # A map keeps the order of the fields, which decides between two spellings of one name.
-    as_object = F.to_json(read_json(body, "map<string, variant>"))
+    as_object = write_exactly(read_exactly(body, "map<string, variant>"))
     takes_array, takes_event = endpoint == ARRAY_ENDPOINT, endpoint == EVENT_ENDPOINT
     message = F.when(takes_array, as_array).when(takes_event, as_object)
     refusal = F.when(takes_array | takes_event, "bad_body").otherwise("unknown_endpoint")
@@ -135,7 +141,7 @@ def post_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Validate and forward the received posts, and return what became of each."""
     work = scratch_folder(spark, "post-ingest")
     outputs = TopicLog(work / "topics"), Queues(work / "queues"), Quarantine(work / "refused")
-    posts = stream_messages(spark, tables, "http_posts")
+    posts = stream_table(spark, tables, "http_posts")
     catch_up(forward_stage(posts, *outputs, work / "checkpoint"))
     return post_outcomes(*outputs)
 
@@ -143,6 +149,6 @@ def post_ingest(spark: SparkSession, tables: str) -> DataFrame:
 def posts_to_event_table(spark: SparkSession, tables: str) -> DataFrame:
     """Take the received posts all the way into an empty event table and return its rows."""
     work = scratch_folder(spark, "posts-to-events")
-    job = PostsToEventsJob(stream_messages(spark, tables, "http_posts"), work, work / "checkpoint")
+    job = PostsToEventsJob(stream_table(spark, tables, "http_posts"), work, work / "checkpoint")
     catch_up(*job.stages, drain=True)
     return job.read()

@@ -1,18 +1,19 @@
 """Exported events as typed rows, and reports on them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.folders import Folder
 from tallyflow.functions.json_values import field_text, json_type, variant_decimal
 from tallyflow.functions.times import HOUR, parse_iso_instant, shift_seconds, utc_date
+from tallyflow.operators.joins import lookup
 from tallyflow.operators.merges import last_per_key
 from tallyflow.operators.messages import unpack, unpack_checked
-from tallyflow.scratch import cached
+from tallyflow.scratch import cached, materialize
 from tallyflow.sinks.append_log import AppendLog
 from tallyflow.sinks.quarantine import Quarantine
 from tallyflow.sources.files import read_whole_files
-from tallyflow.sources.tables import read_messages
+from tallyflow.sources.tables import read_table
 
 # The tenants' clocks are this many hours ahead of UTC all year.
 LOCAL_HOURS = 8
@@ -107,8 +108,10 @@ def field_profile(files: DataFrame) -> DataFrame:
         F.count_if(F.zeroifnull("index") == 0).alias("n_first"),
         F.min("modified_at").alias("first_seen_at"),
     )
-    share = F.col("n_events") / F.sum("n_first").over(Window.partitionBy("tenant_id"))
-    profile = counts.select(
+    counts = materialize(counts)
+    tenants = counts.groupBy("tenant_id").agg(F.sum("n_first").alias("of_tenant"))
+    share = F.col("n_events") / F.col("of_tenant")
+    profile = lookup(counts, tenants, ["tenant_id"]).select(
         "tenant_id", "field_name", "json_type", "n_events", share.alias("share"), "first_seen_at"
     )
     return profile.where(F.col("field_name").isNotNull())
@@ -116,14 +119,14 @@ def field_profile(files: DataFrame) -> DataFrame:
 
 def tenant_time_shift(spark: SparkSession, tables: str) -> DataFrame:
     """Give every exported event its local time and day."""
-    return local_times(read_messages(spark, tables, "tenant_files"))
+    return local_times(read_table(spark, tables, "tenant_files"))
 
 
 def tenant_daily_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Report each tenant's exported events and active members per local day and event type."""
-    return daily_activity(read_messages(spark, tables, "tenant_files"))
+    return daily_activity(read_table(spark, tables, "tenant_files"))
 
 
 def tenant_field_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Show which fields and types each tenant exports, so that consumers notice drift."""
-    return field_profile(read_messages(spark, tables, "tenant_files"))
+    return field_profile(read_table(spark, tables, "tenant_files"))

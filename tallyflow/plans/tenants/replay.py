@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.folders import Folder
-from tallyflow.functions.json_values import field_text, object_fields
+from tallyflow.functions.json_values import field_text, object_fields, write_exactly
 from tallyflow.operators.frames import stack
-from tallyflow.operators.messages import unpack, unpack_checked
+from tallyflow.operators.messages import unpack_checked
 from tallyflow.scratch import cached, scratch_folder
 from tallyflow.sinks.quarantine import Quarantine
 from tallyflow.sinks.topics import TopicLog, TopicPublisher
 from tallyflow.sources.files import read_whole_files
-from tallyflow.sources.tables import stream_messages
+from tallyflow.sources.tables import stream_table
+from tallyflow.streaming.relay import Relay
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
 from tallyflow.streaming.totals import first_sightings
 
@@ -28,23 +29,17 @@ def _topic(prefix: str, tenant_id: Column) -> Column:
     return F.concat(F.lit(prefix), F.coalesce(tenant_id, F.lit("null"))).alias("topic")
 
 
-def _place_in_files() -> list[Column]:
-    return [
-        F.col("modified_at").alias("sent_at"),
-        F.col("file_path").alias("source"),
-        F.col("position").alias("source_position"),
-    ]
-
-
 def event_records(files: DataFrame, prefix: str) -> DataFrame:
     """Give one record per event, addressed to its tenant's topic, and mark malformed files."""
     event = F.col("element")
     return unpack_checked(files, "file_text", None, _FILE).select(
         _topic(prefix, field_text(event, "tenantId")),
         F.lit(RECORD_KEY).alias("record_key"),
-        F.to_json(event).alias("payload"),
-        field_text(event, "eventId").isNull().alias("has_no_id"),
-        *_place_in_files(),
+        write_exactly(event).alias("payload"),
+        field_text(event, "eventId").alias("event_id"),
+        F.col("modified_at").alias("sent_at"),
+        F.col("file_path").alias("source"),
+        F.col("position").alias("source_position"),
         "flaw",
         "flawed_text",
     )
@@ -71,26 +66,28 @@ def new_events_stage(
 ) -> Stage:
     """Publish each tenant's event the first time that its ``eventId`` appears in a stream of files.
 
-    The state store remembers the ids, and tells each micro-batch where its new ones first stand.
-    Events without an id cannot be recognised, so they are all published.
+    The files are parsed once. The state store remembers the ids, and tells each micro-batch where
+    its new ones first stand. Events without an id cannot be recognised, so they are all published.
     """
-    identified = unpack(files, "file_text", "tenantId string, eventId string", _FILE).select(
-        _topic(prefix, F.col("tenantId")), "eventId", F.struct(*_place_in_files()).alias("place")
-    )
-    debuts = first_sightings(
-        identified.dropna(subset=["eventId"]), ["topic", "eventId"], F.min("place").alias("debut")
-    )
+    records = event_records(files, prefix)
+    relay = Relay(checkpoint, records.drop("flaw", "flawed_text").schema)
+
+    def screen(batch: MicroBatch) -> None:
+        with cached(batch.rows):
+            relay.send(quarantine.screen(batch.rows, ["source"], batch.label), batch.label)
 
     def publish(batch: MicroBatch) -> None:
-        is_file = F.col("debut").isNull()
-        records = event_records(batch.rows.where(is_file), prefix)
-        with cached(batch.rows), cached(records):
-            sound = quarantine.screen(records, ["source"], batch.label)
-            places = batch.rows.where(~is_file).select("debut.*")
-            chosen = stack(sound.join(places, _SOURCE, "left_semi"), sound.where("has_no_id"))
+        with cached(batch.rows):
+            sound = batch.rows.where("debut IS NULL")
+            places = batch.rows.where("debut IS NOT NULL").select("debut.*")
+            chosen = stack(sound.join(places, _SOURCE, "left_semi"), sound.where("event_id IS NULL"))
             topics.publish(chosen, batch.label, _FILE_ORDER)
 
-    return Stage(stack(files, debuts.select("debut")), publish, checkpoint, "update")
+    events = relay.stream()
+    debut = F.min(F.struct(*_FILE_ORDER)).alias("debut")
+    debuts = first_sightings(events.dropna(subset=["event_id"]), ["topic", "event_id"], debut)
+    follower = relay.follower(stack(events, debuts.select("debut")), publish, "update")
+    return Stage(records, screen, checkpoint, follower=follower)
 
 
 def published_events(topics: TopicLog) -> DataFrame:
@@ -116,6 +113,6 @@ def tenant_replay_new_events(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the export files without publishing an event twice, and list what was published."""
     work = scratch_folder(spark, "tenant-replay")
     topics, quarantine = TopicLog(work / "topics"), Quarantine(work / "quarantine")
-    files = stream_messages(spark, tables, "tenant_files")
+    files = stream_table(spark, tables, "tenant_files")
     catch_up(new_events_stage(files, topics, quarantine, work / "checkpoint"))
     return published_events(topics).drop("record_key", "payload", "n_fields")

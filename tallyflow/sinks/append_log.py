@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 
 from tallyflow.folders import Folder
 from tallyflow.operators.frames import Schema, as_struct, conform, no_rows
+from tallyflow.sources.tables import ANY_FILE_AGE
 
 _BATCH_PREFIX = "batch="
+# A write of no rows leaves at most one file with a footer, which is smaller than this.
+_SURELY_HAS_ROWS = 8 * 2**10
 
 
 class AppendLog:
@@ -37,7 +40,7 @@ class AppendLog:
     def append(self, rows: DataFrame, label: str) -> Folder | None:
         """Add ``rows`` in a new folder and return it, unless the log holds ``label`` already.
 
-        Readers see all of the rows or none.
+        Readers see all of the rows or none. Without any rows, nothing is added.
         """
         batch = self.batch_folder(label)
         if batch.exists():
@@ -45,23 +48,40 @@ class AppendLog:
         with batch.publishing() as draft:
             writer = conform(rows, self.schema).write
             writer.save(draft.path, self._format, "append", self._partition_by)
+            if self._has_no_rows(draft):
+                draft.discard()
+                return None
         return batch
 
+    def _has_no_rows(self, draft: Folder) -> bool:
+        names = draft.names()
+        if self._partition_by or len(names) != 1 or draft.size() > _SURELY_HAS_ROWS:
+            return not names
+        return draft.spark.read.load((draft / names[0]).path, self._format, self.schema).isEmpty()
+
     def read(self, labels: Sequence[str] | None = None) -> DataFrame:
         """Return all rows, or those under ``labels``; ``label/column=value`` is one partition."""
-        spark = self.folder.spark
-        sources = [self.folder] if labels is None else list(map(self.batch_folder, labels))
-        if all(source.is_empty() for source in sources):
+        spark, present = self.folder.spark, set(self.labels())
+        if labels is None:
+            paths = [self.folder.path] if present else []
+        else:
+            held = (label for label in labels if label.partition("/")[0] in present)
+            paths = [self.batch_folder(label).path for label in held]
+        if not paths:
             return no_rows(spark, self.schema)
-        paths = [source.path for source in sources]
-        rows = spark.read.load(paths, self._format, self.schema, basePath=self.folder.path)
-        return rows.select(*self.schema.names)
+        layout = {"basePath": self.folder.path} if self._partition_by else {"recursiveFileLookup": True}
+        rows = spark.read.load(paths, self._format, self.schema, **layout)
+        return self._as_written(rows).select(*self.schema.names)
+
+    def _as_written(self, rows: DataFrame) -> DataFrame:
+        """Undo whatever reading the files did to the rows."""
+        return rows
 
     def stream(self, partition: str | None = None) -> DataFrame:
         """Follow the log, or its partition ``column=value``. Partition columns are left out."""
         batches = self.batch_folder("*")
         source = batches if partition is None else batches / partition
         rows = self.folder.spark.readStream.load(
-            source.path, self._format, self.schema, recursiveFileLookup=True
+            source.path, self._format, self.schema, recursiveFileLookup=True, **ANY_FILE_AGE
         )
-        return rows.drop(*self._partition_by)
+        return self._as_written(rows).drop(*self._partition_by)

@@ -27,14 +27,18 @@ class Quarantine:
         self._log = AppendLog(folder, "origin string, flaw string, flawed_text string")
         self._on_error = OnError(on_error)
 
-    def screen(self, rows: DataFrame, origin: Sequence[str], label: str) -> DataFrame:
+    def screen(
+        self, rows: DataFrame, origin: Sequence[str], label: str, copies: str | None = None
+    ) -> DataFrame:
         """Deal with the rows that are marked with a flaw and return the others.
 
-        The ``origin`` columns say where a row came from. Callers should cache or store ``rows``.
+        The ``origin`` columns say where a row came from, and ``copies`` how many equal rows it
+        stands for. Callers should cache or store ``rows``.
         """
-        flawed = rows.where(F.col("flaw").isNotNull()).select(
-            F.to_json(F.struct(*origin)).alias("origin"), "flaw", "flawed_text"
-        )
+        flawed = rows.where(F.col("flaw").isNotNull())
+        if copies:
+            flawed = flawed.withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
+        flawed = flawed.select(F.to_json(F.struct(*origin)).alias("origin"), "flaw", "flawed_text")
         if self._on_error is OnError.FAIL:
             example = flawed.select("flaw", "origin").first()
             if example:

@@ -1,46 +1,86 @@
 """Text datasets. Each value is written unchanged as UTF-8 plus a line feed; null is empty text.
 
 Reading splits at LF, CR and CRLF, so a value with line breaks comes back as several lines. Spark
-takes a byte order mark at the very start of a file for the file's signature and does not return it.
+takes a byte order mark at the very start of a file for the file's signature. Values are therefore
+filed under ``marks=N`` by how many they open with, from which reading restores the lost one.
 """
 
 import math
 import uuid
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import cache
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.folders import Folder
 from tallyflow.functions.times import DAY, HOUR, utc_date
+from tallyflow.operators.frames import as_struct
 from tallyflow.scratch import scratch_folder
 from tallyflow.sinks.append_log import AppendLog
+from tallyflow.sources.files import BYTE_ORDER_MARK, with_marks_restored
 
-_HOUR_COLUMNS = ["date", "hour"]
 _MERGED_PREFIX = "merged-"
 _CODEC = "gzip"
 _FILES_TO_TRY_CODEC_ON = 16
+_NEAR_ENOUGH = 0.75
 
 
-def text_log(folder: Folder) -> AppendLog:
-    """Open a dataset of ``line`` values. The first append creates any missing folders."""
-    return AppendLog(folder, "line string", file_format="text")
+def _with_marks(rows: DataFrame) -> DataFrame:
+    """Count the ``marks`` that open each ``line``. A marked value is first cut into its lines."""
+    line = F.col("line")
+    cut = F.when(line.startswith(BYTE_ORDER_MARK), F.split(line, r"\n|\r(?!\n|\z)"))
+    lines = rows.withColumn("line", F.explode(cut.otherwise(F.array(line))))
+    marks = F.length(line) - F.length(F.ltrim(line, F.lit(BYTE_ORDER_MARK)))
+    return lines.withColumn("marks", F.when(line.startswith(BYTE_ORDER_MARK), marks).otherwise(0))
+
+
+class TextLog(AppendLog):
+    """A dataset of ``line`` values, divided into folders by any ``partitions`` (given as DDL)."""
+
+    def __init__(self, folder: Folder, partitions: Sequence[str] = ()):
+        schema = as_struct(", ".join(["line string", *partitions, "marks int"]))
+        super().__init__(folder, schema, schema.names[1:], "text")
+
+    def append(self, rows: DataFrame, label: str) -> Folder | None:
+        return super().append(_with_marks(rows), label)
+
+    def read(self, labels: Sequence[str] | None = None) -> DataFrame:
+        return super().read(labels).drop("marks")
+
+    def _as_written(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("line", with_marks_restored("line"))
 
 
 def _hour_no() -> Column:
     return F.unix_date("date") * 24 + F.col("hour")
 
 
+@dataclass
+class _Hour:
+    """What a compaction could merge for one hour."""
+
+    compressed_bytes: float = 0
+    has_new_lines: bool = False
+    small_files: list[str] = field(default_factory=list)
+
+
 class TextArchive:
     """Lines filed under the UTC hour of their arrival.
 
-    Compaction commits the merged files together with the list of batches that they replace, so a
-    reader gets either the small files or the merged ones whenever the job is stopped.
+    Compaction commits the merged files together with the list of batches and earlier merged files
+    that they replace, so a reader gets each line once whenever the job is stopped.
     """
 
     def __init__(self, folder: Folder):
         self._spark = folder.spark
-        self._log = AppendLog(folder, "line string, date date, hour int", _HOUR_COLUMNS, "text")
+        self._log = TextLog(folder, ["date date", "hour int"])
         self._written: dict[str, Folder] = {}
+        self._notes = cache(lambda label: self._log.batch_folder(label).read_notes())
         self._merged_away = self._replaced_by(self._log.labels())
 
     def append(self, lines: DataFrame, label: str) -> None:
@@ -55,63 +95,92 @@ class TextArchive:
 
     def read(self) -> DataFrame:
         """Return one row per line, with the ``hour_start`` under which it is filed."""
-        hour_start = F.timestamp_seconds(_hour_no().cast("long") * HOUR)
-        return self._log.read(self._live_labels()).select(hour_start.alias("hour_start"), "line")
+        batches, merged_files = self._live()
+        hour_start = F.timestamp_seconds(_hour_no().cast("long") * HOUR).alias("hour_start")
+        return self._log.read([*batches, *merged_files]).select(hour_start, "line")
 
     def compact(self, target_bytes: int) -> None:
-        """Merge the batches that are not merged yet into compressed files near ``target_bytes``.
+        """Merge new batches, and merged files that are still small, into files near ``target_bytes``.
 
-        Small files that this object wrote are deleted. Those of other runs are no longer read;
+        Replaced files that this object wrote are deleted. Those of other runs are no longer read;
         :meth:`superseded` lists them for whoever manages the storage.
         """
-        small = [label for label in self._live_labels() if not label.startswith(_MERGED_PREFIX)]
-        if not small:
-            return
-        lines = self._spread_over_files(small, target_bytes)
-        with self._log.batch_folder(f"{_MERGED_PREFIX}{uuid.uuid4().hex}").publishing() as draft:
-            lines.write.save(draft.path, "text", "append", _HOUR_COLUMNS, compression=_CODEC)
-            draft.write_notes({"replaces": small})
-        self._merged_away.update(small)
-        for label in self._written.keys() & small:
-            self._written.pop(label).discard()
+        batches, merged_files = self._live()
+        hours = self._new_hours(batches)
+        for name, (hour_no, size) in merged_files.items():
+            if size < _NEAR_ENOUGH * target_bytes:
+                hours[hour_no].compressed_bytes += size
+                hours[hour_no].small_files.append(name)
+
+        file_counts, replaced = {}, list(batches)
+        for hour_no, hour in hours.items():
+            n_files = math.ceil(hour.compressed_bytes / target_bytes)
+            if hour.has_new_lines or n_files < len(hour.small_files):
+                file_counts[hour_no] = n_files
+                replaced += hour.small_files
+        if replaced:
+            self._merge(replaced, file_counts)
 
     def superseded(self) -> list[str]:
-        """List the folders that compaction has replaced and that are still there."""
-        labels = self._log.labels()
-        replaced = self._replaced_by(labels).intersection(labels)
-        return [self._log.batch_folder(label).path for label in sorted(replaced)]
+        """List the folders and files that compaction has replaced and that are still there."""
+        replaced = map(self._log.batch_folder, sorted(self._replaced_by(self._log.labels())))
+        return [entry.path for entry in replaced if entry.exists()]
 
     def _replaced_by(self, labels: list[str]) -> set[str]:
         merged = (label for label in labels if label.startswith(_MERGED_PREFIX))
-        notes = (self._log.batch_folder(label).read_notes() for label in merged)
-        return {label for note in notes for label in note["replaces"]}
+        return {name for label in merged for name in self._notes(label)["replaces"]}
 
-    def _live_labels(self) -> list[str]:
+    def _live(self) -> tuple[list[str], dict[str, tuple[int, int]]]:
+        """Return the labels of unmerged batches, and the hour and size of each merged file."""
         # A single listing, so that a compaction which commits meanwhile counts fully or not at all.
         labels = self._log.labels()
-        return sorted(set(labels) - self._replaced_by(labels))
-
-    def _spread_over_files(self, labels: list[str], target_bytes: int) -> DataFrame:
+        replaced = self._replaced_by(labels)
+        merged = {label for label in labels if label.startswith(_MERGED_PREFIX)}
+        files = {
+            f"{label}/{name}": (hour_no, size)
+            for label in sorted(merged)
+            for name, hour_no, size in self._notes(label)["files"]
+        }
+        live_files = {name: file for name, file in files.items() if name not in replaced}
+        return sorted(set(labels) - merged - replaced), live_files
+
+    def _new_hours(self, batches: list[str]) -> defaultdict[int, _Hour]:
+        hours = defaultdict(_Hour)
+        if batches:
+            paths = [self._log.batch_folder(label).path for label in batches]
+            files = self._spark.read.load(paths, "binaryFile", basePath=self._log.folder.path)
+            share = self._compressed_share(files)
+            for hour_no, text_bytes in files.groupBy(_hour_no()).sum("length").collect():
+                hours[hour_no] = _Hour(text_bytes * share, has_new_lines=True)
+        return hours
+
+    def _merge(self, replaced: list[str], file_counts: dict[int, int]) -> None:
+        label = f"{_MERGED_PREFIX}{uuid.uuid4().hex}"
+        merged = self._log.batch_folder(label)
+        lines = _with_marks(self._spread_over_files(self._log.read(replaced), file_counts))
+        with merged.publishing() as draft:
+            lines.write.save(draft.path, "text", "append", self._log.schema.names[1:], compression=_CODEC)
+            dates = [(draft / name).path for name in draft.names()]
+            files = self._spark.read.load(dates, "binaryFile", basePath=draft.path)
+            name = F.substr("path", F.lit(len(draft.qualified_path) + 2))
+            written = files.select(name, _hour_no(), "length").collect()
+            draft.write_notes({"replaces": replaced, "files": written})
+        self._written[label] = merged
+        self._merged_away.update(replaced)
+        for owner, _, part in (name.partition("/") for name in replaced):
+            if owner in self._written:
+                (self._written[owner] if part else self._written.pop(owner)).discard(part)
+
+    def _spread_over_files(self, lines: DataFrame, file_counts: dict[int, int]) -> DataFrame:
         """Give each hour as many tasks as it needs files, and deal its lines out over them."""
-        paths = [self._log.batch_folder(label).path for label in labels]
-        files = self._spark.read.load(paths, "binaryFile", basePath=self._log.folder.path)
-        lines = self._log.read(labels)
-        if "hour" not in files.columns:
-            return lines
-        text_bytes_per_file = target_bytes / self._compressed_share(files)
-
-        hours, first_files, file_counts = [], [], []
-        next_file = 0
-        for hour_no, text_bytes in files.groupBy(_hour_no()).sum("length").collect():
-            hours.append(hour_no)
-            first_files.append(next_file)
-            file_counts.append(math.ceil(text_bytes / text_bytes_per_file))
-            next_file += file_counts[-1]
-
-        index = F.array_position(F.lit(hours), _hour_no()).cast("int") - 1
-        turn = F.pmod(F.hash(F.monotonically_increasing_id()), F.get(F.lit(file_counts), index))
-        dealt = lines.withColumn("file_no", F.get(F.lit(first_files), index) + turn)
-        return dealt.repartitionById(next_file, "file_no").drop("file_no")
+        counts = list(file_counts.values())
+        firsts = list(accumulate(counts, initial=0))
+        plan = pa.table({"hour_no": list(file_counts), "first": firsts[:-1], "count": counts})
+        # The plan has one row for each hour that is being merged.
+        plan = F.broadcast(self._spark.createDataFrame(plan))
+        file_no = F.col("first") + F.pmod(F.hash(F.monotonically_increasing_id()), "count")
+        dealt = lines.join(plan, _hour_no() == plan.hour_no).withColumn("file_no", file_no.cast("int"))
+        return dealt.repartitionById(firsts[-1], "file_no").select(*lines.columns)
 
     def _compressed_share(self, files: DataFrame) -> float:
         """Compress a few files to learn what share of its size the text will keep."""

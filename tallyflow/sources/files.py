@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyflow.folders import Folder
+from tallyflow.functions.times import time_of_reading
+from tallyflow.sources.tables import ANY_FILE_AGE
 
+BYTE_ORDER_MARK = "\ufeff"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# A stream would otherwise skip a file that is copied in with a modification time of last week.
-_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+_EVERY_FILE = {"recursiveFileLookup": "true", **ANY_FILE_AGE}
 
 
 def _whole_files(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
@@ -31,25 +32,39 @@ def stream_whole_files(folder: Folder) -> DataFrame:
     return _whole_files(folder.spark.readStream, folder)
 
 
-def _as_lines(values: DataFrame, arrived_at: Column) -> DataFrame:
-    return values.select(
-        F.unix_micros(arrived_at).alias("line_no"),
-        arrived_at.alias("arrived_at"),
-        F.col("value").alias("line_text"),
-    )
+def with_marks_restored(line: str) -> Column:
+    """Give a line of a text file back the byte order mark that Spark took for the file's signature.
+
+    Text datasets keep lines that open with N such marks in a folder ``marks=N``. In any other file
+    a leading mark really is a signature.
+    """
+    folder = F.regexp_extract("_metadata.file_path", "/marks=([1-9][0-9]*)/[^/]*$", 1)
+    marks = F.repeat(F.lit(BYTE_ORDER_MARK), folder.try_cast("int"))
+    restored = F.concat(marks, F.ltrim(line, F.lit(BYTE_ORDER_MARK)))
+    is_unmarked = F.col("_metadata.file_path").contains("/marks=0/")
+    return F.when(is_unmarked, F.col(line)).otherwise(F.coalesce(restored, line))
 
 
 def stream_folder_lines(folder: Folder) -> DataFrame:
     """Read the lines of text files as they appear. Lines end at LF, CR or CRLF.
 
-    Text carries no offsets, so all lines of a file share its modification time as ``arrived_at``
-    and a ``line_no`` derived from that.
+    A line arrives at its file's modification time. Text carries no offsets, so ``line_no`` is a
+    struct that orders the splits of the files, and each split's lines are read in order.
     """
     values = folder.spark.readStream.load(folder.path, "text", **_EVERY_FILE)
-    return _as_lines(values, F.col("_metadata.file_modification_time"))
+    split = ("file_modification_time", "file_path", "file_block_start")
+    return values.select(
+        F.struct(*(F.col("_metadata")[name].alias(name) for name in split)).alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        with_marks_restored("value").alias("line_text"),
+    )
 
 
 def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Read lines from a TCP peer. A socket cannot replay, so a crash loses lines in flight."""
-    values = spark.readStream.format("socket").options(host=host, port=port).load()
-    return _as_lines(values, F.current_timestamp())
+    """Read lines from a TCP peer. A socket cannot replay, so a crash loses lines in flight.
+
+    The lines of a micro-batch share their ``line_no``, and stay in order in a single partition.
+    """
+    reader = spark.readStream.format("socket").options(host=host, port=port, numPartitions=1)
+    line_no = F.unix_micros(F.current_timestamp()).alias("line_no")
+    return reader.load().select(line_no, time_of_reading(), F.col("value").alias("line_text"))

@@ -1,13 +1,9 @@
 """The application's Parquet tables, read whole or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyflow.folders import Folder
-
-# Spark gives a task at least 4 MB of a file. This much compressed JSON is already worth one.
-_BYTES_PER_SPLIT = 4 * 2**20
-_BYTES_WORTH_A_TASK = 128 * 2**10
+# By default a stream skips a file that is copied in with a modification time of last week.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 SCHEMAS = {
     "topic_records": (
@@ -55,30 +51,8 @@ def stream_table(
     By default all waiting files form one micro-batch, so their order does not matter. Set
     ``files_per_batch`` to work off a backlog in steps if the files were written in arrival order.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a folder or a pattern; the braces make a pattern of a single file's name.
     return reader.parquet(f"{tables}/{{{name}.parquet}}")
-
-
-def read_messages(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for a table whose text is going to be parsed."""
-    return _spread_if_small(read_table(spark, tables, name), f"{tables}/{name}.parquet")
-
-
-def stream_messages(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Like :func:`stream_table`, for a table whose text is going to be parsed."""
-    return _spread_if_small(stream_table(spark, tables, name), f"{tables}/{name}.parquet")
-
-
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out a single file that would leave most cores idle. Larger tables are not shuffled."""
-    spark = rows.sparkSession
-    table = Folder(spark, path)
-    if not table.is_file():
-        return rows
-    size = table.size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    splits = size // _BYTES_PER_SPLIT + 1
-    return rows.repartition(tasks, F.col("_metadata.row_index")) if tasks > 2 * splits else rows

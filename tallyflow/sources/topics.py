@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.functions.times import time_of_reading
 from tallyflow.operators.joins import lookup
 
 TOPIC_PARTITION = ["topic", "partition_no"]
@@ -41,7 +42,7 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("sent_at"),
-        F.current_timestamp().alias("arrived_at"),
+        time_of_reading(),
     )
 
 

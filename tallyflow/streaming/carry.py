@@ -3,10 +3,11 @@
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallyflow.folders import Folder
 from tallyflow.operators.frames import Schema, as_struct, conform, no_rows
-from tallyflow.sinks.versions import Versions
+from tallyflow.sinks.versions import Version, Versions
 
 
 class Carry:
@@ -16,20 +17,27 @@ class Carry:
     number of keys belongs in Spark's state store.
     """
 
-    def __init__(self, folder: Folder, schema: Schema):
+    def __init__(self, folder: Folder, schema: Schema = StructType()):
         self._spark = folder.spark
         self._schema = as_struct(schema)
         self._versions = Versions(folder)
 
+    def _before(self, label: str | None) -> Version | None:
+        return next((each for each in reversed(self._versions.all()) if each.label != label), None)
+
+    def notes(self, label: str | None = None) -> dict[str, Any]:
+        """Like :meth:`load`, without the rows."""
+        version = self._before(label)
+        return version.folder.read_notes() if version else {}
+
     def load(self, label: str | None = None) -> tuple[DataFrame, dict[str, Any]]:
         """Return what was handed to the micro-batch ``label``, even in a replay, or the latest."""
-        earlier = [version for version in self._versions.all() if version.label != label]
-        if not earlier:
-            return no_rows(self._spark, self._schema), {}
-        return earlier[-1].read(self._schema), earlier[-1].folder.read_notes()
+        if version := self._before(label):
+            return version.read(self._schema), version.folder.read_notes()
+        return no_rows(self._spark, self._schema), {}
 
-    def save(self, rows: DataFrame, label: str, **notes: Any) -> None:
+    def save(self, rows: DataFrame | None, label: str, **notes: Any) -> None:
         newest = self._versions.newest()
         if newest is None or newest.label != label:
-            added = self._versions.add(label, conform(rows, self._schema), **notes)
+            added = self._versions.add(label, rows and conform(rows, self._schema), **notes)
             self._versions.discard_before(added.number - 1)

@@ -1,24 +1,27 @@
 """Turning micro-batches, which are cut anywhere, into whole spans of arrival time."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.folders import Folder
-from tallyflow.operators.frames import Schema, stack
-from tallyflow.scratch import cached
+from tallyflow.functions.times import arrives_when_read
+from tallyflow.operators.frames import Schema, conform
 from tallyflow.streaming.carry import Carry
+from tallyflow.streaming.stages import Stage
 
 Release = Callable[[DataFrame, str], None]
 
 
 class SpanGate:
-    """Calls ``release(rows, label)`` exactly once for every span, with all of its rows.
+    """Calls ``release(rows, label)`` once for every span, with all of its rows.
 
     Rows name their span in ``batch_end``. The newest span may continue in the next micro-batch, so
-    it is held until a later row arrives or the gate is drained. A row whose span has already been
-    released is not lost: it counts in the span that was open when it came.
+    it is held until a later row arrives or the gate is drained. A row never changes its span: one
+    that comes after its span was released is released at once, as a supplement to it.
     """
 
     def __init__(self, folder: Folder, schema: Schema, seconds: int, release: Release):
@@ -27,30 +30,32 @@ class SpanGate:
         self._seconds = seconds
         self._release = release
 
-    def admit(
-        self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Take a micro-batch. ``combine`` reduces its rows together with the held ones."""
+    def serving(self, stage: Stage) -> Stage:
+        """Let a stage drain the gate. Its stream must still have the source's ``arrived_at``.
+
+        A pause says nothing about a recorded arrival time, so the clock closes a span only if the
+        rows are stamped by that same clock.
+        """
+        on_clock = self.drain if arrives_when_read(stage.stream) else None
+        return replace(stage, drain=self.drain, on_clock=on_clock)
+
+    def admit(self, rows: DataFrame, label: str) -> None:
+        """Take a micro-batch. It is read several times, so it should be cached."""
         held, notes = self._held.load(label)
         open_end = notes.get("open_end")
-        if open_end is not None:
-            if (self._drained / notes["held_by"]).exists():
-                self._release_held(held, notes)
-                held, open_end = held.limit(0), open_end + self._seconds
-            earliest = F.timestamp_seconds(F.lit(open_end))
-            rows = stack(rows.withColumn("batch_end", F.greatest("batch_end", earliest)), held)
-
-        with cached(combine(rows) if combine else rows) as spans:
-            end = F.unix_seconds("batch_end")
-            open_end = spans.agg(F.coalesce(F.max(end), F.lit(open_end))).first()[0]
-            self._release(spans.where(end < F.lit(open_end)), label)
-            still_open = spans.where(end == F.lit(open_end))
-            self._held.save(still_open, label, open_end=open_end, held_by=label)
-
-    def drain(self) -> None:
-        """Release the open span because no more of its rows will come."""
+        if open_end is not None and (self._drained / notes["held_by"]).exists():
+            self._release_held(held, notes)
+            held, open_end = held.limit(0), open_end + self._seconds
+
+        end, spans = F.unix_seconds("batch_end"), conform(rows, held.schema).union(held)
+        open_end = rows.agg(F.greatest(F.max(end), F.lit(open_end))).first()[0]
+        self._release(spans.where(end < F.lit(open_end)), label)
+        self._held.save(spans.where(end == F.lit(open_end)), label, open_end=open_end, held_by=label)
+
+    def drain(self, until: datetime | None = None) -> None:
+        """Release the open span because no more rows will come, or none from before ``until``."""
         held, notes = self._held.load()
-        if notes.get("open_end") is None:
+        if notes.get("open_end") is None or (until and until.timestamp() < notes["open_end"]):
             return
         # The intent is recorded first, so that the next run completes a drain that was cut short.
         intent = self._drained / notes["held_by"]

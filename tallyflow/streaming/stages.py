@@ -1,11 +1,14 @@
 """A job is a list of stages. The same stages work off a backlog or run live."""
 
+from __future__ import annotations
+
 import logging
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +22,9 @@ logger = logging.getLogger(__name__)
 _STREAMING = "spark.sql.streaming"
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _POLL_SECONDS = 0.1
+_FOLLOWER_SECONDS = 1
 
 # Defaults for a stream. Whatever the session sets itself takes precedence.
 _EVERYWHERE = {
@@ -63,7 +68,9 @@ Handler = Callable[[MicroBatch], None]
 class Stage:
     """A stream, what to do with each of its micro-batches, and where to save its progress.
 
-    ``drain`` releases whatever the stage holds back while more input may come.
+    ``drain`` releases whatever the stage holds back while more input may come. While the stage runs
+    live, ``on_clock`` is told the time before which no further micro-batch can start. ``follower``
+    carries on from what this stage writes, and is run together with it.
     """
 
     stream: DataFrame
@@ -71,6 +78,13 @@ class Stage:
     checkpoint: Folder
     output_mode: str = "append"
     drain: Callable[[], None] | None = None
+    on_clock: Callable[[datetime], None] | None = None
+    follower: Stage | None = None
+
+    def with_followers(self) -> Iterator[Stage]:
+        yield self
+        if self.follower:
+            yield from self.follower.with_followers()
 
 
 def into(write: Callable[[DataFrame, str], None]) -> Handler:
@@ -92,6 +106,16 @@ def fan_out(*handlers: Handler) -> Handler:
     return handle
 
 
+def previewed(stage: Stage, n_rows: int) -> Stage:
+    """Have a stage print the first rows of each micro-batch before it works on them."""
+
+    def show(batch: MicroBatch) -> None:
+        print(f"Batch {batch.number}")
+        batch.rows.show(n_rows, truncate=120)
+
+    return replace(stage, handle=fan_out(show, stage.handle))
+
+
 def _default_settings(stage: Stage) -> dict[str, str]:
     spark = stage.stream.sparkSession
     if runs_in_one_process(spark):
@@ -99,6 +123,8 @@ def _default_settings(stage: Stage) -> dict[str, str]:
         defaults = _EVERYWHERE | _IN_ONE_PROCESS | {"spark.sql.shuffle.partitions": cores}
     else:
         defaults = _EVERYWHERE | _ON_A_CLUSTER
+    # Otherwise every trigger starts a task for each folder of the log that it follows.
+    defaults[_LISTING_TASKS] = str(spark.sparkContext.defaultParallelism)
     if stage.output_mode != "append":
         defaults |= _UNLESS_APPENDING
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
@@ -125,60 +151,52 @@ def _start(stage: Stage, **trigger) -> StreamingQuery:
     return query
 
 
-def _warn_of_late_rows(query: StreamingQuery) -> None:
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in operators):
-        logger.warning("stream %s ignored rows that came too far out of order", query.id)
-
-
 def catch_up(*stages: Stage, drain: bool = False) -> None:
     """Run each stage in turn over the input that is waiting for it, then stop.
 
     Set ``drain`` if the input is complete, so that the last span is published too.
     """
-    for stage in stages:
+    for stage in (each for first in stages for each in first.with_followers()):
         query = _start(stage, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        _warn_of_late_rows(query)
         if drain and stage.drain:
             stage.drain()
 
 
 class _LiveStage:
-    """A running stage that is drained when its input pauses, so that no span waits for ever."""
+    """A running stage. Between its micro-batches it is told how far the clock has come."""
 
     def __init__(self, stage: Stage, interval_seconds: float):
         self._stage = stage
-        self._patience = 2 * interval_seconds
         self._turn = threading.Lock()
-        self._idle_since: float | None = time.monotonic()
+        self._told: str | None = None
         trigger = f"{interval_seconds} seconds"
         self.query = _start(replace(stage, handle=self._handle), processingTime=trigger)
 
     def _handle(self, batch: MicroBatch) -> None:
-        with self._turn:
-            self._idle_since = None
+        # After a failure the turn is not given back: a half-done micro-batch awaits its replay.
+        self._turn.acquire()
         self._stage.handle(batch)
-        self._idle_since = time.monotonic()
+        self._turn.release()
 
-    def drain_if_idle(self) -> None:
-        with self._turn:
-            if self._stage.drain is None or self._idle_since is None:
-                return
-            # Until a first trigger has finished, a half-done micro-batch may await its replay.
-            if time.monotonic() - self._idle_since > self._patience and self._last_trigger():
-                self._stage.drain()
-                self._idle_since = None
+    def tell_the_time(self) -> None:
+        if self._stage.on_clock is None or not self._turn.acquire(blocking=False):
+            return
+        try:
+            if (finished := self._last_trigger()) != self._told:
+                self._stage.on_clock(datetime.fromisoformat(finished))
+                self._told = finished
+        finally:
+            self._turn.release()
 
     def stop_between_batches(self) -> None:
         at_request = self._last_trigger()
         while self._is_working() and self._last_trigger() == at_request:
             time.sleep(_POLL_SECONDS)
         self.query.stop()
-        _warn_of_late_rows(self.query)
 
     def _is_working(self) -> bool:
         return self.query.isActive and self.query.status["isTriggerActive"]
@@ -195,12 +213,14 @@ def run_live(*stages: Stage, interval_seconds: float, stop: threading.Event) ->
     """
     running: list[_LiveStage] = []
     try:
-        for stage in stages:
-            running.append(_LiveStage(stage, interval_seconds))
-            logger.info("started the stage that saves to %s", stage.checkpoint.path)
+        for first in stages:
+            for stage in first.with_followers():
+                pause = interval_seconds if stage is first else min(interval_seconds, _FOLLOWER_SECONDS)
+                running.append(_LiveStage(stage, pause))
+                logger.info("started the stage that saves to %s", stage.checkpoint.path)
         while all(live.query.isActive for live in running) and not stop.wait(_POLL_SECONDS):
             for live in running:
-                live.drain_if_idle()
+                live.tell_the_time()
     finally:
         for live in running:
             live.stop_between_batches()

@@ -1,28 +1,38 @@
 """Aggregates over tumbling, sliding and session windows of ``arrived_at``.
 
-Streams come in arrival order. State for a window is dropped once the stream has moved ``disorder``
-beyond its end, and Spark ignores rows that come later still.
+No row is ever too late: whatever the order of the stream, reading gives the same windows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.folders import Folder
+from tallyflow.functions.times import MICROS_PER_SECOND, MINUTE, shift_seconds
 from tallyflow.operators.frames import stack
+from tallyflow.scratch import cached
 from tallyflow.sinks.append_log import AppendLog
-from tallyflow.streaming.stages import Stage, into
+from tallyflow.streaming.carry import Carry
+from tallyflow.streaming.relay import Relay
+from tallyflow.streaming.stages import MicroBatch, Stage, into
 
-DEFAULT_DISORDER = "1 minute"
+
+@dataclass(frozen=True)
+class Mergeable:
+    """An aggregate that each micro-batch computes in ``part``, and that reading can ``merge``."""
+
+    name: str
+    part: Column
+    merge: Callable[[str], Column]
 
 
 class WindowCounts:
-    """Counts ``n`` per key and window, written after every micro-batch.
+    """Counts ``n`` per key and window, and any ``extras`` beside them.
 
-    A window that goes on in the next micro-batch is written again with its higher count, so the
-    output is current at all times and the end of a stream needs no special care. ``extras`` are
-    further aggregates to keep beside the count.
+    Each micro-batch appends its own counts and reading adds them up. That needs no state and no
+    watermark, and the output is current at all times.
     """
 
     def __init__(
@@ -33,29 +43,34 @@ class WindowCounts:
         checkpoint: Folder,
         seconds: int,
         slide_seconds: int | None = None,
-        extras: Sequence[Column] = (),
-        disorder: str = DEFAULT_DISORDER,
+        extras: Sequence[Mergeable] = (),
     ):
-        window = F.window("arrived_at", f"{seconds} seconds", f"{slide_seconds or seconds} seconds")
-        groups = rows.withWatermark("arrived_at", disorder).groupBy(window, *keys)
-        counts = groups.agg(F.count("*").alias("n"), *extras)
-        counts = counts.withColumn("window_end", F.col("window.end")).drop("window")
         self._group = ["window_end", *keys]
-        self._log = AppendLog(output, counts.schema)
-        self.stage = Stage(counts, into(self._log.append), checkpoint, "update")
+        self._aggregates = [Mergeable("n", F.count("*"), F.sum), *extras]
+        window = F.window("arrived_at", f"{seconds} seconds", f"{slide_seconds or seconds} seconds")
+        windowed = rows.withColumn("window_end", window["end"])
+        self._log = AppendLog(output, self._parts(windowed).schema)
+        self.stage = Stage(windowed, self._count, checkpoint)
+
+    def _parts(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._group).agg(*(a.part.alias(a.name) for a in self._aggregates))
+
+    def _count(self, batch: MicroBatch) -> None:
+        self._log.append(self._parts(batch.rows), batch.label)
 
     def read(self) -> DataFrame:
-        """Return the newest row of each ``window_end`` and key."""
-        extras = [name for name in self._log.schema.names if name not in (*self._group, "n")]
-        newest = [F.max("n").alias("n"), *(F.max_by(name, "n").alias(name) for name in extras)]
-        return self._log.read().groupBy(*self._group).agg(*newest)
+        """Return one row for each ``window_end`` and key."""
+        merged = (a.merge(a.name).alias(a.name) for a in self._aggregates)
+        return self._log.read().groupBy(*self._group).agg(*merged)
 
 
 class Sessions:
     """Runs of a key's rows in which each follows the one before by at most ``gap_seconds``.
 
-    A session has its key, ``first_at``, ``last_at`` and its number of rows ``n``. As soon as the
-    stream shows that it is over, it leaves the state store and is appended to ``output``.
+    A session has its key, ``first_at``, ``last_at`` and its number of rows ``n``. Once the stream
+    is ``disorder_seconds`` beyond its end, it leaves the state store and is appended to
+    ``output/ended``. Rows further behind the stream than that are kept in ``output/late``, and
+    :meth:`read` works them into the sessions.
     """
 
     def __init__(
@@ -65,29 +80,69 @@ class Sessions:
         output: Folder,
         checkpoint: Folder,
         gap_seconds: int,
-        disorder: str = DEFAULT_DISORDER,
+        disorder_seconds: int = MINUTE,
     ):
-        session = F.session_window("arrived_at", f"{gap_seconds} seconds")
-        groups = rows.withWatermark("arrived_at", disorder).groupBy(session, *keys)
-        sessions = groups.agg(
-            F.min("arrived_at").alias("first_at"),
-            F.max("arrived_at").alias("last_at"),
-            F.count("*").alias("n"),
-        ).drop("session_window")
-        self._ended = AppendLog(output, sessions.schema)
-        self.stage = Stage(sessions, into(self._ended.append), checkpoint)
+        self._keys, self._gap_seconds, self._disorder_seconds = keys, gap_seconds, disorder_seconds
+        arrivals = self._arrivals(rows).schema
+        self._late = AppendLog(output / "late", arrivals)
+        self._clock = Carry(checkpoint / "clock")
+        self._relay = Relay(checkpoint, arrivals)
+
+        punctual = self._relay.stream().withWatermark("arrived_at", f"{disorder_seconds} seconds")
+        sessions = self._sessions(punctual)
+        self._ended = AppendLog(output / "ended", sessions.schema)
+        follower = self._relay.follower(sessions, into(self._ended.append), "append")
+        self.stage = Stage(rows, self._sort_out, checkpoint, follower=follower)
+
+    def _arrivals(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys, "arrived_at").agg(F.count("*").alias("n"))
+
+    def _sessions(self, arrivals: DataFrame) -> DataFrame:
+        session = F.session_window("arrived_at", f"{self._gap_seconds} seconds")
+        extent = F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")
+        sessions = arrivals.groupBy(session, *self._keys).agg(*extent, F.sum("n").alias("n"))
+        return sessions.drop("session_window")
+
+    def _sort_out(self, batch: MicroBatch) -> None:
+        """Keep from the state store every row that its watermark could have passed."""
+        latest = self._clock.notes(batch.label).get("latest")
+        instant = F.unix_micros("arrived_at")
+        behind = F.lit(latest).cast("long") - instant
+        is_late = (behind >= self._disorder_seconds * MICROS_PER_SECOND).eqNullSafe(True)
+        with cached(self._arrivals(batch.rows)) as arrivals:
+            self._relay.send(arrivals.where(~is_late), batch.label)
+            self._late.append(arrivals.where(is_late), batch.label)
+            latest = arrivals.agg(F.greatest(F.max(instant), F.lit(latest))).first()[0]
+        self._clock.save(None, batch.label, latest=latest)
 
     def ended(self) -> DataFrame:
+        """Return the sessions as they were when they left the state store."""
         return self._ended.read()
 
+    def late(self) -> DataFrame:
+        """Return the rows that came too late for the state store, as ``n`` per key and instant."""
+        return self._late.read()
+
     def open(self) -> DataFrame:
         """Return the sessions that are still in the state store."""
-        checkpoint = self.stage.checkpoint
-        if not (checkpoint / "commits").names():
+        checkpoint = self.stage.follower.checkpoint
+        if (checkpoint / "commits").is_empty():
             return self.ended().limit(0)
         state = checkpoint.spark.read.format("statestore").load(checkpoint.path)
         return state.select("value.*").drop("session_window").toDF(*self._ended.schema.names)
 
     def read(self) -> DataFrame:
-        """Return all sessions, ended or open. The stage should be at rest."""
-        return stack(self.ended(), self.open())
+        """Return all sessions, ended or open, late rows included. The stage should be at rest."""
+        sessions, late = stack(self.ended(), self.open()), self.late()
+        return sessions if late.isEmpty() else self._joined_up(stack(sessions, self._sessions(late)))
+
+    def _joined_up(self, sessions: DataFrame) -> DataFrame:
+        """Merge sessions that touch. A key has at most two per gap, however many rows it has."""
+        in_order = Window.partitionBy(*self._keys).orderBy("first_at")
+        reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.col("first_at") > shift_seconds(reach, self._gap_seconds)
+        marked = sessions.withColumn("opens", opens)
+        numbered = marked.withColumn("number", F.count_if("opens").over(in_order))
+        extent = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+        merged = numbered.groupBy(*self._keys, "number").agg(*extent, F.sum("n").alias("n"))
+        return merged.drop("number")

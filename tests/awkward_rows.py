@@ -14,6 +14,9 @@ TICK = 0.000001
 # In code point order the first comes before the second; in UTF-16 order it comes after.
 LOW, HIGH = "～", "\U0001f514"
 QUOTED = "it's \"x\" \\ \t\x1f é " + HIGH
+FRAGILE_NUMBERS = (
+    '"huge":1e400,"long":1234567890123456789e0,"many":[-0.0, 1.50 ,{"tiny":1E-400}],"text":"[1.0]"'
+)
 
 
 def at(seconds: float) -> datetime:
@@ -122,6 +125,8 @@ def _tenant_files() -> list[tuple]:
     times += ["2024-01-01T00:00:00.Z", "2024-01-01T00:00:00.0123456789Z", "2024-01-01T00:00:00Z\n"]
     amounts = [1.005, -1.005, "2.345", 7, 1e15, 1e16, "1e3", " 1", "1,5", "", True, None, [1]]
     texts = {
+        f"odd/{'档' * 30}.json": array(event("e5"), event("e5", tenantId=7.0)),
+        "odd/numbers.json": f'[{{"tenantId":7,{FRAGILE_NUMBERS}}}]',
         **{f"odd/empty {index}.json": text for index, text in enumerate(NO_ELEMENTS)},
         "odd/times.json": array(*(event(None, occurredAt=time) for time in times), indent=2),
         "odd/amounts.json.gz": array(*(event(None, amount=amount) for amount in amounts)),
@@ -153,7 +158,9 @@ EVENT_BODIES = [
 def _http_posts() -> list[tuple]:
     lenient = ["[{'tid':'it\\'s',mid:\"m\",did:'\"d\"'}]", "{tId:'lenient','times':'4'}"]
     precise = '[{"tid":"t","tid":"last","n":12345678901234567890.125,"via":{"a":1,"a":2}}]'
-    bodies = [None, *NO_ELEMENTS, *EVENT_BODIES, *lenient, precise]
+    numbers = [f"{{{FRAGILE_NUMBERS}}}", f"[{{{FRAGILE_NUMBERS}}}]", '{"times":5.0}']
+    numbers += [array(warning(10**40 + 1), warning(10**40 + 2)), "[{a1:2.0,'b':'\\',3.0]'}]"]
+    bodies = [None, *NO_ELEMENTS, *EVENT_BODIES, *lenient, precise, *numbers]
     posts = [(path, body) for path in ("/kafka/producer", "/sendMsg") for body in bodies]
     posts += [("/sendmsg", "{}"), ("", None)]
     return [(10**9 + index, at(index), *post) for index, post in enumerate(posts)]

@@ -6,9 +6,18 @@ from tallyflow.catalog import table_queries
 from tallyflow.operators.messages import unpack_checked
 from tallyflow.operators.routing import Router
 from tallyflow.plans.events.messages import decode_events
-from tallyflow.plans.monitoring.records import KEY_SCHEMA, read_warning_records, warnings_in
+from tallyflow.plans.monitoring.history import count_stage
+from tallyflow.plans.monitoring.records import (
+    KEY_SCHEMA,
+    read_warning_records,
+    stream_warning_records,
+    warnings_in,
+)
 from tallyflow.plans.persons.lines import checked_persons_in
+from tallyflow.sinks.quarantine import Quarantine
+from tallyflow.sinks.queues import Queues
 from tallyflow.sources.tables import read_table
+from tallyflow.streaming import stages
 
 
 @pytest.fixture
@@ -27,17 +36,8 @@ def test_warnings_are_read_from_two_columns_of_one_topic(spark, tables, plan_of)
     assert "partial_count" in plan
 
 
-def test_a_small_file_is_filtered_before_it_is_spread_and_a_folder_is_not_spread(
-    spark, large_tables, work, plan_of
-):
-    small_file = read_warning_records(spark, large_tables).select("payload")
-    assert "EqualTo(topic,test)" in plan_of(small_file)
-    read_table(spark, large_tables, "topic_records").write.parquet(
-        f"{work.path}/topic_records.parquet"
-    )
-    folder = read_warning_records(spark, work.path)
-    assert "Exchange" not in plan_of(folder)
-    assert folder.count() == small_file.count()
+def test_messages_are_parsed_where_they_are_read(spark, large_tables, plan_of):
+    assert "Exchange" not in plan_of(warnings_in(read_warning_records(spark, large_tables)))
 
 
 def test_a_sound_message_is_parsed_once(spark, tables, plan_of):
@@ -62,3 +62,40 @@ def test_rankings_are_cut_before_the_shuffle(spark, tables, plan_of, name):
     plan = plan_of(table_queries()[name](spark, tables))
     assert "WindowGroupLimit" in plan
     assert ", Partial" in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("warning_count_history", "topic_records"),
+        ("warning_threshold_alerts", "topic_records"),
+        ("warning_totals_without_repeats", "topic_records"),
+        ("posts_to_event_table", "http_posts"),
+        ("person_registry_and_counts", "person_lines"),
+        ("tenant_replay_new_events", "tenant_files"),
+    ],
+)
+def test_a_job_with_state_reads_each_message_once(spark, tables, monkeypatch, name, table):
+    started, start = [], stages._start
+
+    def start_and_remember(stage, **trigger):
+        started.append(start(stage, **trigger))
+        return started[-1]
+
+    monkeypatch.setattr(stages, "_start", start_and_remember)
+    table_queries()[name](spark, tables)
+    n_read = sum(progress.numInputRows for progress in started[0].recentProgress)
+    assert 0 < n_read <= read_table(spark, tables, table).count()
+
+
+def test_warnings_are_parsed_once_and_reduced_before_they_are_cached(spark, tables, work, plan_of):
+    class Watching(Quarantine):
+        def screen(self, rows, *arguments):
+            self.n_rows, self.plan = rows.count(), plan_of(rows).partition("== Initial Plan ==")[0]
+            return super().screen(rows, *arguments)
+
+    quarantine, records = Watching(work / "quarantine"), read_warning_records(spark, tables)
+    stage = count_stage(stream_warning_records(spark, tables), Queues(work), quarantine, work)
+    stage.handle(stages.MicroBatch(records, 0, "all"))
+    assert quarantine.plan.count("Scan parquet") == quarantine.plan.count("Generate") == 1
+    assert quarantine.n_rows < warnings_in(records).count() * 0.6

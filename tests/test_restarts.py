@@ -86,7 +86,7 @@ def run_job(streams, build, work):
 
 def assert_one_read_position(checkpoint):
     """Two branches of a stream must share a source, or one could get ahead of the other."""
-    assert (checkpoint / "sources").names() == ["0"]
+    assert (checkpoint / "follower" / "sources").names() == ["0"]
 
 
 def test_count_history(records, tables, work):
@@ -129,7 +129,7 @@ def test_job_on_the_warning_topic(records, tables, work, build, expected):
 def test_open_bursts_are_read_from_the_state_store_of_a_cluster(records, tables, work, monkeypatch):
     monkeypatch.setattr("tallyflow.streaming.stages.runs_in_one_process", lambda spark: False)
     bursts = run_job(records, timing.find_bursts, work)
-    assert "1.changelog" in (work / "checkpoint" / "state" / "0" / "0").names()
+    assert "1.changelog" in (work / "checkpoint" / "follower" / "state" / "0" / "0").names()
     assert_matches_sql(bursts.read(), monitoring_sql.WARNING_BURSTS_SQL, tables)
 
 

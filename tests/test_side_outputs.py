@@ -3,16 +3,18 @@
 from tallyflow import catch_up
 from tallyflow.plans.events.store import event_table, store_stage
 from tallyflow.plans.monitoring.summaries import DeviceSummaries
-from tallyflow.plans.monitoring.timing import SendTimeCounts
+from tallyflow.plans.monitoring.timing import SendTimeCounts, find_bursts
 from tallyflow.plans.persons.registry import CountFollower
-from tallyflow.plans.students.table import apply_upserts
+from tallyflow.plans.students.table import apply_upserts, student_table
 from tallyflow.plans.topics.consumers import count_words
 from tallyflow.sinks.append_log import AppendLog
 from tallyflow.sinks.quarantine import Quarantine
-from tallyflow.sinks.tables import SnapshotTable
 from tallyflow.sources.tables import SCHEMAS
 from tests.awkward_rows import array, at, warning
 from tests.comparing import assert_rows, frame
+from tests.feeding import despite_stops
+
+RECORDS = "payload string, arrived_at timestamp"
 
 
 def stream_of(work, schema, rows, label="first"):
@@ -46,7 +48,7 @@ def test_queue_consumers_quarantine_what_they_reject(spark, work):
 
 
 def test_a_write_without_a_row_key_is_quarantined_and_the_others_can_be_repeated(spark, work):
-    students = SnapshotTable(work / "student", SCHEMAS["students"])
+    students = student_table(work / "student")
     writes = [(1, at(0), None, ["age"], None, None, 9), (2, at(0), 5, ["age"], "stray", None, 20)]
     quarantine = Quarantine(work / "quarantine")
     for _ in range(2):
@@ -60,14 +62,23 @@ def test_device_summaries_of_separate_runs_are_merged(spark, work):
     summaries = DeviceSummaries(work)
     for label, devices in {"first": "ab", "second": "bc"}.items():
         record = (array(*(warning(did=device) for device in devices)), at(0))
-        summaries.add(frame(spark, "payload string, arrived_at timestamp", [record]), label)
+        summaries.add(frame(spark, RECORDS, [record]), label)
     assert_rows(summaries.estimates(), [("t", at(0), 4, 3), ("t", None, 4, 3)])
 
 
-def test_rows_that_come_too_late_for_their_window_are_reported(work, caplog):
-    for label, seconds in enumerate([600, 601, 0]):
-        schema = "payload string, arrived_at timestamp"
-        stream = stream_of(work, schema, [("word", at(seconds))], str(label))
-        assert "out of order" not in caplog.text
-        catch_up(count_words(stream, work / "counts", work / "saved").stage)
-    assert "out of order" in caplog.text
+def test_a_row_ten_minutes_out_of_order_is_counted_in_its_window(work):
+    for label, seconds in enumerate([1, 600, 601, 0]):
+        stream = stream_of(work, RECORDS, [("word", at(seconds))], str(label))
+        counts = count_words(stream, work / "counts", work / "saved")
+        catch_up(counts.stage)
+    assert_rows(counts.read(), [(at(10), "word", 2), (at(610), "word", 2)])
+
+
+def test_a_late_row_is_set_aside_and_joins_the_sessions_that_it_bridges(work):
+    for label, moments in enumerate([(0, 100, 700), (50, 50, 300, 690)]):
+        records = [(array(warning()), at(seconds)) for seconds in moments]
+        bursts = find_bursts(stream_of(work, RECORDS, records, str(label)), work, work / "saved")
+        despite_stops(lambda: catch_up(bursts.stage))
+    assert_rows(bursts.late().select("arrived_at", "n"), [(at(50), 2), (at(300), 1)])
+    expected = [(at(0), at(100), 4), (at(300), at(300), 1), (at(690), at(700), 2)]
+    assert_rows(bursts.read().select("first_at", "last_at", "n"), expected)

@@ -86,6 +86,23 @@ def test_merge_rules_hold_across_folds_and_replays(spark, work, rule, stored, ex
     assert_rows(table.read(), [*expected, ("untouched", 0)])
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, work):
+    table = tables.KeyedTable(work, PAIRS, tables.keep_latest(["key"]), fold_every=2)
+    table.seed(spark.range(20_000).selectExpr("sha1(string(id)) AS key", "-1 AS n"))
+    for number in range(13):
+        table.write(frame(spark, PAIRS, [("a", number), (f"only {number}", 0)]), str(number))
+    assert_rows(table.read().where("n >= 0"), [("a", 12), *((f"only {n}", 0) for n in range(13))])
+    assert [name for name in work.names() if "snapshot" in name] == ["000000000000-snapshot"]
+    assert len(work.names()) < 8
+
+
+@pytest.mark.parametrize("partition_by", [[], ["key"]])
+def test_a_write_of_no_rows_leaves_nothing_behind(spark, work, partition_by):
+    log = AppendLog(work, PAIRS, partition_by)
+    assert log.append(frame(spark, PAIRS, []), "a") is None
+    assert list(Path(work.path).iterdir()) == []
+
+
 def test_a_late_older_change_loses_even_after_a_fold(spark, work):
     table = tables.KeyedTable(work, PAIRS, tables.overwrite_matches(["key"], "n"), fold_every=1)
     for version in (2, 1):

@@ -1,8 +1,11 @@
+import logging
+
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyflow.operators.statements import run_per_group
+from tallyflow.operators.statements import GROUPS_PER_PLAN, run_per_group
 from tallyflow.plans.persons.questions import caller_sql
+from tallyflow.sinks.append_log import AppendLog
 from tests.awkward_rows import QUOTED
 from tests.comparing import assert_rows, frame
 
@@ -35,12 +38,31 @@ def persons(spark):
 
 @pytest.mark.parametrize("statement", ANSWERS)
 def test_a_statement_sees_one_group_at_a_time(persons, statement):
-    assert_rows(run_per_group(statement, persons, "batch", "person"), ANSWERS[statement])
+    with run_per_group(statement, persons, "batch", "person") as answers:
+        assert_rows(answers, ANSWERS[statement])
+
+
+def test_a_subquery_is_planned_for_a_bounded_number_of_groups(spark, monkeypatch, caplog):
+    append, files_per_plan = AppendLog.append, []
+
+    def append_and_count(log, rows, label):
+        files_per_plan.append(len(rows.inputFiles()))
+        append(log, rows, label)
+
+    monkeypatch.setattr(AppendLog, "append", append_and_count)
+    caplog.set_level(logging.INFO, "tallyflow")
+    rows = spark.range(-3, 3 * GROUPS_PER_PLAN).selectExpr("FLOOR(id / 3) AS batch", "id AS age")
+    statement = "SELECT age FROM person WHERE age > (SELECT AVG(age) FROM person)"
+    with run_per_group(statement, rows, "batch", "person") as answers:
+        assert_rows(answers, [(batch, 3 * batch + 2) for batch in range(-1, GROUPS_PER_PLAN)])
+    assert files_per_plan == [GROUPS_PER_PLAN, 1]
+    assert "groups at a time" in caplog.text
 
 
 def test_selecting_expressions_moves_no_rows(spark, capsys):
     rows = spark.range(9).selectExpr("id DIV 3 AS batch", "id AS age")
-    run_per_group("SELECT *, age > 1 AS older FROM person", rows, "batch", "person").explain()
+    with run_per_group("SELECT *, age > 1 AS older FROM person", rows, "batch", "person") as older:
+        older.explain()
     plan = capsys.readouterr().out
     assert "Join" not in plan
     assert "Exchange" not in plan
@@ -48,7 +70,8 @@ def test_selecting_expressions_moves_no_rows(spark, capsys):
 
 def test_a_wrong_statement_is_reported_in_its_own_terms(persons):
     with pytest.raises(AnalysisException, match="height"):
-        run_per_group("SELECT height FROM person", persons, "batch", "person")
+        with run_per_group("SELECT height FROM person", persons, "batch", "person") as answers:
+            answers.collect()
 
 
 def test_arguments_never_become_sql_text(spark, tables):

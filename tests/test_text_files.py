@@ -1,12 +1,12 @@
 import os
+from collections import Counter
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyflow import catch_up
 from tallyflow.plans.archive.lines import LineTally, log_bodies
-from tallyflow.sinks.text import TextArchive, text_log
+from tallyflow.sinks.text import TextArchive, TextLog
 from tests.awkward_rows import QUOTED, at
 from tests.comparing import assert_rows, frame, rows_of
 
@@ -34,11 +34,35 @@ def test_compaction_keeps_every_line_in_its_hour_and_removes_its_own_small_files
     assert_rows(archive.read(), expected * 3)
 
 
-@pytest.mark.xfail(strict=True, reason="Spark's line reader takes it for the file's signature")
-def test_a_byte_order_mark_that_opens_a_file_is_read_back(spark, work):
+def test_byte_order_marks_are_kept_whichever_line_opens_a_file(spark, work):
+    values = ["\ufeff1", "\ufeff1", "\ufeff\ufeffb", "\ufeff", "\ufeffc\r\nd\r\ufeffe\r", "f\n\ufeffg"]
+    lines = [line for value in values for line in f"{value}\n".splitlines()]
+    batch = frame(spark, LINES, [(value, at(0)) for value in values])
+    archive, log = TextArchive(work / "archive"), TextLog(work / "log")
+    for n_files in (1, 6):
+        archive.append(batch.repartition(n_files), str(n_files))
+        log.append(batch.repartition(n_files), str(n_files))
+    assert_rows(log.read(), zip(lines * 2))
+    assert_rows(archive.read().select("line"), zip(lines * 2))
+    archive.compact(target_bytes=2**20)
+    assert_rows(archive.read().select("line"), zip(lines * 2))
+
+    tally = LineTally(log.folder, work / "copies", work / "saved")
+    catch_up(tally.stage)
+    assert_rows(tally.read(), Counter(lines * 2).items())
+
+
+def test_repeated_compaction_brings_small_merged_files_up_to_size(spark, work):
+    line = F.sha1(F.col("id").cast("string"))
+    lines = spark.range(8000).withColumns({"line": line, "arrived_at": F.lit(at(0))})
     archive = TextArchive(work)
-    archive.append(frame(spark, LINES, [("\ufeffmarked", at(0))]), "a")
-    assert_rows(archive.read(), [(at(0), "\ufeffmarked")])
+    for number in range(8):
+        archive.append(lines.where(F.col("id") % 8 == number), str(number))
+        archive.compact(target_bytes=100_000)
+    sizes = [path.stat().st_size for path in files(work, "part-*")]
+    assert len(sizes) == 2
+    assert 75_000 < min(sizes) <= max(sizes) < 115_000
+    assert_rows(TextArchive(work).read().select("line"), rows_of(lines.select("line")))
 
 
 def test_compaction_leaves_the_files_of_other_runs_but_no_longer_reads_them(spark, work):
@@ -68,7 +92,7 @@ def test_a_later_run_leaves_the_earlier_files_alone(spark, work):
     assert b"".join(written.values()) == b"one\n"
     log_bodies(frame(spark, "body string", [("one",), ("",)]), dataset, "second")
     assert {path: path.read_bytes() for path in written} == written
-    assert_rows(text_log(dataset).read(), [("one",), ("one",), ("",)])
+    assert_rows(TextLog(dataset).read(), [("one",), ("one",), ("",)])
 
 
 def test_files_are_read_once_as_they_appear_and_markers_are_dropped(work):

@@ -1,14 +1,18 @@
 import json
+import os
+import shutil
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyflow import catch_up, run_live
+from tallyflow.functions.times import DAY, time_of_reading
 from tallyflow.plans.archive.topics import ArchiveJob
 from tallyflow.plans.monitoring.history import WarningCountJob, count_stage, warning_count_history
 from tallyflow.plans.monitoring.records import land_warnings
@@ -17,7 +21,7 @@ from tallyflow.plans.monitoring.totals import ResumableTotals
 from tallyflow.sinks.append_log import AppendLog
 from tallyflow.sinks.quarantine import Quarantine
 from tallyflow.sinks.queues import Queues
-from tallyflow.sources.tables import SCHEMAS
+from tallyflow.sources.tables import SCHEMAS, stream_table
 from tallyflow.streaming.stages import Stage
 from tests.awkward_rows import array, at, warning
 from tests.comparing import assert_matches_sql, assert_rows, frame, rows_of
@@ -73,7 +77,7 @@ def test_history_has_a_row_with_its_own_id_per_key_and_batch(spark, tables):
     assert_rows(events.select("id"), [(number + 1,) for number in range(events.count())])
 
 
-def test_a_span_is_published_once_and_a_straggler_counts_in_the_open_one(topic, work):
+def test_a_span_is_published_when_it_is_whole_and_a_straggler_keeps_its_stamp(topic, work):
     queues = Queues(work / "queues")
 
     def run(drain=False):
@@ -88,10 +92,26 @@ def test_a_span_is_published_once_and_a_straggler_counts_in_the_open_one(topic,
     first_span = [("a", 3, "00:20"), ("b", 1, "00:20")]
     assert_rows(run(), first_span)
     topic.send(2, "b")
-    second_span = [("a", 4, "01:00"), ("b", 2, "01:00"), ("c", 1, "01:00")]
-    assert_rows(run(drain=True), first_span + second_span)
+    second_span = [("a", 4, "01:00"), ("c", 1, "01:00")]
+    supplement = ("b", 2, "00:20")
+    assert_rows(run(drain=True), [*first_span, *second_span, supplement])
     topic.send(59, "c")
-    assert_rows(run(drain=True), [*first_span, *second_span, ("c", 2, "01:20")])
+    assert_rows(run(), [*first_span, *second_span, supplement, ("c", 2, "01:00")])
+
+
+def test_a_file_with_an_old_modification_time_is_counted(spark, topic, work):
+    table = Path(work.path, "topic_records.parquet")
+    table.mkdir()
+    for run_no, age_days in enumerate([0, 8]):
+        topic.send(run_no, "a")
+        for path in Path(topic.log.batch_folder(str(run_no)).path).glob("part-*"):
+            os.utime(path, (time.time() - age_days * DAY,) * 2)
+            shutil.copy2(path, table)
+        streams = {"log": topic.log.stream(), "table": stream_table(spark, work.path, table.stem)}
+        for name, stream in streams.items():
+            totals = ResumableTotals(work / name, work / f"{name}-saved")
+            totals.run(stream, run_no)
+            assert_rows(totals.changes_since(0).select("times"), [(run_no + 1,)])
 
 
 def test_a_strict_job_stops_at_a_malformed_message_and_can_be_resumed_leniently(topic, work):
@@ -123,14 +143,39 @@ def test_a_second_run_emits_only_its_own_keys_and_a_new_checkpoint_starts_afresh
     assert_rows(changes, [("a", 3, 3, True), ("b", 1, 1, True), ("c", 1, 1, True)])
 
 
-def test_a_live_job_stores_its_last_span_when_the_topic_falls_idle(topic, work):
+def test_a_pause_within_a_recorded_span_does_not_close_it(topic, work):
     job = WarningCountJob(topic.log.stream(), work, work / "saved")
+    with running(partial(run_live, *job.stages, interval_seconds=0.2)) as has_ended:
+        topic.send(1, "a")
+        wait_until(lambda: has_ended() or (work / "saved" / "count" / "commits").names())
+        time.sleep(2)
+        topic.send(2, "a")
+        topic.send(21, "b")
+        wait_until(lambda: has_ended() or not job.events.read().isEmpty())
+    stored = job.events.read().select("did", "times", "create_at")
+    assert_rows(stored, [("a", 2, "2024-12-31 22:00:20")])
+
+
+def test_the_clock_closes_a_span_of_rows_that_arrive_when_they_are_read(topic, work):
+    records = topic.log.stream().drop("arrived_at").select("*", time_of_reading())
+    job = WarningCountJob(records, work, work / "saved", interval_seconds=1)
     with running(partial(run_live, *job.stages, interval_seconds=0.5)) as has_ended:
         topic.send(1, "aa")
         wait_until(lambda: has_ended() or not job.events.read().isEmpty())
     assert_rows(job.events.read().select("did", "times"), [("a", 2)])
 
 
+def test_the_relay_to_the_state_keeps_only_its_last_batches(topic, work):
+    queues = Queues(work / "queues")
+    stage = count_stage(topic.log.stream(), queues, Quarantine(work / "quarantine"), work / "saved")
+    for number in range(5):
+        topic.send(20 * number, "a")
+        catch_up(stage)
+    assert_rows((event[:2] for event in published(queues)), [("a", n) for n in range(1, 5)])
+    assert len((work / "saved" / "relay").names()) == 2
+    assert (work / "quarantine").is_empty()
+
+
 def test_a_live_archive_picks_up_records_that_come_after_its_start(topic, work):
     job = ArchiveJob(topic.log.stream(), work / "archive", work / "saved", interval_seconds=0.2)
     with running(job.run_until) as has_ended:
