@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow.catalog import table_queries
 from tallyflow.folders import Folder
@@ -17,11 +18,13 @@ from tallyflow.plans.events.messages import EVENT_QUEUE
 from tallyflow.plans.events.store import database_event_table, event_table, store_stage
 from tallyflow.plans.exchanges.delivery import delivery_stage
 from tallyflow.plans.monitoring.history import WarningCountJob, count_stage
+from tallyflow.plans.persons import counts as name_counts
 from tallyflow.plans.persons import registry
 from tallyflow.plans.persons.questions import caller_sql
 from tallyflow.plans.posts.forwarding import PostsToEventsJob
+from tallyflow.plans.students.table import flat_students, student_table, upsert_stage
 from tallyflow.plans.tenants.replay import new_events_stage, replay_folder
-from tallyflow.plans.topics.consumers import Preview
+from tallyflow.plans.topics.consumers import Preview, count_words
 from tallyflow.sinks.entities import EntityStore
 from tallyflow.sinks.quarantine import Quarantine
 from tallyflow.sinks.queues import AmqpQueues, QueuePublisher, Queues
@@ -31,7 +34,8 @@ from tallyflow.sources.database import Database
 from tallyflow.sources.files import stream_folder_lines, stream_socket_lines, stream_whole_files
 from tallyflow.sources.tables import read_table, stream_table
 from tallyflow.sources.topics import stream_kafka, subscribe
-from tallyflow.streaming.stages import Stage, catch_up, run_live
+from tallyflow.streaming.stages import Stage, catch_up, previewed, run_live
+from tallyflow.streaming.windows import WindowCounts
 
 
 def _stop_signal() -> threading.Event:
@@ -42,6 +46,8 @@ def _stop_signal() -> threading.Event:
 
 
 def _run(stages: Sequence[Stage], options: Namespace) -> None:
+    if options.preview:
+        stages = [previewed(stages[0], options.preview), *stages[1:]]
     if options.live:
         run_live(*stages, interval_seconds=options.interval, stop=_stop_signal())
     else:
@@ -58,7 +64,7 @@ def _table_stream(spark: SparkSession, options: Namespace, name: str) -> DataFra
 
 def _records(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.kafka:
-        return stream_kafka(spark, options.kafka, options.topics)
+        return stream_kafka(spark, options.kafka, options.topics, dict(options.kafka_option))
     return _table_stream(spark, options, "topic_records")
 
 
@@ -76,13 +82,15 @@ def _queues(output: Folder, options: Namespace) -> QueuePublisher:
 
 
 def _topics(output: Folder, options: Namespace) -> TopicPublisher:
-    return KafkaTopics(options.kafka) if options.kafka else TopicLog(output / "topics")
+    if options.kafka:
+        return KafkaTopics(options.kafka, dict(options.kafka_option))
+    return TopicLog(output / "topics")
 
 
 def _events(output: Folder, options: Namespace) -> EntityStore:
     if options.jdbc:
         return database_event_table(Database(output.spark, options.jdbc))
-    return event_table(output / "event")
+    return event_table(output / "event", replace_added=True)
 
 
 def _quarantine(output: Folder, options: Namespace) -> Quarantine:
@@ -160,6 +168,38 @@ def append_persons(spark: SparkSession, options: Namespace) -> None:
     _run([registry.append_stage(_lines(spark, options), *sinks, checkpoint)], options)
 
 
+def _count_windows(counts: WindowCounts, options: Namespace) -> None:
+    _run([counts.stage], options)
+    counts.read().orderBy(F.desc("window_end"), F.desc("n")).show(truncate=80)
+
+
+def sliding_counts(spark: SparkSession, options: Namespace) -> None:
+    """Count each name in a sliding window, and print the newest counts at the end."""
+    sizes = options.window, options.interval
+    lines = _lines(spark, options)
+    _count_windows(name_counts.sliding_counts(lines, *_folders(spark, options), *sizes), options)
+
+
+def word_counts(spark: SparkSession, options: Namespace) -> None:
+    """Count the comma-separated words of each batch, and print the newest counts at the end."""
+    records = subscribe(_records(spark, options), options.topics)
+    _count_windows(count_words(records, *_folders(spark, options), options.interval), options)
+
+
+def upsert_students(spark: SparkSession, options: Namespace) -> None:
+    """Apply the waiting writes to a student table, which starts as a copy of the stored one."""
+    output, checkpoint = _folders(spark, options)
+    table = student_table(Folder(spark, options.student_table or f"{output.path}/student"))
+    table.seed(read_table(spark, options.tables, "students"))
+    upserts = _table_stream(spark, options, "student_upserts")
+    _run([upsert_stage(upserts, table, _quarantine(output, options), checkpoint)], options)
+
+
+def students(spark: SparkSession, options: Namespace) -> None:
+    """Select all rows of a student table, with each family's fields as plain columns."""
+    _present(flat_students(student_table(Folder(spark, options.table)).read()), options)
+
+
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Write every message of some topics to text files."""
     job = ArchiveJob(
@@ -170,14 +210,11 @@ def archive(spark: SparkSession, options: Namespace) -> None:
         compact_every=options.compact_every,
         target_bytes=options.target_bytes,
     )
-    if options.live:
-        job.run_until(_stop_signal())
-    else:
-        catch_up(job.stage)
+    _run([job.stage], options)
 
 
 def compact_archive(spark: SparkSession, options: Namespace) -> None:
-    """Merge an archive's small files, and print the folders that are no longer needed."""
+    """Merge an archive's small files, and print the paths that are no longer needed."""
     text = TextArchive(Folder(spark, options.archive))
     text.compact(options.target_bytes)
     for path in text.superseded():

@@ -1,14 +1,16 @@
 """Which options each command takes."""
 
 import inspect
-from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable
 
 from tallyflow.catalog import table_queries
 from tallyflow.cli import commands
 from tallyflow.plans.archive.topics import ARCHIVE_INTERVAL_SECONDS, TARGET_FILE_BYTES
 from tallyflow.plans.monitoring.records import BATCH_SECONDS, WARNING_TOPIC
+from tallyflow.plans.persons.counts import SLIDE_SECONDS, WINDOW_SECONDS
 from tallyflow.plans.tenants.replay import TOPIC_PREFIX
+from tallyflow.plans.topics.consumers import WORD_BATCH_SECONDS, WORDS_TOPIC
 from tallyflow.sinks.quarantine import OnError
 
 Option = Callable[[ArgumentParser], object]
@@ -41,6 +43,7 @@ def _streaming(interval: int = BATCH_SECONDS) -> list[Option]:
         _option("--checkpoint", "folder from which the job resumes", required=True),
         _option("--interval", "seconds per batch (%(default)s)", type=int, default=interval),
         _option("--files-per-batch", "read a table's backlog in steps", type=int),
+        _option("--preview", "also print so many rows of each batch", type=int, metavar="ROWS"),
         _one_of(
             _option("--live", "run until SIGINT or SIGTERM", action="store_true"),
             _option("--drain", "the input is complete; publish all of it", action="store_true"),
@@ -49,6 +52,21 @@ def _streaming(interval: int = BATCH_SECONDS) -> list[Option]:
     ]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
+def _records(topics: str = WARNING_TOPIC) -> list[Option]:
+    return [
+        _one_of(_tables(), _option("--kafka", "read from these Kafka servers", metavar="SERVERS")),
+        _KAFKA_OPTION,
+        _option("--topics", "comma-separated topic names (%(default)s)", default=topics),
+    ]
+
+
 def _query_name(parser: ArgumentParser) -> None:
     queries = table_queries()
     parser.add_argument("name", choices=queries, metavar="NAME", help="one of those listed below")
@@ -69,10 +87,14 @@ _ON_ERROR = _option(
     choices=list(OnError),
     default=OnError.QUARANTINE,
 )
-_RECORDS = [
-    _one_of(_tables(), _option("--kafka", "read from these Kafka servers", metavar="SERVERS")),
-    _option("--topics", "comma-separated topic names (%(default)s)", default=WARNING_TOPIC),
-]
+_KAFKA_OPTION = _option(
+    "--kafka-option",
+    "an option of Spark's Kafka connector, such as startingOffsets=earliest; may be repeated",
+    metavar="NAME=VALUE",
+    type=_setting,
+    action="append",
+    default=[],
+)
 _LINES = _one_of(
     _tables(),
     _option("--text-folder", "folder in which text files appear"),
@@ -87,12 +109,13 @@ _REPLAY = [
     _option("--input", "folder of JSON array files", required=True),
     _option("--topic-prefix", "goes before the tenant's id (%(default)s)", default=TOPIC_PREFIX),
     _option("--kafka", "publish to these Kafka servers instead of a folder", metavar="SERVERS"),
+    _KAFKA_OPTION,
     _ON_ERROR,
 ]
 
 _COMMANDS: dict[Callable, list[Option]] = {
-    commands.warning_counts: [*_RECORDS, *_streaming(), _jdbc(), _ON_ERROR],
-    commands.publish_totals: [*_RECORDS, *_streaming(), _AMQP, _ON_ERROR],
+    commands.warning_counts: [*_records(), *_streaming(), _jdbc(), _ON_ERROR],
+    commands.publish_totals: [*_records(), *_streaming(), _AMQP, _ON_ERROR],
     commands.store_events: [
         _one_of(_tables(), _option("--queues", "queue folder that another job writes")),
         *_streaming(),
@@ -107,14 +130,27 @@ _COMMANDS: dict[Callable, list[Option]] = {
     commands.posts: [_tables(required=True), *_streaming(), _ON_ERROR],
     commands.persons: [_LINES, *_streaming(), *_PERSON_TABLES, _AMQP, _ON_ERROR],
     commands.append_persons: [_LINES, *_streaming(), _jdbc(required=True), _ON_ERROR],
+    commands.sliding_counts: [
+        _LINES,
+        *_streaming(SLIDE_SECONDS),
+        _option("--window", "seconds per window (%(default)s)", type=int, default=WINDOW_SECONDS),
+    ],
+    commands.word_counts: [*_records(WORDS_TOPIC), *_streaming(WORD_BATCH_SECONDS)],
+    commands.upsert_students: [
+        _tables(required=True),
+        *_streaming(),
+        _option("--student-table", "folder of the student table"),
+        _ON_ERROR,
+    ],
+    commands.students: [_option("table", "folder of the student table"), _RESULT],
     commands.archive: [
-        *_RECORDS,
+        *_records(),
         *_streaming(ARCHIVE_INTERVAL_SECONDS),
         _option("--compact-every", "merge the small files after so many batches", type=int),
         _FILE_SIZE,
     ],
     commands.compact_archive: [_option("archive", "the archive's folder"), _FILE_SIZE],
-    commands.preview: [*_RECORDS, *_streaming()],
+    commands.preview: [*_records(), *_streaming()],
     commands.replay_files: [
         *_REPLAY,
         _OUTPUT,
@@ -128,7 +164,12 @@ _COMMANDS: dict[Callable, list[Option]] = {
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tallyflow", description="Count and deliver JSON messages.")
+    parser = ArgumentParser(
+        prog="tallyflow",
+        description="Count and deliver JSON messages.",
+        epilog="@FILE reads further arguments, one per line, which keeps credentials off the shell.",
+        fromfile_prefix_chars="@",
+    )
     parser.add_argument("--cores", type=int, help="run on this many local threads")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _COMMANDS.items():

@@ -1,6 +1,10 @@
+import os
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyflow.cli.options import build_parser
 from tallyflow.plans.archive.sql import TOPIC_TEXT_ARCHIVE_SQL
@@ -9,13 +13,18 @@ from tallyflow.plans.events.store import event_table
 from tallyflow.plans.exchanges.sql import EXCHANGE_DELIVERY_SQL
 from tallyflow.plans.persons import registry
 from tallyflow.plans.persons.sql import PERSON_TABLES_RECONCILE_SQL
+from tallyflow.plans.students.sql import STUDENT_UPSERT_AND_SELECT_SQL
+from tallyflow.plans.topics.sql import WORD_COUNTS_PER_BATCH_SQL
+from tallyflow.session import overriding
 from tallyflow.sinks.queues import Queues
 from tallyflow.sinks.tables import SnapshotTable
 from tallyflow.sinks.text import TextArchive
 from tallyflow.sinks.topics import TopicLog
 from tallyflow.sources.database import embedded_database
 from tallyflow.sources.tables import SCHEMAS
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.awkward_rows import array
+from tests.comparing import assert_matches_sql, assert_rows, frame, rows_of
+from tests.feeding import Feed
 
 
 @pytest.fixture
@@ -64,6 +73,76 @@ def test_persons_reads_a_text_folder(run, work):
     assert_rows(registry.count_table(work / "c").read(), [("ann", 2)])
 
 
+def test_the_first_person_is_that_of_the_first_file_split_and_line(run, spark, work):
+    def lines(first_age: int) -> str:
+        early = array({"name": "x", "age": 1}, {"name": "ann", "sex": "F", "age": first_age})
+        later = (array({"name": "ann", "sex": "M", "age": 99}) for _ in range(3))
+        many = (array({"name": str(n // 2), "age": first_age + n}) for n in range(200))
+        return "\n".join([early, *later, *many])
+
+    write_input(work, lines(30))
+    Path(work.path, "in", "later.txt").write_text(lines(1000))
+    for path in Path(work.path, "in").iterdir():
+        os.utime(path, (1e9, 1e9))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        run("persons --text-folder {work}/in {folders}")
+    expected = [("x", None, 1), ("ann", "F", 30), *((str(n), None, 30 + 2 * n) for n in range(100))]
+    assert_rows(registry.person_table(work / "out" / "person").read(), expected)
+
+
+def test_a_message_with_a_generated_id_replaces_that_row(run, spark, work):
+    for label, body in enumerate(['{"tid":"first"}', '{"id":1,"tid":"second"}']):
+        message = frame(spark, "queue_name string, body string", [("event", body)])
+        Queues(work / "queues").publish(message, str(label))
+        run("store-events --queues {work}/queues {folders}")
+    assert_rows(event_table(work / "out" / "event").read().select("id", "tid"), [(1, "second")])
+
+
+def test_kafka_options_reach_the_reader_and_the_writer(run, work, monkeypatch):
+    def refuse(self, **options):
+        raise ConnectionError(options)
+
+    write_input(work, "[{}]")
+    # The login is made up for the test.
+    given = "--kafka k:1 --kafka-option kafka.acks=1 --kafka-option kafka.sasl.jaas.config=user=me"
+    wanted = {"kafka.bootstrap.servers": "k:1", "kafka.acks": "1", "kafka.sasl.jaas.config": "user=me"}
+    for side, command in {
+        DataStreamReader: "word-counts {folders}",
+        DataFrameWriter: "replay-files --input {work}/in --output {work}/out --on-error drop",
+    }.items():
+        monkeypatch.setattr(side, "options", refuse)
+        with pytest.raises(ConnectionError) as refusal:
+            run(f"{command} {given}")
+        assert refusal.value.args[0].items() >= wanted.items()
+
+
+def test_sliding_counts_resume_and_show_a_preview_beside_them(run, work, capsys):
+    Path(work.path, "in").mkdir()
+    for name in ("one.txt", "two.txt"):
+        Path(work.path, "in", name).write_text('[{"name":"ann"}]')
+        os.utime(Path(work.path, "in", name), (1e9, 1e9))
+        run("sliding-counts --text-folder {work}/in {folders} --window 40 --preview 3")
+    printed = capsys.readouterr().out.replace(" ", "")
+    # Each run shows its own line in two windows, and then the counts of those windows.
+    assert [printed.count(part) for part in ("one.txt", "|ann|1|", "two.txt", "|ann|2|")] == [2] * 4
+
+
+def test_word_counts_read_nothing_twice(run, spark, tables, work):
+    for _ in range(2):
+        run("word-counts {tables} {folders}")
+    counts = spark.read.parquet(f"{work.path}/out").selectExpr("window_end AS batch_end", "word", "n")
+    assert_matches_sql(counts, WORD_COUNTS_PER_BATCH_SQL, tables)
+
+
+def test_upserts_go_into_a_table_that_the_caller_keeps(run, spark, tables, work):
+    stored = Path(work.path, "feed")
+    for _ in Feed(tables, "student_upserts", work, order=["upsert_id"]):
+        shutil.copy(Path(tables, "students.parquet"), stored)
+        run(f"upsert-students --tables {stored} {{folders}} --student-table {{work}}/kept")
+    run("students {work}/kept --output {work}/flat")
+    assert_matches_sql(spark.read.parquet(f"{work.path}/flat"), STUDENT_UPSERT_AND_SELECT_SQL, tables)
+
+
 def test_persons_are_appended_to_a_database(run, spark, work):
     write_input(work, '[{"name":"ann","age":30},{"name":"ann","age":30},{"name":"bob"}]')
     with embedded_database(spark) as database:
