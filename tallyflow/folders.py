@@ -67,14 +67,18 @@ class Folder:
         """Return the number of bytes in all files below this folder."""
         return self._file_system.getContentSummary(self._location).getLength()
 
-    def write_notes(self, notes: dict[str, Any]) -> None:
-        """Keep a few facts about the folder's data in a hidden file beside it."""
-        stream = self._file_system.create((self / _NOTES_FILE)._location, False)
+    def write_file(self, name: str, content: bytes) -> None:
+        """Add a small new file to this folder."""
+        stream = self._file_system.create((self / name)._location, False)
         try:
-            stream.write(bytearray(json.dumps(notes), "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def write_notes(self, notes: dict[str, Any]) -> None:
+        """Keep a few facts about the folder's data in a hidden file beside it."""
+        self.write_file(_NOTES_FILE, json.dumps(notes).encode())
+
     def read_notes(self) -> dict[str, Any]:
         notes_file = self / _NOTES_FILE
         if not notes_file.exists():
