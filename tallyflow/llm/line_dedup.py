@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyflow.llm.arrays import GOLDEN_GAMMA, Ragged, mix
 from tallyflow.llm.documents import WORD_PATTERN, carrying, let, numbered, readable, restored
 from tallyflow.llm.groups import with_group_values
-from tallyflow.llm.minhash import character_shingles, signatures
+from tallyflow.llm.minhash import character_shingles, fast_signatures
 from tallyflow.llm.postings import shared_buckets
 from tallyflow.llm.similarity_links import link_similar
 from tallyflow.llm.tables import Store, stored, workspace
@@ -42,9 +42,8 @@ class LineSimilarity:
         return character_shingles(texts, self.shingle_characters)
 
     def keys(self, batch: pa.RecordBatch) -> np.ndarray:
-        shingles = self.shingles(batch["text"])
-        narrow = Ragged((shingles.values >> 32).astype(np.uint32), shingles.bounds)
-        values = signatures(narrow, self.bands * self.rows_per_band)
+        narrow = character_shingles(batch["text"], self.shingle_characters, np.uint32)
+        values = fast_signatures(narrow, self.bands * self.rows_per_band)
         keys = mix(np.arange(self.bands))
         for row in np.hsplit(values, self.rows_per_band):
             keys = keys * GOLDEN_GAMMA + row

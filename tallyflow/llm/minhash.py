@@ -4,7 +4,9 @@ A shingle is represented by a 64-bit hash. Two texts of a million shingles each
 about one in ten million that any two of their shingles are confused.
 """
 
+import sys
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from tallyflow.llm.arrays import GOLDEN_GAMMA, Ragged, bounds_of, mix, row_spans
 from tallyflow.llm.words import hash_words
 
 _CACHED_BYTES = 2**18
+_ROUNDS, _VALUE_BITS, _UNFILLED = 24, 26, 2**32 - 1
 
 
 def _leading(kept: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -24,12 +27,12 @@ def _leading(kept: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _windows(units: Ragged, size: int) -> Ragged:
     """Hash every ``size`` consecutive units. A shorter row is one window, an empty row none."""
-    padded_lengths = units.lengths + size - 1
-    padded = np.zeros(padded_lengths.sum() + size, np.uint64)
+    kind, padded_lengths = units.values.dtype, units.lengths + size - 1
+    padded = np.zeros(padded_lengths.sum() + size, kind)
     padded[:-size][_leading(units.lengths, padded_lengths)] = units.values
     hashes = padded[:-size].copy()
     for step in range(1, size):
-        hashes *= GOLDEN_GAMMA
+        hashes *= GOLDEN_GAMMA.astype(kind)
         hashes += padded[step : step - size]
     n_windows = np.maximum(units.lengths - size + 1, units.lengths > 0)
     return Ragged(hashes[_leading(n_windows, padded_lengths)], bounds_of(n_windows))
@@ -40,11 +43,21 @@ def word_shingles(texts: pa.Array, size: int) -> Ragged:
     return _windows(hash_words(Ragged.of_bytes(texts))[0], size)
 
 
-def character_shingles(texts: pa.Array, size: int) -> Ragged:
+@cache
+def _character_hashes(kind: type) -> np.ndarray:
+    return mix(np.arange(sys.maxunicode + 1)).astype(kind)
+
+
+def character_shingles(texts: pa.Array, size: int, kind: type = np.uint64) -> Ragged:
     """Return each text's shingles of ``size`` code points, repeats included."""
     joined = Ragged.of_bytes(texts).values.tobytes().decode()
     code_points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-    return _windows(Ragged(mix(code_points), bounds_of(pc.utf8_length(texts).to_numpy())), size)
+    bounds = bounds_of(pc.utf8_length(texts).to_numpy())
+    return _windows(Ragged(_character_hashes(kind).take(code_points), bounds), size)
+
+
+def _odd_factors(count: int, kind: np.dtype, skip: int = 0) -> np.ndarray:
+    return (mix(np.arange(skip, skip + count)) | 1).astype(kind)
 
 
 def signatures(shingles: Ragged, n_coordinates: int) -> np.ndarray:
@@ -54,7 +67,7 @@ def signatures(shingles: Ragged, n_coordinates: int) -> np.ndarray:
     Rows without shingles get zeros.
     """
     kind = shingles.values.dtype
-    factors = (mix(np.arange(n_coordinates)) | 1).astype(kind)
+    factors = _odd_factors(n_coordinates, kind)
     has_shingles = shingles.lengths > 0
     filled = Ragged(shingles.values, bounds_of(shingles.lengths[has_shingles]))
     minima = np.empty((n_coordinates, len(filled)), kind)
@@ -68,6 +81,45 @@ def signatures(shingles: Ragged, n_coordinates: int) -> np.ndarray:
     return result
 
 
+def _throw(rows: Ragged, width: int, enough: float) -> np.ndarray:
+    """Play the rounds for rows in ascending length, each only until it has had ``enough`` throws."""
+    bins = np.full(len(rows) * width, _UNFILLED, np.uint32)
+    own_bins = rows.spread(np.arange(0, len(bins), width, dtype=np.uint32))
+    bin_shift = 33 - width.bit_length()
+    for number, factor in enumerate(_odd_factors(_ROUNDS, np.uint32, skip=width)):
+        end = rows.bounds[(rows.lengths * number).searchsorted(enough)]
+        thrown = rows.values[:end] * factor
+        targets = (thrown >> bin_shift) | own_bins[:end]
+        thrown &= 2**_VALUE_BITS - 1
+        thrown |= number << _VALUE_BITS
+        np.minimum.at(bins, targets.astype(np.intp), thrown)
+    return bins.reshape(len(rows), width)
+
+
+def fast_signatures(shingles: Ragged, n_coordinates: int) -> np.ndarray:
+    """Return MinHash signatures of 32-bit shingles without a pass over them for each coordinate.
+
+    Each round throws every shingle into one of the coordinates, which keeps the minimum of the first
+    round that reached it. Two rows agree in a coordinate with a probability equal to their Jaccard
+    similarity, and vary no more than with independent permutations (Dahlgaard, Knudsen and Thorup,
+    FOCS 2017). Coordinates that all rounds miss, in short rows, get a permutation of their own.
+    """
+    width = 1 << (n_coordinates - 1).bit_length()
+    usually_enough = round(width * (np.log(width) + 1))
+    result = np.empty((len(shingles), n_coordinates), np.uint32)
+    unfinished = np.argsort(shingles.lengths, kind="stable")
+    # A round after a row is full changes nothing, so stopping early only risks a second attempt.
+    for enough in (usually_enough, 2 * usually_enough, np.inf):
+        bins = _throw(shingles.take(unfinished), width, enough)[:, :n_coordinates]
+        result[unfinished] = bins
+        could_go_on = shingles.lengths[unfinished] * (_ROUNDS - 1) >= enough
+        unfinished = unfinished[could_go_on & (bins.max(axis=1) == _UNFILLED)]
+    short = np.flatnonzero(result.max(axis=1) == _UNFILLED)
+    own_permutations = (signatures(shingles.take(short), n_coordinates) >> 1) | 2**31
+    result[short] = np.minimum(result[short], own_permutations)
+    return result
+
+
 def are_similar(one: np.ndarray, others: Sequence[np.ndarray], min_percent: int) -> np.ndarray:
     """Test the Jaccard similarity of sorted sets, none of them empty, in exact integers."""
     sizes, values = np.array([len(other) for other in others]), np.concatenate(others)

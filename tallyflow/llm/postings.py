@@ -21,10 +21,6 @@ _PACKET_SCHEMA = "route long, shard long, keys binary, items binary"
 _LISTS_PER_SKIP = 16
 
 
-def _bucket_names(shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return shards.astype(np.uint64) << 32 | keys
-
-
 def _packets(keys: np.ndarray, items: np.ndarray, n_shards: int) -> Iterator[Columns]:
     """Bundle postings by the shard that the upper half of the key picks. The lower half travels.
 
@@ -63,10 +59,12 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for packets in groups_of(batches, ["route"]):
         keys = Ragged.of_bytes(packets["keys"])
         shards = np.repeat(packets["shard"].to_numpy(), keys.lengths // np.uint32().nbytes)
-        names = _bucket_names(shards, keys.values.view(np.uint32))
+        names = shards.astype(np.uint64) << 32 | keys.values.view(np.uint32)
         items = Ragged.of_bytes(packets["items"]).values.view(np.int64)
+        sizes = np.full(len(items), POSTINGS_AT_ONCE)
         if packets["route"][0].as_py() >= 0:
-            order = np.argsort(names)
+            # Within a shard the lower half tells keys apart, which leaves room to sort its index too.
+            order = np.sort(names << 32 | np.arange(len(names), dtype=np.uint64)).astype(np.uint32)
             opens = opens_run(names[order])
             shared = order[~(opens & np.append(opens[1:], True))]
             names, items = names[shared], items[shared]
@@ -74,15 +72,21 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             lists = Ragged(mix(items), run_bounds(names))
             is_short = lists.lengths < _LONG_LIST
             names = lists.spread(np.where(is_short, lists.sums(np.uint64), names[lists.starts]))
-        yield {"bucket": names.view(np.int64), "item": items}
+            sizes = lists.spread(lists.lengths)
+        postings = pa.table({"bucket": names.view(np.int64), "item": items, "size": sizes})
+        merged = postings.group_by(["bucket", "item"], use_threads=False)
+        merged = merged.aggregate([("size", "count"), ("size", "max")]).combine_chunks()
+        for batch in merged.to_batches():
+            yield dict(zip(("bucket", "item", "times", "rough_size"), batch.columns))
 
 
 def shared_buckets(items: DataFrame, keys_of: KeysOf, n_postings: int) -> DataFrame:
     """Post each ``item``, a unique number from 0 up, under its keys, and keep the shared lists.
 
-    Return ``bucket``, ``item`` and ``times``, the number of the item's keys that the bucket stands
-    for. Items that share a key always share its bucket. Once in some thousand postings, two keys
-    are taken for one, which adds a candidate and never loses one.
+    Return ``bucket``, ``item``, ``times`` (the number of the item's keys that the bucket stands for)
+    and ``rough_size``, which is large for a long list. Items that share a key always share its
+    bucket. Once in some thousand postings, two keys are taken for one, which adds a candidate and
+    never loses one.
 
     Nearly all keys are unique, so postings cross the network in packed arrays instead of one row
     each. ``n_postings`` only sizes the shards. ``items`` must be a stored table, so that a repeated
@@ -91,8 +95,9 @@ def shared_buckets(items: DataFrame, keys_of: KeysOf, n_postings: int) -> DataFr
     n_shards = max(2 * parallelism(items.sparkSession), -(-n_postings // POSTINGS_AT_ONCE))
     packets = map_partitions(items, partial(_post, keys_of, n_shards), _PACKET_SCHEMA)
     routed = packets.repartition("route").sortWithinPartitions("route")
-    shared = map_partitions(routed, _keep_shared, "bucket long, item long")
-    return shared.groupBy("bucket", "item").agg(F.count("*").cast("int").alias("times"))
+    schema = "bucket long, item long, times int, rough_size int"
+    shared = map_partitions(routed, _keep_shared, schema).groupBy("bucket", "item")
+    return shared.agg(F.sum("times").cast("int").alias("times"), F.max("rough_size").alias("rough_size"))
 
 
 class InvertedIndex:

@@ -19,6 +19,7 @@ step 3. That work is spread over all tasks, and yields no rows.
 
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -31,11 +32,21 @@ from tallyflow.llm.groups import with_group_values
 from tallyflow.llm.minhash import are_similar
 from tallyflow.llm.postings import InvertedIndex
 from tallyflow.llm.tables import Store
-from tallyflow.llm.tasks import Columns, groups_of, map_partitions, map_slices, slices
+from tallyflow.llm.tasks import (
+    SLICE_BYTES,
+    Columns,
+    groups_of,
+    key_bounds,
+    map_partitions,
+    map_slices,
+    slices,
+)
 from tallyflow.operators.joins import lookup
+from tallyflow.session import parallelism
 
 BLOCK_BYTES, BLOCK_ITEMS = 2**22, 256
 _TILE = ["group", "block", "lane"]
+_IN_CLAN, _STRAY, _VISITOR = range(3)
 
 
 class Similarity(Protocol):
@@ -56,11 +67,15 @@ def _ordered_buckets(postings: DataFrame, min_shared: int) -> DataFrame:
     def repeated(entry: Column) -> Column:
         return F.array_repeat(entry["bucket"], F.least(entry["times"], F.lit(min_shared)))
 
-    sized = with_group_values(postings, ["bucket"], ["item"], size=F.count("*"))
+    # If one key is enough, the prefix leaves nothing out, and items need not agree on the order.
+    if min_shared == 1:
+        sized = postings.withColumnRenamed("rough_size", "size")
+    else:
+        sized = with_group_values(postings, ["bucket"], ["item"], size=F.count("*"))
     entries = F.sort_array(F.collect_list(F.struct("size", "bucket", "times")))
     items = sized.groupBy("item").agg(
         F.flatten(F.transform(entries, repeated)).alias("buckets"),
-        F.sum(F.col("size") * F.col("times")).alias("weight"),
+        F.sum(F.col("size").cast("long") * F.col("times")).alias("weight"),
     )
     return items.where(F.size("buckets") >= min_shared)
 
@@ -106,19 +121,25 @@ def _dealt(load: str) -> Column:
 def _cut_blocks(placed: DataFrame) -> DataFrame:
     grouped = placed.withColumn("group", F.col("anchor") * 2 + F.col("in_clan").cast("long"))
     loaded = with_group_values(grouped, ["group"], ["item"], load=F.sum("cost"))
-    return loaded.withColumn("block", _dealt("load")).drop("salt", "anchor")
+    return loaded.withColumn("block", _dealt("load")).drop("salt")
 
 
 def _plan_visits(housed: DataFrame) -> DataFrame:
     """Return a row for each ``item`` and each ``group`` and ``block`` that it has to search."""
     posted = housed.withColumn("bucket", F.explode("prefix")).drop("prefix")
     hosts = posted.groupBy("bucket", F.struct("load", "group").alias("host")).agg(
-        F.min("block").alias("first"), F.max("block").alias("last"), F.count("*").alias("size")
+        F.min("block").alias("first"),
+        F.max("block").alias("last"),
+        F.count("*").alias("size"),
+        F.min("item").alias("holder"),
+        F.min("anchor").alias("their_anchor"),
     )
     at_home = F.col("host.group") == F.col("group")
     among_strays = at_home & ~F.col("in_clan") & (F.col("size") > 1)
     met = lookup(posted, hosts, ["bucket"], "inner")
     met = met.where((F.col("host") > F.struct("load", "group")) | among_strays)
+    # Nobody needs to meet their own anchor, or their own followers, again.
+    met = met.where("(size > 1 OR holder != anchor) AND their_anchor != item")
     last = F.when(at_home, F.col("block")).otherwise(F.col("last"))
     trips = met.groupBy("item", "cost", F.col("host.group").alias("group"))
     trips = trips.agg(F.sequence(F.min("first"), F.max(last)).alias("blocks"))
@@ -130,21 +151,19 @@ def _seat(housed: DataFrame, visits: DataFrame) -> DataFrame:
     visits = with_group_values(visits, ["group", "block"], ["item"], demand=F.sum("cost"))
     visitors = visits.withColumn("lane", _dealt("demand")).select(*_TILE, "item")
     residents = housed.join(visitors.select(*_TILE).distinct(), ["group", "block"])
-    return visitors.withColumn("is_visitor", F.lit(True)).unionByName(
-        residents.select(*_TILE, "item", "in_clan", F.lit(False).alias("is_visitor")),
-        allowMissingColumns=True,
-    )
+    role = F.when(F.col("in_clan"), _IN_CLAN).otherwise(_STRAY)
+    return visitors.withColumn("role", F.lit(_VISITOR)).union(residents.select(*_TILE, "item", role))
 
 
-def _search_tile(similarity: Similarity, tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+def _search_tile(
+    similarity: Similarity, roles: np.ndarray, items: list[int], buckets: Ragged, shingles: list
+) -> Iterator[tuple[int, int]]:
     """Link visitors to the block. The block's rows come first, and both parts are in item order."""
-    items, buckets = tile["item"].to_numpy(), Ragged.of_lists(tile["buckets"])
-    n_residents = tile["is_visitor"].false_count
-    shingles = [row for part in slices([tile]) for row in similarity.shingles(part["text"])]
+    n_residents = np.count_nonzero(roles != _VISITOR)
     set_of = cache(lambda row: sorted_set(shingles[row]))
     index = InvertedIndex(buckets.span(0, n_residents))
     residents = np.arange(n_residents)
-    component = residents * (not tile["in_clan"][0].as_py())
+    component = residents * (roles[0] == _STRAY)
     home_rows = {item: row for row, item in enumerate(items[:n_residents])}
 
     for visitor in range(n_residents, len(items)):
@@ -163,9 +182,14 @@ def _search_tile(similarity: Similarity, tile: pa.RecordBatch) -> Iterator[tuple
 
 
 def _search_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for tile in groups_of(batches, _TILE):
-        if links := list(_search_tile(similarity, tile)):
-            yield dict(zip("ab", np.array(links).T))
+    for tiles in groups_of(batches, _TILE, min_bytes=SLICE_BYTES):
+        roles, items = tiles["role"].to_numpy(), tiles["item"].to_pylist()
+        buckets, links = Ragged.of_lists(tiles["buckets"]), []
+        shingles = [row for part in slices([tiles]) for row in similarity.shingles(part["text"])]
+        for first, stop in pairwise(key_bounds(tiles, _TILE)):
+            tile = roles[first:stop], items[first:stop], buckets.span(first, stop), shingles[first:stop]
+            links += _search_tile(similarity, *tile)
+        yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
 
 def link_similar(
@@ -183,6 +207,8 @@ def link_similar(
     housed = store(_cut_blocks(placed))
     seats = _seat(housed, store(_plan_visits(housed)))
     tiles = seats.join(members.select("item", "buckets", "text"), "item")
-    tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_visitor", "item")
+    # Tiles take far more time than their size suggests, so their tasks must not be coalesced.
+    tiles = tiles.repartition(parallelism(texts.sparkSession), *_TILE)
+    tiles = tiles.sortWithinPartitions(*_TILE, "role", "item")
     found = map_partitions(tiles, partial(_search_tiles, similarity), "a long, b long")
     return found.union(placed.where("in_clan AND item != anchor").select("item", "anchor"))

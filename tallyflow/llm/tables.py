@@ -13,6 +13,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 _WHILE_WRITING = {
     "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     # Once a table is written, the shuffles that led to it are never read again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }

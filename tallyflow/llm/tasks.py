@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
@@ -70,18 +70,29 @@ def chunks_of(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Rec
         yield pa.concat_batches(parts)
 
 
-def groups_of(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches that are sorted by integer ``keys`` into one batch per key."""
+def key_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
+    """Return the bounds of the runs of rows that agree in the integer ``keys``."""
+    opens = np.any([opens_run(batch[key].to_numpy()) for key in keys], axis=0)
+    return [*np.flatnonzero(opens).tolist(), batch.num_rows]
 
-    def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
-        for batch in batches:
-            columns = [batch[key].to_numpy() for key in keys]
-            starts = np.flatnonzero(np.any([opens_run(column) for column in columns], axis=0))
-            for first, stop in pairwise([*starts, batch.num_rows]):
-                yield [column[first] for column in columns], batch.slice(first, stop - first)
 
-    for _, group in groupby(runs(), key=lambda run: run[0]):
-        yield pa.concat_batches([part for _, part in group])
+def groups_of(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], min_bytes: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by ``keys`` into whole groups, as few as have ``min_bytes``."""
+    parts, size, current = [], 0, None
+    for batch in batches:
+        columns, start = [batch[key].to_numpy() for key in keys], 0
+        bytes_before = bounds_of(_row_bytes(batch))
+        for first, stop in pairwise(key_bounds(batch, keys)):
+            key = [column[first] for column in columns]
+            if key != current and size >= min_bytes:
+                yield pa.concat_batches([*parts, batch.slice(start, first - start)])
+                parts, size, start = [], 0, first
+            current, size = key, size + bytes_before[stop] - bytes_before[first]
+        parts.append(batch.slice(start))
+    if size:
+        yield pa.concat_batches(parts)
 
 
 def map_partitions(

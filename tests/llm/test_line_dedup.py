@@ -1,6 +1,10 @@
+import numpy as np
 import pyarrow as pa
+import pytest
 
+from tallyflow.llm.arrays import Ragged
 from tallyflow.llm.line_dedup import LineSimilarity, deduplicate_lines, drop_repeated_lines
+from tallyflow.llm.minhash import fast_signatures
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -63,3 +67,13 @@ def test_the_bands_find_nearly_all_pairs_at_the_threshold_and_no_strangers():
     keys = LineSimilarity().keys(pa.record_batch({"text": lines}))
     assert (keys[::2] == keys[1::2]).any(axis=1).mean() > 0.997
     assert not (keys[:-2] == keys[2:]).any()
+
+
+@pytest.mark.parametrize("size", [5, 60, 300, 3000])
+def test_fast_signatures_estimate_the_similarity_whatever_else_is_in_the_batch(size):
+    sets = np.random.default_rng(size).integers(2**32, size=(600, size), dtype=np.uint32)
+    rows = [members[:length].tobytes() for members in sets for length in (size, size * 4 // 5)]
+    values = fast_signatures(Ragged.of_buffers(rows, np.uint32), 224)
+    shares = (values[::2] == values[1::2]).mean(axis=1)
+    assert abs(shares.mean() - 0.8) < 0.005 and shares.std() < 1.1 * np.sqrt(0.8 * 0.2 / 224)
+    assert np.array_equal(fast_signatures(Ragged.of_buffers([rows[0] * 9], np.uint32), 224), values[:1])
