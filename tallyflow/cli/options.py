@@ -167,7 +167,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(
         prog="tallyflow",
         description="Count and deliver JSON messages.",
-        epilog="@FILE reads further arguments, one per line, which keeps credentials off the shell.",
+        epilog="@FILE reads more arguments, one per line, which keeps credentials off the shell.",
         fromfile_prefix_chars="@",
     )
     parser.add_argument("--cores", type=int, help="run on this many local threads")

@@ -65,8 +65,9 @@ def object_array(text: Column, fields: str) -> Column:
 
 
 def read_exactly(text: Column, sql_type: str) -> Column:
-    """Parse into variants whose numbers :func:`write_exactly` can give back as they were written."""
-    return read_json(F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_NUMBER_TAG}$2"'), sql_type)
+    """Parse into variants whose numbers :func:`write_exactly` can give back as written."""
+    tagged = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    return read_json(tagged, sql_type)
 
 
 def _untagged(json_text: Column) -> Column:

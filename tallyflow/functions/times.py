@@ -18,7 +18,7 @@ _TIME_OF_DAY = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def time_of_reading() -> Column:
-    """Give ``arrived_at`` for a source that records none: the time at which a micro-batch starts."""
+    """Give ``arrived_at`` for a source that records none: the time when a micro-batch starts."""
     return F.current_timestamp().alias("arrived_at", metadata={_BY_OWN_CLOCK: True})
 
 

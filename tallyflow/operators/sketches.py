@@ -108,7 +108,8 @@ def counters_per_task(keys: DataFrame, size: int) -> DataFrame:
         counters, n_rows, taken_off = [], 0, 0
         for batch in batches:
             n_rows += batch.num_rows
-            sums = pa.Table.from_batches([batch, *counters]).group_by(names).aggregate([("n", "sum")])
+            together = pa.Table.from_batches([batch, *counters])
+            sums = together.group_by(names).aggregate([("n", "sum")])
             counts = sums["n_sum"]
             amount = counts.sort("descending")[size].as_py() if len(counts) > size else 0
             lowered = [*sums.select(names).columns, pc.subtract(counts, amount)]
@@ -117,7 +118,8 @@ def counters_per_task(keys: DataFrame, size: int) -> DataFrame:
         if n_rows:
             entries = [row for part in counters for row in part.to_pylist()]
             entries = pa.array([entries], pa.list_(pa.struct(batch.schema)))
-            yield pa.record_batch({"counters": entries, "n_rows": [n_rows], "taken_off": [taken_off]})
+            totals = {"n_rows": [n_rows], "taken_off": [taken_off]}
+            yield pa.record_batch({"counters": entries, **totals})
 
     ones = keys.withColumn("n", F.lit(1).cast("long"))
     schema = f"counters array<{ones.schema.simpleString()}>, n_rows long, taken_off long"

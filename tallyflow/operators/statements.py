@@ -91,10 +91,13 @@ def _as_lateral(query: str, rows: DataFrame, group: str, view: str, row_by_row:
         rows.sparkSession.catalog.dropTempView(source)
 
 
-def _chunk_by_chunk(query: str, rows: DataFrame, group: str, view: str, folder: Folder) -> DataFrame:
-    """File the rows by group, so that each group's plan reads only its own, and store each chunk."""
+def _chunk_by_chunk(
+    query: str, rows: DataFrame, group: str, view: str, folder: Folder
+) -> DataFrame:
+    """File the rows by group, so that a group's plan reads only its own, and store each chunk."""
     spark, filed = rows.sparkSession, folder / "rows"
-    rows.dropna(subset=[group]).hint("rebalance", group).write.parquet(filed.path, partitionBy=group)
+    gathered = rows.dropna(subset=[group]).hint("rebalance", group)
+    gathered.write.parquet(filed.path, partitionBy=group)
     schema = rows.drop(group).schema
 
     def result_for(value: str | None, own_rows: DataFrame) -> DataFrame:
@@ -103,9 +106,8 @@ def _chunk_by_chunk(query: str, rows: DataFrame, group: str, view: str, folder:
 
     results = AppendLog(folder / "results", result_for(None, no_rows(spark, schema)).schema)
     for number, names in enumerate(batched(filed.names(), GROUPS_PER_PLAN)):
-        plans = (
-            result_for(name.partition("=")[2], spark.read.schema(schema).parquet((filed / name).path))
-            for name in names
-        )
+        values = (name.partition("=")[2] for name in names)
+        tables = (spark.read.schema(schema).parquet((filed / name).path) for name in names)
+        plans = map(result_for, values, tables)
         results.append(reduce(DataFrame.union, plans), str(number))
     return results.read()

@@ -30,7 +30,8 @@ def _is_message() -> Column:
 
 def _extents(entries: DataFrame) -> dict[str, list[int]]:
     """Give the first and last arrival, in microseconds, of the ``messages`` and ``warnings``."""
-    side, instant = F.when(_is_message(), "messages").otherwise("warnings"), F.unix_micros("arrived_at")
+    side = F.when(_is_message(), "messages").otherwise("warnings")
+    instant = F.unix_micros("arrived_at")
     extents = entries.groupBy(side).agg(F.min(instant), F.max(instant)).dropna()
     return {name: extent for name, *extent in extents.collect()}
 
@@ -76,8 +77,10 @@ class WarningMatcher:
                     self._written[batch.label] = folder
             if "messages" in new:
                 first, last = new["messages"]
-                needed = [name for name, (a, b) in extents.items() if a <= last and b >= first - reach]
-                matches = count_preceding(messages, self._warnings.read(needed), KEY, self._look_back)
+                warnings = self._warnings.read(
+                    [name for name, (a, b) in extents.items() if a <= last and b >= first - reach]
+                )
+                matches = count_preceding(messages, warnings, KEY, self._look_back)
                 self._matches.append(matches, batch.label)
 
             clocks = notes.get("clocks", {})

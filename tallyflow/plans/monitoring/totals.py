@@ -148,7 +148,8 @@ class DistinctMessageTotals:
 
     def __init__(self, records: DataFrame, output: Folder, checkpoint: Folder):
         self._table = KeyedTable(output, f"{TOTALS_SCHEMA}, times_raw bigint", add_up(KEY))
-        self._relay = Relay(checkpoint, f"digest binary, n bigint, keys array<struct<{KEY_SCHEMA}>>")
+        schema = f"digest binary, n bigint, keys array<struct<{KEY_SCHEMA}>>"
+        self._relay = Relay(checkpoint, schema)
         copies = with_running_sums(self._relay.stream(), ["digest"], "copies_ever")
         follower = self._relay.follower(copies, self._count, "update")
         self.stage = Stage(records, self._identify, checkpoint, follower=follower)

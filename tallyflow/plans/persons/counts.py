@@ -54,7 +54,9 @@ def sliding_counts(
 def sliding_distinct(lines: DataFrame, output: Folder, checkpoint: Folder) -> WindowCounts:
     """Count the persons of each sliding minute and estimate its distinct names as ``n_names``."""
     n_names = Mergeable(
-        "n_names", distinct_summary("name"), lambda name: F.hll_sketch_estimate(F.hll_union_agg(name))
+        "n_names",
+        part=distinct_summary("name"),
+        merge=lambda name: F.hll_sketch_estimate(F.hll_union_agg(name)),
     )
     return WindowCounts(
         names_in(lines), [], output, checkpoint, WINDOW_SECONDS, SLIDE_SECONDS, [n_names]

@@ -80,8 +80,8 @@ def new_events_stage(
         with cached(batch.rows):
             sound = batch.rows.where("debut IS NULL")
             places = batch.rows.where("debut IS NOT NULL").select("debut.*")
-            chosen = stack(sound.join(places, _SOURCE, "left_semi"), sound.where("event_id IS NULL"))
-            topics.publish(chosen, batch.label, _FILE_ORDER)
+            new = sound.join(places, _SOURCE, "left_semi")
+            topics.publish(stack(new, sound.where("event_id IS NULL")), batch.label, _FILE_ORDER)
 
     events = relay.stream()
     debut = F.min(F.struct(*_FILE_ORDER)).alias("debut")

@@ -69,7 +69,7 @@ class AppendLog:
             paths = [self.batch_folder(label).path for label in held]
         if not paths:
             return no_rows(spark, self.schema)
-        layout = {"basePath": self.folder.path} if self._partition_by else {"recursiveFileLookup": True}
+        layout = {"basePath": self.folder.path, "recursiveFileLookup": not self._partition_by}
         rows = spark.read.load(paths, self._format, self.schema, **layout)
         return self._as_written(rows).select(*self.schema.names)
 

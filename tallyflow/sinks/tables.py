@@ -102,7 +102,8 @@ class KeyedTable:
                 snapshot, bundles, loose = [version], [], []
             elif version.label.startswith(_BUNDLE):
                 start = int(version.label.removeprefix(_BUNDLE))
-                bundles, loose = [*(older for older in bundles if older.number < start), version], []
+                untouched = [older for older in bundles if older.number < start]
+                bundles, loose = [*untouched, version], []
             else:
                 loose.append(version)
         return snapshot, bundles, loose
@@ -122,15 +123,18 @@ class KeyedTable:
         if len(loose) >= self._fold_every:
             folded = self._fold(snapshot, bundles, loose)
             # What was just folded stays for readers that have begun, and to recognise a replay.
-            self._versions.keep_only({kept.number for kept in [*snapshot, *bundles, *loose, folded]})
+            kept = [*snapshot, *bundles, *loose, folded]
+            self._versions.keep_only({version.number for version in kept})
 
-    def _fold(self, snapshot: list[Version], bundles: list[Version], loose: list[Version]) -> Version:
+    def _fold(
+        self, snapshot: list[Version], bundles: list[Version], loose: list[Version]
+    ) -> Version:
         def size(versions: list[Version]) -> int:
             return sum(version.folder.size() for version in versions)
 
         if 2 * size(bundles + loose) >= size(snapshot):
             return self._versions.add(_SNAPSHOT, self.read())
-        # Taking in only bundles of like size keeps their number, and each row's rewrites, logarithmic.
+        # Larger bundles are left alone, so a row is rewritten only a few times.
         while bundles and size(bundles[-1:]) <= 2 * size(loose):
             bundles, loose = bundles[:-1], bundles[-1:] + loose
         bundle = self._changes(loose).hint("rebalance")
@@ -147,7 +151,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         snapshot, bundles, loose = self._current()
-        table = snapshot[0].read(self.schema) if snapshot else no_rows(self.folder.spark, self.schema)
+        spark = self.folder.spark
+        table = snapshot[0].read(self.schema) if snapshot else no_rows(spark, self.schema)
         if not bundles and not loose:
             return table
         return conform(self._merge(table, self._changes(bundles + loose)), self.schema)

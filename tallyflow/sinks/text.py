@@ -100,7 +100,7 @@ class TextArchive:
         return self._log.read([*batches, *merged_files]).select(hour_start, "line")
 
     def compact(self, target_bytes: int) -> None:
-        """Merge new batches, and merged files that are still small, into files near ``target_bytes``.
+        """Merge new batches, and merged files that are still small, to files near ``target_bytes``.
 
         Replaced files that this object wrote are deleted. Those of other runs are no longer read;
         :meth:`superseded` lists them for whoever manages the storage.
@@ -159,7 +159,8 @@ class TextArchive:
         merged = self._log.batch_folder(label)
         lines = _with_marks(self._spread_over_files(self._log.read(replaced), file_counts))
         with merged.publishing() as draft:
-            lines.write.save(draft.path, "text", "append", self._log.schema.names[1:], compression=_CODEC)
+            partitions = self._log.schema.names[1:]
+            lines.write.save(draft.path, "text", "append", partitions, compression=_CODEC)
             dates = [(draft / name).path for name in draft.names()]
             files = self._spark.read.load(dates, "binaryFile", basePath=draft.path)
             name = F.substr("path", F.lit(len(draft.qualified_path) + 2))
@@ -179,7 +180,8 @@ class TextArchive:
         # The plan has one row for each hour that is being merged.
         plan = F.broadcast(self._spark.createDataFrame(plan))
         file_no = F.col("first") + F.pmod(F.hash(F.monotonically_increasing_id()), "count")
-        dealt = lines.join(plan, _hour_no() == plan.hour_no).withColumn("file_no", file_no.cast("int"))
+        dealt = lines.join(plan, _hour_no() == plan.hour_no)
+        dealt = dealt.withColumn("file_no", file_no.cast("int"))
         return dealt.repartitionById(firsts[-1], "file_no").select(*lines.columns)
 
     def _compressed_share(self, files: DataFrame) -> float:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import threading
 import time
 from collections.abc import Callable, Iterator
@@ -215,7 +216,8 @@ def run_live(*stages: Stage, interval_seconds: float, stop: threading.Event) ->
     try:
         for first in stages:
             for stage in first.with_followers():
-                pause = interval_seconds if stage is first else min(interval_seconds, _FOLLOWER_SECONDS)
+                # A follower looks more often, so that it adds little delay to its stage.
+                pause = min(interval_seconds, math.inf if stage is first else _FOLLOWER_SECONDS)
                 running.append(_LiveStage(stage, pause))
                 logger.info("started the stage that saves to %s", stage.checkpoint.path)
         while all(live.query.isActive for live in running) and not stop.wait(_POLL_SECONDS):

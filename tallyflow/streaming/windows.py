@@ -134,7 +134,9 @@ class Sessions:
     def read(self) -> DataFrame:
         """Return all sessions, ended or open, late rows included. The stage should be at rest."""
         sessions, late = stack(self.ended(), self.open()), self.late()
-        return sessions if late.isEmpty() else self._joined_up(stack(sessions, self._sessions(late)))
+        if late.isEmpty():
+            return sessions
+        return self._joined_up(stack(sessions, self._sessions(late)))
 
     def _joined_up(self, sessions: DataFrame) -> DataFrame:
         """Merge sessions that touch. A key has at most two per gap, however many rows it has."""

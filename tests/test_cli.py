@@ -105,7 +105,11 @@ def test_kafka_options_reach_the_reader_and_the_writer(run, work, monkeypatch):
     write_input(work, "[{}]")
     # The login is made up for the test.
     given = "--kafka k:1 --kafka-option kafka.acks=1 --kafka-option kafka.sasl.jaas.config=user=me"
-    wanted = {"kafka.bootstrap.servers": "k:1", "kafka.acks": "1", "kafka.sasl.jaas.config": "user=me"}
+    wanted = {
+        "kafka.bootstrap.servers": "k:1",
+        "kafka.acks": "1",
+        "kafka.sasl.jaas.config": "user=me",
+    }
     for side, command in {
         DataStreamReader: "word-counts {folders}",
         DataFrameWriter: "replay-files --input {work}/in --output {work}/out --on-error drop",
@@ -130,7 +134,7 @@ def test_sliding_counts_resume_and_show_a_preview_beside_them(run, work, capsys)
 def test_word_counts_read_nothing_twice(run, spark, tables, work):
     for _ in range(2):
         run("word-counts {tables} {folders}")
-    counts = spark.read.parquet(f"{work.path}/out").selectExpr("window_end AS batch_end", "word", "n")
+    counts = spark.read.parquet(f"{work.path}/out").drop("batch").toDF("batch_end", "word", "n")
     assert_matches_sql(counts, WORD_COUNTS_PER_BATCH_SQL, tables)
 
 
@@ -140,7 +144,8 @@ def test_upserts_go_into_a_table_that_the_caller_keeps(run, spark, tables, work)
         shutil.copy(Path(tables, "students.parquet"), stored)
         run(f"upsert-students --tables {stored} {{folders}} --student-table {{work}}/kept")
     run("students {work}/kept --output {work}/flat")
-    assert_matches_sql(spark.read.parquet(f"{work.path}/flat"), STUDENT_UPSERT_AND_SELECT_SQL, tables)
+    flat = spark.read.parquet(f"{work.path}/flat")
+    assert_matches_sql(flat, STUDENT_UPSERT_AND_SELECT_SQL, tables)
 
 
 def test_persons_are_appended_to_a_database(run, spark, work):

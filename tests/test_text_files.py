@@ -35,7 +35,8 @@ def test_compaction_keeps_every_line_in_its_hour_and_removes_its_own_small_files
 
 
 def test_byte_order_marks_are_kept_whichever_line_opens_a_file(spark, work):
-    values = ["\ufeff1", "\ufeff1", "\ufeff\ufeffb", "\ufeff", "\ufeffc\r\nd\r\ufeffe\r", "f\n\ufeffg"]
+    shapes = ["^1", "^1", "^^b", "^", "^c\r\nd\r^e\r", "f\n^g"]
+    values = [shape.replace("^", "\ufeff") for shape in shapes]
     lines = [line for value in values for line in f"{value}\n".splitlines()]
     batch = frame(spark, LINES, [(value, at(0)) for value in values])
     archive, log = TextArchive(work / "archive"), TextLog(work / "log")
