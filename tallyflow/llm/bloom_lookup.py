@@ -67,7 +67,7 @@ class Table:
         )
 
     def peel(self) -> tuple[list[int], list[int]] | None:
-        """Return the digests that were added and those subtracted, or None if peeling gets stuck."""
+        """Return the digests that were added and those subtracted, or None if peeling sticks."""
         counts, sums, width = self.counts.copy(), self.sums.copy(), self.width
         found = {_PLUS_ONE: [], _MINUS_ONE: []}
         pending = [cell for cell, entries in enumerate(sums) if entries]
@@ -119,8 +119,9 @@ class Sketch:
         raw = base64.b64decode(cells, validate=True)
         n_cells = len(raw) // (_SUM_BYTES + 1)
         starts = range(n_cells, len(raw), _SUM_BYTES)
-        table = Table(list(raw[:n_cells]), [int.from_bytes(raw[i : i + _SUM_BYTES]) for i in starts])
-        is_regular = table.width.bit_count() == 1 and len(table.sums) == n_cells == ROWS * table.width
+        sums = [int.from_bytes(raw[start : start + _SUM_BYTES]) for start in starts]
+        table = Table(list(raw[:n_cells]), sums)
+        is_regular = table.width.bit_count() == 1 and len(sums) == n_cells == ROWS * table.width
         content = table.peel() if name == _FORMAT and is_regular else None
         if content is None or str(sketch := cls.of(set(content[0]))) != text:
             raise ValueError(f"not a sketch of {size} digests")

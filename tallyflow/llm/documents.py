@@ -35,7 +35,7 @@ def _carried_names(docs: DataFrame) -> list[str]:
 
 
 def carrying(docs: DataFrame) -> DataFrame:
-    """Rename all columns but ``doc_id`` and ``text``, so that none clashes with a working column."""
+    """Rename all columns but ``doc_id`` and ``text``, so that none clashes with a working one."""
     return docs.toDF(*_carried_names(docs))
 
 

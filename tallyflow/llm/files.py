@@ -27,9 +27,13 @@ def creating(path: str) -> Iterator[pa.NativeFile]:
     """Write a hidden file that takes the name ``path`` once it is complete.
 
     A task that dies leaves nothing that readers see, and the task that repeats it starts afresh.
+    All attempts must write the same content, because the first to finish counts.
     """
     system, name = _locate(path)
     draft = f"{name.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
-    system.move(draft, name)
+    if system.get_file_info(name).type == fs.FileType.NotFound:
+        system.move(draft, name)
+    else:
+        system.delete_file(draft)

@@ -59,8 +59,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def compare_fingerprints(rows: DataFrame, old: str, new: str) -> DataFrame:
     """Compare the stored fingerprints in two columns. A null one stands for an empty text.
 
-    Return ``doc_id``, the digests of the paragraphs ``removed`` and ``added``, the ``attempts`` that
-    peeling took, and ``likeness``: shared paragraphs over all paragraphs, or 1 if there are none.
+    Return ``doc_id``, the digests of the paragraphs ``removed`` and ``added``, the ``attempts`` at
+    peeling, and ``likeness``: shared paragraphs over all paragraphs, or 1 if there are none.
     """
 
     def compare(batch: pa.RecordBatch) -> Columns:
@@ -87,7 +87,9 @@ def compare_versions(
         columns = {"fingerprint": list(map(str, olds))}
         for name in versions:
             pairs = zip(olds, map(_sketch, batch[name].to_pylist()))
-            columns[name] = [{"fingerprint": str(new), **_difference(old, new)} for old, new in pairs]
+            columns[name] = [
+                {"fingerprint": str(new), **_difference(old, new)} for old, new in pairs
+            ]
         return columns
 
     schema = StructType([*docs.select(*keep).schema]).add("fingerprint", "string")

@@ -52,14 +52,15 @@ class LineSimilarity:
 
 def _distinct_lines(rows: DataFrame) -> DataFrame:
     """Number the distinct lines with a word as ``item``, each with its ``first`` occurrence."""
-    lines = rows.select("place", F.posexplode(F.split(readable("text"), "\n")).alias("line_no", "text"))
+    each_line = F.posexplode(F.split(readable("text"), "\n")).alias("line_no", "text")
+    lines = rows.select("place", each_line)
     firsts = lines.where(F.col("text").rlike(WORD_PATTERN)).groupBy("text")
     firsts = firsts.agg(F.min(F.struct("place.*", "line_no")).alias("first"))
     return firsts.withColumn("item", F.monotonically_increasing_id())
 
 
 def _surviving_lines(rows: DataFrame, similarity: LineSimilarity, store: Store) -> DataFrame:
-    """Return for each ``row_no`` that keeps any line with a word the numbers of those ``survivors``."""
+    """Give each ``row_no`` that keeps any lines with a word their numbers, as ``survivors``."""
     lines = store(_distinct_lines(rows))
     texts, places = lines.drop("first"), lines.drop("text")
     postings = store(shared_buckets(texts, similarity.keys, lines.count() * similarity.bands))
@@ -79,8 +80,8 @@ def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     survivors = F.coalesce("survivors", F.array())
 
     def rewrite(lines: Column) -> Column:
-        blank = F.array_compact(F.transform(lines, lambda line, i: F.when(~line.rlike(WORD_PATTERN), i)))
-        return let(blank, lambda blank: outcome(lines, blank))
+        if_blank = F.transform(lines, lambda line, i: F.when(~line.rlike(WORD_PATTERN), i))
+        return let(F.array_compact(if_blank), lambda blank: outcome(lines, blank))
 
     def outcome(lines: Column, blank: Column) -> Column:
         staying = F.transform(F.sort_array(F.concat(survivors, blank)), lambda i: lines[i])
@@ -107,7 +108,9 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
     return rewritten.select("doc_id", "text", "n_lines", "n_removed")
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
+) -> DataFrame:
     """Like :func:`deduplicate_lines`, with all columns. A document that loses every line goes."""
     rewritten = _rewritten(carrying(docs), similarity)
     return restored(rewritten.where("n_removed = 0 OR n_removed < n_lines"), docs)

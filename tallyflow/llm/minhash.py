@@ -82,7 +82,7 @@ def signatures(shingles: Ragged, n_coordinates: int) -> np.ndarray:
 
 
 def _throw(rows: Ragged, width: int, enough: float) -> np.ndarray:
-    """Play the rounds for rows in ascending length, each only until it has had ``enough`` throws."""
+    """Play the rounds for rows in ascending length, each until it has had ``enough`` throws."""
     bins = np.full(len(rows) * width, _UNFILLED, np.uint32)
     own_bins = rows.spread(np.arange(0, len(bins), width, dtype=np.uint32))
     bin_shift = 33 - width.bit_length()
@@ -99,10 +99,10 @@ def _throw(rows: Ragged, width: int, enough: float) -> np.ndarray:
 def fast_signatures(shingles: Ragged, n_coordinates: int) -> np.ndarray:
     """Return MinHash signatures of 32-bit shingles without a pass over them for each coordinate.
 
-    Each round throws every shingle into one of the coordinates, which keeps the minimum of the first
-    round that reached it. Two rows agree in a coordinate with a probability equal to their Jaccard
-    similarity, and vary no more than with independent permutations (Dahlgaard, Knudsen and Thorup,
-    FOCS 2017). Coordinates that all rounds miss, in short rows, get a permutation of their own.
+    Each round throws every shingle into one of the coordinates, which keeps the minimum of the
+    first round that reached it. Two rows agree in a coordinate with a probability equal to their
+    Jaccard similarity, and vary no more than with independent permutations (Dahlgaard, Knudsen and
+    Thorup, FOCS 2017). Coordinates that all rounds miss get a permutation of their own.
     """
     width = 1 << (n_coordinates - 1).bit_length()
     usually_enough = round(width * (np.log(width) + 1))

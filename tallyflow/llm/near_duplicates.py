@@ -70,10 +70,11 @@ class DocumentSimilarity:
 def _group(rows: DataFrame, similarity: DocumentSimilarity, store: Store) -> DataFrame:
     """Give each stored, numbered row the ``first`` place and the ``size`` of its component."""
     texts = rows.select(F.col("row_no").alias("item"), "place", readable("text").alias("text"))
-    schema = f"place {rows.schema['place'].dataType.simpleString()}, n_shingles long"
-    profiles = store(map_slices(texts, similarity.profile, f"{schema}, digest binary, signature binary"))
-    sets = profiles.where("n_shingles > 0").groupBy("digest")
-    sets = store(sets.agg(F.min("place.row_no").alias("item"), F.first("signature").alias("signature")))
+    place = rows.schema["place"].dataType.simpleString()
+    schema = f"place {place}, n_shingles long, digest binary, signature binary"
+    profiles = store(map_slices(texts, similarity.profile, schema))
+    one_of_equals = F.min("place.row_no").alias("item"), F.first("signature").alias("signature")
+    sets = store(profiles.where("n_shingles > 0").groupBy("digest").agg(*one_of_equals))
 
     n_postings = sets.count() * similarity.coordinates
     postings = store(shared_buckets(sets.drop("digest"), similarity.keys, n_postings))
@@ -92,7 +93,7 @@ def find_near_duplicates(
     """Return ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``component_size`` per row.
 
     A component holds the documents that chains of near duplicates connect. Its id is their smallest
-    ``doc_id``, or null if none has one, and ``kept`` says that this is the row's own id, so repeated
+    ``doc_id``, or null if none has one. ``kept`` says that this is the row's own id, so repeated
     rows get the same answer. A text without words, or a null one, is linked with nothing. Rows that
     share an id are linked only if their texts are.
     """

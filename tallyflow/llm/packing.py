@@ -73,15 +73,17 @@ def _ranked(pieces: DataFrame) -> DataFrame:
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Give each row, which has a ``length`` from 1 to ``capacity``, a ``sequence_id`` and ``offset``.
+    """Give rows with a ``length`` from 1 to ``capacity`` their ``sequence_id`` and ``offset``.
 
     Sequences are numbered from 0, filled from offset 0 without gaps, and as few as
     :func:`plan_packing` can make them. Other columns are kept, but earlier ones of these two names
     are replaced. Pieces of equal length take their places in the order of a hash of the row.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    rows = pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece"))
-    rows = stored(salted(rows.withColumn("draw", F.xxhash64("piece")), ["draw"]))
+    names = [f"carried_{number}" for number in range(len(pieces.columns))]
+    rows = pieces.select("*", F.col("length").cast("long")).toDF(*names, "length")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    rows = stored(salted(rows.withColumn("draw", F.xxhash64(*hashable)), ["draw"]))
 
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(fitting).count().collect())
@@ -94,10 +96,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     placed = _ranked(rows).join(plan, "length").where("first_rank <= rank AND rank < end_rank")
     return placed.selectExpr(
-        "piece.*",
-        "first_sequence + (rank - first_rank) DIV each AS sequence_id",
-        "first_offset + (rank - first_rank) % each * length AS offset",
-    )
+        *names,
+        "first_sequence + (rank - first_rank) DIV each",
+        "first_offset + (rank - first_rank) % each * length",
+    ).toDF(*pieces.columns, "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def _dearest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int)
 
 
 class _Basis:
-    """One configuration per size, used in amounts that meet the demand exactly (the simplex method)."""
+    """A simplex basis: one configuration per size, in amounts that meet the demand exactly."""
 
     def __init__(self, demand: np.ndarray):
         self.configurations = np.identity(len(demand), int)
@@ -103,7 +103,7 @@ class _Basis:
 
 
 def _solve(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> _Basis:
-    """Minimise the sequences by column generation (Gilmore and Gomory, 1961) from a greedy start."""
+    """Start greedily, then save sequences by column generation (Gilmore and Gomory, 1961)."""
     basis, unmet = _Basis(demand), np.ones(len(sizes), bool)
     while unmet.any():
         greedy, room = np.zeros(len(sizes), int), capacity

@@ -129,7 +129,7 @@ class PieceModel:
         return _Lattice(first_edge, last_edge, edges.values, probability)
 
     def sample(self, texts: Ragged, seeds: np.ndarray, alpha: float) -> Ragged:
-        """Draw a segmentation of each text, in proportion to its probability to the power ``alpha``.
+        """Draw each text's segmentation in proportion to its probability to the power ``alpha``.
 
         Each choice depends only on the text's seed and the place in the text, not on the batch.
         """

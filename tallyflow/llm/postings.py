@@ -63,7 +63,7 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         items = Ragged.of_bytes(packets["items"]).values.view(np.int64)
         sizes = np.full(len(items), POSTINGS_AT_ONCE)
         if packets["route"][0].as_py() >= 0:
-            # Within a shard the lower half tells keys apart, which leaves room to sort its index too.
+            # In a shard the lower half tells keys apart, which leaves room to sort the index along.
             order = np.sort(names << 32 | np.arange(len(names), dtype=np.uint64)).astype(np.uint32)
             opens = opens_run(names[order])
             shared = order[~(opens & np.append(opens[1:], True))]
@@ -83,7 +83,7 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def shared_buckets(items: DataFrame, keys_of: KeysOf, n_postings: int) -> DataFrame:
     """Post each ``item``, a unique number from 0 up, under its keys, and keep the shared lists.
 
-    Return ``bucket``, ``item``, ``times`` (the number of the item's keys that the bucket stands for)
+    Return ``bucket``, ``item``, ``times`` (how many of the item's keys the bucket stands for)
     and ``rough_size``, which is large for a long list. Items that share a key always share its
     bucket. Once in some thousand postings, two keys are taken for one, which adds a candidate and
     never loses one.
@@ -97,7 +97,9 @@ def shared_buckets(items: DataFrame, keys_of: KeysOf, n_postings: int) -> DataFr
     routed = packets.repartition("route").sortWithinPartitions("route")
     schema = "bucket long, item long, times int, rough_size int"
     shared = map_partitions(routed, _keep_shared, schema).groupBy("bucket", "item")
-    return shared.agg(F.sum("times").cast("int").alias("times"), F.max("rough_size").alias("rough_size"))
+    return shared.agg(
+        F.sum("times").cast("int").alias("times"), F.max("rough_size").alias("rough_size")
+    )
 
 
 class InvertedIndex:

@@ -27,7 +27,7 @@ def _encode(batch: pa.RecordBatch) -> Columns:
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, max_documents: int, seed: int) -> DataFrame:
-    """Draw labelled ids by hash, and return their distinct texts with a ``draw`` and a ``label``."""
+    """Draw labelled ids by hash, and return their distinct texts with ``draw`` and ``label``."""
     draw = F.xxhash64(F.lit(seed), "doc_id")
     chosen = (
         labels.where(F.col("label").isin(0, 1))
@@ -89,8 +89,8 @@ def _with_scores(rows: DataFrame, model: AttentionModel, kept: StructType) -> Da
 def score_documents(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """Return ``doc_id``, ``score``, ``n_passages`` and ``top_attention`` for every row.
 
-    The score, from 0 to 1, depends on the text alone. ``top_attention`` is the weight of the passage
-    that counted most. A null or empty text is scored as one empty passage. Nothing is shuffled.
+    The score, from 0 to 1, depends on the text alone. ``top_attention`` is the highest weight that
+    a passage got. A null or empty text is scored as one empty passage. Nothing is shuffled.
     """
     rows = texts(docs)
     return _with_scores(rows, model, rows.select("doc_id").schema)

@@ -10,7 +10,8 @@ from tallyflow.llm.near_duplicates import DocumentSimilarity, find_near_duplicat
 from tallyflow.llm.packing import cut_pieces, pack
 from tallyflow.llm.piece_sampling import sample_pieces
 from tallyflow.llm.quality_classifier import fit_classifier, score_documents
-from tallyflow.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
+from tallyflow.llm.quality_rules import BASE_POLICY, ablations, apply_policy, build_ledger
+from tallyflow.llm.tables import stored
 from tallyflow.llm.token_counts import count_tokens
 from tallyflow.llm.token_files import read_token_files, write_token_files
 from tallyflow.llm.tokenizing import vocabulary_path
@@ -52,8 +53,8 @@ def token_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quality_ledger(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure each document, and give the verdicts of the base and the standard policy."""
-    judged = apply_policy(build_ledger(_documents(spark, tables)))
+    """Store a ledger of all documents, and give the verdicts of the base and standard policies."""
+    judged = apply_policy(stored(build_ledger(_documents(spark, tables))))
     return _leading(
         judged.withColumn("base_failed", ~BASE_POLICY.keeps()),
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
@@ -61,6 +62,11 @@ def quality_ledger(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(spark: SparkSession, tables: str) -> DataFrame:
+    """Show for each policy how many documents and words each rule costs, or would cost."""
+    return ablations(build_ledger(_documents(spark, tables)))
+
+
 def sampled_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Draw a SentencePiece segmentation of each document, and check that it decodes to the text."""
     return sample_pieces(_documents(spark, tables), vocabulary_path(PIECE_MODEL))
@@ -95,7 +101,7 @@ def token_file_contents(spark: SparkSession, tables: str) -> DataFrame:
 def training_pieces(docs: DataFrame) -> DataFrame:
     """Encode ``docs`` and cut them into pieces that fit a sequence, each with ``ids_crc32``."""
     pieces = cut_pieces(docs, vocabulary_path(TRAINING_VOCABULARY), END_ID, SEQUENCE_TOKENS)
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:

@@ -62,7 +62,7 @@ class Similarity(Protocol):
 
 
 def _ordered_buckets(postings: DataFrame, min_shared: int) -> DataFrame:
-    """Give each item that has enough shared keys its ``buckets``, rarest first, and a ``weight``."""
+    """Give each item with enough shared keys its ``buckets``, rarest first, and a ``weight``."""
 
     def repeated(entry: Column) -> Column:
         return F.array_repeat(entry["bucket"], F.least(entry["times"], F.lit(min_shared)))
@@ -81,13 +81,15 @@ def _ordered_buckets(postings: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _choose_anchors(listed: DataFrame, min_shared: int) -> DataFrame:
-    """Give each item that shares a prefix bucket its ``anchor``, and those buckets as ``prefix``."""
+    """Give items that share prefix buckets an ``anchor``, and those buckets as ``prefix``."""
     prefix = F.array_distinct(F.slice("buckets", 1, F.size("buckets") - min_shared + 1))
     posted = listed.select("item", "weight", F.explode(prefix).alias("bucket"))
     best = F.max(F.struct("weight", "item"))
     met = with_group_values(posted, ["bucket"], ["item"], best=best, size=F.count("*"))
     anchored = met.where("size > 1").groupBy("item")
-    return anchored.agg(F.max("best")["item"].alias("anchor"), F.collect_list("bucket").alias("prefix"))
+    return anchored.agg(
+        F.max("best")["item"].alias("anchor"), F.collect_list("bucket").alias("prefix")
+    )
 
 
 def _match_anchor(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
@@ -106,7 +108,8 @@ def _meet_anchors(members: DataFrame, similarity: Similarity) -> DataFrame:
     anchors = members.select("item", "text", "buckets").toDF("anchor", "anchor_text", "theirs")
     shared = F.size(F.filter("buckets", lambda bucket: F.array_contains("theirs", bucket)))
     pairs = lookup(members.where("item != anchor"), anchors, ["anchor"], "inner")
-    pairs = pairs.withColumn("is_candidate", shared >= similarity.min_shared).drop("buckets", "theirs")
+    pairs = pairs.withColumn("is_candidate", shared >= similarity.min_shared)
+    pairs = pairs.drop("buckets", "theirs")
     schema = "item long, anchor long, prefix array<long>, cost long, in_clan boolean"
     followers = map_slices(pairs, partial(_match_anchor, similarity), schema)
     leaders = members.where("item = anchor").withColumn("in_clan", F.lit(True))
@@ -152,7 +155,8 @@ def _seat(housed: DataFrame, visits: DataFrame) -> DataFrame:
     visitors = visits.withColumn("lane", _dealt("demand")).select(*_TILE, "item")
     residents = housed.join(visitors.select(*_TILE).distinct(), ["group", "block"])
     role = F.when(F.col("in_clan"), _IN_CLAN).otherwise(_STRAY)
-    return visitors.withColumn("role", F.lit(_VISITOR)).union(residents.select(*_TILE, "item", role))
+    visitors = visitors.withColumn("role", F.lit(_VISITOR))
+    return visitors.union(residents.select(*_TILE, "item", role))
 
 
 def _search_tile(
@@ -187,7 +191,8 @@ def _search_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
         buckets, links = Ragged.of_lists(tiles["buckets"]), []
         shingles = [row for part in slices([tiles]) for row in similarity.shingles(part["text"])]
         for first, stop in pairwise(key_bounds(tiles, _TILE)):
-            tile = roles[first:stop], items[first:stop], buckets.span(first, stop), shingles[first:stop]
+            rows = slice(first, stop)
+            tile = roles[rows], items[rows], buckets.span(first, stop), shingles[rows]
             links += _search_tile(similarity, *tile)
         yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
@@ -197,8 +202,8 @@ def link_similar(
 ) -> DataFrame:
     """Return verified links between items, as ``a`` and ``b``.
 
-    ``postings`` is the stored result of :func:`tallyflow.llm.postings.shared_buckets`, and ``texts``
-    has the ``text`` of each ``item``.
+    ``postings`` is the stored result of :func:`tallyflow.llm.postings.shared_buckets`, and
+    ``texts`` has the ``text`` of each ``item``.
     """
     listed = store(_ordered_buckets(postings, similarity.min_shared))
     anchored = _choose_anchors(listed, similarity.min_shared)

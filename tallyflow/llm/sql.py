@@ -69,7 +69,9 @@ windows AS (
 ),
 repeated AS (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
 covered AS (
-    SELECT doc_id, count(DISTINCT start + step) AS n FROM repeated, range(8) steps(step) GROUP BY ALL
+    SELECT doc_id, count(DISTINCT start + step) AS n
+    FROM repeated, range(8) steps(step)
+    GROUP BY ALL
 )
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 import tallyflow
 from tallyflow.llm.arrays import bounds_of, opens_run, row_spans
-from tallyflow.llm.files import creating
 from tallyflow.operators.frames import Schema, as_struct
 from tallyflow.scratch import scratch_folder
 
@@ -34,10 +33,9 @@ def _ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
-    path = (scratch_folder(spark, "library") / _ARCHIVE_NAME).qualified_path
-    with creating(path) as file:
-        file.write(content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    folder = scratch_folder(spark, "library")
+    folder.write_file(_ARCHIVE_NAME, content.getvalue())
+    spark.sparkContext.addPyFile((folder / _ARCHIVE_NAME).qualified_path)
 
 
 def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
@@ -79,7 +77,7 @@ def key_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
 def groups_of(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], min_bytes: int = 1
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup batches that are sorted by ``keys`` into whole groups, as few as have ``min_bytes``."""
+    """Regroup batches sorted by ``keys`` into whole groups, as few as make up ``min_bytes``."""
     parts, size, current = [], 0, None
     for batch in batches:
         columns, start = [batch[key].to_numpy() for key in keys], 0

@@ -30,7 +30,9 @@ _log = logging.getLogger(__name__)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URI = "about:blank"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 
 _SPAN_COLUMNS = {"path": "string", "member": "long", "offset": "long", "length": "long"}
 _RECORD_COLUMNS = {
@@ -207,14 +209,14 @@ def read_archives(spark: SparkSession, path: str, with_content: bool = True) ->
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Describe each response and revisit by its full payload, wherever that is stored.
 
-    Return ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``, the
-    page of a revisit's response. If that response was lost, the revisit has nulls for all three.
+    Return ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``,
+    the page of a revisit's response. If that response was lost, only the id and the type are known.
     """
     captures = records.where(F.col("record_type").isin("response", "revisit"))
     is_revisit = F.col("record_type") == "revisit"
     own = F.struct("page_id", "payload_bytes", "payload_digest")
     responses = captures.where(~is_revisit).withColumn("source", own)
-    sources = responses.groupBy(F.col("record_id").alias("refers_to")).agg(F.min(own).alias("source"))
+    sources = responses.groupBy("record_id").agg(F.min(own)).toDF("refers_to", "source")
     resolved = lookup(captures.where(is_revisit), sources, ["refers_to"])
     return responses.unionByName(resolved).select(
         "page_id",

@@ -34,9 +34,10 @@ def sha1_base32(content: bytes) -> str:
 
 
 def encode_record(fields: Mapping[str, object], block: bytes, compress: bool = True) -> bytes:
-    """Return a record, by default as a gzip member of its own. Fields that are None are left out."""
+    """Return a record, by default as its own gzip member, without the fields that are None."""
     checks = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in {**fields, **checks}.items() if value is not None]
+    header = {**fields, **checks}
+    lines = [f"{name}: {value}" for name, value in header.items() if value is not None]
     record = "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
     return zlib.compress(record, level=4, wbits=_GZIP_WINDOW) if compress else record
 
@@ -137,7 +138,8 @@ def _matches_digest(content: bytes, labelled: str) -> bool:
     if algorithm not in _DIGEST_ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, content).digest()
-    return value.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    base32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (base32.rstrip("="), digest.hex())
 
 
 def _read_record(source: _Source, offset: int) -> Record:

@@ -44,6 +44,7 @@ def measurements(text: str | None) -> tuple[int, int, int, int, int]:
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(found[i : i + 8]) for i in range(len(found) - 7)]
     counts = Counter(windows)
-    covered = {i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(8)}
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    covered = {start + step for start in starts for step in range(8)}
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(found), sum(map(len, found)), n_symbols, len(lines) - len(set(lines)), len(covered)

@@ -4,7 +4,6 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +42,8 @@ AWKWARD_TEXTS = [
     "x",
     "One two",
     "one\ttwo\n",
-    "﻿ÉÀ İstanbul ΟΔΟΣ é ́ﬁ 𝒳 👩‍👩‍👧 漢字かな\x00end",
-    "no\xa0break  space\x85 next\x1c \x1f\n　 line  it's  I'LL 1234 !!",
+    "\ufeffÉÀ İstanbul ΟΔΟΣ e\u0301 \u0301ﬁ 𝒳 👩\u200d👩\u200d👧 漢字かな\x00end",
+    "no\xa0break\u2003 space\x85 next\x1c \x1f\n\u3000 line\u2028 it's  I'LL 1234 !!",
     "a <|endoftext|> b<|endoftext|>  <|startoftext|> <|ENDOFTEXT|> </s> <unk> <0x41> ▁mark",
     "crlf\r\n\r\ncrlf\r\n   indented\n\n\n",
     "z" * 5_000,
@@ -79,12 +78,5 @@ def stored_rows(tables: Path, name: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
-def sql_rows(sql: str, tables: Path) -> list[tuple]:
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{tables}/{name}.parquet'")
-        return connection.sql(sql).fetchall()
-
-
 def in_id_order(rows: Iterable[Document]) -> list[Document]:
     return sorted(rows, key=lambda row: (row[0] is None, row[0]))

@@ -37,7 +37,9 @@ def test_a_small_edit_needs_few_cells_and_a_large_one_is_retried_larger():
     assert rewritten.attempts > 5 and rewritten.likeness == 2000 / 8000
 
 
-@pytest.mark.parametrize("text", ["", "iblt1:0:", "iblt1:1:AAAA", str(Sketch.of({1})).replace(":1:", ":2:")])
+@pytest.mark.parametrize(
+    "text", ["", "iblt1:0:", "iblt1:1:AAAA", str(Sketch.of({1})).replace(":1:", ":2:")]
+)
 def test_anything_but_a_sketch_is_refused(text):
     with pytest.raises(ValueError):
         Sketch.parse(text)
@@ -47,7 +49,7 @@ def test_fingerprints_are_equal_exactly_if_the_paragraphs_are(spark):
     texts = [text for _, text in ODD_DOCUMENTS] + ["a\nb", " b\r\n\na\na"]
     found = dict(rows_of(fingerprint_documents(documents(spark, enumerate(texts)))))
     contents = [
-        frozenset(line.strip() for line in (text or "").encode().split(b"\n")) - {b""} for text in texts
+        frozenset(map(bytes.strip, (text or "").encode().split(b"\n"))) - {b""} for text in texts
     ]
     pairs = {(found[number], content) for number, content in enumerate(contents)}
     assert len(pairs) == len(set(contents)) == len(set(found.values()))

@@ -76,4 +76,5 @@ def test_fast_signatures_estimate_the_similarity_whatever_else_is_in_the_batch(s
     values = fast_signatures(Ragged.of_buffers(rows, np.uint32), 224)
     shares = (values[::2] == values[1::2]).mean(axis=1)
     assert abs(shares.mean() - 0.8) < 0.005 and shares.std() < 1.1 * np.sqrt(0.8 * 0.2 / 224)
-    assert np.array_equal(fast_signatures(Ragged.of_buffers([rows[0] * 9], np.uint32), 224), values[:1])
+    repeated_and_alone = Ragged.of_buffers([rows[0] * 9], np.uint32)
+    assert np.array_equal(fast_signatures(repeated_and_alone, 224), values[:1])

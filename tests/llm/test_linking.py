@@ -48,7 +48,8 @@ def test_shared_lists_are_found_whole_however_long_they_are(spark):
 
     postings = shared_buckets(spark.range(900).toDF("item"), keys_of, n_postings=3600)
     pairs = {frozenset({item, item + 1}) for item in range(0, 900, 2)}
-    found = {n: partition(rows_of(postings.where(f"times = {n}")["item", "bucket"])) for n in (1, 2)}
+    lists = {n: postings.where(f"times = {n}").select("item", "bucket") for n in (1, 2)}
+    found = {times: partition(rows_of(rows)) for times, rows in lists.items()}
     assert found == {1: {frozenset(range(0, 900, 3))}, 2: pairs}
 
 
@@ -73,6 +74,8 @@ def test_a_hot_group_is_spread_over_all_salts(spark):
 
 
 def test_groups_and_chunks_ignore_where_batches_end():
-    batches = [pa.record_batch({"k": pa.array(part, pa.int64())}) for part in ([1, 1], [], [1, 2, 3], [3])]
-    assert [group["k"].to_pylist() for group in groups_of(batches, ["k"])] == [[1] * 3, [2], [3] * 2]
+    parts = [1, 1], [], [1, 2, 3], [3]
+    batches = [pa.record_batch({"k": pa.array(part, pa.int64())}) for part in parts]
+    groups = groups_of(batches, ["k"])
+    assert [group["k"].to_pylist() for group in groups] == [[1, 1, 1], [2], [3, 3]]
     assert [chunk["k"].to_pylist() for chunk in chunks_of(batches, 4)] == [[1, 1, 1, 2], [3, 3]]

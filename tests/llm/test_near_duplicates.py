@@ -13,17 +13,9 @@ from tallyflow.llm.near_duplicates import (
     find_near_duplicates,
 )
 from tallyflow.llm.sql import NEAR_DUPLICATES_SQL
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, sql_rows
 from tests.llm import brute_force
-from tests.llm.corpus import (
-    ODD_DOCUMENTS,
-    documents,
-    edited,
-    in_id_order,
-    prose,
-    sql_rows,
-    with_extras,
-)
+from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, in_id_order, prose, with_extras
 
 
 def hard_cases() -> list[tuple[int, str]]:

@@ -86,7 +86,7 @@ def test_documents_are_cut_only_if_too_long_and_packed_tightly(spark, corpus):
 def test_equal_rows_of_a_hot_length_get_places_of_their_own(spark):
     clashing = dict.fromkeys(["rank", "salt", "piece", "each", "draw", "offset"], F.lit("mine"))
     pieces = spark.range(3000).select(F.lit(3).alias("length")).withColumns(clashing)
-    packed = pack(pieces, 10)
+    packed = pack(pieces.withColumn("tags", F.create_map(F.lit(1), F.lit(2))), 10).drop("tags")
     assert assert_gapless(packed, 10) == 1000
     assert_rows(packed.drop("sequence_id", "offset").distinct(), [(3, *["mine"] * 5)])
 

@@ -81,7 +81,7 @@ def test_nulls_control_pieces_and_stray_bytes_decode(spark, library, path):
     word, stray = library.piece_to_id("▁the"), library.piece_to_id("<0xFF>")
     rows = [(1, None), (2, []), (3, [1, word, None, 2]), (None, [stray])]
     decoded = decode_pieces(frame(spark, "doc_id long, piece_ids array<int>", rows), path)
-    assert_rows(decoded, [(1, ""), (2, ""), (3, "the"), (None, "�")])
+    assert_rows(decoded, [(1, ""), (2, ""), (3, "the"), (None, "\ufffd")])
 
 
 def test_an_id_outside_the_vocabulary_is_refused(model):

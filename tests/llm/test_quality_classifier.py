@@ -24,7 +24,7 @@ def bags_of(texts) -> Ragged:
 def with_one_bad_passage(seed: int, bad: int | None) -> str:
     """Make up a text of ten passages, in which passage ``bad`` shouts."""
     words = enumerate(prose(seed, 10 * PASSAGE_WORDS))
-    return " ".join(word.upper() if place // PASSAGE_WORDS == bad else word for place, word in words)
+    return " ".join(word.upper() if n // PASSAGE_WORDS == bad else word for n, word in words)
 
 
 def is_held_out(doc_id: int) -> bool:
@@ -84,7 +84,7 @@ def test_passages_cover_whole_texts_and_ignore_their_neighbours_in_a_batch():
 
 
 def test_odd_rows_and_labels_are_scored_and_filtered(spark):
-    examples = [(number, with_one_bad_passage(number, 9 if number % 2 else None)) for number in range(60)]
+    examples = [(n, with_one_bad_passage(n, 9 if n % 2 else None)) for n in range(60)]
     labels = [(number, 1 - number % 2) for number in range(50)]
     labels += [(0, 1), (2, None), (None, 0), (404, 1), (4, 7), (2_000_000, 1), (1_000_000, 0)]
     rows = examples + ODD_DOCUMENTS

@@ -11,9 +11,9 @@ from tallyflow.llm.quality_rules import (
     keep_passing,
 )
 from tallyflow.llm.sql import QUALITY_MEASUREMENTS_SQL
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, sql_rows
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_DOCUMENTS, documents, paragraphs, prose, sql_rows, with_extras
+from tests.llm.corpus import ODD_DOCUMENTS, documents, paragraphs, prose, with_extras
 
 MEASUREMENTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 CLEAN = paragraphs(7, 4)
@@ -82,7 +82,8 @@ def test_the_filter_keeps_all_columns_and_measures_once_without_python(spark, ca
 def test_the_query_matches_its_sql(spark, corpus_tables):
     ledger = queries.quality_ledger(spark, str(corpus_tables))
     assert ledger.columns[:8] == ["doc_id", *MEASUREMENTS, "base_failed", "kept"]
-    assert_rows(ledger.select(ledger.columns[:7]), sql_rows(QUALITY_MEASUREMENTS_SQL, corpus_tables))
+    expected = sql_rows(QUALITY_MEASUREMENTS_SQL, corpus_tables)
+    assert_rows(ledger.select(ledger.columns[:7]), expected)
     assert ledger.where("base_failed AND kept").isEmpty()
 
 

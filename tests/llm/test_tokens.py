@@ -17,7 +17,7 @@ from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, in_id_order
 
 WHITE_SPACE = [chr(point) for point in range(0x3001) if chr(point).isspace()]
-FRAGMENTS = [*WHITE_SPACE, *" \n" * 10, *"aé字Σ1.!́᠎​", "'s", "<|endoftext|>"]
+FRAGMENTS = [*WHITE_SPACE, *" \n" * 10, *"aé字Σ1.!\u0301\u180e\u200b", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -32,7 +32,8 @@ def library_ids(name: str, text: str | None) -> list[int]:
 @pytest.mark.parametrize("name", [COUNTING_VOCABULARY, TRAINING_VOCABULARY])
 def test_counts_equal_the_librarys(spark, corpus, name):
     expected = [
-        (doc_id, len((text or "").encode()), len(library_ids(name, text))) for doc_id, text in corpus
+        (doc_id, len((text or "").encode()), len(library_ids(name, text)))
+        for doc_id, text in corpus
     ]
     assert_rows(count_tokens(documents(spark, corpus), vocabulary_path(name)), expected)
 

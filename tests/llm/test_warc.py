@@ -16,8 +16,8 @@ from tallyflow.llm import queries
 from tallyflow.llm.sql import ARCHIVED_PAGES_SQL
 from tallyflow.llm.warc import read_archives, resolve_revisits, write_archives
 from tallyflow.llm.warc_records import Gap, Record, encode_record, salvage
-from tests.comparing import assert_rows, frame
-from tests.llm.corpus import LONG_TEXT, paragraphs, sql_rows
+from tests.comparing import assert_rows, frame, sql_rows
+from tests.llm.corpus import LONG_TEXT, paragraphs
 
 PAGES = "page_id long, url string, html string"
 FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test>", "WARC-Date": "2025-01-01"}
@@ -121,7 +121,8 @@ def test_each_check_names_its_failure(sound, damaged, reason):
 
 def test_false_starts_and_a_bad_checksum_make_one_gap():
     first, second, third, _ = units(compress=True)
-    noise = second[:-6] + b"??" + second[-4:] + bytes(40_000) + b"WARC/1.0\r\n" + gzip.compress(b"no")
+    false_starts = bytes(40_000) + b"WARC/1.0\r\n" + gzip.compress(b"no")
+    noise = second[:-6] + b"??" + second[-4:] + false_starts
     blocks, gaps = read(first + noise + third + units(compress=False)[3])
     assert blocks == [BLOCKS[0], *BLOCKS[2:]]
     assert gaps == [Gap("bad_gzip", offset=len(first), length=len(noise))]
