@@ -5,17 +5,20 @@ All but the last return the columns they were given, whatever extra ones there a
 passes through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.documents import read_corpus_table
 from tallyflow.llm.line_dedup import drop_repeated_lines
 from tallyflow.llm.near_duplicates import drop_near_duplicates
-from tallyflow.llm.packing import pack
+from tallyflow.llm.packing import assemble, pack
 from tallyflow.llm.quality_classifier import keep_good
 from tallyflow.llm.quality_rules import keep_passing
 from tallyflow.llm.queries import SEQUENCE_TOKENS, fit_quality_model, training_pieces
 from tallyflow.llm.tables import workspace
+from tallyflow.session import build_session
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = store(stage(spark, docs, sf_dir))
         # Packing stores its pieces itself, so its result outlives the tables in between.
         return last_stage(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for one row of token ids per sequence")
+    options = parser.parse_args()
+    assemble(run(build_session("corpus-pipeline"), options.tables)).write.parquet(options.output)
