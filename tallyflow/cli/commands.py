@@ -108,9 +108,8 @@ def warning_counts(spark: SparkSession, options: Namespace) -> None:
     """Count warnings per key, publish the changed totals and store them as event history."""
     output, checkpoint = _folders(spark, options)
     records, events = _records(spark, options), _events(output, options)
-    job = WarningCountJob(
-        records, output, checkpoint, options.topics, options.interval, options.on_error, events
-    )
+    settings = options.topics, options.interval, options.on_error
+    job = WarningCountJob(records, output, checkpoint, *settings, events, options.acknowledge)
     _run(job.stages, options)
 
 

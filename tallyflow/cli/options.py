@@ -114,7 +114,13 @@ _REPLAY = [
 ]
 
 _COMMANDS: dict[Callable, list[Option]] = {
-    commands.warning_counts: [*_records(), *_streaming(), _jdbc(), _ON_ERROR],
+    commands.warning_counts: [
+        *_records(),
+        *_streaming(),
+        _jdbc(),
+        _option("--acknowledge", "take stored messages off the queue", action="store_true"),
+        _ON_ERROR,
+    ],
     commands.publish_totals: [*_records(), *_streaming(), _AMQP, _ON_ERROR],
     commands.store_events: [
         _one_of(_tables(), _option("--queues", "queue folder that another job writes")),

@@ -15,7 +15,7 @@ from tallyflow.sinks.quarantine import OnError, Quarantine
 from tallyflow.sinks.queues import QueuePublisher, Queues
 from tallyflow.sources.tables import stream_table
 from tallyflow.sources.topics import RECORD_IDENTITY, subscribe
-from tallyflow.streaming.relay import Relay
+from tallyflow.streaming.relay import Acknowledgements, Relay
 from tallyflow.streaming.spans import Release, SpanGate
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
 from tallyflow.streaming.totals import totals_per_span, with_running_sums
@@ -81,6 +81,9 @@ class WarningCountJob:
 
     Counting and storing are separate stages with the event queue between them, so either can stop
     and resume without the other. The history goes below ``output`` unless ``events`` is given.
+
+    With ``acknowledge``, messages leave the queue once they are stored, as they do on a broker. A
+    batch then costs the same however long the job has run, but nobody else can follow the queue.
     """
 
     def __init__(
@@ -92,16 +95,19 @@ class WarningCountJob:
         interval_seconds: int = BATCH_SECONDS,
         on_error: OnError = OnError.QUARANTINE,
         events: EntityStore | None = None,
+        acknowledge: bool = False,
     ):
-        self.queues = Queues(output / "queues")
+        acknowledgements = Acknowledgements()
+        self.queues = Queues(output / "queues", acknowledgements.expect if acknowledge else None)
         self.events = events or event_table(output / "event")
         self.quarantine = Quarantine(output / "quarantine", on_error)
         subscribed, messages = subscribe(records, topics), self.queues.stream(EVENT_QUEUE)
+        store = store_stage(messages, self.events, self.quarantine, checkpoint / "store")
         self.stages = [
             count_stage(
                 subscribed, self.queues, self.quarantine, checkpoint / "count", interval_seconds
             ),
-            store_stage(messages, self.events, self.quarantine, checkpoint / "store"),
+            acknowledgements.given_by(store),
         ]
 
 

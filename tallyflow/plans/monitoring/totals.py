@@ -114,7 +114,8 @@ class RecoveredTotals:
         start = AppendLog(checkpoint / "start", f"{KEY_SCHEMA}, start_times bigint, n_new bigint")
         newest_total = F.max_by("times", F.when(F.col("times").isNotNull(), F.col("id")))
         stored = history.groupBy(*KEY).agg(F.zeroifnull(newest_total).alias("start_times"))
-        start.append(stored.withColumn("n_new", F.lit(0)), "history")
+        if (checkpoint / "offsets").is_empty():
+            start.append(stored.withColumn("n_new", F.lit(0)), "history")
 
         new = warnings_in(records).select(
             *KEY, F.lit(0).alias("start_times"), F.lit(1).alias("n_new")

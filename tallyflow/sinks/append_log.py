@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallyflow.folders import Folder
 from tallyflow.operators.frames import Schema, as_struct, conform, no_rows
@@ -81,7 +82,6 @@ class AppendLog:
         """Follow the log, or its partition ``column=value``. Partition columns are left out."""
         batches = self.batch_folder("*")
         source = batches if partition is None else batches / partition
-        rows = self.folder.spark.readStream.load(
-            source.path, self._format, self.schema, recursiveFileLookup=True, **ANY_FILE_AGE
-        )
-        return self._as_written(rows).drop(*self._partition_by)
+        schema = StructType([each for each in self.schema if each.name not in self._partition_by])
+        reader = self.folder.spark.readStream.options(recursiveFileLookup=True, **ANY_FILE_AGE)
+        return self._as_written(reader.load(source.path, self._format, schema))

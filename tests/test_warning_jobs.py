@@ -165,15 +165,14 @@ def test_the_clock_closes_a_span_of_rows_that_arrive_when_they_are_read(topic, w
     assert_rows(job.events.read().select("did", "times"), [("a", 2)])
 
 
-def test_the_relay_to_the_state_keeps_only_its_last_batches(topic, work):
-    queues = Queues(work / "queues")
-    stage = count_stage(topic.log.stream(), queues, Quarantine(work / "quarantine"), work / "saved")
+def test_a_job_that_acknowledges_leaves_no_growing_log_to_list(topic, work):
+    job = WarningCountJob(topic.log.stream(), work, work / "saved", acknowledge=True)
     for number in range(5):
         topic.send(20 * number, "a")
-        catch_up(stage)
-    assert_rows((event[:2] for event in published(queues)), [("a", n) for n in range(1, 5)])
-    assert len((work / "saved" / "relay").names()) == 2
-    assert (work / "quarantine").is_empty()
+        catch_up(*job.stages)
+    assert_rows(job.events.read().select("did", "times"), [("a", n) for n in range(1, 5)])
+    logs = work / "saved" / "count" / "relay", work / "queues", work / "quarantine"
+    assert [len(log.names()) for log in logs] == [2, 2, 0]
 
 
 def test_a_live_archive_picks_up_records_that_come_after_its_start(topic, work):
