@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.arrays import GOLDEN_GAMMA, Ragged, mix
-from tallyflow.llm.documents import WORD_PATTERN, carrying, let, numbered, readable, restored
+from tallyflow.llm.documents import WORD_PATTERN, carrying, let, numbered, restored
 from tallyflow.llm.groups import with_group_values
 from tallyflow.llm.minhash import character_shingles, fast_signatures
 from tallyflow.llm.postings import shared_buckets
@@ -50,11 +50,19 @@ class LineSimilarity:
         return mix(keys)
 
 
+def _lines() -> Column:
+    return F.split(F.coalesce("text", F.lit("")), "\n")
+
+
+def _has_word(line: Column) -> Column:
+    # The first character nearly always tells, and spares decoding the line for the pattern.
+    return (F.ascii(line) > ord(" ")) | line.rlike(WORD_PATTERN)
+
+
 def _distinct_lines(rows: DataFrame) -> DataFrame:
     """Number the distinct lines with a word as ``item``, each with its ``first`` occurrence."""
-    each_line = F.posexplode(F.split(readable("text"), "\n")).alias("line_no", "text")
-    lines = rows.select("place", each_line)
-    firsts = lines.where(F.col("text").rlike(WORD_PATTERN)).groupBy("text")
+    lines = rows.select("place", F.posexplode_outer(_lines()).alias("line_no", "text"))
+    firsts = lines.where(_has_word(F.col("text"))).groupBy("text")
     firsts = firsts.agg(F.min(F.struct("place.*", "line_no")).alias("first"))
     return firsts.withColumn("item", F.monotonically_increasing_id())
 
@@ -80,7 +88,7 @@ def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     survivors = F.coalesce("survivors", F.array())
 
     def rewrite(lines: Column) -> Column:
-        if_blank = F.transform(lines, lambda line, i: F.when(~line.rlike(WORD_PATTERN), i))
+        if_blank = F.transform(lines, lambda line, i: F.when(~_has_word(line), i))
         return let(F.array_compact(if_blank), lambda blank: outcome(lines, blank))
 
     def outcome(lines: Column, blank: Column) -> Column:
@@ -92,7 +100,7 @@ def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
             (n_lines - F.size(survivors)).alias("n_removed"),
         )
 
-    outcomes = F.inline(F.array(let(F.split(readable("text"), "\n"), rewrite)))
+    outcomes = F.inline(F.array(let(_lines(), rewrite)))
     joined = rows.drop("place").join(kept, "row_no", "left").select("*", outcomes)
     return joined.withColumn("text", F.col("new_text"))
 

@@ -16,7 +16,7 @@ from tallyflow.llm.arrays import GOLDEN_GAMMA, Ragged, bounds_of, mix, row_spans
 from tallyflow.llm.words import hash_words
 
 _CACHED_BYTES = 2**18
-_ROUNDS, _VALUE_BITS, _UNFILLED = 24, 26, 2**32 - 1
+_SWEEPS, _VALUE_BITS, _UNFILLED = 24, 26, 2**32 - 1
 
 
 def _leading(kept: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -82,11 +82,11 @@ def signatures(shingles: Ragged, n_coordinates: int) -> np.ndarray:
 
 
 def _throw(rows: Ragged, width: int, enough: float) -> np.ndarray:
-    """Play the rounds for rows in ascending length, each until it has had ``enough`` throws."""
+    """Sweep over rows in ascending length, each until it has had ``enough`` throws."""
     bins = np.full(len(rows) * width, _UNFILLED, np.uint32)
     own_bins = rows.spread(np.arange(0, len(bins), width, dtype=np.uint32))
     bin_shift = 33 - width.bit_length()
-    for number, factor in enumerate(_odd_factors(_ROUNDS, np.uint32, skip=width)):
+    for number, factor in enumerate(_odd_factors(_SWEEPS, np.uint32, skip=width)):
         end = rows.bounds[(rows.lengths * number).searchsorted(enough)]
         thrown = rows.values[:end] * factor
         targets = (thrown >> bin_shift) | own_bins[:end]
@@ -99,20 +99,20 @@ def _throw(rows: Ragged, width: int, enough: float) -> np.ndarray:
 def fast_signatures(shingles: Ragged, n_coordinates: int) -> np.ndarray:
     """Return MinHash signatures of 32-bit shingles without a pass over them for each coordinate.
 
-    Each round throws every shingle into one of the coordinates, which keeps the minimum of the
-    first round that reached it. Two rows agree in a coordinate with a probability equal to their
+    Each sweep throws every shingle into one of the coordinates, which keeps the minimum of the
+    first sweep that reached it. Two rows agree in a coordinate with a probability equal to their
     Jaccard similarity, and vary no more than with independent permutations (Dahlgaard, Knudsen and
-    Thorup, FOCS 2017). Coordinates that all rounds miss get a permutation of their own.
+    Thorup, FOCS 2017). Coordinates that all sweeps miss get a permutation of their own.
     """
     width = 1 << (n_coordinates - 1).bit_length()
-    usually_enough = round(width * (np.log(width) + 1))
+    usually_enough = round(width * (np.log(width) + 2))
     result = np.empty((len(shingles), n_coordinates), np.uint32)
     unfinished = np.argsort(shingles.lengths, kind="stable")
-    # A round after a row is full changes nothing, so stopping early only risks a second attempt.
+    # A sweep after a row is full changes nothing, so stopping early only risks a second attempt.
     for enough in (usually_enough, 2 * usually_enough, np.inf):
         bins = _throw(shingles.take(unfinished), width, enough)[:, :n_coordinates]
         result[unfinished] = bins
-        could_go_on = shingles.lengths[unfinished] * (_ROUNDS - 1) >= enough
+        could_go_on = shingles.lengths[unfinished] * (_SWEEPS - 1) >= enough
         unfinished = unfinished[could_go_on & (bins.max(axis=1) == _UNFILLED)]
     short = np.flatnonzero(result.max(axis=1) == _UNFILLED)
     own_permutations = (signatures(shingles.take(short), n_coordinates) >> 1) | 2**31
@@ -120,9 +120,19 @@ def fast_signatures(shingles: Ragged, n_coordinates: int) -> np.ndarray:
     return result
 
 
+def _are_in(members: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return members.take(members.searchsorted(values), mode="clip") == values
+
+
+def is_similar(one: np.ndarray, other: np.ndarray, min_percent: int) -> bool:
+    """Test the Jaccard similarity of two sorted sets, neither of them empty, in exact integers."""
+    shared = np.count_nonzero(_are_in(one, other))
+    return 100 * shared >= min_percent * (len(one) + len(other) - shared)
+
+
 def are_similar(one: np.ndarray, others: Sequence[np.ndarray], min_percent: int) -> np.ndarray:
-    """Test the Jaccard similarity of sorted sets, none of them empty, in exact integers."""
-    sizes, values = np.array([len(other) for other in others]), np.concatenate(others)
-    is_shared = one.take(one.searchsorted(values), mode="clip") == values
+    """Like :func:`is_similar`, for many other sets at once."""
+    sizes = np.array([len(other) for other in others])
+    is_shared = _are_in(one, np.concatenate(others))
     shared = np.add.reduceat(is_shared, sizes.cumsum() - sizes, dtype=np.int64)
     return 100 * shared >= min_percent * (len(one) + sizes - shared)

@@ -18,6 +18,7 @@ from tallyflow.llm.words import SPACE, cut_words
 
 _SPACE_MARK = "▁"
 _NONE = -1
+_FEW_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,10 @@ class _Lattice:
     piece: np.ndarray
     probability: np.ndarray
 
-    def draw(self, nodes: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+    def draw(self, nodes: np.ndarray, counters: np.ndarray) -> np.ndarray:
         """Choose a piece that ends at each node. Long pieces are likeliest and are tried first."""
         edges, first = self.last[nodes], self.first[nodes]
-        rest = uniform - self.probability[edges]
+        rest = mix(counters) / 2.0**64 - self.probability[edges]
         open_draws = np.flatnonzero((rest >= 0) & (edges > first))
         while len(open_draws):
             edges[open_draws] -= 1
@@ -42,6 +43,15 @@ class _Lattice:
         return self.piece[edges]
 
 
+def _walk_back(sizes: list[int]) -> np.ndarray:
+    """Return the nodes on the path from the last one, given the size of the piece before each."""
+    path, node = [], len(sizes) - 1
+    while node >= 0:
+        path.append(node)
+        node -= sizes[node]
+    return np.array(path)
+
+
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
     """Take a unigram model's scores as they are. Those of BPE are ranks, and get Zipf's law."""
     if np.any(scores != np.round(scores)):
@@ -68,6 +78,7 @@ class PieceModel:
             raise ValueError("lossless encoding needs a model with byte fallback")
 
         self.surfaces = Ragged.of_buffers(surfaces, np.uint8)
+        self._sizes = self.surfaces.lengths
         self.log_probability = np.zeros(len(model))
         self.log_probability[ordinary] = _log_probabilities(np.array(model.get_score(ordinary)))
         self._adds_space = model.encode("a", out_type=str)[0].startswith(_SPACE_MARK)
@@ -114,16 +125,15 @@ class PieceModel:
         ends = np.argsort(depths, kind="stable")
         depths = depths[ends]
         edges = self._match(words.values, ends, depths)
-        weight, sizes = alpha * self.log_probability, self.surfaces.lengths
-        forward, probability = np.zeros(len(ends)), np.empty(len(edges.values))
-        for depth, (first, stop) in enumerate(pairwise(run_bounds(depths))):
-            level, nodes = edges.span(first, stop), ends[first:stop]
-            lengths = sizes[level.values]
-            before = np.where(lengths > depth, 0, forward[level.spread(nodes) - lengths])
-            paths = before + weight[level.values]
-            forward[nodes] = totals = np.logaddexp.reduceat(paths, level.starts)
-            shares = np.exp(paths - level.spread(totals))
-            probability[edges.bounds[first] : edges.bounds[stop]] = shares
+        weights, lengths = alpha * self.log_probability[edges.values], self._sizes[edges.values]
+        # The last entry of ``forward`` stays 0, and stands for the start of every word.
+        sources = np.where(lengths > edges.spread(depths), -1, edges.spread(ends) - lengths)
+        forward = np.zeros(len(ends) + 1)
+        for first, stop in pairwise(run_bounds(depths).tolist()):
+            level = slice(edges.bounds[first], edges.bounds[stop])
+            paths, starts = forward[sources[level]] + weights[level], edges.bounds[first:stop]
+            forward[ends[first:stop]] = np.logaddexp.reduceat(paths, starts - level.start)
+        probability = np.exp(forward[sources] + weights - edges.spread(forward[ends]))
         first_edge, last_edge = np.empty((2, len(ends)), np.int64)
         first_edge[ends], last_edge[ends] = edges.starts, edges.bounds[1:] - 1
         return _Lattice(first_edge, last_edge, edges.values, probability)
@@ -147,14 +157,18 @@ class PieceModel:
         in_batch = bounds_of(left)[:-1]
         streams = occurrences.spread(mix(seeds).view(np.int64) - texts.starts)
         piece_ending_at = np.full(len(texts.values), _NONE, np.int32)
-        while len(left):
+        while len(left) > _FEW_WORDS:
             places = in_batch + left - 1
-            pieces = lattice.draw(in_lattice + left - 1, mix(streams + places) / 2.0**64)
-            piece_ending_at[places] = pieces
-            left = left - self.surfaces.lengths[pieces]
+            piece_ending_at[places] = lattice.draw(in_lattice + left - 1, streams + places)
+            left = left - self._sizes[piece_ending_at[places]]
             goes_on = np.flatnonzero(left)
             left, streams = left[goes_on], streams[goes_on]
             in_lattice, in_batch = in_lattice[goes_on], in_batch[goes_on]
+        # The last few words may be very long. Drawing at all their nodes at once is quicker.
+        for length, stream, node, place in zip(left, streams, in_lattice, in_batch):
+            pieces = lattice.draw(node + np.arange(length), np.arange(length) + place + stream)
+            path = _walk_back(self._sizes[pieces].tolist())
+            piece_ending_at[place + path] = pieces[path]
         places = np.flatnonzero(piece_ending_at != _NONE)
         return Ragged(piece_ending_at[places], np.searchsorted(places, texts.bounds))
 

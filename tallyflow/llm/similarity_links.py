@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.arrays import Ragged, sorted_set
 from tallyflow.llm.groups import with_group_values
-from tallyflow.llm.minhash import are_similar
+from tallyflow.llm.minhash import are_similar, is_similar
 from tallyflow.llm.postings import InvertedIndex
 from tallyflow.llm.tables import Store
 from tallyflow.llm.tasks import (
@@ -93,11 +93,13 @@ def _choose_anchors(listed: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _match_anchor(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
-    own, anchors = (similarity.shingles(batch[name]) for name in ("text", "anchor_text"))
+    anchors = batch["anchor_text"].dictionary_encode()
+    own, theirs = similarity.shingles(batch["text"]), similarity.shingles(anchors.dictionary)
+    anchor_sets, anchor_of = list(map(sorted_set, theirs)), anchors.indices.to_pylist()
     in_clan = batch["is_candidate"].to_numpy(zero_copy_only=False)
-    for row in np.flatnonzero(in_clan):
-        sets = sorted_set(own[row]), [sorted_set(anchors[row])]
-        (in_clan[row],) = are_similar(*sets, similarity.min_percent)
+    for row in np.flatnonzero(in_clan).tolist():
+        anchor_set = anchor_sets[anchor_of[row]]
+        in_clan[row] = is_similar(anchor_set, sorted_set(own[row]), similarity.min_percent)
     return {"in_clan": in_clan}
 
 

@@ -78,3 +78,9 @@ def test_fast_signatures_estimate_the_similarity_whatever_else_is_in_the_batch(s
     assert abs(shares.mean() - 0.8) < 0.005 and shares.std() < 1.1 * np.sqrt(0.8 * 0.2 / 224)
     repeated_and_alone = Ragged.of_buffers([rows[0] * 9], np.uint32)
     assert np.array_equal(fast_signatures(repeated_and_alone, 224), values[:1])
+
+
+def test_bytes_that_are_no_utf8_do_not_stop_the_job(spark):
+    # The text is corrupted on purpose.
+    docs = spark.range(2).selectExpr("id AS doc_id", "CAST(X'61FF62' AS STRING) AS text")
+    assert_rows(deduplicate_lines(docs), [(0, "a\ufffdb", 1, 0), (1, "", 1, 1)])
