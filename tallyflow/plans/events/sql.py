@@ -47,16 +47,22 @@ accepted AS (
     FROM decoded
     WHERE (decoded.id IS NULL OR {integer_of("decoded.id")} IS NOT NULL)
       AND (decoded.times IS NULL OR {integer_of("decoded.times")} IS NOT NULL)
-)
+),
+adding AS (
+    SELECT *, (SELECT greatest(max(id), 0) FROM stored_events) AS last_id, count(*) OVER () AS n
+    FROM accepted ANTI JOIN stored_events USING (id)
+),
+taken AS (SELECT (id - 1 - last_id) // n AS block FROM adding WHERE id > last_id),
+untaken AS (SELECT 0 AS block UNION SELECT block + 1 FROM taken EXCEPT FROM taken)
 SELECT 'kept' AS origin, id AS source_id, * FROM stored_events ANTI JOIN accepted USING (id)
 UNION ALL
 SELECT 'replaced', id, * EXCLUDE (message_id) FROM accepted SEMI JOIN stored_events USING (id)
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY message_id DESC) = 1
 UNION ALL
 SELECT 'added', message_id,
-       (SELECT greatest(max(id), 0) FROM stored_events) + row_number() OVER (ORDER BY message_id),
-       * EXCLUDE (message_id, id)
-FROM accepted ANTI JOIN stored_events USING (id)
+       last_id + n * (SELECT min(block) FROM untaken) + row_number() OVER (ORDER BY message_id),
+       * EXCLUDE (message_id, id, last_id, n)
+FROM adding
 """
 
 _EVENT_JSON = json_without_nulls(

@@ -14,12 +14,14 @@ from tallyflow.sources.database import Database
 from tallyflow.sources.tables import SCHEMAS, read_table, stream_table
 from tallyflow.streaming.stages import MicroBatch, Stage, catch_up
 
-_ORIGIN = "sender string, message_id bigint"
+_ORIGIN = ["sender", "message_id"]
+_ORIGIN_SCHEMA = "sender string, message_id bigint"
 
 
-def event_table(folder: Folder, replace_added: bool = False) -> EntityTable:
-    """Open an event table. A saved row also keeps its message's ``sender`` and ``message_id``."""
-    return EntityTable(folder, f"{SCHEMAS['stored_events']}, {_ORIGIN}", replace_added)
+def event_table(folder: Folder, append_only: bool = False) -> EntityTable:
+    """Open an event table. A row also keeps the ``sender`` and ``message_id`` that added it."""
+    schema = f"{SCHEMAS['stored_events']}, {_ORIGIN_SCHEMA}"
+    return EntityTable(folder, schema, _ORIGIN, append_only)
 
 
 def database_event_table(database: Database) -> EntityDatabaseTable:
@@ -33,9 +35,9 @@ def store_stage(
     """Save a stream of event messages in ``message_id`` order; a redelivery is saved again."""
 
     def save(batch: MicroBatch) -> None:
-        decoded = decode_events(conform(batch.rows, f"{_ORIGIN}, body string"))
+        decoded = decode_events(conform(batch.rows, f"{_ORIGIN_SCHEMA}, body string"))
         with spooled(decoded.withColumn("delivery_no", F.monotonically_increasing_id())) as rows:
-            accepted = quarantine.screen(rows, ["sender", "message_id"], batch.label)
+            accepted = quarantine.screen(rows, _ORIGIN, batch.label)
             events.save(accepted, ["message_id", "delivery_no"], batch.label)
 
     return Stage(messages, save, checkpoint)

@@ -13,6 +13,7 @@ from tallyflow.functions.json_values import (
 from tallyflow.operators.frames import stack
 from tallyflow.operators.messages import mark_flaws
 from tallyflow.plans.events.messages import EVENT_QUEUE, KEY
+from tallyflow.plans.events.store import event_table
 from tallyflow.plans.monitoring.history import WarningCountJob
 from tallyflow.plans.monitoring.records import BATCH_SECONDS, WARNING_TOPIC
 from tallyflow.scratch import cached, scratch_folder
@@ -102,7 +103,8 @@ def post_outcomes(topics: TopicLog, queues: Queues, refused: Quarantine) -> Data
 class PostsToEventsJob:
     """The whole path from posts to the event table: forwarding, counting and storing.
 
-    Posted events join the counted totals on the event queue, so they never affect a count.
+    Posted events join the counted totals on the event queue, so they never affect a count. Each is
+    stored under a generated id, so a post cannot overwrite a row either.
     """
 
     def __init__(
@@ -114,11 +116,10 @@ class PostsToEventsJob:
         on_error: OnError = OnError.QUARANTINE,
     ):
         self.topics = TopicLog(output / "topics")
-        counting = WarningCountJob(
-            self.topics.stream(), output, checkpoint, WARNING_TOPIC, interval_seconds, on_error
-        )
-        self.queues, self.events = counting.queues, counting.events
-        self.quarantine = counting.quarantine
+        self.events = event_table(output / "event", append_only=True)
+        settings = WARNING_TOPIC, interval_seconds, on_error
+        counting = WarningCountJob(self.topics.stream(), output, checkpoint, *settings, self.events)
+        self.queues, self.quarantine = counting.queues, counting.quarantine
         self.stages = [
             forward_stage(posts, self.topics, self.queues, self.quarantine, checkpoint / "forward"),
             *counting.stages,

@@ -27,20 +27,43 @@ class EntityStore(Protocol):
     def read(self) -> DataFrame: ...
 
 
+def first_new_id(last_id: int, count: int, named: DataFrame | None = None) -> int:
+    """Find ``count`` consecutive ids above ``last_id``, none of which is an ``id`` of ``named``.
+
+    If a batch names none of the ids that it is given, no row can refer to one that the same batch
+    adds. Saving the batch at once then equals saving its rows one after the other.
+    """
+    first_id = last_id + 1
+    if named is not None:
+        above = named.where(F.col("id") > last_id)
+        taken = above.selectExpr(f"(id - 1 - {last_id}L) DIV {count}L AS block").distinct()
+        candidates = named.sparkSession.range(1).union(taken.selectExpr("block + 1"))
+        first_id += count * candidates.subtract(taken).agg(F.min("id")).first()[0]
+    if first_id + count - 1 > _HIGHEST_ID:
+        raise OverflowError(f"there are no {count} ids left above {last_id}")
+    return first_id
+
+
 class EntityTable:
-    """Rows with a 64-bit ``id``. Adding rows never rewrites the history.
+    """Rows with a 64-bit ``id``. Neither adding nor replacing a row rewrites the history.
 
-    By default only the rows that the table started with can be replaced, so the outcome does not
-    depend on which ids happen to have been generated when a row comes in. ``replace_added``
-    extends that to all rows, for senders that read generated ids back.
+    The ``provenance`` columns say who added a row, and outlast its replacement. With
+    ``append_only``, the ids that rows come with are ignored.
     """
 
-    def __init__(self, folder: Folder, schema: Schema, replace_added: bool = False):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: Schema,
+        provenance: Sequence[str] = (),
+        append_only: bool = False,
+    ):
         self._initial = SnapshotTable(folder / "initial", schema)
         self._added = AppendLog(folder / "added", schema)
         self._replacements = KeyedTable(folder / "replaced", schema, keep_latest(["id"]))
         self._reservations = Versions(folder / "ids")
-        self._replace_added = replace_added
+        self._lasting = ("id", *provenance)
+        self._append_only = append_only
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first rows, with their ids. Does nothing once it has been written."""
@@ -48,16 +71,22 @@ class EntityTable:
             self._initial.seed(rows)
 
     def read(self) -> DataFrame:
-        """Return all rows with their ``origin``: ``kept``, ``added`` or ``replaced``."""
-        replaced = self._replacements.read().withColumn("origin", F.lit("replaced"))
-        written = stack(
-            self._initial.read().withColumn("origin", F.lit("kept")),
-            self._added.read().withColumn("origin", F.lit("added")),
-        )
-        return stack(written.join(replaced, "id", "left_anti"), replaced)
+        """Return all rows with their ``origin``.
+
+        A row with a generated id is ``added``, whatever became of it. The rows that the table
+        started with are ``kept`` or ``replaced``.
+        """
+        written = stack(self._initial.read(), self._added.read().withColumn("_added", F.lit(True)))
+        latest = self._replacements.read().select("id", F.struct("*").alias("_new"))
+        new = F.col("_new")
+        replaceable = (name for name in self._added.schema.names if name not in self._lasting)
+        values = {name: F.nvl2(new, new[name], F.col(name)) for name in replaceable}
+        origin = F.when(F.col("_added"), "added").when(new.isNull(), "kept").otherwise("replaced")
+        current = written.join(latest, "id", "left").withColumns({**values, "origin": origin})
+        return current.drop("_added", "_new")
 
     def save(self, rows: DataFrame, order: Sequence[str], label: str) -> None:
-        """Save ``rows`` in ``order``: a stored id replaces that row, any other row is added.
+        """Save ``rows`` in ``order``: an id that the table has replaces that row, others are added.
 
         New ids lie above all earlier ones and rise with ``order``. ``rows`` is read several times,
         so it must be a stored table, and ``order`` should tell all rows apart.
@@ -65,38 +94,39 @@ class EntityTable:
         if self._added.holds(label):
             return
         count, lowest, highest = rows.agg(F.count("*"), F.min("id"), F.max("id")).first()
-        if lowest is None or not (self._replace_added or self._initial.version() is not None):
+        if lowest is None or self._append_only:
             self._add(rows, order, label, count)
             return
         # Ids rise with time, so the statistics of the files confine this scan to a few of them.
-        stored_ids = self._replaceable().select("id").where(F.col("id").between(lowest, highest))
+        stored_ids = stack(self._initial.read(), self._added.read()).select("id")
+        stored_ids = stored_ids.where(F.col("id").between(lowest, highest))
         stored_ids = stored_ids.distinct().withColumn("_is_stored", F.lit(True))
         with cached(lookup(rows.where("id IS NOT NULL"), stored_ids, ["id"])) as with_id:
-            replacing = with_id.where("_is_stored")
+            replacing, unknown = with_id.where("_is_stored"), with_id.where("_is_stored IS NULL")
             self._replacements.write(last_per_key(replacing, ["id"], order), label)
-            new_rows = stack(rows.where("id IS NULL"), with_id.where("_is_stored IS NULL"))
-            self._add(new_rows, order, label, count - replacing.count())
-
-    def _replaceable(self) -> DataFrame:
-        initial = self._initial.read()
-        return stack(initial, self._added.read()) if self._replace_added else initial
-
-    def _add(self, rows: DataFrame, order: Sequence[str], label: str, count: int) -> None:
-        numbered = number_rows(rows, [], order, "_row_no", count)
-        new_id = F.col("_row_no") + self._reserve_ids(count)
-        self._added.append(numbered.withColumn("id", new_id), label)
-
-    def _reserve_ids(self, count: int) -> int:
-        """Take ``count`` consecutive ids and return the first. A failed write leaves a gap."""
-        latest = self._reservations.newest()
-        if latest:
-            last_id = latest.folder.read_notes()["last_id"]
-        elif self._initial.version() is None:
-            last_id = 0
-        else:
-            last_id = max(self._initial.read().agg(F.max("id")).first()[0] or 0, 0)
-        if last_id + count > _HIGHEST_ID:
-            raise OverflowError(f"there are no {count} ids left above {last_id}")
-        reservation = self._reservations.add("reserved", last_id=last_id + count)
+            new_rows = stack(rows.where("id IS NULL"), unknown)
+            self._add(new_rows, order, label, count - replacing.count(), unknown)
+
+    def _add(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        label: str,
+        count: int,
+        named: DataFrame | None = None,
+    ) -> None:
+        """Reserve ids for ``rows`` and append them. A failed write leaves a gap in the ids."""
+        if not count:
+            return
+        first_id = first_new_id(self._last_id(), count, named)
+        reservation = self._reservations.add("reserved", last_id=first_id + count - 1)
         self._reservations.discard_before(reservation.number)
-        return last_id + 1
+        numbered = number_rows(rows, [], order, "_row_no", count)
+        self._added.append(numbered.withColumn("id", F.col("_row_no") + first_id), label)
+
+    def _last_id(self) -> int:
+        if latest := self._reservations.newest():
+            return latest.folder.read_notes()["last_id"]
+        if self._initial.version() is None:
+            return 0
+        return max(self._initial.read().agg(F.max("id")).first()[0] or 0, 0)

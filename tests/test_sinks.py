@@ -110,21 +110,22 @@ def test_a_late_older_change_loses_even_after_a_fold(spark, work):
     assert_rows(table.read(), [("a", 2)])
 
 
-@pytest.mark.parametrize(
-    ("replace_added", "last_rows"),
-    [
-        (False, [(51, "unknown", "added"), (53, "later", "added")]),
-        (True, [(51, "later", "replaced")]),
-    ],
-)
-def test_a_stored_id_replaces_and_any_other_row_is_added(spark, work, replace_added, last_rows):
-    table = EntityTable(work, "id long, text string", replace_added)
+def test_a_stored_or_generated_id_replaces_and_any_other_row_is_added(spark, work):
+    schema = "id long, text string, turn int"
+    table = EntityTable(work, schema, provenance=["turn"])
     table.seed(frame(spark, "id long, text string", [(7, "old"), (50, "stays")]))
-    first = [(0, 7, "once"), (1, 99, "unknown"), (2, None, "no id"), (3, 7, "twice")]
-    for label, rows in (("a", first), ("a", first), ("b", [(4, 51, "later")])):
-        table.save(frame(spark, "turn int, id long, text string", rows), ["turn"], label)
-    settled = [(7, "twice", "replaced"), (50, "stays", "kept"), (52, "no id", "added")]
-    assert_rows(table.read(), settled + last_rows)
+    first = [(7, "once", 0), (99, "unknown", 1), (None, "no id", 2), (7, "twice", 3)]
+    for label, rows in (("a", first), ("a", first), ("b", [(51, None, 4)])):
+        table.save(frame(spark, schema, rows), ["turn"], label)
+    initial = [(7, "twice", None, "replaced"), (50, "stays", None, "kept")]
+    assert_rows(table.read(), [*initial, (51, None, 1, "added"), (52, "no id", 2, "added")])
+
+
+def test_an_append_only_table_ignores_the_ids_that_rows_come_with(spark, work):
+    table = EntityTable(work, "id long", append_only=True)
+    for label in "ab":
+        table.save(frame(spark, "turn int, id long", [(0, 1)]), ["turn"], label)
+    assert_rows(table.read(), [(1, "added"), (2, "added")])
 
 
 def test_ids_never_wrap(spark, work):
