@@ -26,11 +26,12 @@ from tallyflow.sinks.tables import KeyedTable, keep_first, overwrite_matches
 from tallyflow.sources.database import Database, open_database
 from tallyflow.sources.tables import SCHEMAS, read_table, stream_table
 from tallyflow.streaming.relay import Relay
-from tallyflow.streaming.stages import MicroBatch, Stage, catch_up, fan_out, into
+from tallyflow.streaming.stages import MicroBatch, Stage, catch_up, fan_out, into, previewed
 from tallyflow.streaming.totals import running_sums
 
 PERSON_SCHEMA = SCHEMAS["stored_persons"]
 COUNT_SCHEMA = SCHEMAS["stored_name_counts"]
+PREVIEW_LINES = 10
 
 
 class Table(Protocol):
@@ -178,6 +179,26 @@ def person_registry_and_counts(spark: SparkSession, tables: str) -> DataFrame:
     return both_tables(persons.read(), counts.read())
 
 
+def person_tables_in_database(
+    spark: SparkSession, tables: str, url: str | None = None
+) -> DataFrame:
+    """Run the person job with both tables in a database, and return the rows of both.
+
+    The database is that at the JDBC ``url``, or else an embedded one that lasts for the call. The
+    first lines of each batch are printed as the job runs.
+    """
+    work = scratch_folder(spark, "person-database")
+    lines = stream_table(spark, tables, "person_lines")
+    queues, quarantine = Queues(work / "queues"), Quarantine(work / "quarantine")
+    with open_database(spark, url) as database:
+        persons, counts = database_tables(database)
+        persons.seed(read_table(spark, tables, "stored_persons"))
+        counts.seed(read_table(spark, tables, "stored_name_counts"))
+        stage = registry_stage(lines, persons, counts, queues, quarantine, work / "checkpoint")
+        catch_up(previewed(stage, PREVIEW_LINES, ["line_no"]))
+        return land(both_tables(persons.read(), counts.read()), work / "tables")
+
+
 def person_append_load(spark: SparkSession, tables: str, url: str | None = None) -> DataFrame:
     """Append the streamed persons to the stored ones in a database, and return its table.
 

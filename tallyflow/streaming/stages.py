@@ -6,12 +6,13 @@ import logging
 import math
 import threading
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.folders import Folder
@@ -107,12 +108,12 @@ def fan_out(*handlers: Handler) -> Handler:
     return handle
 
 
-def previewed(stage: Stage, n_rows: int) -> Stage:
-    """Have a stage print the first rows of each micro-batch before it works on them."""
+def previewed(stage: Stage, n_rows: int, order: Sequence[str] = ()) -> Stage:
+    """Have a stage first print each micro-batch's leading rows, in ``order`` and then as read."""
 
     def show(batch: MicroBatch) -> None:
         print(f"Batch {batch.number}")
-        batch.rows.show(n_rows, truncate=120)
+        batch.rows.orderBy(*order, F.monotonically_increasing_id()).show(n_rows, truncate=120)
 
     return replace(stage, handle=fan_out(show, stage.handle))
 
