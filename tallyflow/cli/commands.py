@@ -18,6 +18,7 @@ from tallyflow.plans.events.messages import EVENT_QUEUE
 from tallyflow.plans.events.store import database_event_table, event_table, store_stage
 from tallyflow.plans.exchanges.delivery import delivery_stage
 from tallyflow.plans.monitoring.history import WarningCountJob, count_stage
+from tallyflow.plans.monitoring.recovery import WarningRecovery
 from tallyflow.plans.persons import counts as name_counts
 from tallyflow.plans.persons import registry
 from tallyflow.plans.persons.questions import caller_sql
@@ -37,6 +38,8 @@ from tallyflow.sources.topics import stream_kafka, subscribe
 from tallyflow.streaming.stages import Stage, catch_up, previewed, run_live
 from tallyflow.streaming.windows import WindowCounts
 
+_ORDER_OF_RECEIPT = ("line_no", "message_id", "post_id", "upsert_id", "partition_no", "offset_no")
+
 
 def _stop_signal() -> threading.Event:
     stop = threading.Event()
@@ -47,7 +50,8 @@ def _stop_signal() -> threading.Event:
 
 def _run(stages: Sequence[Stage], options: Namespace) -> None:
     if options.preview:
-        stages = [previewed(stages[0], options.preview), *stages[1:]]
+        order = [name for name in _ORDER_OF_RECEIPT if name in stages[0].stream.columns]
+        stages = [previewed(stages[0], options.preview, order), *stages[1:]]
     if options.live:
         run_live(*stages, interval_seconds=options.interval, stop=_stop_signal())
     else:
@@ -133,6 +137,14 @@ def store_events(spark: SparkSession, options: Namespace) -> None:
     _run([store_stage(messages, *sinks, checkpoint)], options)
 
 
+def recover_warnings(spark: SparkSession, options: Namespace) -> None:
+    """Publish the intact warnings of quarantined messages again, as valid messages."""
+    output, checkpoint = _folders(spark, options)
+    ends = Quarantine(Folder(spark, options.quarantine)), _topics(output, options)
+    job = WarningRecovery(*ends, output, checkpoint, options.topics, options.target_topic)
+    _run([job.stage], options)
+
+
 def export_events(spark: SparkSession, options: Namespace) -> None:
     """Copy the event table from a database to Parquet files."""
     database = Database(spark, options.jdbc, connections=options.connections)

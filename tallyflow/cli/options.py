@@ -105,11 +105,14 @@ _PERSON_TABLES = [
     _option("--count-table", "folder of the count table"),
     _jdbc(),
 ]
+_PRODUCER = [
+    _option("--kafka", "publish to these Kafka servers instead of a folder", metavar="SERVERS"),
+    _KAFKA_OPTION,
+]
 _REPLAY = [
     _option("--input", "folder of JSON array files", required=True),
     _option("--topic-prefix", "goes before the tenant's id (%(default)s)", default=TOPIC_PREFIX),
-    _option("--kafka", "publish to these Kafka servers instead of a folder", metavar="SERVERS"),
-    _KAFKA_OPTION,
+    *_PRODUCER,
     _ON_ERROR,
 ]
 
@@ -128,6 +131,13 @@ _COMMANDS: dict[Callable, list[Option]] = {
         _jdbc(),
         _ON_ERROR,
     ],
+    commands.recover_warnings: [
+        _option("--quarantine", "quarantine folder of a count job", required=True),
+        _option("--topics", "rescue records of these topics (%(default)s)", default=WARNING_TOPIC),
+        _option("--target-topic", "topic to publish to (%(default)s)", default=WARNING_TOPIC),
+        *_PRODUCER,
+        *_streaming(),
+    ],
     commands.export_events: [
         _jdbc(required=True),
         _option("--connections", "slices read in parallel (%(default)s)", type=int, default=8),

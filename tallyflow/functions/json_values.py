@@ -49,7 +49,7 @@ def read_json(text: Column, sql_type: str) -> Column:
     return F.from_json(text, sql_type, _DIALECT)
 
 
-def _opens_with(text: Column, bracket: str) -> Column:
+def opens_with(text: Column, bracket: str) -> Column:
     return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith(bracket)
 
 
@@ -60,7 +60,7 @@ def _unless_any_null(elements: Column) -> Column:
 
 def object_array(text: Column, fields: str) -> Column:
     """Read an array of only objects as structs of ``fields``; any other text gives null."""
-    parsed = F.when(_opens_with(text, "["), read_json(text, f"array<struct<{fields}>>"))
+    parsed = F.when(opens_with(text, "["), read_json(text, f"array<struct<{fields}>>"))
     return _unless_any_null(parsed)
 
 

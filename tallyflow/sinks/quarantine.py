@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyflow.folders import Folder
 from tallyflow.sinks.append_log import AppendLog
 
+QUARANTINE_SCHEMA = "origin string, flaw string, flawed_text string"
+
 
 class OnError(StrEnum):
     FAIL = "fail"
@@ -24,7 +26,7 @@ class Quarantine:
     """Keeps flawed input unchanged, with its ``flaw`` and its ``origin`` as a JSON object."""
 
     def __init__(self, folder: Folder, on_error: OnError | str = OnError.QUARANTINE):
-        self._log = AppendLog(folder, "origin string, flaw string, flawed_text string")
+        self._log = AppendLog(folder, QUARANTINE_SCHEMA)
         self._on_error = OnError(on_error)
 
     def screen(
@@ -49,3 +51,6 @@ class Quarantine:
 
     def read(self) -> DataFrame:
         return self._log.read()
+
+    def stream(self) -> DataFrame:
+        return self._log.stream()

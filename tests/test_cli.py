@@ -11,6 +11,7 @@ from tallyflow.plans.archive.sql import TOPIC_TEXT_ARCHIVE_SQL
 from tallyflow.plans.events.messages import decode_events
 from tallyflow.plans.events.store import event_table
 from tallyflow.plans.exchanges.sql import EXCHANGE_DELIVERY_SQL
+from tallyflow.plans.monitoring.recovery import quarantine_recovery, recovered_warnings
 from tallyflow.plans.persons import registry
 from tallyflow.plans.persons.sql import PERSON_TABLES_RECONCILE_SQL
 from tallyflow.plans.students.sql import STUDENT_UPSERT_AND_SELECT_SQL
@@ -98,6 +99,14 @@ def test_a_message_with_a_generated_id_replaces_that_row(run, spark, work):
     assert_rows(event_table(work / "out" / "event").read().select("id", "tid"), [(1, "second")])
 
 
+def test_warnings_are_recovered_from_the_quarantine_of_the_count_job(run, spark, tables, work):
+    run("publish-totals {tables} {folders}")
+    folders = "--output {work}/again --checkpoint {work}/recovery"
+    run(f"recover-warnings --quarantine {{work}}/out/quarantine {folders} --target-topic mended")
+    published = TopicLog(work / "again" / "topics").read().where("topic = 'mended'")
+    assert_rows(recovered_warnings(published), rows_of(quarantine_recovery(spark, tables)))
+
+
 def test_kafka_options_reach_the_reader_and_the_writer(run, work, monkeypatch):
     def refuse(self, **options):
         raise ConnectionError(options)
