@@ -28,20 +28,29 @@ from tallyflow.plans.persons import counts, registry
 from tallyflow.plans.persons import sql as persons_sql
 from tallyflow.plans.persons.questions import BatchQuery
 from tallyflow.plans.persons.summaries import NameSketch, name_count_summary
+from tallyflow.plans.students.table import keep_current, student_table
 from tallyflow.plans.tenants import replay
 from tallyflow.plans.tenants.sql import TENANT_REPLAY_NEW_EVENTS_SQL
+from tallyflow.plans.terms.counts import TermCounts
 from tallyflow.plans.topics import consumers
 from tallyflow.plans.topics import sql as topics_sql
 from tallyflow.sinks.append_log import AppendLog
 from tallyflow.sinks.quarantine import Quarantine
 from tallyflow.sinks.queues import Queues
 from tallyflow.sinks.topics import TopicLog
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import SCHEMAS, read_table
 from tallyflow.sources.topics import subscribe
 from tallyflow.streaming.stages import into
 from tests import brute_force
 from tests.awkward_rows import END_SECONDS, at
-from tests.comparing import assert_heavy_keys, assert_matches_sql, assert_rows, rows_of, sql_rows
+from tests.comparing import (
+    assert_heavy_keys,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    rows_of,
+    sql_rows,
+)
 from tests.feeding import Feed, despite_stops
 
 # Many copies of one record arrive at this instant, so a cut here splits a span, a burst and a
@@ -243,6 +252,51 @@ def test_sliding_counts(lines, tables, work):
     assert_matches_sql(result, persons_sql.NAME_SLIDING_COUNTS_SQL, tables)
 
 
+def test_held_up_input_corrects_the_windows_of_names_and_words(spark, work):
+    logs = [AppendLog(work / name, SCHEMAS[name]) for name in ("person_lines", "topic_records")]
+
+    def run(label: str, *seconds: int) -> TermCounts:
+        schema = "arrived_at timestamp, line_text string, topic string, payload string"
+        rows = frame(spark, schema, [(at(second), "[{}]", "words", "a,a,") for second in seconds])
+        for log in logs:
+            log.append(rows, label)
+        job = TermCounts(*(log.stream() for log in logs), work / "counts", work / "saved")
+        despite_stops(lambda: catch_up(*job.stages))
+        return job
+
+    at_stop = run("punctual", 20, 9000).snapshot()
+    names = {20: (0, 1), 40: (1, 2), 60: (1, 2)} | dict.fromkeys([80, 9020, 9040, 9060], (1, 1))
+    words = {20: (0, 2), 30: (2, 2), 9010: (2, 2)}
+    assert_rows(
+        run("held-up", 19).compared_with(at_stop),
+        [("names", at(end), None, *n) for end, n in names.items()]
+        + [("words", at(end), "a", *n) for end, n in words.items()],
+    )
+
+
+def test_each_run_shows_what_its_own_writes_did_to_the_students(spark, work, quarantine):
+    stored = [(1, ("ann", "x"), (30,)), (2, None, None)]
+    student_table(work / "student").seed(frame(spark, SCHEMAS["students"], stored))
+    inbox = AppendLog(work / "inbox", SCHEMAS["student_upserts"])
+    run = partial(keep_current, inbox.stream(), work / "student", quarantine, work / "saved")
+
+    def deliver(label: str, *writes: tuple) -> None:
+        schema = "upsert_id long, idcardnum long, set_columns array<string>, age int"
+        inbox.append(frame(spark, schema, writes), label)
+
+    def outcomes(table):
+        return table.select("idcardnum", "age", "outcome")
+
+    deliver("a", (8, 1, ["age"], None), (7, 1, ["age"], 5), (6, 2, ["age"], None), (5, 3, [], 1))
+    first = outcomes(run())
+    deliver("b", (1, 1, ["age"], 31), (2, None, ["age"], 1))
+    despite_stops(run)
+    assert_rows(first, [(1, None, "changed"), (2, None, "same"), (3, None, "added")])
+    assert_rows(outcomes(run()), [(1, 31, "same"), (2, None, "same"), (3, None, "same")])
+    assert_rows(quarantine.read().select("flaw"), [("no_row_key",)])
+    assert sum("snapshot" in name for name in (work / "student").names()) == 1
+
+
 def test_a_batch_is_queried_only_when_it_is_whole(lines, tables, work):
     build = partial(BatchQuery, statement="SELECT COUNT(*) AS n FROM person")
     every_person = persons_sql.PERSON_BATCH_SQL_VIEW_SQL
