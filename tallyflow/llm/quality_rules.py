@@ -5,7 +5,7 @@ A policy is a mask over those bits, so changing the policy, comparing versions o
 costs takes only bitwise operations on the ledger. Everything here is built-in Spark SQL.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.documents import WORD_PATTERN, carrying, let, readable, restored
 
-WINDOW_WORDS = 8
+_DOUBLINGS = 3
+WINDOW_WORDS = 2**_DOUBLINGS
 
 
 @dataclass(frozen=True)
@@ -73,39 +74,59 @@ PROSE_POLICY = STANDARD_POLICY.extended("prose-1", "mostly_bullets", "many_ellip
 POLICIES = (BASE_POLICY, STANDARD_POLICY, PROSE_POLICY)
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Count the words covered by windows that occur twice or more."""
+def _window_hashes(words: Column) -> Column:
+    """Hash every window. Each step joins neighbouring runs of words to runs twice as long."""
 
-    def repeated_starts(ordered: Column) -> Column:
+    def doubled(run: int) -> Callable[[Column], Column]:
+        def join(left: Column, right: Column) -> Column:
+            return F.shiftleft(left, run).bitwiseXOR(right)
+
+        return lambda runs: F.zip_with(runs, F.slice(runs, run + 1, F.size(runs)), join)
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for step in range(_DOUBLINGS):
+        hashes = let(hashes, doubled(2**step))
+    return F.slice(hashes, 1, F.size(words) - WINDOW_WORDS + 1)
+
+
+def _with_twins(starts: Column, key_at: Callable[[Column], Column]) -> Column:
+    """Keep the ``starts`` whose key another one has too."""
+
+    def twins(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
-            neighbours = (F.get(ordered, index + step)["window"] for step in (-1, 1))
-            return entry["window"].isin(*neighbours)
+            return entry["key"].isin(*(F.get(ordered, index + step)["key"] for step in (-1, 1)))
+
+        return F.filter(ordered, has_twin)["start"]
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    entries = F.transform(starts, lambda i: F.struct(key_at(i).alias("key"), i.alias("start")))
+    return let(F.sort_array(entries), twins)
 
-    def covered(starts: Column) -> Column:
-        def newly_covered(start: Column, index: Column) -> Column:
-            return F.least(start - F.get(starts, index - 1), F.lit(WINDOW_WORDS))
 
-        return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
+def _words_covered(starts: Column) -> Column:
+    """Count the words in the windows at these ascending ``starts``."""
 
-    entries = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-    return let(let(F.sort_array(entries), repeated_starts), covered)
+    def newly_covered(start: Column, index: Column) -> Column:
+        return F.least(start - F.get(starts, index - 1), F.lit(WINDOW_WORDS))
+
+    return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
 
 
 def _repeat_words(words: Column) -> Column:
-    def count(windows: Column) -> Column:
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, _words_in_repeats(windows)).otherwise(0)
+    """Count the words in repeated windows. Only windows with equal hashes are spelt out."""
+
+    def count(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(hashes))
+        suspects = _with_twins(starts, lambda i: F.element_at(hashes, i))
+        repeats = _with_twins(suspects, lambda i: F.concat_ws(" ", F.slice(words, i, WINDOW_WORDS)))
+        has_suspects = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_suspects, let(F.sort_array(repeats), _words_covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, WINDOW_WORDS)))
-    return F.when(F.size(words) > WINDOW_WORDS, let(windows, count)).otherwise(0)
+    return F.when(F.size(words) > WINDOW_WORDS, let(_window_hashes(words), count)).otherwise(0)
 
 
-def _measurements(text: Column, words: Column, lines: Column) -> Column:
+def _measurements(words: Column, lines: Column, unusual: Column) -> Column:
     def characters(kind: str) -> Column:
-        return F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(f"{kind}+"), 0)))
+        return F.length(F.concat_ws("", F.regexp_extract_all(unusual, F.lit(f"{kind}+"), 0)))
 
     def lines_like(pattern: str) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
@@ -134,7 +155,10 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
 def _measure(text: Column) -> Column:
     words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
-    return let(words, lambda w: let(lines, lambda ls: _measurements(text, w, ls)))
+    # No class of characters that is counted has small letters or spaces, which are most of a text.
+    unusual = F.regexp_replace(text, r"[a-z ]+|[\p{Ll}\p{Lo}]+", "")
+    parts = F.struct(words.alias("words"), lines.alias("lines"), unusual.alias("unusual"))
+    return let(parts, lambda part: _measurements(part["words"], part["lines"], part["unusual"]))
 
 
 def _with_ledger_columns(rows: DataFrame) -> DataFrame:
