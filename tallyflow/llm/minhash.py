@@ -16,6 +16,7 @@ from tallyflow.llm.arrays import GOLDEN_GAMMA, Ragged, bounds_of, mix, row_spans
 from tallyflow.llm.words import hash_words
 
 _CACHED_BYTES = 2**18
+_BITS_PER_SHINGLE = 8
 _SWEEPS, _VALUE_BITS, _UNFILLED = 24, 26, 2**32 - 1
 
 
@@ -136,3 +137,35 @@ def are_similar(one: np.ndarray, others: Sequence[np.ndarray], min_percent: int)
     is_shared = _are_in(one, np.concatenate(others))
     shared = np.add.reduceat(is_shared, sizes.cumsum() - sizes, dtype=np.int64)
     return 100 * shared >= min_percent * (len(one) + sizes - shared)
+
+
+class BitmapFilter:
+    """Rules out most sets of a block that are not similar to a given one, and none that is.
+
+    Each shingle flips one bit of its set's bitmap, so two bitmaps differ in no more bits than their
+    sets do in shingles. That bounds the similarity from above at a few machine words a pair.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray], min_percent: int):
+        self._min_percent = min_percent
+        self._sizes = np.array([len(members) for members in sets])
+        self._n_bits = 64 * (int(self._sizes.mean()) * _BITS_PER_SHINGLE // 64 + 1)
+        self._bitmaps = np.column_stack([self._bitmap(members) for members in sets])
+
+    def _bitmap(self, members: np.ndarray) -> np.ndarray:
+        bits = ((members >> 32) * self._n_bits >> 32).astype(np.intp)
+        flips = np.bincount(bits, minlength=self._n_bits).astype(np.uint8)
+        return np.packbits(flips & 1).view(np.uint64)
+
+    def near(self, one: np.ndarray, first: int = 0) -> np.ndarray:
+        """Return the sets from number ``first`` on that may be similar to ``one``, best first."""
+        sizes = self._sizes[first:]
+        # The most shingles that similar sets of these sizes can have outside their intersection.
+        allowance = (100 - self._min_percent) * (sizes + len(one)) // (100 + self._min_percent)
+        fits = np.abs(sizes - len(one)) <= allowance
+        if not fits.any():
+            return np.flatnonzero(fits)
+        differing = np.bitwise_count(self._bitmaps[:, first:] ^ self._bitmap(one)[:, None])
+        excess = differing.sum(axis=0, dtype=np.uint32) - allowance
+        passing = np.flatnonzero(fits & (excess <= 0))
+        return first + passing[np.argsort(excess[passing], kind="stable")]

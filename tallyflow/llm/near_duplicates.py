@@ -77,7 +77,8 @@ def _group(rows: DataFrame, similarity: DocumentSimilarity, store: Store) -> Dat
     sets = store(profiles.where("n_shingles > 0").groupBy("digest").agg(*one_of_equals))
 
     n_postings = sets.count() * similarity.coordinates
-    postings = store(shared_buckets(sets.drop("digest"), similarity.keys, n_postings))
+    signed = sets.drop("digest")
+    postings = store(shared_buckets(signed, similarity.keys, n_postings, similarity.min_shared))
     roots = find_roots(link_similar(postings, texts.drop("place"), similarity, store), store)
 
     rooted = sets.join(roots, F.col("item") == F.col("node"), "left")

@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.arrays import Ragged, mix, opens_run, ranges, run_bounds, sorted_set
@@ -18,7 +18,8 @@ KeysOf = Callable[[pa.RecordBatch], np.ndarray]
 POSTINGS_AT_ONCE = 2**20
 _LONG_LIST = 6
 _PACKET_SCHEMA = "route long, shard long, keys binary, items binary"
-_LISTS_PER_SKIP = 16
+_LISTS_PER_SKIP, _PROBES_PER_SKIP = 16, 1024
+_MERGES_PER_PROBE = 2
 
 
 def _packets(keys: np.ndarray, items: np.ndarray, n_shards: int) -> Iterator[Columns]:
@@ -80,13 +81,16 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield dict(zip(("bucket", "item", "times", "rough_size"), batch.columns))
 
 
-def shared_buckets(items: DataFrame, keys_of: KeysOf, n_postings: int) -> DataFrame:
+def shared_buckets(
+    items: DataFrame, keys_of: KeysOf, n_postings: int, min_shared: int = 1
+) -> DataFrame:
     """Post each ``item``, a unique number from 0 up, under its keys, and keep the shared lists.
 
     Return ``bucket``, ``item``, ``times`` (how many of the item's keys the bucket stands for)
     and ``rough_size``, which is large for a long list. Items that share a key always share its
     bucket. Once in some thousand postings, two keys are taken for one, which adds a candidate and
-    never loses one.
+    never loses one. Items with fewer than ``min_shared`` shared keys in all are nobody's candidate,
+    and are left out.
 
     Nearly all keys are unique, so postings cross the network in packed arrays instead of one row
     each. ``n_postings`` only sizes the shards. ``items`` must be a stored table, so that a repeated
@@ -96,10 +100,14 @@ def shared_buckets(items: DataFrame, keys_of: KeysOf, n_postings: int) -> DataFr
     packets = map_partitions(items, partial(_post, keys_of, n_shards), _PACKET_SCHEMA)
     routed = packets.repartition("route").sortWithinPartitions("route")
     schema = "bucket long, item long, times int, rough_size int"
-    shared = map_partitions(routed, _keep_shared, schema).groupBy("bucket", "item")
-    return shared.agg(
-        F.sum("times").cast("int").alias("times"), F.max("rough_size").alias("rough_size")
-    )
+    shared = map_partitions(routed, _keep_shared, schema)
+    totals = F.sum("times").cast("int").alias("times"), F.max("rough_size").alias("rough_size")
+    if min_shared == 1:
+        return shared.groupBy("bucket", "item").agg(*totals)
+    # One shuffle serves both sums. An item has no more rows than keys.
+    merged = shared.repartition("item").groupBy("bucket", "item").agg(*totals)
+    counted = merged.withColumn("n_shared", F.sum("times").over(Window.partitionBy("item")))
+    return counted.where(F.col("n_shared") >= min_shared).drop("n_shared")
 
 
 class InvertedIndex:
@@ -118,6 +126,7 @@ class InvertedIndex:
         Such an item cannot be in the ``min_shared - 1`` longest lists alone, so only the prefix of
         shorter lists is merged. In the long ones, binary search skips to the candidates, and those
         that can no longer reach the threshold drop out (DivideSkip: Li, Lu and Lu, ICDE 2008).
+        If few items are allowed, skipping to them is cheaper in the shorter lists as well.
         """
         lists = self._names.searchsorted(buckets)
         lists = lists[self._names.take(lists, mode="clip") == buckets]
@@ -125,13 +134,18 @@ class InvertedIndex:
         order, n_short = np.argsort(lengths), max(len(lists) - min_shared + 1, 0)
         short, long = order[:n_short], lists[order[n_short:]]
 
-        merged = self._postings[ranges(self._bounds[lists[short]], lengths[short])] % self._n_items
-        counts = np.bincount(merged, minlength=self._n_items) * allowed
-        candidates = np.flatnonzero(counts)
+        candidates = np.flatnonzero(allowed)
+        if _MERGES_PER_PROBE * len(candidates) * n_short < lengths[short].sum():
+            counts, long = np.zeros(self._n_items, np.int64), lists[order]
+        else:
+            merged = self._postings[ranges(self._bounds[lists[short]], lengths[short])]
+            counts = np.bincount(merged % self._n_items, minlength=self._n_items) * allowed
+            candidates = np.flatnonzero(counts)
         while len(long) and len(candidates):
-            wanted = long[:_LISTS_PER_SKIP, None] * self._n_items + candidates
+            n_lists = max(_LISTS_PER_SKIP, _PROBES_PER_SKIP // len(candidates))
+            wanted = long[:n_lists, None] * self._n_items + candidates
             found = self._postings.take(self._postings.searchsorted(wanted), mode="clip")
             counts[candidates] += (found == wanted).sum(axis=0)
-            long = long[_LISTS_PER_SKIP:]
+            long = long[n_lists:]
             candidates = candidates[counts[candidates] + len(long) >= min_shared]
         return candidates[np.argsort(-counts[candidates], kind="stable")]

@@ -10,11 +10,12 @@ shingle sets are similar. The links returned connect exactly the items that all
    group of copies of any size in linear work. Those that do not match are the anchor's strays.
 3. Clans and strays are cut into blocks. An item visits the blocks of larger groups that hold one of
    its prefix buckets, and a stray also those of its own group. A block and a share of its visitors
-   make a tile of bounded size, which one task searches. Only links that join two components of the
-   tile leave the task.
+   make a tile of bounded size, which one task searches: bitmaps rule out pairs that cannot be
+   similar, the block's lists give the candidates among the rest, and full sets confirm them. Only
+   links that join two components of the tile leave the task.
 
-No list is cut short, so many texts that are almost similar to each other cost quadratic time in
-step 3. That work is spread over all tasks, and yields no rows.
+No list is cut short, so many texts that are almost similar to each other still meet pair by pair in
+step 3, but nearly always as bitmaps only. That work is spread over all tasks, and yields no rows.
 """
 
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.arrays import Ragged, sorted_set
 from tallyflow.llm.groups import with_group_values
-from tallyflow.llm.minhash import are_similar, is_similar
+from tallyflow.llm.minhash import BitmapFilter, are_similar, is_similar
 from tallyflow.llm.postings import InvertedIndex
 from tallyflow.llm.tables import Store
 from tallyflow.llm.tasks import (
@@ -44,7 +45,7 @@ from tallyflow.llm.tasks import (
 from tallyflow.operators.joins import lookup
 from tallyflow.session import parallelism
 
-BLOCK_BYTES, BLOCK_ITEMS = 2**22, 256
+BLOCK_BYTES, BLOCK_ITEMS = 2**22, 2048
 _TILE = ["group", "block", "lane"]
 _IN_CLAN, _STRAY, _VISITOR = range(3)
 
@@ -166,25 +167,29 @@ def _search_tile(
 ) -> Iterator[tuple[int, int]]:
     """Link visitors to the block. The block's rows come first, and both parts are in item order."""
     n_residents = np.count_nonzero(roles != _VISITOR)
-    set_of = cache(lambda row: sorted_set(shingles[row]))
-    index = InvertedIndex(buckets.span(0, n_residents))
-    residents = np.arange(n_residents)
-    component = residents * (roles[0] == _STRAY)
+    sets = [sorted_set(row) for row in shingles[:n_residents]]
+    bitmaps = BitmapFilter(sets, similarity.min_percent)
+    index = cache(lambda: InvertedIndex(buckets.span(0, n_residents)))
+    component = np.arange(n_residents) * (roles[0] == _STRAY)
     home_rows = {item: row for row, item in enumerate(items[:n_residents])}
 
     for visitor in range(n_residents, len(items)):
         home = home_rows.get(items[visitor], -1)
         own = component[home] if home >= 0 else visitor
-        unsettled = (residents > home) & (component != own)
-        candidates, step = index.search(buckets[visitor], similarity.min_shared, unsettled), 2
-        while len(candidates):
-            trial, candidates, step = candidates[:step], candidates[step:], 4 * step
-            similar = are_similar(set_of(visitor), list(map(set_of, trial)), similarity.min_percent)
+        own_set = sets[home] if home >= 0 else sorted_set(shingles[visitor])
+        unsettled, step = bitmaps.near(own_set, home + 1), 2
+        while len(unsettled := unsettled[component[unsettled] != own]):
+            allowed = np.zeros(n_residents, bool)
+            allowed[unsettled[:step]] = True
+            unsettled, step = unsettled[step:], 4 * step
+            trial = index().search(buckets[visitor], similarity.min_shared, allowed)
+            if not len(trial):
+                continue
+            similar = are_similar(own_set, [sets[row] for row in trial], similarity.min_percent)
             for match in trial[similar]:
                 if component[match] != own:
                     component[component == component[match]] = own
                     yield items[visitor], items[match]
-            candidates = candidates[component[candidates] != own]
 
 
 def _search_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -10,14 +10,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyflow.llm.arrays import Ragged, mix
+from tallyflow.llm import similarity_links
+from tallyflow.llm.arrays import Ragged, mix, sorted_set
 from tallyflow.llm.groups import with_group_values
+from tallyflow.llm.minhash import BitmapFilter, are_similar, signatures
+from tallyflow.llm.near_duplicates import DocumentSimilarity
 from tallyflow.llm.postings import InvertedIndex, shared_buckets
 from tallyflow.llm.tables import workspace
 from tallyflow.llm.tasks import chunks_of, groups_of
 from tallyflow.llm.union_find import find_roots
 from tests.comparing import assert_rows, frame, rows_of
 from tests.llm import brute_force
+from tests.llm.corpus import edited, prose
 
 
 def partition(pairs) -> set[frozenset]:
@@ -53,6 +57,16 @@ def test_shared_lists_are_found_whole_however_long_they_are(spark):
     assert found == {1: {frozenset(range(0, 900, 3))}, 2: pairs}
 
 
+def test_items_with_too_few_shared_keys_leave_no_postings(spark):
+    def keys_of(batch):
+        items = batch["item"].to_numpy()
+        second, third = np.where(items < 40, items // 2, items), np.where(items < 9, 0, items)
+        return mix(np.column_stack([0 * items, second, third, items]) * 4 + np.arange(4))
+
+    postings = shared_buckets(spark.range(900).toDF("item"), keys_of, 3600, min_shared=3)
+    assert_rows(postings.groupBy("item").sum("times"), [(item, 3) for item in range(9)])
+
+
 keys = st.lists(st.integers(0, 60), min_size=1, max_size=50)
 
 
@@ -66,6 +80,43 @@ def test_prefix_and_skip_merging_counts_like_a_full_merge(items, probe, min_shar
     assert sorted(found) == list(np.flatnonzero(counts >= min_shared))
 
 
+@pytest.mark.parametrize("n_allowed", [0, 1, 30, 300])
+def test_skipping_to_few_items_finds_what_merging_does(n_allowed):
+    items = [random.Random(seed).sample(range(80), 60) for seed in range(300)]
+    index = InvertedIndex(Ragged.of_lists(pa.array(items)))
+    found = index.search(np.array(items[0]), 45, np.arange(300) < n_allowed)
+    assert sorted(found) == [n for n in range(n_allowed) if len({*items[0]} & {*items[n]}) >= 45]
+
+
+@given(st.lists(keys, min_size=1, max_size=12), keys, st.integers(0, 12), st.integers(1, 100))
+@settings(deadline=None)
+def test_bitmaps_never_rule_out_a_similar_set(items, probe, first, min_percent):
+    one, *sets = (sorted_set(mix(np.array(members))) for members in (probe, *items, probe))
+    similar = set(np.flatnonzero(are_similar(one, sets, min_percent)))
+    asked = set(range(first, len(sets)))
+    assert similar & asked <= set(BitmapFilter(sets, min_percent).near(one, first)) <= asked
+
+
+def test_a_cloud_of_near_misses_takes_few_comparisons_and_loses_no_link(monkeypatch):
+    n_compared = []
+
+    def counting(one, others, min_percent):
+        n_compared.append(len(others))
+        return are_similar(one, others, min_percent)
+
+    monkeypatch.setattr(similarity_links, "are_similar", counting)
+    # Made-up copies of one text, edited so much that most pairs fall just short of the threshold.
+    texts = [" ".join(edited(prose(0, 300), seed, 5 + seed % 3)) for seed in range(1, 301)]
+    similarity, items = DocumentSimilarity(shingle_words=4), [*range(len(texts))]
+    shingles = similarity.shingles(pa.array(texts * 2))
+    buckets = Ragged.of_buffers([row.tobytes() for row in signatures(shingles, 128)], np.int64)
+    roles = np.repeat([similarity_links._STRAY, similarity_links._VISITOR], len(texts))
+    links = [*similarity_links._search_tile(similarity, roles, items * 2, buckets, [*shingles])]
+    expected = brute_force.similar_components([brute_force.word_shingles(t, 4) for t in texts])
+    assert links and brute_force.components(len(texts), links) == expected
+    assert sum(n_compared) < 2 * len(texts)
+
+
 def test_a_hot_group_is_spread_over_all_salts(spark):
     rows = spark.range(4000).withColumn("key", F.least(F.col("id"), F.lit(1)))
     sized = with_group_values(rows, ["key"], ["id"], size=F.count("*"))
